@@ -9,7 +9,7 @@ from wireloom.functions.addresses import ENTITY_MARKER
 from wireloom.functions.measures import or_zero
 from wireloom.functions.times import HOUR, period_number, utc_day
 from wireloom.operators.flows import by_endpoint, by_entity, by_entity_and_peer
-from wireloom.operators.joins import fits_broadcast
+from wireloom.operators.joins import broadcast_copy
 from wireloom.operators.ordering import gap_histogram
 
 
@@ -22,11 +22,14 @@ def beacons(
     """
     channel = ["source_ip", "dest_ip", "to_port"]
     calls = flows.where(F.col("source_ip").contains(marker)).dropna(subset=channel)
+    # Most channels are used only a few times, and counting by a hash rules them out cheaply.
+    calls = calls.withColumn("hash", F.xxhash64(*channel))
+    frequent = calls.groupBy("hash").count().where(F.col("count") >= min_contacts)
     whole_channel = Window.partitionBy(*channel)
     gap, period = F.col("gap"), F.col("period_seconds")
     in_upper_half = 2 * F.sum("occurrences").over(whole_channel.orderBy(gap)) >= F.col("gaps")
     return (
-        gap_histogram(calls, channel, "start_time")
+        gap_histogram(calls.join(frequent, "hash", "left_semi"), channel, "start_time")
         .withColumn("gaps", F.sum("occurrences").over(whole_channel))
         .where(F.col("gaps") + 1 >= min_contacts)
         .withColumn("upper_gap", F.when(in_upper_half, gap))
@@ -42,8 +45,9 @@ def beacons(
 def silences(flows: DataFrame, hosts: DataFrame) -> DataFrame:
     """For each listed ``host``: its flows, when it was last seen, and its longest silence."""
     listed = hosts.select("host").dropna().distinct()
-    lookup = F.broadcast(listed) if fits_broadcast(hosts.select("host")) else listed
-    seen = by_endpoint(flows.dropna(subset="start_time"), "host").join(lookup, "host", "left_semi")
+    small = broadcast_copy(listed)
+    ends = by_endpoint(flows.dropna(subset="start_time"), "host")
+    seen = ends.join(listed if small is None else small, "host", "left_semi")
     totals = seen.groupBy("host").agg(F.count("*").alias("flows"), F.max("start_time").alias("last_seen"))
     longest = gap_histogram(seen, ["host"], "start_time").groupBy("host").agg(
         F.max("gap").alias("longest_gap_seconds"),

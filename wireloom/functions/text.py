@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\r\n"
 
-# Possessive throughout, so that matching takes linear time and no stack on fields of any length.
-_QUOTED_RUNS = '(?:"[^"]*+"?)*+'
-_FIELD = f"{_QUOTED_RUNS}[^,]*+"
+# Possessive, so that matching takes linear time and no stack on fields of any length.
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
 
 
 def strip(line: Column) -> Column:
@@ -30,22 +29,26 @@ def is_blank(line: Column) -> Column:
     return line.isNull() | (strip(line) == "")
 
 
-def split_cells(line: Column, count: int) -> Column:
+def rough_cells(line: Column, count: int) -> Column:
     """The first ``count`` fields of a line and then the rest of it, with each quoted field cut to a ``"``.
 
     Cutting the quoted fields lets a plain split, which is several times faster than a CSV parser, find all
-    field boundaries. :func:`cell_text` goes back to the line for the rare wanted field that is quoted.
+    field boundaries. Fields without a quote come out as they are.
     """
-    cut = F.regexp_replace(F.concat(F.lit(","), line), f',"[^"]*+"?{_QUOTED_RUNS}', ',"')
+    cut = F.regexp_replace(F.concat(F.lit(","), line), f',"{_QUOTED_TEXT}"?', ',"')
     return F.split(F.when(line.contains('"'), F.substr(cut, F.lit(2))).otherwise(line), ",", count + 1)
 
 
-def cell_text(line: Column, cells: Column, position: int) -> Column:
-    """The unquoted text of a field, given the line's :func:`split_cells`; null if empty or missing."""
-    cell = F.get(cells, position)
-    quoted = F.regexp_extract(line, f"^(?:{_FIELD},){{{position}}}({_FIELD})", 1)
-    unquoted = F.regexp_replace(quoted, '^"|"("?)', "$1")
-    return F.when(cell.startswith('"'), empty_as_null(unquoted)).when(cell != "", cell)
+def exact_cells(line: Column) -> Column:
+    """All fields of a line without their enclosing quotes. Every quote that is text comes out doubled."""
+    # Doubles the quotes outside quoted fields, and moves any text that trails a closing quote inside it.
+    uniform = F.regexp_replace(F.concat(F.lit(","), line), f'(,"{_QUOTED_TEXT})("?)([^,"]*+)|(")', "$1$3$2$4$4")
+    return F.regexp_extract_all(uniform, F.lit(f',"?((?<="){_QUOTED_TEXT}|[^,]*+)[^,]*+'), 1)
+
+
+def cell_text(cell: Column) -> Column:
+    """The text of one of the :func:`exact_cells`; null if it is empty or missing."""
+    return F.when(cell != "", F.replace(cell, F.lit('""'), F.lit('"')))
 
 
 def empty_as_null(text: Column) -> Column:

@@ -18,10 +18,15 @@ _CLOCK = r"\d\d:\d\d:\d\d"
 _MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 
+def _utc_instant(*pieces: Column) -> Column:
+    """A cast checks that the time is real, and is several times faster than parsing with a pattern."""
+    return F.concat(*pieces, F.lit("Z")).try_cast("timestamp")
+
+
 def log_time(text: Column) -> Column:
     """A real time written exactly ``yyyy/MM/dd HH:mm:ss``; anything else is null."""
-    parsed = F.try_to_timestamp(F.concat(text, F.lit("Z")), F.lit("yyyy/MM/dd HH:mm:ssX"))
-    return F.when(text.rlike(rf"\A(?!0000)\d{{4}}/\d\d/\d\d {_CLOCK}\z"), parsed)
+    well_formed = text.rlike(rf"\A(?!0000)\d{{4}}/\d\d/\d\d {_CLOCK}\z")
+    return F.when(well_formed, _utc_instant(F.replace(text, F.lit("/"), F.lit("-"))))
 
 
 def syslog_time(text: Column, year: int, rollover_month: int = 0) -> Column:
@@ -29,14 +34,10 @@ def syslog_time(text: Column, year: int, rollover_month: int = 0) -> Column:
 
     Syslog writes no year. Months up to ``rollover_month`` are taken to lie in the year after ``year``.
     """
-    rolled_over = F.substring(text, 1, 3).isin(*_MONTHS[:rollover_month])
-    dated = F.concat(
-        F.when(rolled_over, f"{year + 1} ").otherwise(f"{year} "),
-        F.replace(text, F.lit("  "), F.lit(" ")),
-        F.lit("Z"),
-    )
-    readable = text.rlike(rf"\A(?:{'|'.join(_MONTHS)}) [ \d]?\d {_CLOCK}\z")
-    return F.when(readable, F.try_to_timestamp(dated, F.lit("yyyy MMM d HH:mm:ssX")))
+    prefixes = [f"{year + (month <= rollover_month)}-{month}-" for month in range(1, len(_MONTHS) + 1)]
+    year_and_month = F.map_from_arrays(F.lit(list(_MONTHS)), F.lit(prefixes))[F.substring(text, 1, 3)]
+    well_formed = text.rlike(rf"\A\w{{3}} [ \d]?\d {_CLOCK}\z")
+    return F.when(well_formed, _utc_instant(year_and_month, F.ltrim(F.substr(text, F.lit(5)))))
 
 
 def period_number(time: Column | str, seconds: int) -> Column:

@@ -12,9 +12,11 @@ from wireloom.operators.firewall import parse_records, with_verdict
 from wireloom.sources.storage import write_new_table
 
 
-def store_records(lines: DataFrame, log_type: LogType, path: str, network: str = LOCAL_NETWORK) -> DataFrame:
+def store_records(
+    lines: DataFrame, log_type: LogType, path: str, network: str = LOCAL_NETWORK, *, quoted: bool = True
+) -> DataFrame:
     """Write the records of one log type to a new table, and return that table."""
-    return write_new_table(parse_records(lines, log_type, network), path)
+    return write_new_table(parse_records(lines, log_type, network, quoted=quoted), path)
 
 
 def quarantine_damaged(lines: DataFrame, path: str, network: str = LOCAL_NETWORK) -> DataFrame:

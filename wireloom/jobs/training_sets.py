@@ -15,16 +15,15 @@ from pyspark.sql import functions as F
 
 from wireloom.functions.addresses import ENTITY_MARKER
 from wireloom.layouts import FLOW_FIELDS, Field
+from wireloom.operators.flows import DatedFiles
 from wireloom.operators.samples import (
     DEFAULT_COHORTS,
     SAMPLE_PARTITIONS,
     Cohort,
     SampleSpec,
     cohort_samples,
-    dated_files,
     day_coverage,
     discovered_samples,
-    file_days,
     roster,
     with_one_hot,
     with_vectors,
@@ -62,13 +61,11 @@ class CohortSet:
 
     def update(self, lines: DataFrame, new_files: DataFrame, load_no: int) -> None:
         """Rebuild only the days that new or late files touch, each from all its files among ``lines``."""
-        calendar = self.spec.calendar
         on_roster = new_files.where(F.col("folder").isin(*(cohort.name for cohort in self.cohorts)))
-        touched = dated_files(on_roster, calendar, "folder").select("folder", "sample_day").distinct()
-        dated = lines.withColumn("sample_day", calendar.file_day())
+        touched = on_roster.select("folder", self.spec.calendar.file_day().alias("file_day")).distinct()
+        dated = DatedFiles(lines, self.spec.calendar).rows_of(lines)
         # At most 366 days per cohort are broadcast.
-        affected = dated.join(F.broadcast(touched), ["folder", "sample_day"], "left_semi")
-        self.build(affected.drop("sample_day"), load_no)
+        self.build(dated.join(F.broadcast(touched), ["folder", "file_day"], "left_semi").drop("file_day"), load_no)
 
     def read(self) -> DataFrame:
         return read_samples(self.spark, self.path)
@@ -95,8 +92,9 @@ def build_discovered_set(
     ``days`` defaults to those of the files that hold a flow. Labels are stored as index and width, since
     spelt out they would grow with the square of the entities; :func:`read_samples` makes them one-hot.
     """
-    days = file_days(flows, spec.calendar) if days is None else days
-    samples = with_vectors(discovered_samples(flows, dictionary, days, spec, marker))
+    dated = DatedFiles(flows, spec.calendar)
+    days = dated.days() if days is None else days
+    samples = with_vectors(discovered_samples(dated.rows_of(flows), dictionary, days, spec, marker))
     replace_partitions(samples.withColumn("load_no", F.lit(1)), path, *SAMPLE_PARTITIONS)
     stored = read_samples(flows.sparkSession, path)
     require_full_grid(stored, dictionary.count(), days, spec)

@@ -7,20 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wireloom.functions.text import cell_text, counter, empty_as_null, split_cells, strip
+from wireloom.functions.text import cell_text, counter, empty_as_null, exact_cells, rough_cells, strip
 from wireloom.functions.times import log_time
 from wireloom.layouts import Field
 
-_READERS = {"counter": counter, "time": log_time}
-
 
 def with_pinned_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that is computed exactly once per row.
+    """Add or replace a costly column that is computed exactly once per row.
 
     Catalyst pushes a filter below a plain projection by copying the projected expression into every use. It
     cannot do so with the output of a generator, while filters on other columns still reach the scan.
     """
-    return rows.select("*", F.explode(F.array(value)).alias(name))
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def _with_cells(lines: DataFrame, text: Column, positions: Sequence[int], count: int) -> DataFrame:
+    """Add ``_cells``. The slow, exact split runs only for lines that have a quote in a wanted field."""
+    wanted = F.concat_ws("", *(F.get("_rough", position) for position in positions))
+    cells = F.when(wanted.contains('"'), exact_cells(text)).otherwise(F.col("_rough"))
+    rough = with_pinned_column(lines, "_rough", rough_cells(text, count))
+    return with_pinned_column(rough, "_cells", cells).drop("_rough")
 
 
 def with_fields(
@@ -31,17 +37,19 @@ def with_fields(
     With ``quoted=False`` every comma splits and quotes are ordinary text. With ``count_to``, a column
     ``field_count`` tells how many fields the line has, up to that number.
     """
-    count = max(count_to, *(field.position + 1 for field in fields))
-    text, cells = F.col("_text"), F.col("_cells")
+    positions = [field.position for field in fields]
+    count = max(count_to, max(positions) + 1)
+    stripped = lines.withColumn("_text", strip(F.col(line)))
     if quoted:
-        split = split_cells(text, count)
-        columns = {field.name: cell_text(text, cells, field.position) for field in fields}
+        split, text_of = _with_cells(stripped, F.col("_text"), positions, count), cell_text
     else:
-        split = F.split(text, ",", count + 1)
-        columns = {field.name: empty_as_null(F.get(cells, field.position)) for field in fields}
+        split, text_of = with_pinned_column(stripped, "_cells", F.split("_text", ",", count + 1)), empty_as_null
+    columns = {field.name: text_of(F.get("_cells", field.position)) for field in fields}
     if count_to:
-        columns["field_count"] = F.least(F.array_size(cells), F.lit(count_to))
-    typed = {field.name: _READERS[field.kind](F.col(field.name)) for field in fields if field.kind != "text"}
-    stripped = lines.withColumn("_text", strip(F.col(line)))
-    parsed = with_pinned_column(stripped, "_cells", split).withColumns(columns).withColumns(typed)
-    return parsed.drop("_text", "_cells")
+        columns["field_count"] = F.least(F.array_size("_cells"), F.lit(count_to))
+    counters = {field.name: counter(F.col(field.name)) for field in fields if field.kind == "counter"}
+    parsed = split.withColumns(columns).withColumns(counters).drop("_text", "_cells")
+    for field in fields:
+        if field.kind == "time":
+            parsed = with_pinned_column(parsed, field.name, log_time(F.col(field.name)))
+    return parsed

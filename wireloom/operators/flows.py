@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from wireloom.functions.measures import total, total_or_zero
 from wireloom.functions.text import is_blank
 from wireloom.functions.times import MINUTE, period_start, utc_day
 from wireloom.layouts import FLOW_FIELDS, FLOW_MEASURES, Field
-from wireloom.operators.delimited import with_fields
-from wireloom.operators.joins import MAX_BROADCAST_ROWS, every_shard, fits_broadcast, one_shard
+from wireloom.operators.delimited import with_fields, with_pinned_column
+from wireloom.operators.joins import MAX_BROADCAST_ROWS, broadcast_copy, every_shard, one_shard
 
 _HOST_LIST_SHARDS = 64
 
@@ -32,14 +33,40 @@ class FileCalendar:
         return F.concat(F.lit(f"{self.year}-"), F.translate(month_day, "_.", "--")).try_cast("date")
 
 
+class DatedFiles:
+    """The files of some rows whose names hold a real date; ``files`` lists each with its ``file_day``.
+
+    Matching a name costs more than all else that most jobs do with a flow, so it is done once per file and the
+    result is broadcast. Only if there are too many files for that is each row's name matched by itself.
+    """
+
+    def __init__(self, rows: DataFrame, calendar: FileCalendar, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> None:
+        self._calendar = calendar
+        self._keys = [name for name in ("folder", "file_name") if name in rows.columns]
+        listing = self._match(rows.select(*self._keys).distinct())
+        self._broadcast = broadcast_copy(listing, max_broadcast_rows)
+        self.files = listing if self._broadcast is None else self._broadcast
+
+    def days(self) -> list[date]:
+        """The days that have a file. They all lie in the calendar's year, so there are at most 366."""
+        return sorted(row.file_day for row in self.files.select("file_day").distinct().collect())
+
+    def rows_of(self, rows: DataFrame) -> DataFrame:
+        """Those of the rows that come from a dated file, with its ``file_day``."""
+        return self._match(rows) if self._broadcast is None else rows.join(self._broadcast, self._keys)
+
+    def _match(self, rows: DataFrame) -> DataFrame:
+        return with_pinned_column(rows, "file_day", self._calendar.file_day()).dropna(subset="file_day")
+
+
 def parse_flows(lines: DataFrame, fields: Sequence[Field] = FLOW_FIELDS) -> DataFrame:
     """One flow per ``line`` that is not blank. Other columns are carried along."""
     return with_fields(lines.where(~is_blank(F.col("line"))), "line", fields).drop("line")
 
 
-def clip_to_file_day(flows: DataFrame, calendar: FileCalendar) -> DataFrame:
-    """Keep the flows that start on the day of their file. Others are dropped, not moved to their own day."""
-    return flows.where(F.datediff(utc_day("start_time"), calendar.file_day()).eqNullSafe(0))
+def clip_to_file_day(flows: DataFrame) -> DataFrame:
+    """Keep the flows that start on their ``file_day``. Others are dropped, not moved to their own day."""
+    return flows.where(F.datediff(utc_day("start_time"), "file_day") == 0)
 
 
 def file_inventory(flows: DataFrame, calendar: FileCalendar) -> DataFrame:
@@ -91,8 +118,9 @@ def with_listed_host(
     A list too large to broadcast is joined with a salt, since stateful streams get no adaptive skew handling.
     """
     listed = hosts.select(F.col("host").alias("source_ip")).dropna().distinct().withColumn("_listed", F.lit(True))
-    if fits_broadcast(hosts.select("host"), max_broadcast_rows):
-        marked = flows.join(F.broadcast(listed), "source_ip", "left")
+    small = broadcast_copy(listed, max_broadcast_rows)
+    if small is not None:
+        marked = flows.join(small, "source_ip", "left")
     else:
         salted = flows.withColumn("_shard", one_shard(_HOST_LIST_SHARDS, *flows.columns))
         copies = listed.withColumn("_shard", every_shard(_HOST_LIST_SHARDS))
@@ -113,7 +141,7 @@ def entity_minute_sums(
     marker: str = ENTITY_MARKER,
 ) -> DataFrame:
     """Resample the flows that start on their file's day to totals per entity and minute."""
-    attributed = by_entity(clip_to_file_day(flows, calendar), marker)
+    attributed = by_entity(clip_to_file_day(DatedFiles(flows, calendar).rows_of(flows)), marker)
     minute = period_start("start_time", MINUTE).alias("minute_start")
     return attributed.groupBy("entity", minute).agg(*measure_sums(measures))
 

@@ -9,15 +9,19 @@ from pyspark.sql import functions as F
 
 from wireloom.workspace import checkpointed
 
-MAX_BROADCAST_ROWS = 500_000
-MAX_BROADCAST_BYTES = 64 * 2**20
+MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
-def fits_broadcast(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """Whether a table is small in rows and in bytes. No more of it is read than it takes to tell."""
-    row_bytes = F.octet_length(F.to_json(F.struct("*")))
-    count, size = rows.limit(max_rows + 1).agg(F.count("*"), F.sum(row_bytes)).first()
-    return count <= max_rows and (size or 0) <= MAX_BROADCAST_BYTES
+def broadcast_copy(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
+    """A copy of a small table that joins will broadcast; ``None`` if it has too many rows or bytes.
+
+    No more is read than it takes to tell, and the copy cannot grow after the check.
+    """
+    head = rows.limit(max_rows + 1).toArrow()
+    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
+        return None
+    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
 
 
 def one_shard(shards: Column | int, *spread_by: Column | str) -> Column:

@@ -12,8 +12,6 @@ from wireloom.functions.text import is_blank
 from wireloom.layouts import LogType
 from wireloom.operators.delimited import with_fields, with_pinned_column
 
-MESSAGE_SCHEMA = "msg_key string, msg_value string"
-
 
 @dataclass(frozen=True)
 class JsonTopic:

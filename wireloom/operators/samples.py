@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from wireloom.functions.addresses import ENTITY_MARKER
 from wireloom.functions.arrays import checked, one_hot
-from wireloom.functions.times import MINUTES_PER_DAY, minute_of_day, utc_day
+from wireloom.functions.times import MINUTES_PER_DAY, minute_of_day
 from wireloom.layouts import FLOW_FIELDS, FLOW_MEASURES, Field
 from wireloom.operators.flows import (
+    DatedFiles,
     FileCalendar,
     by_endpoint,
     by_entity,
@@ -37,7 +38,7 @@ DISCOVERY_FILE_PATTERN = r".*_.*_(\d+-\d+).*"
 WHOLE_SITE = "site"
 
 SAMPLE_PARTITIONS = ("split_name", "feature", "cohort", "sample_day")
-_ENTITIES_PER_FILE = 8192
+_ENTITIES_PER_FILE = 1024
 
 
 @dataclass(frozen=True)
@@ -52,6 +53,10 @@ class SampleSpec:
         if not self.features or len(set(self.features) & set(FLOW_MEASURES)) < len(self.features):
             raise ValueError(f"features must be distinct and among {FLOW_MEASURES}, not {self.features}")
 
+    @property
+    def flow_columns(self) -> set[str]:
+        return {"source_ip", "dest_ip", "start_time", *self.features}
+
     def split_name(self, day: Column) -> Column:
         return F.when(day.isin(*self.test_days), "test").otherwise("train")
 
@@ -77,24 +82,11 @@ def roster(spark: SparkSession, cohorts: Sequence[Cohort]) -> DataFrame:
     return local_table(spark, rows, "cohort string, entity string, entity_index int, label_width int")
 
 
-def dated_files(rows: DataFrame, calendar: FileCalendar, *also: str) -> DataFrame:
-    """The distinct file names that hold a real date, with that date as ``sample_day``."""
-    files = rows.select(*also, "file_name").distinct()
-    # The generator drops undated files. A filter would be pushed below the distinct and run for every row.
-    return files.withColumn("sample_day", F.explode(F.array_compact(F.array(calendar.file_day()))))
-
-
-def file_days(flows: DataFrame, calendar: FileCalendar) -> list[date]:
-    """The days that have a file. They all lie in the calendar's year, so there are at most 366."""
-    return sorted(row.sample_day for row in dated_files(flows, calendar).select("sample_day").distinct().collect())
-
-
 def _fill_grid(grid: DataFrame, attributed: DataFrame, entity: str, spec: SampleSpec) -> DataFrame:
     """Give each entity and day of the grid one sample per feature, a silent one where it has no flow."""
     keys = [entity, "sample_day"]
-    points = attributed.groupBy(
-        entity, utc_day("start_time").alias("sample_day"), minute_of_day("start_time").alias("slot")
-    ).agg(*measure_sums(spec.features))
+    day, slot = F.col("file_day").alias("sample_day"), minute_of_day("start_time").alias("slot")
+    points = attributed.groupBy(entity, day, slot).agg(*measure_sums(spec.features))
     series = scaled_series(points, keys, spec.features, MINUTES_PER_DAY)
     features = F.struct(*(F.coalesce(feature, silent_series()).alias(feature) for feature in spec.features))
     return grid.join(series, keys, "left").select(
@@ -114,26 +106,24 @@ def cohort_samples(
 
     A machine sees only the flows in its cohort's folder, and has samples for each day with a file there.
     """
-    lines = lines.withColumnRenamed("folder", "cohort")
     machines = roster(lines.sparkSession, cohorts)
-    days = dated_files(lines, spec.calendar, "cohort").select("cohort", "sample_day").distinct()
-    flows = clip_to_file_day(parse_flows(lines, fields), spec.calendar)
-    attributed = by_endpoint(flows, "entity").join(machines, ["cohort", "entity"])
+    dated = DatedFiles(lines, spec.calendar)
+    days = dated.files.select("folder", "file_day").distinct().toDF("cohort", "sample_day")
+    flows = clip_to_file_day(parse_flows(dated.rows_of(lines), [f for f in fields if f.name in spec.flow_columns]))
+    attributed = by_endpoint(flows, "entity").withColumnRenamed("folder", "cohort").join(machines, ["cohort", "entity"])
     return _fill_grid(days.join(machines, "cohort"), attributed, "entity_index", spec)
 
 
 def discovered_samples(
     flows: DataFrame, dictionary: DataFrame, days: Sequence[date], spec: SampleSpec, marker: str = ENTITY_MARKER
 ) -> DataFrame:
-    """Samples for every entity of a dictionary on each of the given days."""
-    grid = dictionary.select(
-        F.lit(WHOLE_SITE).alias("cohort"),
-        F.explode(F.lit(list(days)).cast("array<date>")).alias("sample_day"),
-        "entity",
-        "entity_index",
-        F.lit(dictionary.count()).alias("label_width"),
+    """Samples for every entity of a dictionary on each of the given days, from flows with their ``file_day``."""
+    cells = F.transform(
+        F.lit(list(days)).cast("array<date>"),
+        lambda day: F.struct(F.lit(WHOLE_SITE).alias("cohort"), day.alias("sample_day")),
     )
-    return _fill_grid(grid, by_entity(clip_to_file_day(flows, spec.calendar), marker), "entity", spec)
+    grid = dictionary.select(F.inline(cells), "entity", "entity_index", F.lit(dictionary.count()).alias("label_width"))
+    return _fill_grid(grid, by_entity(clip_to_file_day(flows), marker), "entity", spec)
 
 
 def with_vectors(samples: DataFrame) -> DataFrame:

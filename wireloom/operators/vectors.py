@@ -13,6 +13,7 @@ from wireloom.functions.arrays import checked
 from wireloom.functions.times import MINUTE, TimeRange, as_utc, interval
 from wireloom.layouts import VECTOR_SEVERITIES
 from wireloom.operators.changelog import within
+from wireloom.operators.delimited import with_pinned_column
 from wireloom.operators.series import full_vector, raw_series, scaled_series
 from wireloom.workspace import task_count
 
@@ -44,7 +45,8 @@ def _in_ranges(rows: DataFrame, time: str, ranges: Ranges) -> DataFrame:
     """One row per input row and range that holds its time, with the host as ``address``."""
     rows = rows.withColumnRenamed("local_address", "address")
     if isinstance(ranges, TimeRange):
-        return within(rows, time, ranges).withColumn(RANGE_KEY, F.unix_seconds(F.lit(as_utc(ranges.start))))
+        # Pinned, or Spark would fold the constant out of the partitioning and then shuffle and sort again.
+        return with_pinned_column(within(rows, time, ranges), RANGE_KEY, F.unix_seconds(F.lit(as_utc(ranges.start))))
     hopping = F.window(time, interval(ranges.span), interval(ranges.hop), interval(ranges.offset))
     return rows.withColumn("_range", hopping).withColumn(RANGE_KEY, F.unix_seconds("_range.start"))
 

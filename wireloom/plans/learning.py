@@ -15,7 +15,7 @@ from wireloom.models.typical_days import typical_days
 from wireloom.operators.flows import parse_flows
 from wireloom.operators.samples import ABNORMAL, NORMAL, with_vectors
 from wireloom.plans import site
-from wireloom.plans.training import sparse_cohort_samples, sparse_discovered_samples
+from wireloom.plans.inputs import sparse_cohort_samples, sparse_discovered_samples
 from wireloom.sources.tables import read_table
 
 # With fewer flows, the shares of 24 hours say more about chance than about the host.

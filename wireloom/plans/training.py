@@ -9,8 +9,10 @@ from wireloom.functions.arrays import hot_index, nonzero_count, value_sum
 from wireloom.jobs.dictionaries import Dictionary
 from wireloom.jobs.training_sets import CohortSet, build_discovered_set
 from wireloom.operators import audits, entities, flows, samples
+from wireloom.operators.delimited import with_pinned_column
 from wireloom.operators.series import slot_rows
 from wireloom.plans import site
+from wireloom.plans.inputs import sparse_cohort_samples, sparse_discovered_samples
 from wireloom.sources.storage import write_new_table
 from wireloom.sources.tables import read_table
 from wireloom.workspace import checkpointed, scratch_path
@@ -21,16 +23,6 @@ def _occupied_slots(stored: DataFrame) -> DataFrame:
     return slots.select("feature", "entity", "sample_day", "slot", "split_name", "entity_index", "scaled")
 
 
-def sparse_cohort_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    return samples.cohort_samples(read_table(spark, data_dir, "flow_lines"), site.COHORT_SPEC)
-
-
-def sparse_discovered_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, spec = read_table(spark, data_dir, "site_flows"), site.DISCOVERY_SPEC
-    dictionary = entities.indexed(entities.local_entities(rows))
-    return samples.discovered_samples(rows, dictionary, samples.file_days(rows, spec.calendar), spec)
-
-
 def cohort_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store train and test sets for the roster of normal and abnormal machines; returns their occupied slots."""
     training_set = CohortSet(spark, scratch_path(spark, "cohort_set"), site.COHORT_SPEC)
@@ -51,8 +43,8 @@ def training_set_update(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, spec = read_table(spark, data_dir, "flow_lines"), site.COHORT_SPEC
     training_set = CohortSet(spark, scratch_path(spark, "cohort_set"), spec)
     on_roster = lines.where(F.col("folder").isin(*(cohort.name for cohort in training_set.cohorts)))
-    files = checkpointed(samples.dated_files(on_roster, spec.calendar, "folder"))
-    early_days = files.where(F.col("sample_day") < min(spec.test_days)).groupBy("folder", "sample_day")
+    files = flows.DatedFiles(on_roster, spec.calendar).files
+    early_days = files.where(F.col("file_day") < min(spec.test_days)).groupBy("folder", "file_day")
     # One file for each of at most 366 days per cohort.
     first_files = F.broadcast(early_days.agg(F.min("file_name").alias("file_name")))
     training_set.build(lines.join(first_files, ["folder", "file_name"], "left_semi"), load_no=1)
@@ -113,8 +105,8 @@ def entity_dictionary_update(spark: SparkSession, data_dir: str) -> DataFrame:
     day, ends = site.DISCOVERY_SPEC.calendar.file_day(), site.DICTIONARY_LOAD_ENDS
     final_load = len(ends) + 1
     load_of_file = F.coalesce(*(F.when(day <= end, number) for number, end in enumerate(ends, 1)), F.lit(final_load))
-    per_file = flows.by_entity(read_table(spark, data_dir, "site_flows")).select("file_name", "entity").distinct()
-    loads = checkpointed(per_file.select("entity", load_of_file.alias("load_no")).distinct())
+    per_file = flows.by_entity(read_table(spark, data_dir, "site_flows")).select("file_name", "entity")
+    loads = checkpointed(with_pinned_column(per_file.distinct(), "load_no", load_of_file).drop("file_name").distinct())
     for number in range(1, final_load + 1):
         dictionary.extend(loads.where(F.col("load_no") == number).select("entity"), number)
     return dictionary.load()

@@ -15,12 +15,12 @@ from wireloom.jobs.changelogs import CurrentTotals, compact
 from wireloom.jobs.vector_store import SEVERITY, VectorStore
 from wireloom.layouts import LOG_TYPES, THREAT, TRAFFIC, LogType
 from wireloom.operators.changelog import recent_series
-from wireloom.operators.messages import MESSAGE_SCHEMA, vector_topic
+from wireloom.operators.messages import vector_topic
 from wireloom.operators.series import by_feature, slot_rows
 from wireloom.operators.vectors import gap_filled_minutes, severity_counts
 from wireloom.plans import site
 from wireloom.sources.outputs import FileOutput
-from wireloom.sources.streams import parquet_stream
+from wireloom.sources.streams import MESSAGE_SCHEMA, folder_messages
 from wireloom.sources.tables import read_table, stream_table
 from wireloom.streaming.chain import run_chain
 from wireloom.streaming.replay import Replay
@@ -152,7 +152,7 @@ def stream_vector_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     with StreamRun(spark, feed.path("checkpoints")) as run:
         start_vector_feed(run, store, feed)
     with StreamRun(spark, feed.path("checkpoints")) as run:
-        scorer.start(run, parquet_stream(spark, feed.path(vector_topic(TRAFFIC).name), MESSAGE_SCHEMA))
+        scorer.start(run, folder_messages(spark, feed.folder, vector_topic(TRAFFIC).name))
     return scorer.scores()
 
 

@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wireloom.layouts import Field, flow_fields_from_header
-from wireloom.operators.joins import fits_broadcast
+from wireloom.operators.joins import broadcast_copy
 from wireloom.sources.tables import local_table
-from wireloom.workspace import checkpointed
 
 
 def _unescaped(uri: str) -> Column:
@@ -66,7 +65,7 @@ def read_numbered_lines(spark: SparkSession, paths: Sequence[str], folder: str)
     )
     lines_before = F.sum("lines").over(Window.partitionBy("path").orderBy("offset")) - F.col("lines")
     segments = F.split(_unescaped("path"), "/")
-    splits = checkpointed(
+    splits = (
         lines.groupBy(*split)
         .agg(F.count("*").alias("lines"), F.min("place").alias("first_place"))
         .select(
@@ -76,5 +75,6 @@ def read_numbered_lines(spark: SparkSession, paths: Sequence[str], folder: str)
             (lines_before - F.col("first_place") + 1).alias("shift"),
         )
     )
-    numbered = lines.join(F.broadcast(splits) if fits_broadcast(splits) else splits, split)
+    small = broadcast_copy(splits)
+    numbered = lines.join(splits if small is None else small, split)
     return numbered.select(folder, "file_name", (F.col("place") + F.col("shift")).alias("line_no"), "line")

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+MESSAGE_SCHEMA = "msg_key string, msg_value string"
+
 
 def broker_messages(received: DataFrame) -> DataFrame:
     """Rows of the Kafka source as messages, each identified by its topic, partition and offset."""
@@ -56,6 +58,11 @@ def parquet_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return reader.parquet(folder)
 
 
+def folder_messages(spark: SparkSession, folder: str, topic: str) -> DataFrame:
+    """The messages of a topic that a job publishes as files below ``folder``."""
+    return parquet_stream(spark, f"{folder}/{topic}", MESSAGE_SCHEMA).select(F.lit(topic).alias("topic"), "*")
+
+
 def arriving_files(spark: SparkSession, pattern: str) -> DataFrame:
     """The ``path`` of each new file that matches a glob, for jobs that read the files themselves."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"

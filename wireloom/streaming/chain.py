@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from wireloom.functions.addresses import LOCAL_NETWORK
 from wireloom.jobs.vector_store import VectorStore
 from wireloom.layouts import LOG_TYPES, THREAT, TRAFFIC
-from wireloom.operators.messages import MESSAGE_SCHEMA
 from wireloom.operators.vectors import Ranges
 from wireloom.sources.outputs import FileOutput
-from wireloom.sources.streams import parquet_stream
+from wireloom.sources.streams import folder_messages
 from wireloom.streaming.ingest import start_ingest
 from wireloom.streaming.landing import LandingZone
 from wireloom.streaming.runner import StreamRun
@@ -27,14 +27,10 @@ def run_chain(lines: DataFrame, folder: str, ranges: Ranges, network: str = LOCA
     topics = FileOutput(f"{folder}/topics")
     landed = LandingZone(spark, f"{folder}/landed")
     store = VectorStore(spark, f"{folder}/vectors")
-
-    def subscribe(topic: str) -> DataFrame:
-        return parquet_stream(spark, topics.path(topic), MESSAGE_SCHEMA).withColumn("topic", F.lit(topic))
-
     with StreamRun(spark, f"{folder}/checkpoints") as run:
         for log_type in LOG_TYPES:
             start_ingest(run, lines, log_type, topics, network)
     with StreamRun(spark, f"{folder}/checkpoints") as run:
-        landed.start(run, subscribe)
+        landed.start(run, partial(folder_messages, spark, topics.folder))
     store.refresh(landed.changelog(TRAFFIC), landed.changelog(THREAT), landed.threats(), ranges)
     return store

@@ -12,8 +12,9 @@ from wireloom.functions.measures import total
 from wireloom.functions.text import strip
 from wireloom.layouts import LogType
 from wireloom.operators.firewall import parse_records
-from wireloom.operators.messages import MESSAGE_SCHEMA, minute_topic, record_topic
+from wireloom.operators.messages import minute_topic, record_topic
 from wireloom.sources.outputs import FileOutput, Output, latest_versions, read_batches
+from wireloom.sources.streams import MESSAGE_SCHEMA
 from wireloom.streaming.lateness import ALLOWED_LATENESS, epoch_of_clock, with_clock
 from wireloom.streaming.runner import StreamRun
 

@@ -12,6 +12,9 @@ from wireloom.sources.storage import list_paths, make_folder, move, partition_va
 from wireloom.sources.streams import parquet_stream
 from wireloom.workspace import scratch_path
 
+# A table in arrival order gives each delivery to few writers; capping their files lets many tasks read it.
+_ROWS_PER_FILE = 100_000
+
 
 class Replay:
     """Files the rows, in one pass, into one delivery per ``period`` of their ``arrival`` time."""
@@ -22,7 +25,8 @@ class Replay:
         folder = scratch_path(self._spark, "replay")
         self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
         delivery = period_number(arrival, int(period.total_seconds()))
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._waiting)
+        writer = rows.withColumn("delivery", delivery).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+        writer.partitionBy("delivery").parquet(self._waiting)
         make_folder(self._spark, self._inbox)
 
     def stream(self) -> DataFrame:

@@ -12,12 +12,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from wireloom.functions.times import interval
 from wireloom.workspace import task_count
 
-# State is kept off the heap and only its changes are uploaded, unless the session says otherwise.
+# Unless the session says otherwise, state is kept off the heap, only its changes are uploaded, and its rows
+# are not counted, which would cost a lookup for every write.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 # No query here chains stateful steps. Saying so makes Spark judge lateness by all earlier batches instead of
