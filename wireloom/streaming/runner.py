@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
@@ -29,6 +30,8 @@ _LATENESS_RULES = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
@@ -66,7 +69,7 @@ class StreamRun:
         if name in self.queries:
             raise ValueError(f"two queries named {name} would share one checkpoint")
         writer = writer.option("checkpointLocation", f"{self._checkpoints}/{name}").trigger(**self._trigger)
-        with _stream_settings(self.spark):
+        with _STARTING, _stream_settings(self.spark):
             self.queries[name] = writer.start()
 
     def stop(self) -> None:
