@@ -84,6 +84,14 @@ class Inbox:
         return parquet_stream(self._spark, str(self._folder), SCHEMAS[self._name])
 
 
+def forget_last_commit(checkpoints):
+    """Make each query look as if it had died after writing its last batch but before recording that."""
+    for commits in {path.parent for path in Path(checkpoints).glob("*/commits/[0-9]*")}:
+        last = max(int(path.name) for path in commits.iterdir() if path.name.isdigit())
+        (commits / str(last)).unlink()
+        (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
 def write_lines(path, lines):
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")

@@ -26,16 +26,20 @@ def json_members(text: Column, schema: str) -> Column:
 def is_json_object(text: Column) -> Column:
     """Whether the text is exactly one complete JSON object.
 
-    Spark stops reading after the first value and would accept junk behind it. Reading the text as the first
-    of two array elements makes the parser go through all of it.
+    Spark stops reading after the first value and would accept junk behind it. The text is therefore read as the
+    first element of an array, which must end with something that the text cannot contain: its own hash.
     """
+    seal = F.xxhash64(text).cast("string")
     wrapped = F.from_json(
-        F.concat(F.lit('{"elements":['), text, F.lit(",0]}")),
+        F.concat(F.lit('{"elements":['), text, F.lit(","), seal, F.lit("]}")),
         "elements array<string>, fault string",
         {**_STRICT, "columnNameOfCorruptRecord": "fault"},
     )
-    complete = F.exists(F.array(wrapped), lambda w: w["fault"].isNull() & (F.array_size(w["elements"]) == 2))
-    return F.coalesce(strip(text).startswith("{") & complete, F.lit(False))
+
+    def is_sealed(parsed: Column) -> Column:
+        return parsed["fault"].isNull() & (F.slice(parsed["elements"], 2, 2) == F.array(seal))
+
+    return F.coalesce(strip(text).startswith("{") & F.exists(F.array(wrapped), is_sealed), F.lit(False))
 
 
 def iso_time(text: Column) -> Column:

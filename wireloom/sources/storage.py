@@ -71,6 +71,7 @@ class VersionedTable:
         self._spark = spark
         self._path = path
         self._schema = schema
+        self._whole = part_of is None
         self._part = (F.lit("all") if part_of is None else part_of.cast("string")).alias("part")
 
     def exists(self) -> bool:
@@ -113,6 +114,9 @@ class VersionedTable:
 
     def _current_parts(self) -> dict[str, str]:
         complete = self._versions("version=*/_SUCCESS")
+        if self._whole:
+            # A version without rows has no folder for the one part, yet it replaces it.
+            complete = {max(complete, default=0)}
         folders = [path for version, path in self._part_folders() if version in complete]
         return {partition_value(path, "part"): path for path in folders}
 
