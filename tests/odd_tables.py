@@ -121,7 +121,8 @@ def topic_messages(rng):
         if number % 3 == 0:
             topic = rng.choice(["traffic_log_delimited", "threat_log_delimited"])
             value = ",".join(rng.choices([*COUNTER_TEXTS, '"a,b"', 'c"d'], k=rng.randint(5, 17)))
-        yield {"message_id": number, "topic": topic, "arrived_at": datetime(2019, 12, 30), "msg_value": _damaged(rng, value)}
+        value = _damaged(rng, value)
+        yield {"message_id": number, "topic": topic, "arrived_at": datetime(2019, 12, 30), "msg_value": value}
 
 
 def _stored(rng):

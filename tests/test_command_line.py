@@ -16,7 +16,7 @@ from wireloom.plans import site
 from wireloom.sources.outputs import TopicOutput
 from wireloom.streaming.vectors import SeveritySnapshots
 
-FIREWALL = [traffic_line(start="09:00:05"), traffic_line(start="09:00:30"), traffic_line(start="09:02:00"), threat_line()]
+FIREWALL = [*(traffic_line(start=start) for start in ("09:00:05", "09:00:30", "09:02:00")), threat_line()]
 RUN_TIME = "--run-time 2020-06-30T17:04:30+08:00 --span 0.1 --hop 0.05"
 
 
@@ -85,6 +85,8 @@ def test_live_counts(run, stored, tmp_path):
     run("running-counts --source @/flows --hosts @/hosts --output @ --checkpoints @/c")
     run("trailing-counts --source @/flows --hosts @/hosts --time arrived_at --output @ --checkpoints @/c")
     run("sliding-counts --source @/logs --output console --checkpoints @/c")
+    run("activity-periods --source @/flows --marker a --output @/activity --periods @/periods")
+    assert rows(stored("periods")) == [("a", at("09:00:00"), at("09:00:00"), 2, 4)]
     assert rows(stored("running_counts"), "host", "flow_count") == [("a", 2), ("peer", 1)]
     assert rows(stored("trailing_counts"), "host", "flow_count") == [("a", 2)] * 10 + [("peer", 1)] * 10
     assert (tmp_path / "c" / "sliding_counts" / "commits" / "0").exists()
@@ -93,11 +95,24 @@ def test_live_counts(run, stored, tmp_path):
 
 def test_network_totals_with_a_header_file(run, stored, tmp_path, capsys):
     write_lines(tmp_path / "header", ["start time,byte send,byte receive"])
-    write_lines(tmp_path / "flows" / "a.csv", [f"2020/06/30 09:{minute:02}:00,{7000 + minute}," for minute in range(25)])
+    write_lines(tmp_path / "flows" / "a.csv", [f"2020/06/30 09:{n:02}:00,{7000 + n}," for n in range(25)])
     run("network-totals --input @/flows --header @/header --output @/totals")
     printed = capsys.readouterr().out
     assert printed.index("7000") < printed.index("7019") and "7020" not in printed
     assert stored("totals").count() == 25
+    run("flow-records --input @/flows --header @/header --output @/typed")
+    assert rows(stored("typed"))[-1] == ("flows", "a.csv", 25, at("09:24:00"), 7024, None)
+
+
+def test_validating_and_merging_stored_tables(run, stored, data_dir, capsys):
+    tables = shlex.quote(data_dir)
+    run(f"validate --input {tables}/firewall_log.parquet --quarantine @/damaged --output @/counts")
+    assert sum(n for _, verdict, n in rows(stored("counts")) if verdict != "ok") == stored("damaged").count() > 0
+    merge = f"merge-totals --type threat --delivery {tables}/threat_changelog.parquet --totals @/totals"
+    run(merge)
+    run(merge)
+    assert rows(stored("totals/version=1")) == rows(stored("totals/version=2"))
+    assert {path.split("/")[-2] for path in capsys.readouterr().out.split()} == {"version=1"}
 
 
 def test_building_updating_and_reading_a_cohort_set(spark, run, stored, tmp_path, caplog):

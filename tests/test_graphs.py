@@ -8,7 +8,7 @@ import pytest
 from tests.helpers import rows
 from wireloom.analytics.graph import connected_groups, page_rank
 from wireloom.analytics.spread import earliest_exposure
-from wireloom.sources.tables import local_table
+from wireloom.small_tables import local_table
 
 
 def test_components_of_a_long_chain_a_hub_and_a_loner(spark):

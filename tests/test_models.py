@@ -18,7 +18,7 @@ from wireloom.operators.samples import with_vectors
 from wireloom.plans import learning, site
 from wireloom.plans.common_sql import ENTITY_FLOWS, SITE_FLOWS
 from wireloom.plans.inputs import sparse_cohort_samples
-from wireloom.sources.tables import local_table
+from wireloom.small_tables import local_table
 from wireloom.workspace import checkpointed
 
 

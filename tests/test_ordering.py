@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tests.helpers import at, rows, site_table
 from wireloom.operators.flows import DatedFiles, FileCalendar, with_listed_host
-from wireloom.operators.joins import broadcast_copy, join_latest
+from wireloom.operators.joins import join_latest
 from wireloom.operators.ordering import gap_histogram, lower_median, numbered, ranked_within
-from wireloom.sources.tables import local_table
+from wireloom.small_tables import broadcast_copy, local_table
 
 
 def test_numbers_are_dense_across_partitions(spark):

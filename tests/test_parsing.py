@@ -16,7 +16,7 @@ from wireloom.layouts import FLOW_FIELDS, Field, column_name, flow_fields_from_h
 from wireloom.operators.delimited import with_fields
 from wireloom.operators.flows import FileCalendar
 from wireloom.operators.samples import DISCOVERY_FILE_PATTERN
-from wireloom.sources.tables import local_table
+from wireloom.small_tables import local_table
 
 POSITIONS = (0, 2, 3)
 
@@ -84,7 +84,7 @@ def test_syslog_times_get_their_year_before_they_are_checked(spark):
 
 
 def test_iso_times_honour_their_offset(spark):
-    same_instant = ["2020-06-30T09:00:00.000Z", "2020-06-30T17:00+08:00", "2020-06-30T03:30:00-0530", "2020-06-30 09:00"]
+    same_instant = [f"2020-06-30{time}" for time in ("T09:00:00.000Z", "T17:00+08:00", "T03:30:00-0530", " 09:00")]
     cases = dict.fromkeys(same_instant, at("09:00:00")) | dict.fromkeys(["2020", "now", "2020-02-30T00:00:00Z"])
     assert evaluate(spark, iso_time, cases) == cases
 

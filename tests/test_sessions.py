@@ -75,10 +75,11 @@ def test_running_sessions_survive_deliveries_restarts_and_retries(spark, tmp_pat
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1500")
-    for name in ("ldap.log.1", "a b+c%.2"):
+    names = ("a b+c%.2", "ldap.log.1")
+    for name in names:
         write_lines(tmp_path / "my server" / name, range(1, 2001))
     lines = read_numbered_lines(session, [str(tmp_path / "my server")], "log_dir")
-    assert rows(lines) == [("my server", name, n, str(n)) for name in ("a b+c%.2", "ldap.log.1") for n in range(1, 2001)]
+    assert rows(lines) == [("my server", name, n, str(n)) for name in names for n in range(1, 2001)]
 
 
 OLDER = [opened(1), bound(1), opened(1, "192.0.2.9"), bound(1, " u2", 'a,ou="b",c'), closing(1), opened(2, "192.0.2.2")]
@@ -112,4 +113,5 @@ def test_following_text_files(spark, tmp_path):
         write_lines(tmp_path / "logs" / "server 1" / name, lines)
         main([*follow, "--checkpoints", str(tmp_path / "checkpoints")], spark)
     sessions = SessionStream(spark, output, LOG).closed_sessions()
-    assert rows(sessions, "log_dir", "connection_id", "duration_seconds") == [("server 1", "1", 4), ("server 1", "2", 122)]
+    durations = rows(sessions, "log_dir", "connection_id", "duration_seconds")
+    assert durations == [("server 1", "1", 4), ("server 1", "2", 122)]

@@ -10,7 +10,7 @@ import pytest
 from tests.helpers import assert_same_rows, rows
 from wireloom.analytics.neighbours import nearest_neighbours
 from wireloom.analytics.shared_peers import similar_sets
-from wireloom.sources.tables import local_table
+from wireloom.small_tables import local_table
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(3, 10)])
@@ -27,7 +27,8 @@ def test_no_similar_pair_is_missed(spark, threshold):
         for a, b in combinations(sorted(name for name in sets if len(sets[name]) >= 5), 2)
         if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])
     ]
-    contacts = local_table(spark, [(name, peer) for name in sets for peer in sets[name]] * 2, "entity string, peer string")
+    pairs = [(name, peer) for name in sets for peer in sets[name]]
+    contacts = local_table(spark, pairs * 2, "entity string, peer string")
     assert_same_rows(rows(similar_sets(contacts, threshold, hosts_per_shard=5, peers_per_chunk=8)), expected)
 
 

@@ -40,7 +40,8 @@ def test_flow_size_quantiles_are_sizes_of_about_the_right_rank(spark, data_dir):
         WHERE start_time IS NOT NULL AND byte_send + byte_receive IS NOT NULL GROUP BY ALL
     """
     estimates = rows(hosts.approx_flow_size_quantiles(spark, data_dir))
-    for (*group, sizes), (application, day, count, *values) in zip(sql_result(data_dir, exact)[1], estimates, strict=True):
+    _, groups = sql_result(data_dir, exact)
+    for (*group, sizes), (application, day, count, *values) in zip(groups, estimates, strict=True):
         assert (application, day, count) == (*group, len(sizes))
         for share, value in zip((0.5, 0.9, 0.99), values):
             assert value in sizes
@@ -51,5 +52,5 @@ def test_flow_size_quantiles_are_sizes_of_about_the_right_rank(spark, data_dir):
 def test_a_heavy_peer_is_found_in_a_long_tail(spark):
     number = F.col("id")
     peer = F.when(number % 200 == 0, "heavy").when(number % 250 == 1, "light").otherwise(number.cast("string"))
-    flows = spark.range(0, 100_000, numPartitions=7).select(F.lit("site_ip_1").alias("source_ip"), peer.alias("dest_ip"))
+    flows = spark.range(0, 100_000, numPartitions=7).select(F.lit("site_ip_1"), peer).toDF("source_ip", "dest_ip")
     assert rows(heavy_peers(flows)) == [("heavy", 500, 100_000)]

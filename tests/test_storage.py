@@ -9,7 +9,7 @@ from tests.helpers import at, rows, site_table
 from wireloom.jobs.changelogs import CurrentTotals
 from wireloom.jobs.dictionaries import Dictionary
 from wireloom.layouts import TRAFFIC
-from wireloom.sources.tables import local_table
+from wireloom.small_tables import local_table
 from wireloom.workspace import CHECKPOINT_SETTING, scratch_path
 
 
@@ -52,7 +52,8 @@ def test_a_dictionary_grows_without_changing_an_index(spark, tmp_path):
     dictionary.extend(names("m2", "m10"), load_no=1)
     for _ in range(2):
         dictionary.extend(names("z", "m2", "a"), load_no=2)
-    assert rows(Dictionary(spark, str(tmp_path), "entity").load()) == [("a", 2, 2), ("m10", 0, 1), ("m2", 1, 1), ("z", 3, 2)]
+    saved = Dictionary(spark, str(tmp_path), "entity").load()
+    assert rows(saved) == [("a", 2, 2), ("m10", 0, 1), ("m2", 1, 1), ("z", 3, 2)]
     assert rows(dictionary.rebuild(names("z"))) == [("z", 0, 1)]
     assert dictionary.rebuild(names("z").where(F.lit(False))).isEmpty()
 

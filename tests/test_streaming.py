@@ -11,9 +11,9 @@ from tests.helpers import Inbox, at, firewall_rows, forget_last_commit, rows, si
 from wireloom.layouts import THREAT, TRAFFIC
 from wireloom.operators.firewall import parse_records
 from wireloom.operators.messages import minute_topic
+from wireloom.small_tables import local_table
 from wireloom.sources.outputs import FileOutput, broker_rows, latest_versions, read_batches
 from wireloom.sources.streams import broker_messages
-from wireloom.sources.tables import local_table
 from wireloom.streaming import counts, landing
 from wireloom.streaming.ingest import first_sightings, published_totals, start_ingest
 from wireloom.streaming.matching import threat_session_matches
@@ -65,7 +65,8 @@ def test_late_records_miss_their_minute_but_are_still_published(spark, rig):
     assert spark.read.parquet(rig.output.path(TRAFFIC.record_topic)).count() == 7
     assert rig.state(TRAFFIC.minute_topic).count() == 2
     key = spark.read.parquet(rig.output.path(TRAFFIC.minute_topic)).where("batch_id = 2").first().msg_key
-    assert json.loads(key) == {"local_address": "10.0.0.1", "window": "2020-06-30T09:10:00.000Z", "window_unix_ts": 1593508200}
+    minute = {"window": "2020-06-30T09:10:00.000Z", "window_unix_ts": 1593508200}
+    assert json.loads(key) == {"local_address": "10.0.0.1", **minute}
 
 
 def test_a_resent_line_is_published_once(rig):

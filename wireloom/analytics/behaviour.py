@@ -9,8 +9,9 @@ from wireloom.functions.addresses import ENTITY_MARKER
 from wireloom.functions.measures import or_zero
 from wireloom.functions.times import HOUR, period_number, utc_day
 from wireloom.operators.flows import by_endpoint, by_entity, by_entity_and_peer
-from wireloom.operators.joins import broadcast_copy
+from wireloom.operators.joins import join_lookup
 from wireloom.operators.ordering import gap_histogram
+from wireloom.small_tables import broadcast_copy
 
 
 def beacons(
@@ -29,7 +30,7 @@ def beacons(
     gap, period = F.col("gap"), F.col("period_seconds")
     in_upper_half = 2 * F.sum("occurrences").over(whole_channel.orderBy(gap)) >= F.col("gaps")
     return (
-        gap_histogram(calls.join(frequent, "hash", "left_semi"), channel, "start_time")
+        gap_histogram(join_lookup(calls, frequent, ["hash"], "left_semi"), channel, "start_time")
         .withColumn("gaps", F.sum("occurrences").over(whole_channel))
         .where(F.col("gaps") + 1 >= min_contacts)
         .withColumn("upper_gap", F.when(in_upper_half, gap))
@@ -47,7 +48,7 @@ def silences(flows: DataFrame, hosts: DataFrame) -> DataFrame:
     listed = hosts.select("host").dropna().distinct()
     small = broadcast_copy(listed)
     ends = by_endpoint(flows.dropna(subset="start_time"), "host")
-    seen = ends.join(listed if small is None else small, "host", "left_semi")
+    seen = join_lookup(ends, listed if small is None else small, ["host"], "left_semi")
     totals = seen.groupBy("host").agg(F.count("*").alias("flows"), F.max("start_time").alias("last_seen"))
     longest = gap_histogram(seen, ["host"], "start_time").groupBy("host").agg(
         F.max("gap").alias("longest_gap_seconds"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wireloom.functions.addresses import ENTITY_MARKER
 from wireloom.operators.entities import local_entities
-from wireloom.operators.joins import every_shard, one_shard
+from wireloom.operators.joins import every_shard, join_lookup, one_shard
 from wireloom.workspace import checkpointed, checkpointed_with, materialized, task_count
 
 LINKS_PER_SHARD = 100_000
@@ -60,7 +60,7 @@ def host_components(flows: DataFrame, marker: str = ENTITY_MARKER) -> DataFrame:
     entities = local_entities(flows, marker).toDF("node")
     groups = checkpointed(connected_groups(entities, internal.select("source_ip", "dest_ip")))
     components = groups.groupBy("leader").agg(F.min("node").alias("component"), F.count("*").alias("component_size"))
-    return groups.join(components, "leader").select(F.col("node").alias("entity"), "component", "component_size")
+    return join_lookup(groups, components, ["leader"]).drop("leader").withColumnRenamed("node", "entity")
 
 
 def _transitions(edges: DataFrame, nodes: DataFrame) -> DataFrame:

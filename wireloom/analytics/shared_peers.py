@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wireloom.functions.addresses import ENTITY_MARKER
 from wireloom.operators.flows import by_entity_and_peer
-from wireloom.operators.joins import every_shard, one_shard
+from wireloom.operators.joins import every_shard, join_lookup, one_shard
 from wireloom.workspace import checkpointed, checkpointed_with
 
 HOSTS_PER_SHARD = 1000
@@ -42,7 +42,7 @@ def _group_equal_sets(contacts: DataFrame, min_peers: int) -> DataFrame:
     sets = contacts.groupBy("entity").agg(F.count("*").alias("size"), *fingerprint).where(F.col("size") >= min_peers)
     same_set = ["size", "hash1", "hash2"]
     leaders = sets.groupBy(*same_set).agg(F.min("entity").alias("leader"), F.count("*").alias("copies"))
-    return sets.join(leaders, same_set).select("entity", "leader", "size", "copies")
+    return join_lookup(sets, leaders, same_set).select("entity", "leader", "size", "copies")
 
 
 def _prefixes(peers: DataFrame, overlap: Fraction) -> DataFrame:
@@ -62,7 +62,7 @@ def _prefixes(peers: DataFrame, overlap: Fraction) -> DataFrame:
         .groupBy("leader")
         .agg(F.max(popularity).alias("boundary"), F.min("rest").alias("rest"))
     )
-    return peers.where(popularity > 1).join(limits, "leader").where(popularity <= F.col("boundary"))
+    return join_lookup(peers.where(popularity > 1), limits, ["leader"]).where(popularity <= F.col("boundary"))
 
 
 def _candidates(peers: DataFrame, threshold: Fraction, hosts_per_shard: int) -> DataFrame:
@@ -89,8 +89,13 @@ def _verified(candidates: DataFrame, peers: DataFrame, threshold: Fraction, peer
     """The candidates that are alike, with ``shared_peers``. Very large sets are compared chunk by chunk."""
     candidates, largest = checkpointed_with(candidates, F.max("size_b"))
     involved = candidates.select(F.explode(F.array("leader_a", "leader_b")).alias("leader")).distinct()
-    chunk = one_shard((largest or 0) // peers_per_chunk + 1, "peer").alias("chunk")
-    sets = peers.join(involved, "leader", "left_semi").groupBy("leader", chunk).agg(F.collect_list("peer").alias("peers"))
+    sets = (
+        join_lookup(peers, involved, ["leader"], "left_semi")
+        .withColumn("chunk", one_shard((largest or 0) // peers_per_chunk + 1, "peer"))
+        .repartition("leader", "chunk")
+        .groupBy("leader", "chunk")
+        .agg(F.collect_list("peer").alias("peers"))
+    )
     return (
         candidates.join(_suffixed(sets, "a", "chunk"), "leader_a")
         .join(_suffixed(sets, "b", "chunk"), ["leader_b", "chunk"])
@@ -117,7 +122,7 @@ def similar_sets(
     leaders = members.where(F.col("entity") == F.col("leader"))
     distinct_sets = contacts.join(leaders, "entity").drop("entity")
     popularity = distinct_sets.groupBy("peer").agg(F.count("*").alias("popularity"))
-    peers = checkpointed(distinct_sets.join(popularity, "peer"))
+    peers = checkpointed(join_lookup(distinct_sets, popularity, ["peer"]))
 
     between_sets = _verified(_candidates(peers, threshold, hosts_per_shard), peers, threshold, peers_per_chunk)
     within_sets = leaders.where(F.col("copies") > 1).select("leader", "leader", "size", "size", "copies", "size")

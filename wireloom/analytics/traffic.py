@@ -71,6 +71,7 @@ def application_mix(traffic: DataFrame, network: str = LOCAL_NETWORK) -> DataFra
             total(both_ways(*_BYTES)).alias("total_bytes"),
         )
     )
+    # Four rows at most, one per direction.
     per_direction = mix.groupBy("direction").agg(total("total_bytes").alias("all_bytes"))
     return mix.join(F.broadcast(per_direction), "direction").select(
         *mix.columns, F.try_divide("total_bytes", "all_bytes").alias("byte_share")

@@ -10,8 +10,8 @@ from pyspark.sql import SparkSession
 from wireloom.cli import options
 from wireloom.cli.options import Option, command, deliver, seconds
 from wireloom.functions.times import TimeRange
-from wireloom.jobs.changelogs import compact
-from wireloom.jobs.records import store_records
+from wireloom.jobs.changelogs import CurrentTotals, compact
+from wireloom.jobs.records import quarantine_damaged, store_records
 from wireloom.jobs.session_files import write_daily_sessions
 from wireloom.jobs.vector_store import VectorStore
 from wireloom.layouts import LOG_TYPES, THREAT, TRAFFIC
@@ -42,6 +42,24 @@ def records(spark: SparkSession, args: Namespace) -> None:
     store_records(lines, options.log_type_of(args), args.output, args.network, quoted=not args.plain_split)
 
 
+@command(
+    Option("--input", "Parquet table of raw lines with message_id, arrived_at and line", required=True),
+    Option("--quarantine", "new Parquet table for the damaged lines", required=True),
+    options.NETWORK,
+    options.REPORT,
+)
+def validate(spark: SparkSession, args: Namespace) -> None:
+    """Set damaged firewall lines aside, and account for all lines by hour and verdict."""
+    deliver(quarantine_damaged(spark.read.parquet(args.input), args.quarantine, args.network), args.output)
+
+
+@command(_TEXT_FILES, options.HEADER, _NEW_TABLE)
+def flow_records(spark: SparkSession, args: Namespace) -> None:
+    """Store headerless flow files as a typed table in which each flow keeps its folder, file and line number."""
+    lines = read_numbered_lines(spark, args.input, "folder")
+    write_new_table(parse_flows(lines, options.flow_fields_of(spark, args)), args.output)
+
+
 @command(_TEXT_FILES, options.HEADER, Option("--output", "new Parquet table for the totals of all minutes"))
 def network_totals(spark: SparkSession, args: Namespace) -> None:
     """Sum the flows and bytes of flow files by minute, and print the 20 earliest minutes."""
@@ -87,6 +105,19 @@ def compact_changelogs(spark: SparkSession, args: Namespace) -> None:
     compact({kind: LandingZone(spark, args.landed).changelog(kind) for kind in LOG_TYPES}, args.output)
 
 
+@command(
+    options.LOG_TYPE,
+    Option("--delivery", "Parquet table of changelog rows with stored_at and window_start", required=True),
+    Option("--totals", "folder of the table of current totals", required=True),
+)
+def merge_totals(spark: SparkSession, args: Namespace) -> None:
+    """Merge a changelog delivery into the current totals, and list the folders that are no longer needed."""
+    totals = CurrentTotals(spark, args.totals, options.log_type_of(args))
+    totals.merge(spark.read.parquet(args.delivery))
+    for path in totals.table.superseded_paths():
+        print(path)
+
+
 @command(
     Option("--logs", "one folder of rotated files per server", nargs="+", required=True),
     Option("--output", "folder for the daily CSV files", required=True),
@@ -110,11 +141,14 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 COMMANDS = (
     records,
+    validate,
+    flow_records,
     network_totals,
     refresh_vectors,
     look_up_severity,
     recent_activity,
     compact_changelogs,
+    merge_totals,
     ldap_sessions,
     query,
 )

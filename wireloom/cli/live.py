@@ -17,12 +17,12 @@ from wireloom.operators.flows import parse_flows
 from wireloom.operators.messages import record_topic, vector_topic
 from wireloom.sources import streams
 from wireloom.sources.files import read_lines
-from wireloom.sources.outputs import ConsoleOutput, FileOutput, Output, TopicOutput
+from wireloom.sources.outputs import ConsoleOutput, FileOutput, Output, TopicOutput, latest_versions
 from wireloom.streaming import counts, landing
 from wireloom.streaming.chain import run_chain
 from wireloom.streaming.ingest import first_sightings, start_ingest
 from wireloom.streaming.matching import threat_session_matches
-from wireloom.streaming.runner import StreamRun
+from wireloom.streaming.runner import StreamRun, drain_updates
 from wireloom.streaming.scoring import VectorScorer
 from wireloom.streaming.sessions import SessionStream
 from wireloom.streaming.vectors import SeveritySnapshots, start_vector_feed
@@ -36,6 +36,9 @@ _FOLDER = Option("--output", "folder to write to", required=True)
 _HOSTS = Option("--hosts", "text file with one listed host per line", required=True)
 _LATENESS = Option("--lateness", "seconds by which a record may be late", type=seconds, default="600")
 _FORGET = Option("--lateness", "seconds after which a window is closed; never if left out", type=seconds)
+_SHARDS = Option("--shards", "tasks over which one session's records are spread", type=int, default=1)
+_ROTATED = Option("--logs", "glob of the rotated files, one folder per server", required=True)
+_PERIODS = Option("--periods", "new Parquet table for all periods; without it the first are printed")
 _RUN = (
     Option("--checkpoints", "shared folder from which the job resumes", required=True),
     Option("--every", "seconds between batches; without it the job drains what is there and stops", type=seconds),
@@ -103,7 +106,7 @@ def distinct_records(spark: SparkSession, args: Namespace) -> None:
     _publish_updates(records, f"distinct_{args.type}_records", args)
 
 
-@command(_LINES, _OUTPUT, options.NETWORK, _LATENESS, Option("--shards", "tasks per session", type=int, default=1), *_RUN)
+@command(_LINES, _OUTPUT, options.NETWORK, _LATENESS, _SHARDS, *_RUN)
 def match_sessions(spark: SparkSession, args: Namespace) -> None:
     """Pair each threat with the traffic record that closes its firewall session."""
     lines = open_lines(spark, args.source)
@@ -188,7 +191,15 @@ def running_counts(spark: SparkSession, args: Namespace) -> None:
     _publish_updates(counts.running_counts(_flows(spark, args), hosts), "running_counts", args)
 
 
-@command(Option("--logs", "glob of the rotated files, one folder per server", required=True), _FOLDER, *options.DIRECTORY, *_RUN)
+@command(_LINES, _FOLDER, options.MARKER, options.HEADER, _PERIODS)
+def activity_periods(spark: SparkSession, args: Namespace) -> None:
+    """Take in the flows that are new, and report each local host's periods of activity so far."""
+    bursts, output = counts.activity_bursts(_flows(spark, args), marker=args.marker), FileOutput(args.output)
+    current = latest_versions(drain_updates(bursts, output, "activity_bursts"), ["entity", "tick"])
+    options.deliver(counts.activity_periods(current), args.periods)
+
+
+@command(_ROTATED, _FOLDER, *options.DIRECTORY, *_RUN)
 def follow_ldap(spark: SparkSession, args: Namespace) -> None:
     """Emit directory sessions as rotated log files arrive."""
     with _run(spark, args) as run:
@@ -209,5 +220,6 @@ COMMANDS = (
     sliding_counts,
     trailing_counts,
     running_counts,
+    activity_periods,
     follow_ldap,
 )

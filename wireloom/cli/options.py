@@ -57,14 +57,14 @@ HEADER = Option("--header", "file whose first line names the flow files' columns
 LANDED = Option("--landed", "folder of the landed tables", required=True)
 VECTORS = Option("--vectors", "folder of the vector tables", required=True)
 REPORT = Option("--output", "new Parquet table for the whole result; without it the first rows are printed")
-RUN_TIME = Option("--run-time", "ISO time of the run, UTC unless it says otherwise; now if left out",
-                  type=datetime.fromisoformat)
+RUN_TIME = Option("--run-time", "ISO time, UTC unless it has an offset; now if left out", type=datetime.fromisoformat)
 SCHEDULE = (
     Option("--span", "hours that a range lasts", type=hours, default="6"),
     Option("--hop", "hours between the starts of ranges", type=hours, default="3"),
     Option("--offset", "hours after midnight UTC at which a day's first range starts", type=hours, default="0"),
 )
-RANGES = (RUN_TIME, Option("--backfill", "make every scheduled range of the whole history", action="store_true"), *SCHEDULE)
+BACKFILL = Option("--backfill", "make every scheduled range of the whole history", action="store_true")
+RANGES = (RUN_TIME, BACKFILL, *SCHEDULE)
 DIRECTORY = (
     Option("--server", "start of the directory server's host name", required=True),
     Option("--year", "year in which the logs begin", type=int, required=True),

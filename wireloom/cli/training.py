@@ -16,16 +16,9 @@ from wireloom.jobs.training_sets import CohortSet, build_discovered_set, read_sa
 from wireloom.layouts import FLOW_MEASURES
 from wireloom.operators import audits, entities
 from wireloom.operators.flows import DatedFiles, FileCalendar, parse_flows
-from wireloom.operators.samples import (
-    ABNORMAL,
-    COHORT_FILE_PATTERN,
-    DISCOVERY_FILE_PATTERN,
-    NORMAL,
-    Cohort,
-    SampleSpec,
-)
+from wireloom.operators.samples import ABNORMAL, COHORT_FILE_PATTERN, DISCOVERY_FILE_PATTERN, NORMAL, Cohort, SampleSpec
+from wireloom.small_tables import local_table
 from wireloom.sources.files import read_flow_lines
-from wireloom.sources.tables import local_table
 from wireloom.workspace import checkpointed, materialized
 
 _FLOW_FOLDER = Option("--input", "folder of daily flow files", required=True)
@@ -77,7 +70,7 @@ def _dictionary_of(names: DataFrame, args: Namespace) -> DataFrame:
     *_cohort_options(NORMAL),
     _SAMPLES,
     *_spec_options(COHORT_FILE_PATTERN, "appearance", "byte_receive", "byte_send"),
-    Option("--new-files", "rebuild only the days of these files, given like normal/NAME", nargs="+", type=PurePosixPath),
+    Option("--new-files", "rebuild only the days of these files, like normal/NAME", nargs="+", type=PurePosixPath),
     _LOAD_NO,
 )
 def cohort_set(spark: SparkSession, args: Namespace) -> None:

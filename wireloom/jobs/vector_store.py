@@ -43,7 +43,7 @@ class VectorStore:
 
     def write_severity(self, threat_records: DataFrame, ranges: Ranges) -> None:
         # In address order, so that Parquet statistics let a lookup skip the other hosts.
-        vectors = severity_vectors(threat_records, ranges).sortWithinPartitions(RANGE_KEY, "address")
+        vectors = severity_vectors(threat_records, ranges).orderBy(RANGE_KEY, "address")
         replace_partitions(vectors, self._path(SEVERITY), RANGE_KEY)
 
     def rolling(self, log_type: LogType) -> DataFrame:

@@ -29,6 +29,7 @@ def rhythm_clusters(profiles: DataFrame, groups: int = 4) -> DataFrame:
         assigned = KMeans(k=groups, predictionCol="cluster_id", maxIter=40, seed=1).fit(points).transform(points)
     else:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
+    # One row per group.
     centres = assigned.groupBy("cluster_id").agg(_mean_profile().alias("centre"))
     offset = F.col("offset")
     return (

@@ -37,6 +37,7 @@ def forecast_load(flows: DataFrame, history: TimeRange, horizon: timedelta) -> D
     volumes = past.groupBy("application", "weekend").agg(F.sum("actual").alias("volume"))
     network = past.groupBy("weekend", "hour").agg(F.sum("actual").alias("flows"))
     network_share = F.col("flows") / F.sum("flows").over(Window.partitionBy("weekend"))
+    # 48 rows at most: the hours of two kinds of day.
     shares = network.select("weekend", "hour", network_share.alias("network_share"))
 
     weekends = [(start + timedelta(days=n)).weekday() >= 5 for n in range((end - start).days)]

@@ -71,6 +71,7 @@ def typical_days(samples: DataFrame) -> DataFrame:
     moments = checkpointed(_hourly_moments(samples))
     noise = F.try_divide(F.avg(F.col("variance") / F.col("train_days")), F.var_pop("mean"))
     trust = F.least(F.greatest(F.coalesce(1 - noise, F.lit(_TRUST_IN_ONE_DAY)), F.lit(0.0)), F.lit(1.0))
+    # 48 rows at most: the hours of two kinds of day.
     site = moments.groupBy("day_kind", "hour_of_day").agg(F.avg("mean").alias("site_typical"), trust.alias("trust"))
     typical = F.col("site_typical") + F.col("trust") * (F.col("mean") - F.col("site_typical"))
     return moments.join(F.broadcast(site), ["day_kind", "hour_of_day"]).select(

@@ -10,15 +10,7 @@ from pyspark.sql import functions as F
 from wireloom.functions.text import cell_text, counter, empty_as_null, exact_cells, rough_cells, strip
 from wireloom.functions.times import log_time
 from wireloom.layouts import Field
-
-
-def with_pinned_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add or replace a costly column that is computed exactly once per row.
-
-    Catalyst pushes a filter below a plain projection by copying the projected expression into every use. It
-    cannot do so with the output of a generator, while filters on other columns still reach the scan.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
+from wireloom.operators.projection import with_pinned_column
 
 
 def _with_cells(lines: DataFrame, text: Column, positions: Sequence[int], count: int) -> DataFrame:

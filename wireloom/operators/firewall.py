@@ -16,7 +16,8 @@ from wireloom.functions.measures import total
 from wireloom.functions.text import is_blank
 from wireloom.functions.times import MINUTE, log_time, period_start
 from wireloom.layouts import LOG_TYPES, THREAT, TRAFFIC, Field, LogType
-from wireloom.operators.delimited import with_fields, with_pinned_column
+from wireloom.operators.delimited import with_fields
+from wireloom.operators.projection import with_pinned_column
 
 _FIELDS_OF_BOTH = tuple(dict.fromkeys(TRAFFIC.fields + THREAT.fields))
 

@@ -14,8 +14,10 @@ from wireloom.functions.measures import total, total_or_zero
 from wireloom.functions.text import is_blank
 from wireloom.functions.times import MINUTE, period_start, utc_day
 from wireloom.layouts import FLOW_FIELDS, FLOW_MEASURES, Field
-from wireloom.operators.delimited import with_fields, with_pinned_column
-from wireloom.operators.joins import MAX_BROADCAST_ROWS, broadcast_copy, every_shard, one_shard
+from wireloom.operators.delimited import with_fields
+from wireloom.operators.joins import every_shard, one_shard
+from wireloom.operators.projection import with_pinned_column
+from wireloom.small_tables import MAX_BROADCAST_ROWS, broadcast_copy
 
 _HOST_LIST_SHARDS = 64
 

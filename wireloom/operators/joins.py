@@ -7,22 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wireloom.operators.projection import with_pinned_column
 from wireloom.workspace import checkpointed
 
-MAX_BROADCAST_ROWS = 200_000
-MAX_BROADCAST_BYTES = 32 * 2**20
-
-
-def broadcast_copy(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame | None:
-    """A copy of a small table that joins will broadcast; ``None`` if it has too many rows or bytes.
-
-    No more is read than it takes to tell, and the copy cannot grow after the check.
-    """
-    head = rows.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > MAX_BROADCAST_BYTES:
-        return None
-    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema))
-
 
 def one_shard(shards: Column | int, *spread_by: Column | str) -> Column:
     """The shard, from 0, of a row on the side of a salted join that is split."""
@@ -34,6 +21,15 @@ def every_shard(shards: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(shards).cast("int") - 1))
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows, in which one key may be hot, to a table that was just aggregated to one row per key.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. Spark would reuse the
+    aggregate's partitioning instead and leave the key to one task, so that partitioning is hidden from it.
+    """
+    return rows.join(with_pinned_column(lookup, keys[0], F.col(keys[0])), list(keys), how)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, with null as a key like any other."""
     renamed = {key: f"_right_{key}" for key in keys}

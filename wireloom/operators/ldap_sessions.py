@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wireloom.functions.times import utc_day
+from wireloom.operators.joins import join_lookup
 from wireloom.operators.ldap_events import CLOSE, IDENTITY, OPEN, ROTATION_SUFFIX
 from wireloom.workspace import checkpointed
 
@@ -121,7 +122,7 @@ def daily_sessions(events: DataFrame, block_lines: int = BLOCK_LINES) -> DataFra
         .agg(utc_day(F.min_by("event_time", "line_no")).alias("file_day"))
     )
     sessions = closed(assemble(events, block_lines))
-    return sessions.join(file_days, ["log_dir", "close_file"], "left").select(
+    return join_lookup(sessions, file_days, ["log_dir", "close_file"], "left").select(
         *sessions.columns, F.coalesce("file_day", utc_day("finished_time")).alias("record_day")
     )
 

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from wireloom.functions.json_text import iso_time, json_members, json_object
 from wireloom.functions.text import is_blank
 from wireloom.layouts import LogType
-from wireloom.operators.delimited import with_fields, with_pinned_column
+from wireloom.operators.delimited import with_fields
+from wireloom.operators.projection import with_pinned_column
 
 
 @dataclass(frozen=True)

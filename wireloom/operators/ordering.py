@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wireloom.functions.times import DAY
 from wireloom.operators.joins import join_null_safe
-from wireloom.sources.tables import local_table
+from wireloom.small_tables import local_table
 from wireloom.workspace import checkpointed
 
 _MEDIAN_BAND_BITS = 16

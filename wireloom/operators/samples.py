@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wireloom.functions.addresses import ENTITY_MARKER
 from wireloom.functions.arrays import checked, one_hot
+from wireloom.functions.measures import or_zero
 from wireloom.functions.times import MINUTES_PER_DAY, minute_of_day
 from wireloom.layouts import FLOW_FIELDS, FLOW_MEASURES, Field
 from wireloom.operators.flows import (
@@ -27,7 +28,7 @@ from wireloom.operators.flows import (
     parse_flows,
 )
 from wireloom.operators.series import by_feature, full_vector, nonzero_slots, scaled_series, silent_series
-from wireloom.sources.tables import local_table
+from wireloom.small_tables import local_table
 from wireloom.workspace import task_count
 
 # How the daily files of the two kinds of set are usually named: tap00_11_28.csv and flows_tap00_10-30.csv.
@@ -38,7 +39,6 @@ DISCOVERY_FILE_PATTERN = r".*_.*_(\d+-\d+).*"
 WHOLE_SITE = "site"
 
 SAMPLE_PARTITIONS = ("split_name", "feature", "cohort", "sample_day")
-_ENTITIES_PER_FILE = 1024
 
 
 @dataclass(frozen=True)
@@ -96,6 +96,11 @@ def _fill_grid(grid: DataFrame, attributed: DataFrame, entity: str, spec: Sample
     )
 
 
+def cohort_grid(dated: DatedFiles, machines: DataFrame) -> DataFrame:
+    """Each machine of a roster on each ``sample_day`` for which its cohort's folder has a file."""
+    return dated.files.select("folder", "file_day").distinct().toDF("cohort", "sample_day").join(machines, "cohort")
+
+
 def cohort_samples(
     lines: DataFrame,
     spec: SampleSpec,
@@ -108,10 +113,9 @@ def cohort_samples(
     """
     machines = roster(lines.sparkSession, cohorts)
     dated = DatedFiles(lines, spec.calendar)
-    days = dated.files.select("folder", "file_day").distinct().toDF("cohort", "sample_day")
     flows = clip_to_file_day(parse_flows(dated.rows_of(lines), [f for f in fields if f.name in spec.flow_columns]))
     attributed = by_endpoint(flows, "entity").withColumnRenamed("folder", "cohort").join(machines, ["cohort", "entity"])
-    return _fill_grid(days.join(machines, "cohort"), attributed, "entity_index", spec)
+    return _fill_grid(cohort_grid(dated, machines), attributed, "entity_index", spec)
 
 
 def discovered_samples(
@@ -129,12 +133,13 @@ def discovered_samples(
 def with_vectors(samples: DataFrame) -> DataFrame:
     """Replace each sparse ``series`` by its full, checked ``vector``.
 
-    Samples are spread and sorted first, while they are small, in the way that a stored set is laid out.
+    Samples are sorted first, while they are small, in the order of a stored set. Every task then has as many
+    vectors to build, and writes to few partitions.
     """
-    block = F.floor(F.col("entity_index") / _ENTITIES_PER_FILE)
+    layout = (*SAMPLE_PARTITIONS, "entity_index")
     return (
-        samples.repartition(task_count(samples.sparkSession), *SAMPLE_PARTITIONS, block)
-        .sortWithinPartitions(*SAMPLE_PARTITIONS, "entity_index")
+        samples.repartitionByRange(task_count(samples.sparkSession), *layout)
+        .sortWithinPartitions(*layout)
         .withColumn("vector", full_vector(F.col("series"), MINUTES_PER_DAY))
         .withColumn("vector", checked(F.col("vector"), MINUTES_PER_DAY))
         .drop("series")
@@ -163,7 +168,8 @@ def day_coverage(samples: DataFrame, machines: DataFrame, spec: SampleSpec) -> D
 
     Expected are the held-out days and every day for which any machine has a sample.
     """
-    present = samples.select("entity_index", "split_name", "sample_day").distinct()
+    present = samples.select("entity_index", "sample_day").distinct()
+    present = present.withColumn("split_name", spec.split_name(F.col("sample_day")))
     train_days = present.where(F.col("split_name") == "train").select("sample_day").distinct().count()
     expected = F.create_map(F.lit("train"), F.lit(train_days), F.lit("test"), F.lit(len(set(spec.test_days))))
     wanted = machines.select("cohort", "entity", "entity_index", F.explode(expected).alias("split_name", "days"))
@@ -174,5 +180,5 @@ def day_coverage(samples: DataFrame, machines: DataFrame, spec: SampleSpec) -> D
         "entity_index",
         "split_name",
         F.col("days").cast("bigint").alias("expected_days"),
-        (F.col("days") - F.coalesce("count", F.lit(0))).alias("missing_days"),
+        (F.col("days") - or_zero("count")).alias("missing_days"),
     )

@@ -13,7 +13,7 @@ from wireloom.functions.arrays import checked
 from wireloom.functions.times import MINUTE, TimeRange, as_utc, interval
 from wireloom.layouts import VECTOR_SEVERITIES
 from wireloom.operators.changelog import within
-from wireloom.operators.delimited import with_pinned_column
+from wireloom.operators.projection import with_pinned_column
 from wireloom.operators.series import full_vector, raw_series, scaled_series
 from wireloom.workspace import task_count
 
@@ -60,14 +60,16 @@ def _minute_points(changelog: DataFrame, measures: Sequence[str], ranges: Ranges
     """The greatest version of each measure per range, host and minute, spread evenly over the tasks.
 
     The fixed partition count keeps adaptive execution from merging rows that are about to grow a hundredfold.
+    The ranges of a schedule are kept together, or every task would later write a file for each of them.
     """
     slot = F.floor((F.unix_seconds("window_start") - F.col(RANGE_KEY)) / MINUTE).cast("int")
-    return (
+    points = (
         _in_ranges(changelog, "window_start", ranges)
         .groupBy(*_HOST_AND_RANGE, slot.alias("slot"))
         .agg(*(F.max(measure).alias(measure) for measure in measures))
-        .repartition(task_count(changelog.sparkSession), *_HOST_AND_RANGE)
     )
+    spread = points.repartition if isinstance(ranges, TimeRange) else points.repartitionByRange
+    return spread(task_count(changelog.sparkSession), *_HOST_AND_RANGE)
 
 
 def rolling_vectors(changelog: DataFrame, measures: Sequence[str], ranges: Ranges) -> DataFrame:

@@ -11,29 +11,24 @@ from wireloom.layouts import LOG_TYPES, THREAT, TRAFFIC, LogType
 from wireloom.operators.firewall import minute_totals, parse_records
 from wireloom.operators.flows import parse_flows
 from wireloom.plans import site
-from wireloom.sources.outputs import BATCH, FileOutput, latest_versions, read_batches
+from wireloom.sources.outputs import FileOutput, latest_versions
 from wireloom.sources.tables import read_table, stream_table
 from wireloom.streaming import counts, landing
 from wireloom.streaming.ingest import first_sightings, published_totals, start_ingest
 from wireloom.streaming.matching import threat_session_matches
 from wireloom.streaming.replay import Replay
-from wireloom.streaming.runner import StreamRun
+from wireloom.streaming.runner import StreamRun, drain_updates
 from wireloom.workspace import scratch_path
 
 _stacked = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
 
 
-def _drain_updates(stream: DataFrame, name: str) -> DataFrame:
-    """Run a stream of updates into a new table, and return every version that it wrote."""
-    spark = stream.sparkSession
-    output = FileOutput(scratch_path(spark, name))
-    with StreamRun(spark, output.path("checkpoints")) as run:
-        run.start(name, output.update(stream, name))
-    return read_batches(spark, output.path(name), stream.schema)
+def _all_updates(stream: DataFrame, name: str) -> DataFrame:
+    return drain_updates(stream, FileOutput(scratch_path(stream.sparkSession, name)), name)
 
 
 def _final_totals(stream: DataFrame, name: str, *keys: str) -> DataFrame:
-    return latest_versions(_drain_updates(stream, name), keys).select(*stream.columns)
+    return latest_versions(_all_updates(stream, name), keys).select(*stream.columns)
 
 
 def _live_ingest(spark: SparkSession, data_dir: str, log_type: LogType) -> DataFrame:
@@ -66,7 +61,7 @@ def stream_late_minute_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_resend_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic totals per host and minute in which a line that was sent several times counts once."""
     records = first_sightings(stream_table(spark, data_dir, "firewall_log"), TRAFFIC)
-    return minute_totals(_drain_updates(records, "distinct_records").drop(BATCH), TRAFFIC).drop("window_unix_ts")
+    return minute_totals(_all_updates(records, "distinct_records"), TRAFFIC).drop("window_unix_ts")
 
 
 def stream_threat_session_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ def hourly_top_talkers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late records arrive, to judge the live jobs' allowance for lateness."""
+    """How late records arrive, to check the live jobs' allowance for lateness."""
     return traffic.ingest_lag_profile(_mixed_records(spark, data_dir), ALLOWED_LATENESS)
 
 

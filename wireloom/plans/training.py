@@ -9,17 +9,17 @@ from wireloom.functions.arrays import hot_index, nonzero_count, value_sum
 from wireloom.jobs.dictionaries import Dictionary
 from wireloom.jobs.training_sets import CohortSet, build_discovered_set
 from wireloom.operators import audits, entities, flows, samples
-from wireloom.operators.delimited import with_pinned_column
+from wireloom.operators.projection import with_pinned_column
 from wireloom.operators.series import slot_rows
 from wireloom.plans import site
-from wireloom.plans.inputs import sparse_cohort_samples, sparse_discovered_samples
+from wireloom.plans.inputs import sparse_discovered_samples
 from wireloom.sources.storage import write_new_table
 from wireloom.sources.tables import read_table
 from wireloom.workspace import checkpointed, scratch_path
 
 
 def _occupied_slots(stored: DataFrame) -> DataFrame:
-    slots = slot_rows(stored.select("feature", "entity", "sample_day", "split_name", "entity_index", "vector"), "scaled")
+    slots = slot_rows(stored, "scaled")
     return slots.select("feature", "entity", "sample_day", "slot", "split_name", "entity_index", "scaled")
 
 
@@ -35,7 +35,8 @@ def cohort_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many train and test days each machine of the roster should have, and how many it lacks."""
     machines = samples.roster(spark, samples.DEFAULT_COHORTS)
-    return samples.day_coverage(sparse_cohort_samples(spark, data_dir), machines, site.COHORT_SPEC)
+    dated = flows.DatedFiles(read_table(spark, data_dir, "flow_lines"), site.COHORT_SPEC.calendar)
+    return samples.day_coverage(samples.cohort_grid(dated, machines), machines, site.COHORT_SPEC)
 
 
 def training_set_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +117,8 @@ def feature_view(spark: SparkSession, data_dir: str, feature: str = "appearance"
     """Store the vectors and labels of one feature and split for a trainer; sums up each pair."""
     chosen = audits.feature_view(read_table(spark, data_dir, "sample_archive"), feature, split)
     vector, label = F.col("vector"), F.col("one_hot")
-    pairs = write_new_table(chosen.select("sample_id", "dataset_id", vector, label), scratch_path(spark, "feature_view"))
-    return pairs.select(
+    pairs = chosen.select("sample_id", "dataset_id", vector, label)
+    return write_new_table(pairs, scratch_path(spark, "feature_view")).select(
         "sample_id",
         "dataset_id",
         F.array_size(vector).alias("vector_length"),

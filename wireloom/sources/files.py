@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wireloom.layouts import Field, flow_fields_from_header
-from wireloom.operators.joins import broadcast_copy
-from wireloom.sources.tables import local_table
+from wireloom.small_tables import broadcast_copy, local_table
+from wireloom.workspace import materialized
 
 
 def _unescaped(uri: str) -> Column:
@@ -53,16 +53,17 @@ def read_flow_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFram
 def read_numbered_lines(spark: SparkSession, paths: Sequence[str], folder: str) -> DataFrame:
     """Lines with their ``file_name``, their ``line_no`` from 1, and their folder's name as column ``folder``.
 
-    Each split of a file numbers its own lines. A first pass counts the lines of every split, and these counts
-    turn the numbers into places in the file without sorting or moving a line.
+    Each split of a file numbers its own lines, and one count per split turns these numbers into places in the
+    file, without a sort. The scan is stored first, because splits depend on the executors that are alive.
     """
     split = ["path", "offset"]
-    lines = spark.read.text(list(paths)).select(
+    scan = spark.read.text(list(paths)).select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
     )
+    lines = materialized(scan, "lines")
     lines_before = F.sum("lines").over(Window.partitionBy("path").orderBy("offset")) - F.col("lines")
     segments = F.split(_unescaped("path"), "/")
     splits = (

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from wireloom.functions.json_text import json_object
-from wireloom.sources.storage import make_folder, replace_partitions
+from wireloom.sources.storage import make_folder, partition_value, replace_partitions
 
 BATCH = "batch_id"
 
@@ -71,8 +71,11 @@ def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> Da
 
 
 def latest_versions(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The last version of each key among stored updates, and how many ``versions`` it has had."""
+    """The last version of each key among :func:`read_batches`, and how many ``versions`` it has had."""
     values = [name for name in batches.columns if name not in (*keys, BATCH)]
+    if len({partition_value(path, BATCH) for path in batches.inputFiles()}) == 1:
+        # A batch holds each key once, so a backlog that was drained in one go needs no shuffle.
+        return batches.select(*keys, *values, F.lit(1).cast("bigint").alias("versions"))
     latest = (F.max_by(name, BATCH).alias(name) for name in values)
     return batches.groupBy(*keys).agg(*latest, F.count("*").alias("versions"))
 

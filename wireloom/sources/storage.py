@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wireloom.sources.tables import local_table
+from wireloom.small_tables import local_table
 from wireloom.workspace import checkpointed
 
 
@@ -45,7 +45,8 @@ def partition_value(path: str, column: str) -> str:
 
 def write_new_table(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
     """Write a table where there is none yet, and return it as stored."""
-    rows.write.partitionBy(*partitions).parquet(path)
+    gathered = rows.hint("rebalance", *partitions) if partitions else rows
+    gathered.write.partitionBy(*partitions).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 

@@ -2,12 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 SCHEMAS = {
     "firewall_log": "message_id bigint, arrived_at timestamp, line string",
@@ -49,12 +44,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the same table as a stream, whose first batch is all that the table holds."""
-    # The file source takes a folder or a glob, but not the plain path of a single file.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
-
-
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A few rows of settings as a DataFrame that is part of the plan and needs no Python worker."""
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    # The file source takes a single file only as a glob, which may match nothing; the batch read insists on it.
+    schema = read_table(spark, data_dir, name).schema
+    return spark.readStream.schema(schema).parquet(f"{data_dir}/{{{name}.parquet}}")

@@ -7,10 +7,11 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from wireloom.functions.times import interval
+from wireloom.sources.outputs import FileOutput, read_batches
 from wireloom.workspace import task_count
 
 # Unless the session says otherwise, state is kept off the heap, only its changes are uploaded, and its rows
@@ -23,7 +24,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# No query here chains stateful steps. Saying so makes Spark judge lateness by all earlier batches instead of
+# No query here chains stateful steps. Saying so makes Spark measure lateness by all earlier batches instead of
 # lagging one behind, so the outcome does not depend on whether an empty batch happened to run in between.
 _LATENESS_RULES = {
     "spark.sql.streaming.statefulOperator.allowMultiple": "false",
@@ -86,3 +87,10 @@ class StreamRun:
                 active = [query for query in active if not query.awaitTermination(1)]
         finally:
             self.stop()
+
+
+def drain_updates(stream: DataFrame, output: FileOutput, name: str) -> DataFrame:
+    """Run a stream of updates until it has caught up, and return every version that it has stored so far."""
+    with StreamRun(stream.sparkSession, output.path("checkpoints")) as run:
+        run.start(name, output.update(stream, name))
+    return read_batches(stream.sparkSession, output.path(name), stream.schema)

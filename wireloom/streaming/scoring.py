@@ -14,8 +14,8 @@ from wireloom.functions.measures import or_zero
 from wireloom.layouts import TRAFFIC
 from wireloom.operators.messages import vector_topic
 from wireloom.operators.vectors import RANGE_KEY
+from wireloom.small_tables import local_table
 from wireloom.sources.outputs import BATCH, read_batches, write_batch
-from wireloom.sources.tables import local_table
 from wireloom.streaming.runner import StreamRun
 from wireloom.workspace import checkpointed_with
 

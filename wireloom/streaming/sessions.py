@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from wireloom.functions.times import seconds_between
 from wireloom.operators.ldap_events import DirectoryLog, parse_events
 from wireloom.operators.ldap_sessions import RUNNING_SCHEMA, assemble, closed, resumed, running
+from wireloom.small_tables import local_table
 from wireloom.sources.files import read_numbered_lines
 from wireloom.sources.outputs import BATCH, read_batches, write_batch
 from wireloom.sources.storage import glob_escaped, list_paths
 from wireloom.sources.streams import arriving_files
-from wireloom.sources.tables import local_table
 from wireloom.streaming.runner import StreamRun
 from wireloom.workspace import checkpointed
 
