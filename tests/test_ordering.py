@@ -82,6 +82,6 @@ def test_lookups_give_the_same_rows_without_a_broadcast(spark):
     hosts = site_table(spark, "watched_hosts", [{"host": host} for host in ("listed", "listed", None)])
     for limit in (0, 100):
         assert rows(with_listed_host(flows, hosts, limit).groupBy("host").count()) == [("listed", 60), ("other", 6)]
-        dated = DatedFiles(flows, FileCalendar(r"a_(\d+-\d+)", 2020), limit)
+        dated = DatedFiles(flows, FileCalendar(r"a_(\d+-\d+)", 2020), max_broadcast_rows=limit)
         assert rows(dated.rows_of(flows).groupBy("file_day").count()) == [(day, 22) for day in dated.days()]
         assert [day.day for day in dated.days()] == [2, 3]

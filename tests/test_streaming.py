@@ -16,7 +16,7 @@ from wireloom.sources.outputs import FileOutput, broker_rows, latest_versions, r
 from wireloom.sources.streams import broker_messages
 from wireloom.streaming import counts, landing
 from wireloom.streaming.ingest import first_sightings, published_totals, start_ingest
-from wireloom.streaming.matching import threat_session_matches
+from wireloom.streaming.matching import shards_needed, threat_session_matches
 from wireloom.streaming.runner import StreamRun
 from wireloom.streaming.vectors import SeveritySnapshots
 
@@ -96,6 +96,12 @@ def test_sessions_match_in_either_order_and_are_then_forgotten(spark, rig):
     assert rows(rig.state("pairs", joinSide="right"), "value.traffic_message_id") == [(32,)]
 
 
+def test_a_flooding_session_asks_for_shards(spark):
+    ordinary = [traffic_line(more={22: number}) for number in range(100, 130)]
+    for lines, shards in (([], 1), (ordinary, 1), (ordinary + [traffic_line()] * 60, 3)):
+        assert shards_needed(site_table(spark, "firewall_log", firewall_rows(lines))) == shards
+
+
 def test_running_counts_go_on_and_only_changes_are_published(spark, rig):
     hosts = site_table(spark, "watched_hosts", [{"host": "a"}])
     deliveries = [[{"source_ip": "a"}, {"source_ip": "b"}], [{"source_ip": "a", "dest_ip": "b"}]]

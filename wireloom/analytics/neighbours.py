@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wireloom.operators.joins import every_shard, one_shard
+from wireloom.small_tables import local_table
 from wireloom.workspace import checkpointed, checkpointed_with, task_count
 
 # Bounds what is broadcast: the centres, and one row of sizes for each.
@@ -51,7 +52,7 @@ def _search(count: int, searchers: pd.DataFrame, members: pd.DataFrame) -> pd.Da
             "entity": searchers["entity"].to_numpy().repeat(places.shape[1]),
             "neighbour": members["entity"].to_numpy()[places.ravel()],
             "cell": members["cell"].to_numpy()[places.ravel()],
-            "similarity": products.ravel(),
+            "similarity": products.ravel().clip(max=1.0),
         }
     )
     return found[found["entity"] != found["neighbour"]]
@@ -117,7 +118,7 @@ def nearest_neighbours(
     members, member_count = checkpointed_with(few_copies, F.count("*"))
     result = ["entity", "neighbour_rank", "neighbour", "similarity"]
     if member_count < 2:
-        return _top(spark.createDataFrame([], _FOUND_SCHEMA), count).select(*result)
+        return _top(local_table(spark, [], _FOUND_SCHEMA), count).select(*result)
 
     centres = spark.sparkContext.broadcast(_train_centres(members, member_count))
     members = checkpointed(members.withColumn("cell", _nearest_cells(centres, 1)[0]))

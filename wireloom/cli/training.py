@@ -95,8 +95,7 @@ def cohort_set(spark: SparkSession, args: Namespace) -> None:
 def discovered_set(spark: SparkSession, args: Namespace) -> None:
     """Build the train and test sets of every local host found in the flow files."""
     spec, lines = _spec_of(args), read_flow_lines(spark, {"site": args.input})
-    fields = [field for field in options.flow_fields_of(spark, args) if field.name in spec.flow_columns]
-    flows = materialized(parse_flows(lines, fields), "flows")
+    flows = materialized(parse_flows(lines, spec.needed_of(options.flow_fields_of(spark, args))), "flows")
     hosts = _dictionary_of(entities.local_entities(flows, args.marker), args)
     build_discovered_set(flows, hosts, args.samples, spec, args.marker, DatedFiles(lines, spec.calendar).days())
 

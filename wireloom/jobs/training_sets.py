@@ -6,11 +6,13 @@ Writing samples replaces their days and no others, so a repeated or resumed run
 from __future__ import annotations
 
 import logging
+import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wireloom.functions.addresses import ENTITY_MARKER
@@ -28,7 +30,7 @@ from wireloom.operators.samples import (
     with_one_hot,
     with_vectors,
 )
-from wireloom.sources.storage import replace_partitions
+from wireloom.sources.storage import LONG_ROWS, replace_partitions
 
 logger = logging.getLogger(__name__)
 
@@ -38,6 +40,10 @@ _SAMPLE_SCHEMA = (
 )
 
 
+def _write(samples: DataFrame, path: str, load_no: int) -> None:
+    replace_partitions(samples.withColumn("load_no", F.lit(load_no)), path, *SAMPLE_PARTITIONS, options=LONG_ROWS)
+
+
 def read_samples(spark: SparkSession, path: str) -> DataFrame:
     """A stored set of either kind, with its path as ``dataset_id`` and each label as ``one_hot``."""
     return with_one_hot(spark.read.schema(_SAMPLE_SCHEMA).parquet(path)).withColumn("dataset_id", F.lit(path))
@@ -53,19 +59,19 @@ class CohortSet:
     cohorts: Sequence[Cohort] = DEFAULT_COHORTS
     fields: Sequence[Field] = FLOW_FIELDS
 
-    def build(self, lines: DataFrame, load_no: int = 1) -> None:
-        """Write the samples of every folder and day that ``lines`` has a file for."""
-        samples = with_vectors(cohort_samples(lines, self.spec, self.cohorts, self.fields))
-        labelled = with_one_hot(samples).withColumn("load_no", F.lit(load_no))
-        replace_partitions(labelled, self.path, *SAMPLE_PARTITIONS)
+    def build(self, lines: DataFrame, load_no: int = 1, wanted: Column | None = None) -> None:
+        """Write the samples of every folder and day that ``lines`` has a file for, or of the ``wanted`` ones."""
+        samples = with_vectors(cohort_samples(lines, self.spec, self.cohorts, self.fields, wanted))
+        _write(with_one_hot(samples), self.path, load_no)
 
     def update(self, lines: DataFrame, new_files: DataFrame, load_no: int) -> None:
         """Rebuild only the days that new or late files touch, each from all its files among ``lines``."""
-        on_roster = new_files.where(F.col("folder").isin(*(cohort.name for cohort in self.cohorts)))
-        touched = on_roster.select("folder", self.spec.calendar.file_day().alias("file_day")).distinct()
-        dated = DatedFiles(lines, self.spec.calendar).rows_of(lines)
-        # At most 366 days per cohort are broadcast.
-        self.build(dated.join(F.broadcast(touched), ["folder", "file_day"], "left_semi").drop("file_day"), load_no)
+        folder = F.col("folder")
+        on_roster = new_files.where(folder.isin(*(cohort.name for cohort in self.cohorts)))
+        # At most 366 days per cohort.
+        touched = on_roster.groupBy(folder).agg(F.collect_set(self.spec.calendar.file_day())).collect()
+        conditions = ((folder == name) & F.col("file_day").isin(days) for name, days in touched)
+        self.build(lines, load_no, wanted=reduce(operator.or_, conditions, F.lit(False)))
 
     def read(self) -> DataFrame:
         return read_samples(self.spark, self.path)
@@ -95,7 +101,7 @@ def build_discovered_set(
     dated = DatedFiles(flows, spec.calendar)
     days = dated.days() if days is None else days
     samples = with_vectors(discovered_samples(dated.rows_of(flows), dictionary, days, spec, marker))
-    replace_partitions(samples.withColumn("load_no", F.lit(1)), path, *SAMPLE_PARTITIONS)
+    _write(samples, path, load_no=1)
     stored = read_samples(flows.sparkSession, path)
     require_full_grid(stored, dictionary.count(), days, spec)
     return stored

@@ -13,7 +13,7 @@ from wireloom.functions.times import as_utc
 from wireloom.layouts import THREAT, TRAFFIC, LogType
 from wireloom.operators.messages import vector_topic
 from wireloom.operators.vectors import RANGE_KEY, Ranges, rolling_vectors, severity_vectors
-from wireloom.sources.storage import make_folder, replace_partitions
+from wireloom.sources.storage import LONG_ROWS, make_folder, replace_partitions
 from wireloom.sources.streams import parquet_stream
 from wireloom.workspace import run_together
 
@@ -39,7 +39,7 @@ class VectorStore:
 
     def write_rolling(self, changelog: DataFrame, log_type: LogType, ranges: Ranges) -> None:
         vectors = rolling_vectors(changelog, log_type.measures, ranges)
-        replace_partitions(vectors, self._path(log_type.name), RANGE_KEY)
+        replace_partitions(vectors, self._path(log_type.name), RANGE_KEY, options=LONG_ROWS)
 
     def write_severity(self, threat_records: DataFrame, ranges: Ranges) -> None:
         # In address order, so that Parquet statistics let a lookup skip the other hosts.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -10,7 +12,9 @@ from pyspark.sql import functions as F
 
 from wireloom.functions.arrays import dot
 from wireloom.functions.times import HOURS_PER_DAY
-from wireloom.workspace import checkpointed_with
+from wireloom.workspace import checkpointed_with, run_together
+
+_STARTS = 3
 
 
 def _mean_profile() -> Column:
@@ -21,12 +25,19 @@ def _offset_from(centre: Column) -> Column:
     return F.zip_with("profile", centre, lambda share, mean: share - mean)
 
 
+def _best_k_means(points: DataFrame, groups: int) -> KMeansModel:
+    """The tightest of a few fits from different starts, since a single one can settle on poor groups."""
+    starts = (KMeans(k=groups, predictionCol="cluster_id", maxIter=40, seed=seed) for seed in range(_STARTS))
+    models = run_together(points.sparkSession, (partial(start.fit, points) for start in starts))
+    return min(models, key=lambda model: model.summary.trainingCost)
+
+
 def rhythm_clusters(profiles: DataFrame, groups: int = 4) -> DataFrame:
     """Replace ``profile`` by its k-means ``cluster_id`` and its ``distance`` from the mean of that cluster."""
     profiles, count = checkpointed_with(profiles, F.count("*"))
     if count:
         points = profiles.withColumn("features", array_to_vector("profile"))
-        assigned = KMeans(k=groups, predictionCol="cluster_id", maxIter=40, seed=1).fit(points).transform(points)
+        assigned = _best_k_means(points, groups).transform(points)
     else:
         assigned = profiles.withColumn("cluster_id", F.lit(0))
     # One row per group.

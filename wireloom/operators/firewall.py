@@ -93,12 +93,13 @@ def with_verdict(lines: DataFrame, network: str = LOCAL_NETWORK) -> DataFrame:
         F.when(is_blank(F.col("line")), "blank")
         .when(full_width.isNull(), "other_type")
         .when(F.col("field_count") < full_width, "short")
-        .when(log_time(_event_time_text()).isNull(), "bad_time")
-        .when(~is_local(_local_address(network), network), "no_local_end")
+        .when(log_time(F.col("_time")).isNull(), "bad_time")
+        .when(~is_local(F.col("_host"), network), "no_local_end")
         .when(is_type(TRAFFIC) & F.array_contains(counters, True), "bad_counter")
         .otherwise("ok")
     )
-    return parsed.select(*lines.columns, verdict.alias("verdict"))
+    chosen = parsed.withColumns({"_time": _event_time_text(), "_host": _local_address(network)})
+    return with_pinned_column(chosen, "verdict", verdict).select(*lines.columns, "verdict")
 
 
 def _as_text(fields: Sequence[Field], prefix: str) -> list[Field]:

@@ -40,10 +40,19 @@ class DatedFiles:
 
     Matching a name costs more than all else that most jobs do with a flow, so it is done once per file and the
     result is broadcast. Only if there are too many files for that is each row's name matched by itself.
+
+    ``wanted`` narrows the files down by a condition on ``file_day`` and, if the rows have one, ``folder``.
     """
 
-    def __init__(self, rows: DataFrame, calendar: FileCalendar, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> None:
+    def __init__(
+        self,
+        rows: DataFrame,
+        calendar: FileCalendar,
+        wanted: Column | None = None,
+        max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    ) -> None:
         self._calendar = calendar
+        self._wanted = wanted
         self._keys = [name for name in ("folder", "file_name") if name in rows.columns]
         listing = self._match(rows.select(*self._keys).distinct())
         self._broadcast = broadcast_copy(listing, max_broadcast_rows)
@@ -54,11 +63,12 @@ class DatedFiles:
         return sorted(row.file_day for row in self.files.select("file_day").distinct().collect())
 
     def rows_of(self, rows: DataFrame) -> DataFrame:
-        """Those of the rows that come from a dated file, with its ``file_day``."""
+        """Those of the rows that come from one of the files, with its ``file_day``."""
         return self._match(rows) if self._broadcast is None else rows.join(self._broadcast, self._keys)
 
     def _match(self, rows: DataFrame) -> DataFrame:
-        return with_pinned_column(rows, "file_day", self._calendar.file_day()).dropna(subset="file_day")
+        dated = with_pinned_column(rows, "file_day", self._calendar.file_day()).dropna(subset="file_day")
+        return dated if self._wanted is None else dated.where(self._wanted)
 
 
 def parse_flows(lines: DataFrame, fields: Sequence[Field] = FLOW_FIELDS) -> DataFrame:

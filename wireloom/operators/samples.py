@@ -53,9 +53,9 @@ class SampleSpec:
         if not self.features or len(set(self.features) & set(FLOW_MEASURES)) < len(self.features):
             raise ValueError(f"features must be distinct and among {FLOW_MEASURES}, not {self.features}")
 
-    @property
-    def flow_columns(self) -> set[str]:
-        return {"source_ip", "dest_ip", "start_time", *self.features}
+    def needed_of(self, fields: Sequence[Field]) -> list[Field]:
+        """The fields of a flow layout that these samples are made from; no others need to be parsed."""
+        return [field for field in fields if field.name in ("source_ip", "dest_ip", "start_time", *self.features)]
 
     def split_name(self, day: Column) -> Column:
         return F.when(day.isin(*self.test_days), "test").otherwise("train")
@@ -106,14 +106,16 @@ def cohort_samples(
     spec: SampleSpec,
     cohorts: Sequence[Cohort] = DEFAULT_COHORTS,
     fields: Sequence[Field] = FLOW_FIELDS,
+    wanted: Column | None = None,
 ) -> DataFrame:
     """Samples for a fixed roster, from raw lines with ``folder`` and ``file_name``.
 
     A machine sees only the flows in its cohort's folder, and has samples for each day with a file there.
+    ``wanted`` restricts the work to some files, by a condition on ``folder`` and ``file_day``.
     """
     machines = roster(lines.sparkSession, cohorts)
-    dated = DatedFiles(lines, spec.calendar)
-    flows = clip_to_file_day(parse_flows(dated.rows_of(lines), [f for f in fields if f.name in spec.flow_columns]))
+    dated = DatedFiles(lines, spec.calendar, wanted)
+    flows = clip_to_file_day(parse_flows(dated.rows_of(lines), spec.needed_of(fields)))
     attributed = by_endpoint(flows, "entity").withColumnRenamed("folder", "cohort").join(machines, ["cohort", "entity"])
     return _fill_grid(cohort_grid(dated, machines), attributed, "entity_index", spec)
 

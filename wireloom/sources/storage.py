@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from wireloom.small_tables import local_table
 from wireloom.workspace import checkpointed
 
+# For tables of vectors. Their zeros compress so well that a row group of the usual size would unpack to gigabytes.
+LONG_ROWS = {"parquet.block.row.count.limit": "512"}
+
 
 def glob_escaped(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
@@ -50,12 +53,13 @@ def write_new_table(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+def replace_partitions(rows: DataFrame, path: str, *columns: str, options: Mapping[str, str] | None = None) -> None:
     """Replace the partitions that ``rows`` has rows for and leave all others alone.
 
     Writing the same rows again, also after a failure, leaves no copies.
     """
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
+    writer = rows.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **(options or {}))
+    writer.partitionBy(*columns).parquet(path)
 
 
 class VersionedTable:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import replace
 from datetime import timedelta
 
@@ -9,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.functions.addresses import LOCAL_NETWORK
-from wireloom.functions.times import period_number, seconds_between
+from wireloom.functions.times import HOUR, period_number, seconds_between
 from wireloom.layouts import DEVICE_SERIAL, RECEIVE_TIME, SESSION_NUMBER, THREAT, TRAFFIC, LogType
 from wireloom.operators.firewall import parse_records
 from wireloom.operators.joins import every_shard, one_shard
 from wireloom.streaming.lateness import ALLOWED_LATENESS, with_clock
+from wireloom.workspace import task_count
 
 _SESSION = ["device_serial", "session_number", "source_address"]
 
@@ -27,6 +29,14 @@ def _by_receive_time(lines: DataFrame, log_type: LogType, network: str, lateness
     return with_clock(named, layout.timestamp_column, f"{log_type.name}_clock", lateness)
 
 
+def shards_needed(history: DataFrame) -> int:
+    """From stored lines, over how many tasks the busiest session must be spread to be no more than a task's share."""
+    sessions = _by_receive_time(history, TRAFFIC, LOCAL_NETWORK, ALLOWED_LATENESS)
+    sizes = sessions.groupBy(F.xxhash64(*_SESSION, period_number("traffic_clock", HOUR))).count()
+    busiest, records = sizes.agg(F.max("count"), F.sum("count")).first()
+    return math.ceil(busiest * task_count(history.sparkSession) / records) if records else 1
+
+
 def threat_session_matches(
     lines: DataFrame,
     before: timedelta = timedelta(minutes=1),
@@ -42,7 +52,8 @@ def threat_session_matches(
 
     Session numbers are reused, so the key also holds a stretch of time, which spreads an overused number over
     tasks. Where one session floods a single stretch, ``shards`` splits its traffic records further, at the
-    price of keeping every threat that many times.
+    price of keeping every threat that many times. :func:`shards_needed` tells how many; the number must stay the
+    same for as long as a checkpoint is in use.
     """
     stretch = 2 * max(int((before + after).total_seconds()), 1)
     earliest, latest = F.col("threat_clock") - F.lit(before), F.col("threat_clock") + F.lit(after)
