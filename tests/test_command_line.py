@@ -41,7 +41,7 @@ def test_files_and_a_stream_give_the_same_records(run, stored, tmp_path):
     run("records --type traffic --input @/logs --output @/batch")
     run("follow-records --type traffic --source @/logs --output @ --checkpoints @/c")
     run("distinct-records --type traffic --source @/logs --output @ --checkpoints @/c")
-    run("match-sessions --source @/logs --output @ --checkpoints @/c")
+    run("match-sessions --source @/logs --history @/logs --shards 3 --output @ --checkpoints @/c")
     columns = stored("batch").columns
     assert rows(stored("traffic_records"), *columns) == rows(stored("batch"))
     assert rows(stored("distinct_traffic_records"), *columns) == rows(stored("batch"))
@@ -64,7 +64,7 @@ def test_from_lines_to_vectors_one_job_at_a_time(spark, run, stored, tmp_path):
     assert rows(stored("scoring/scores"), "address", "range_start") == [("10.0.0.1", at("08:58:00"))]
     assert rows(SeveritySnapshots(spark, f"{tmp_path}/snapshots").read(), "feature") == [([0, 0, 1, 0],)] * 2
     assert rows(stored("found"), "high_count") == [(1,)]
-    assert rows(stored("recent")) == [("10.0.0.1", 0, at("09:02:00"), 1)]
+    assert rows(stored("recent"), "address", "series.appearance") == [("10.0.0.1", [1])]
     assert stored("compacted").count() == 3
 
 
@@ -177,6 +177,13 @@ def test_a_discovered_set_with_a_saved_dictionary(spark, run, stored, tmp_path):
         require_full_grid(samples, 3, [date(2019, 10, 29)], site.DISCOVERY_SPEC)
 
 
+def test_a_capped_dictionary_keeps_the_busiest_hosts(run, stored, tmp_path):
+    lines = [flow_line(host, "out", "2019/10/29 00:03:00") for host in ("site_ip_1", "site_ip_2", "site_ip_2")]
+    write_lines(tmp_path / "flows" / "f_t_10-29.csv", lines)
+    run("discovered-set --input @/flows --dictionaries @/names --samples @/set --year 2019 --test-days --busiest 1")
+    assert rows(stored("set"), "entity", "entity_index", "label_width") == [("site_ip_2", 0, 1)]
+
+
 def test_unknown_features_are_refused(run):
     with pytest.raises(SystemExit):
         run("discovered-set --input @ --samples @ --dictionaries @ --year 2019 --test-days --features to_port")

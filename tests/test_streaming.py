@@ -16,7 +16,7 @@ from wireloom.sources.outputs import FileOutput, broker_rows, latest_versions, r
 from wireloom.sources.streams import broker_messages
 from wireloom.streaming import counts, landing
 from wireloom.streaming.ingest import first_sightings, published_totals, start_ingest
-from wireloom.streaming.matching import shards_needed, threat_session_matches
+from wireloom.streaming.matching import Floods, threat_session_matches
 from wireloom.streaming.runner import StreamRun
 from wireloom.streaming.vectors import SeveritySnapshots
 
@@ -85,21 +85,24 @@ def test_sessions_match_in_either_order_and_are_then_forgotten(spark, rig):
         + firewall_rows([threat_line(logged="20:05:00")], 40),
         firewall_rows(["noise"], 50),
     ]
+    floods = Floods.found_in(site_table(spark, "firewall_log", deliveries[2]), shards=5)
+    assert len(floods.sessions) == 2
 
     def start(run, lines):
-        run.start("pairs", rig.output.append(threat_session_matches(lines, shards=3), "pairs"))
+        run.start("pairs", rig.output.append(threat_session_matches(lines, floods=floods), "pairs"))
 
     rig.play("firewall_log", deliveries, start)
     pairs = spark.read.parquet(rig.output.path("pairs"))
     assert rows(pairs, "threat_message_id", "traffic_message_id", "delay_seconds") == [(20, 11, -60), (20, 30, 3600)]
     assert set(rows(rig.state("pairs", joinSide="left"), "value.threat_message_id")) == {(40,)}
-    assert rows(rig.state("pairs", joinSide="right"), "value.traffic_message_id") == [(32,)]
+    assert rows(rig.state("pairs", joinSide="right"), "value.traffic_message_id") == [(32,)] * floods.shards
 
 
-def test_a_flooding_session_asks_for_shards(spark):
+def test_only_flooding_sessions_are_sharded(spark):
     ordinary = [traffic_line(more={22: number}) for number in range(100, 130)]
-    for lines, shards in (([], 1), (ordinary, 1), (ordinary + [traffic_line()] * 60, 3)):
-        assert shards_needed(site_table(spark, "firewall_log", firewall_rows(lines))) == shards
+    for lines, tags in (([], []), (ordinary, []), (ordinary + [threat_line()] * 15, ["THREAT"])):
+        floods = Floods.found_in(site_table(spark, "firewall_log", firewall_rows(lines)), shards=4)
+        assert [tag for tag, _ in floods.sessions] == tags
 
 
 def test_running_counts_go_on_and_only_changes_are_published(spark, rig):
@@ -169,6 +172,10 @@ def test_each_message_is_landed_quarantined_or_transcoded_once(spark, rig):
     assert rows(copy, "message_id", "threat_id") == [(2, "x,y"), (12, "x,y")]
 
 
+def test_a_format_that_is_installed_is_chosen(spark):
+    assert landing.binary_format(spark, preferred="orc") == "orc"
+
+
 def test_a_failing_query_stops_the_others_and_settings_are_restored(spark, rig):
     inbox = Inbox(spark, rig.folder, "watched_hosts")
     inbox.deliver([{"host": "a"}])

@@ -1,5 +1,6 @@
 """Rolling vectors, their tables, and the scores of their feed."""
 
+import json
 from datetime import timedelta
 
 import pytest
@@ -73,6 +74,16 @@ def test_a_rerun_replaces_only_its_own_range(spark, tmp_path):
     assert store.look_up_severity("b", at("09:00:00")).isEmpty()
 
 
+def test_a_vector_message_has_all_its_members_even_without_an_address(spark):
+    vectors = rolling_vectors(changelog(spark, {None: [(), 4]}), TRAFFIC.measures, minutes_from("09:00:00", 2))
+    assert json.loads(vector_topic(TRAFFIC).encode(vectors).first().msg_value) == {
+        "address": None,
+        "start": "2020-06-30T09:00:00.000Z",
+        "end": "2020-06-30T09:02:00.000Z",
+        "features": dict.fromkeys(TRAFFIC.measures, [0, 1]),
+    }
+
+
 def test_the_feed_is_scored_by_earlier_ranges_however_it_is_batched(spark, tmp_path):
     store, feed = VectorStore(spark, str(tmp_path / "vectors")), FileOutput(str(tmp_path / "feed"))
 

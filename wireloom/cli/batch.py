@@ -15,7 +15,7 @@ from wireloom.jobs.records import quarantine_damaged, store_records
 from wireloom.jobs.session_files import write_daily_sessions
 from wireloom.jobs.vector_store import VectorStore
 from wireloom.layouts import LOG_TYPES, THREAT, TRAFFIC
-from wireloom.operators.changelog import recent_series
+from wireloom.operators.changelog import as_lists, recent_series
 from wireloom.operators.flows import earliest_minutes, network_minute_totals, parse_flows
 from wireloom.operators.ldap_events import parse_events
 from wireloom.operators.ldap_sessions import daily_sessions
@@ -96,7 +96,7 @@ def look_up_severity(spark: SparkSession, args: Namespace) -> None:
 def recent_activity(spark: SparkSession, args: Namespace) -> None:
     """List each host's connection counts of the last minutes, in time order."""
     period = TimeRange.before(options.run_time_of(args), args.last)
-    deliver(recent_series(LandingZone(spark, args.landed).changelog(TRAFFIC), period), args.output)
+    deliver(as_lists(recent_series(LandingZone(spark, args.landed).changelog(TRAFFIC), period)), args.output)
 
 
 @command(options.LANDED, _NEW_TABLE)

@@ -21,7 +21,7 @@ from wireloom.sources.outputs import ConsoleOutput, FileOutput, Output, TopicOut
 from wireloom.streaming import counts, landing
 from wireloom.streaming.chain import run_chain
 from wireloom.streaming.ingest import first_sightings, start_ingest
-from wireloom.streaming.matching import threat_session_matches
+from wireloom.streaming.matching import Floods, threat_session_matches
 from wireloom.streaming.runner import StreamRun, drain_updates
 from wireloom.streaming.scoring import VectorScorer
 from wireloom.streaming.sessions import SessionStream
@@ -36,7 +36,10 @@ _FOLDER = Option("--output", "folder to write to", required=True)
 _HOSTS = Option("--hosts", "text file with one listed host per line", required=True)
 _LATENESS = Option("--lateness", "seconds by which a record may be late", type=seconds, default="600")
 _FORGET = Option("--lateness", "seconds after which a window is closed; never if left out", type=seconds)
-_SHARDS = Option("--shards", "tasks over which one session's records are spread", type=int, default=1)
+_FLOODS = (
+    Option("--history", "fixed set of earlier log files in which to look for sessions that flood the log"),
+    Option("--shards", "tasks over which such a session is spread", type=int, default=64),
+)
 _ROTATED = Option("--logs", "glob of the rotated files, one folder per server", required=True)
 _PERIODS = Option("--periods", "new Parquet table for all periods; without it the first are printed")
 _RUN = (
@@ -106,13 +109,14 @@ def distinct_records(spark: SparkSession, args: Namespace) -> None:
     _publish_updates(records, f"distinct_{args.type}_records", args)
 
 
-@command(_LINES, _OUTPUT, options.NETWORK, _LATENESS, _SHARDS, *_RUN)
+@command(_LINES, _OUTPUT, options.NETWORK, _LATENESS, *_FLOODS, *_RUN)
 def match_sessions(spark: SparkSession, args: Namespace) -> None:
     """Pair each threat with the traffic record that closes its firewall session."""
     lines = open_lines(spark, args.source)
     if "message_id" not in lines.columns:
-        lines = lines.withColumn("message_id", F.xxhash64("line"))
-    pairs = threat_session_matches(lines, network=args.network, lateness=args.lateness, shards=args.shards)
+        lines = lines.withColumn("message_id", F.xxhash64("arrived_at", "line"))
+    floods = Floods.found_in(read_lines(spark, args.history), args.shards) if args.history else Floods()
+    pairs = threat_session_matches(lines, network=args.network, lateness=args.lateness, floods=floods)
     _publish_rows(pairs, "threat_sessions", args)
 
 

@@ -90,13 +90,23 @@ def cohort_set(spark: SparkSession, args: Namespace) -> None:
 
 
 @command(
-    _FLOW_FOLDER, _SAMPLES, options.MARKER, *_spec_options(DISCOVERY_FILE_PATTERN, "appearance"), *_DICTIONARY, _LOAD_NO
+    _FLOW_FOLDER,
+    _SAMPLES,
+    options.MARKER,
+    Option("--busiest", "take only this many hosts, those with the most flows", type=int),
+    *_spec_options(DISCOVERY_FILE_PATTERN, "appearance"),
+    *_DICTIONARY,
+    _LOAD_NO,
 )
 def discovered_set(spark: SparkSession, args: Namespace) -> None:
     """Build the train and test sets of every local host found in the flow files."""
     spec, lines = _spec_of(args), read_flow_lines(spark, {"site": args.input})
     flows = materialized(parse_flows(lines, spec.needed_of(options.flow_fields_of(spark, args))), "flows")
-    hosts = _dictionary_of(entities.local_entities(flows, args.marker), args)
+    if args.busiest:
+        names = entities.busiest_entities(flows, args.busiest, args.marker).select("entity")
+    else:
+        names = entities.local_entities(flows, args.marker)
+    hosts = _dictionary_of(names, args)
     build_discovered_set(flows, hosts, args.samples, spec, args.marker, DatedFiles(lines, spec.calendar).days())
 
 

@@ -13,9 +13,9 @@ _ISO_SECONDS = r":\d\d(?:\.\d+)?"
 _ISO_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 
-def json_object(*columns: Column | str) -> Column:
-    """The columns as one compact JSON object, with times in UTC and null members left out."""
-    return F.to_json(F.struct(*columns), {"timeZone": "UTC", "ignoreNullFields": "true"})
+def json_object(*columns: Column | str, keep_nulls: bool = False) -> Column:
+    """The columns as one compact JSON object, with times in UTC. Null members are left out unless kept."""
+    return F.to_json(F.struct(*columns), {"timeZone": "UTC", "ignoreNullFields": str(not keep_nulls).lower()})
 
 
 def json_members(text: Column, schema: str) -> Column:

@@ -39,3 +39,9 @@ def recent_series(changelog: DataFrame, period: TimeRange) -> DataFrame:
         "window_start",
         "appearance",
     )
+
+
+def as_lists(series: DataFrame) -> DataFrame:
+    """:func:`recent_series` with one row per host, whose minutes are a list in time order."""
+    minutes = F.sort_array(F.collect_list(F.struct("window_start", "appearance")))
+    return series.groupBy("address").agg(minutes.alias("series"))

@@ -22,6 +22,7 @@ class JsonTopic:
     members: dict[str, str]
     key: tuple[str, ...]
     time_member: str
+    keep_nulls: bool = False
 
     @property
     def schema(self) -> str:
@@ -29,7 +30,7 @@ class JsonTopic:
 
     def encode(self, rows: DataFrame, *carried: str) -> DataFrame:
         """One message per row, with any ``carried`` columns beside it."""
-        key, value = json_object(*self.key), json_object(*self.members)
+        key, value = (json_object(*names, keep_nulls=self.keep_nulls) for names in (self.key, self.members))
         return rows.select(*carried, key.alias("msg_key"), value.alias("msg_value"))
 
     def decode(self, messages: DataFrame) -> DataFrame:
@@ -61,7 +62,7 @@ def vector_topic(log_type: LogType) -> JsonTopic:
     """One message per host and range with its rolling vectors. A rerun publishes the same key again."""
     features = ", ".join(f"{measure} array<double>" for measure in log_type.measures)
     members = {"address": "string", "start": "timestamp", "end": "timestamp", "features": f"struct<{features}>"}
-    return JsonTopic(f"{log_type.name}_appearance_vector", members, ("address", "start"), "start")
+    return JsonTopic(f"{log_type.name}_appearance_vector", members, ("address", "start"), "start", keep_nulls=True)
 
 
 def decode_delimited(messages: DataFrame, log_type: LogType) -> DataFrame:

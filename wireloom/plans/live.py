@@ -15,10 +15,10 @@ from wireloom.sources.outputs import FileOutput, latest_versions
 from wireloom.sources.tables import read_table, stream_table
 from wireloom.streaming import counts, landing
 from wireloom.streaming.ingest import first_sightings, published_totals, start_ingest
-from wireloom.streaming.matching import shards_needed, threat_session_matches
+from wireloom.streaming.matching import Floods, threat_session_matches
 from wireloom.streaming.replay import Replay
 from wireloom.streaming.runner import StreamRun, drain_updates
-from wireloom.workspace import scratch_path
+from wireloom.workspace import scratch_path, task_count
 
 _stacked = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
 
@@ -66,8 +66,8 @@ def stream_resend_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_threat_session_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each threat paired with the traffic record that closes its firewall session."""
-    shards = shards_needed(read_table(spark, data_dir, "firewall_log"))
-    pairs = threat_session_matches(stream_table(spark, data_dir, "firewall_log"), shards=shards)
+    floods = Floods.found_in(read_table(spark, data_dir, "firewall_log"), shards=task_count(spark))
+    pairs = threat_session_matches(stream_table(spark, data_dir, "firewall_log"), floods=floods)
     output = FileOutput(scratch_path(spark, "session_match"))
     with StreamRun(spark, output.path("checkpoints")) as run:
         run.start("pairs", output.append(pairs, "pairs"))

@@ -69,13 +69,13 @@ class LandingZone:
         return self.table(record_topic(THREAT)).withColumn("receive_time", F.col(THREAT.timestamp_column))
 
 
-def binary_format(spark: SparkSession) -> str:
-    """``avro`` if the session has Spark's Avro module, otherwise ``parquet``. Both carry their schema."""
+def binary_format(spark: SparkSession, preferred: str = "avro") -> str:
+    """The preferred file format if the session has its module, otherwise ``parquet``, which also carries a schema."""
     try:
-        spark.read.format("avro").schema("probe int").load([])
+        spark.read.format(preferred).schema("probe int").load([])
     except AnalysisException:
         return "parquet"
-    return "avro"
+    return preferred
 
 
 def start_transcoding(run: StreamRun, subscribe: Subscribe, folder: str, file_format: str) -> None:

@@ -2,76 +2,99 @@
 
 from __future__ import annotations
 
-import math
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.functions.addresses import LOCAL_NETWORK
-from wireloom.functions.times import HOUR, period_number, seconds_between
-from wireloom.layouts import DEVICE_SERIAL, RECEIVE_TIME, SESSION_NUMBER, THREAT, TRAFFIC, LogType
+from wireloom.functions.times import period_number, seconds_between
+from wireloom.layouts import (
+    COMMON_FIELDS,
+    DEVICE_SERIAL,
+    LOG_TYPES,
+    RECEIVE_TIME,
+    SESSION_NUMBER,
+    THREAT,
+    TRAFFIC,
+    LogType,
+)
+from wireloom.operators.delimited import with_fields
 from wireloom.operators.firewall import parse_records
 from wireloom.operators.joins import every_shard, one_shard
 from wireloom.streaming.lateness import ALLOWED_LATENESS, with_clock
-from wireloom.workspace import task_count
 
 _SESSION = ["device_serial", "session_number", "source_address"]
 
 
-def _by_receive_time(lines: DataFrame, log_type: LogType, network: str, lateness: timedelta) -> DataFrame:
-    """The records that name a session, watermarked on the time they were logged, as ``<log type>_clock``."""
+@dataclass(frozen=True)
+class Floods:
+    """Sessions with too many lines of a type for one task, each as that type's tag and the session's hash.
+
+    A stateful stream gets no adaptive skew handling, so these are split over ``shards`` tasks by hand, and only
+    their partners are repeated. A job must keep the same floods for as long as it keeps its checkpoint.
+    """
+
+    sessions: tuple[tuple[str, int], ...] = ()
+    shards: int = 1
+
+    @classmethod
+    def found_in(cls, history: DataFrame, shards: int) -> Floods:
+        """The sessions that make up more than one in ``shards`` of some stored lines; there are fewer than that."""
+        keyed = with_fields(history, "line", (DEVICE_SERIAL, *COMMON_FIELDS, SESSION_NUMBER))
+        sizes = keyed.groupBy("type", F.xxhash64(*_SESSION)).count()
+        flooding = sizes.where(F.col("count") * shards > history.count()).collect()
+        return cls(tuple((tag, session) for tag, session, _ in flooding), shards)
+
+    def shards_of(self, log_type: LogType) -> Column:
+        """Over how many tasks the lines of that type are split in the session of a row."""
+        flooded = F.xxhash64(*_SESSION).isin([session for tag, session in self.sessions if tag == log_type.tag])
+        return F.when(flooded, self.shards).otherwise(1)
+
+
+def _side(lines: DataFrame, log_type: LogType, network: str, lateness: timedelta, floods: Floods) -> DataFrame:
+    """The records that name a session, sharded, and watermarked on the time at which they were logged."""
     fields = tuple(dict.fromkeys((RECEIVE_TIME, DEVICE_SERIAL, SESSION_NUMBER, *log_type.fields)))
     layout = replace(log_type, fields=fields, time_field=RECEIVE_TIME.name)
     records = parse_records(lines, layout, network).dropna(subset=[*_SESSION, layout.timestamp_column])
+    for kind in LOG_TYPES:
+        shards = floods.shards_of(kind)
+        shard = one_shard(shards, "message_id") if kind == log_type else every_shard(shards)
+        records = records.withColumn(f"{kind.name}_shard", shard)
     named = records.withColumnRenamed("message_id", f"{log_type.name}_message_id")
     return with_clock(named, layout.timestamp_column, f"{log_type.name}_clock", lateness)
 
 
-def shards_needed(history: DataFrame) -> int:
-    """From stored lines, over how many tasks the busiest session must be spread to be no more than a task's share."""
-    sessions = _by_receive_time(history, TRAFFIC, LOCAL_NETWORK, ALLOWED_LATENESS)
-    sizes = sessions.groupBy(F.xxhash64(*_SESSION, period_number("traffic_clock", HOUR))).count()
-    busiest, records = sizes.agg(F.max("count"), F.sum("count")).first()
-    return math.ceil(busiest * task_count(history.sparkSession) / records) if records else 1
-
-
 def threat_session_matches(
     lines: DataFrame,
     before: timedelta = timedelta(minutes=1),
     after: timedelta = timedelta(hours=1),
     network: str = LOCAL_NETWORK,
     lateness: timedelta = ALLOWED_LATENESS,
-    shards: int = 1,
+    floods: Floods = Floods(),
 ) -> DataFrame:
     """Pair threats with the traffic records of their session that are logged from ``before`` to ``after`` them.
 
     ``lines`` needs a ``message_id``. Each pair is appended once, whichever side comes first, and a record is
-    forgotten when nothing within ``lateness`` can match it any more.
-
-    Session numbers are reused, so the key also holds a stretch of time, which spreads an overused number over
-    tasks. Where one session floods a single stretch, ``shards`` splits its traffic records further, at the
-    price of keeping every threat that many times. :func:`shards_needed` tells how many; the number must stay the
-    same for as long as a checkpoint is in use.
+    forgotten when nothing within ``lateness`` can match it any more. Session numbers are reused, so the key also
+    holds a stretch of time, which keeps the uses of one number from all being compared with each other.
     """
+    key = [*_SESSION, "threat_shard", "traffic_shard", "stretch"]
     stretch = 2 * max(int((before + after).total_seconds()), 1)
     earliest, latest = F.col("threat_clock") - F.lit(before), F.col("threat_clock") + F.lit(after)
     threats = (
-        _by_receive_time(lines, THREAT, network, lateness)
-        .select(*_SESSION, "threat_message_id", "threat_clock", "local_address", "severity")
+        _side(lines, THREAT, network, lateness, floods)
         .withColumn("stretch", F.explode(F.sequence(period_number(earliest, stretch), period_number(latest, stretch))))
-        .withColumn("shard", every_shard(shards))
+        .select(*key, "threat_message_id", "threat_clock", "local_address", "severity")
     )
     traffic = (
-        _by_receive_time(lines, TRAFFIC, network, lateness)
-        .select(*_SESSION, "traffic_message_id", "traffic_clock", "action", "bytes_sent", "bytes_received")
+        _side(lines, TRAFFIC, network, lateness, floods)
         .withColumn("stretch", period_number("traffic_clock", stretch))
-        .withColumn("shard", one_shard(shards, "traffic_message_id"))
+        .select(*key, "traffic_message_id", "traffic_clock", "action", "bytes_sent", "bytes_received")
     )
-    same_key = [threats[name] == traffic[name] for name in (*_SESSION, "stretch", "shard")]
     in_time = [F.col("traffic_clock") >= earliest, F.col("traffic_clock") <= latest]
-    return threats.join(traffic, same_key + in_time).select(
+    return threats.join(traffic, [threats[name] == traffic[name] for name in key] + in_time).select(
         "threat_message_id",
         "traffic_message_id",
         "local_address",
