@@ -2,11 +2,12 @@
 
 import shlex
 from datetime import date
+from unittest.mock import MagicMock
 
 import pytest
 
 from tests.helpers import at, flow_line, forget_last_commit, rows, threat_line, traffic_line, write_lines
-from wireloom.cli.live import open_output
+from wireloom.cli.live import open_lines, open_output
 from wireloom.cli.main import main
 from wireloom.jobs.training_sets import read_samples, require_full_grid
 from wireloom.jobs.vector_store import VectorStore
@@ -90,6 +91,18 @@ def test_live_counts(run, stored, tmp_path):
     assert rows(stored("running_counts"), "host", "flow_count") == [("a", 2), ("peer", 1)]
     assert rows(stored("trailing_counts"), "host", "flow_count") == [("a", 2)] * 10 + [("peer", 1)] * 10
     assert (tmp_path / "c" / "sliding_counts" / "commits" / "0").exists()
+
+
+def test_addresses_of_brokers_and_sockets(spark):
+    """No connection is made: the session is a stand-in that records how it is asked to read."""
+    session = MagicMock()
+    open_lines(session, "kafka://one:9092,two:9092/user_log")
+    asked = session.readStream.format("kafka").options.call_args.kwargs
+    assert (asked["kafka.bootstrap.servers"], asked["subscribe"]) == ("one:9092,two:9092", "user_log")
+    assert asked["failOnDataLoss"] == "false"
+    open_lines(session, "socket://relay:6666")
+    session.readStream.format.assert_called_with("socket")
+    session.readStream.format().options.assert_called_with(host="relay", port=6666, includeTimestamp=True)
     assert open_output("kafka://one:9092,two:9092") == TopicOutput("one:9092,two:9092")
 
 

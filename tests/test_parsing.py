@@ -51,7 +51,7 @@ def test_damaged_quoting(spark):
         'a,"b,c"trail,"d"e,f': ("a", "de", "f"),
         'a""b,"x\\",""""," "': ('a""b', '"', " "),
         'a,"line\nbreak",c\n,d\r\n': ("a", "c\n", "d"),
-        f'a,b,"{"""x"",""" * 200_000}",d': ("a", 'x",' * 200_000, "d"),
+        'a,b,"' + 'x"",' * 200_000 + '",d': ("a", 'x",' * 200_000, "d"),
         None: (None, None, None),
     }
     assert split(spark, cases) == list(cases.values())

@@ -1,6 +1,7 @@
 """Directory sessions against a line-by-line model. Accounts and addresses are made up."""
 
 import csv
+import os
 import random
 
 import pytest
@@ -110,7 +111,10 @@ def test_following_text_files(spark, tmp_path):
     output = str(tmp_path / "sessions")
     follow = ["follow-ldap", "--logs", f"{tmp_path}/logs/*/ldap.log.*", "--output", output, *DIRECTORY]
     for name, lines in (("ldap.log.10", OLDER), ("ldap.log.9", []), ("ldap.log.8", NEWER)):
-        write_lines(tmp_path / "logs" / "server 1" / name, lines)
+        path = write_lines(tmp_path / "logs" / "server 1" / name, lines)
+        if lines is NEWER:
+            # A file that comes back from an archive keeps its old modification time.
+            os.utime(path, (1e9, 1e9))
         main([*follow, "--checkpoints", str(tmp_path / "checkpoints")], spark)
     sessions = SessionStream(spark, output, LOG).closed_sessions()
     durations = rows(sessions, "log_dir", "connection_id", "duration_seconds")

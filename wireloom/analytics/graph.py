@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.functions.addresses import ENTITY_MARKER
@@ -18,39 +18,36 @@ def _distinct_links(rows: DataFrame, one: str, other: str) -> DataFrame:
     return materialized(rows.where(F.col(one) != F.col(other)).select(*ends).distinct(), "links")
 
 
-def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each linked node, the one among itself and its neighbours that comes first in a random order."""
+def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Replace each node's leader by that leader's own, where ``later`` gives it one."""
+    onward = join_lookup(earlier, later.toDF("leader", "final"), ["leader"], "left")
+    return onward.select("node", F.coalesce("final", "leader").alias("leader"))
 
-    def place(name: str) -> Column:
-        return F.xxhash64(F.lit(seed), name)
 
-    first_end = F.when(place("low") <= place("high"), F.col("low")).otherwise(F.col("high"))
+def _leaders(links: DataFrame) -> DataFrame:
+    """For each linked node, where two steps lead that each go to the first neighbour in a random order."""
+    first_end = F.when(F.xxhash64("low") <= F.xxhash64("high"), F.col("low")).otherwise(F.col("high"))
     offers = links.select(F.explode(F.array("low", "high")).alias("node"), first_end.alias("leader"))
-    return checkpointed(offers.groupBy("node").agg(F.min_by("leader", place("leader")).alias("leader")))
+    step = offers.groupBy("node").agg(F.min_by("leader", F.xxhash64("leader")).alias("leader"))
+    return checkpointed(_follow(step, step))
 
 
 def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Give each ``node`` a ``leader`` that it shares with exactly the nodes that it is linked to by any chain.
 
-    ``edges`` has two columns of nodes. This is randomised contraction (Bögeholz, Brand and Todor, 2020): each
-    pass merges every node into a neighbour, so the graph shrinks geometrically whatever its diameter.
+    ``edges`` has two columns of nodes. This is randomised contraction: each pass merges every node into a nearby
+    one and keeps only the links between different groups, so the graph shrinks fast whatever its diameter.
     """
-    links, merges = _distinct_links(edges, *edges.columns), []
+    links = _distinct_links(edges, *edges.columns)
+    merges = [nodes.select("node", F.col("node").alias("leader"))]
     while not links.isEmpty():
-        leaders = _leaders(links, seed=len(merges))
-        merges.append(leaders)
+        merges.append(leaders := _leaders(links))
         merged = links.join(leaders.toDF("low", "one"), "low").join(leaders.toDF("high", "other"), "high")
         links = _distinct_links(merged, "one", "other")
-
-    def follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
-        onward = earlier.join(later.toDF("leader", "final"), "leader", "left")
-        return onward.select("node", F.coalesce("final", "leader").alias("leader"))
-
     # From the last pass back, so that each join is only as large as the graph was at that pass.
-    chain = [nodes.select("node", F.col("node").alias("leader")), *merges]
-    groups = chain.pop()
-    while chain:
-        groups = follow(chain.pop(), groups)
+    groups = merges.pop()
+    while merges:
+        groups = _follow(merges.pop(), groups)
     return groups
 
 

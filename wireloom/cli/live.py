@@ -49,6 +49,7 @@ _RUN = (
 
 
 def open_lines(spark: SparkSession, source: str) -> DataFrame:
+    """The stream of raw lines that a ``--source`` names."""
     if source.startswith(_KAFKA):
         return streams.topic_lines(spark, *source.removeprefix(_KAFKA).split("/", 1))
     if source.startswith(_SOCKET):
@@ -58,12 +59,14 @@ def open_lines(spark: SparkSession, source: str) -> DataFrame:
 
 
 def open_topics(spark: SparkSession, source: str) -> landing.Subscribe:
+    """The way to subscribe to the topics that a ``--source`` names."""
     if source.startswith(_KAFKA):
         return partial(streams.topic_messages, spark, source.removeprefix(_KAFKA))
     return partial(streams.folder_messages, spark, source)
 
 
 def open_output(target: str) -> Output:
+    """The output that an ``--output`` names."""
     if target.startswith(_KAFKA):
         return TopicOutput(target.removeprefix(_KAFKA))
     return ConsoleOutput() if target == "console" else FileOutput(target)

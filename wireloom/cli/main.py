@@ -13,6 +13,7 @@ from wireloom.session import build_session
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job."""
     parser = argparse.ArgumentParser(prog="wireloom", description="Network log analytics on Apache Spark.")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for command in (*live.COMMANDS, *batch.COMMANDS, *training.COMMANDS):
@@ -24,6 +25,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the job that the arguments name, in the given session or a new one."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     args.run(spark or build_session(f"wireloom {args.job}"), args)

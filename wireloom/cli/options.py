@@ -31,6 +31,8 @@ class Option:
 
 @dataclass(frozen=True)
 class Command:
+    """A job as the command line offers it."""
+
     name: str
     summary: str
     options: tuple[Option, ...]
@@ -97,6 +99,7 @@ def directory_log_of(args: Namespace) -> DirectoryLog:
 
 
 def deliver(result: DataFrame, path: str | None) -> None:
+    """Store a result as a new table or, without a path, print its first rows."""
     if path:
         result.write.parquet(path)
     else:

@@ -58,6 +58,7 @@ def dot(left: Column, right: Column, length: int) -> Column:
 
 
 def one_hot(index: Column, width: Column) -> Column:
+    """A label of ``width`` zeros with a 1 at ``index``, counted from 0."""
     zero = F.lit(0)
     return F.concat(F.array_repeat(zero, index), F.array(F.lit(1)), F.array_repeat(zero, width - index - 1))
 

@@ -26,6 +26,7 @@ def strip(line: Column) -> Column:
 
 
 def is_blank(line: Column) -> Column:
+    """Whether a line is null or only white space."""
     return line.isNull() | (strip(line) == "")
 
 

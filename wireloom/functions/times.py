@@ -90,6 +90,7 @@ class TimeRange:
 
     @classmethod
     def before(cls, moment: datetime, span: timedelta) -> TimeRange:
+        """The range of length ``span`` that ends at ``moment``."""
         return cls(as_utc(moment) - span, as_utc(moment))
 
     @classmethod
@@ -105,4 +106,5 @@ class TimeRange:
         return (time >= F.lit(as_utc(self.start))) & (time < F.lit(as_utc(self.end)))
 
     def touches_day(self, day: Column) -> Column:
+        """Whether a date lies between the range's first and last day, for pruning partitions."""
         return day.between(as_utc(self.start).date(), as_utc(self.end).date())

@@ -42,6 +42,7 @@ class CurrentTotals:
         self.table = VersionedTable(spark, path, schema, part_of=utc_day("window_start"))
 
     def merge(self, delivery: DataFrame) -> None:
+        """Merge changelog rows into the table. If the job dies halfway, the table is as it was."""
         versions = delivery.withColumns(dict.fromkeys(("first_stored_at", "last_stored_at"), F.col("stored_at")))
         self.table.merge(self._combine(versions), self._combine)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from wireloom.operators.ldap_sessions import SESSION_SCHEMA
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -11,7 +13,6 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "timeZone": "UTC",
-    "partitionOverwriteMode": "dynamic",
 }
 
 
@@ -22,4 +23,9 @@ def write_daily_sessions(sessions: DataFrame, path: str) -> None:
     """
     by_day = ("log_dir", "record_day")
     writer = sessions.hint("rebalance", *by_day).write.mode("overwrite").options(**_CSV_OPTIONS)
-    writer.partitionBy(*by_day).csv(path)
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy(*by_day).csv(path)
+
+
+def read_daily_sessions(spark: SparkSession, path: str) -> DataFrame:
+    """The written sessions, typed again, for reports that should not go back to the logs."""
+    return spark.read.schema(f"{SESSION_SCHEMA}, record_day date").options(**_CSV_OPTIONS).csv(path)

@@ -38,18 +38,22 @@ class VectorStore:
         run_together(self.spark, writes)
 
     def write_rolling(self, changelog: DataFrame, log_type: LogType, ranges: Ranges) -> None:
+        """Store the rolling vectors of one log type."""
         vectors = rolling_vectors(changelog, log_type.measures, ranges)
         replace_partitions(vectors, self._path(log_type.name), RANGE_KEY, options=LONG_ROWS)
 
     def write_severity(self, threat_records: DataFrame, ranges: Ranges) -> None:
+        """Store the severity vectors."""
         # In address order, so that Parquet statistics let a lookup skip the other hosts.
         vectors = severity_vectors(threat_records, ranges).orderBy(RANGE_KEY, "address")
         replace_partitions(vectors, self._path(SEVERITY), RANGE_KEY)
 
     def rolling(self, log_type: LogType) -> DataFrame:
+        """The stored ``address``, ``start``, ``end`` and ``features`` of one log type."""
         return self._read(log_type.name, vector_topic(log_type).schema)
 
     def severity(self) -> DataFrame:
+        """The stored ``address``, ``start``, ``end`` and ``feature``, the counts from low to critical."""
         return self._read(SEVERITY, SEVERITY_SCHEMA)
 
     def look_up_severity(self, address: str, start: datetime | None = None) -> DataFrame:

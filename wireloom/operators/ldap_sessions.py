@@ -20,6 +20,10 @@ from wireloom.workspace import checkpointed
 
 BLOCK_LINES = 65_536
 
+SESSION_SCHEMA = (
+    "log_dir string, close_file string, close_line_no bigint, source_ip string, source_port string, "
+    "connection_id string, started_time timestamp, cn string, ou string, finished_time timestamp"
+)
 RUNNING_SCHEMA = (
     "log_dir string, connection_id string, started_time timestamp, source_ip string, source_port string, "
     "cn string, ou string"
@@ -95,10 +99,12 @@ def assemble(events: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
 
 
 def closed(sessions: DataFrame) -> DataFrame:
+    """The assembled sessions that have ended."""
     return sessions.where(F.col("close_line_no").isNotNull())
 
 
 def running(sessions: DataFrame) -> DataFrame:
+    """All that must be remembered of the assembled sessions that have not ended."""
     unfinished = sessions.where(F.col("close_line_no").isNull())
     return unfinished.select(*_CONNECTION, "started_time", "source_ip", "source_port", "cn", "ou")
 

@@ -58,6 +58,7 @@ class SampleSpec:
         return [field for field in fields if field.name in ("source_ip", "dest_ip", "start_time", *self.features)]
 
     def split_name(self, day: Column) -> Column:
+        """``test`` for the held-out days and ``train`` for all others; nothing is random."""
         return F.when(day.isin(*self.test_days), "test").otherwise("train")
 
 
@@ -149,6 +150,7 @@ def with_vectors(samples: DataFrame) -> DataFrame:
 
 
 def with_one_hot(samples: DataFrame) -> DataFrame:
+    """Spell out each sample's label as ``one_hot``."""
     return samples.withColumn("one_hot", one_hot(F.col("entity_index"), F.col("label_width")))
 
 

@@ -58,6 +58,7 @@ def silent_series() -> Column:
 
 
 def full_vector(series: Column, length: int) -> Column:
+    """A sparse series with all its ``length`` slots."""
     return dense(series["slots"], series["values"], series["filler"], length)
 
 

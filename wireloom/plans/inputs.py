@@ -12,10 +12,12 @@ from wireloom.sources.tables import read_table
 
 
 def sparse_cohort_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples of the roster's machines, from the cohorts' raw flow lines."""
     return cohort_samples(read_table(spark, data_dir, "flow_lines"), site.COHORT_SPEC)
 
 
 def sparse_discovered_samples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The samples of all local hosts in the site's flows, labelled by a dictionary that is not saved."""
     flows, spec = read_table(spark, data_dir, "site_flows"), site.DISCOVERY_SPEC
     dated = DatedFiles(flows, spec.calendar)
     return discovered_samples(dated.rows_of(flows), indexed(local_entities(flows)), dated.days(), spec)

@@ -21,6 +21,8 @@ BATCH = "batch_id"
 
 
 class Output(Protocol):
+    """Makes the writer for a stream of appended rows, or of updates, that is published under a name."""
+
     def append(self, rows: DataFrame, name: str) -> DataStreamWriter: ...
 
     def update(self, rows: DataFrame, name: str) -> DataStreamWriter: ...

@@ -16,6 +16,7 @@ LONG_ROWS = {"parquet.block.row.count.limit": "512"}
 
 
 def glob_escaped(path: str) -> str:
+    """A pattern that matches exactly this path."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
@@ -80,9 +81,11 @@ class VersionedTable:
         self._part = (F.lit("all") if part_of is None else part_of.cast("string")).alias("part")
 
     def exists(self) -> bool:
+        """Whether any version has been completed."""
         return bool(self._versions("version=*/_SUCCESS"))
 
     def read(self) -> DataFrame:
+        """The current rows; none if nothing has been written yet."""
         return self._scan(list(self._current_parts().values()))
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:

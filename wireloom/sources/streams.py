@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 MESSAGE_SCHEMA = "msg_key string, msg_value string"
 
+# Left to itself, the file source skips a file that was last changed a week before the newest one it has seen.
+_FILE_OPTIONS = {"ignoreMissingFiles": "true", "maxFileAge": "36500d"}
+
 
 def broker_messages(received: DataFrame) -> DataFrame:
     """Rows of the Kafka source as messages, each identified by its topic, partition and offset."""
@@ -25,6 +28,7 @@ def broker_messages(received: DataFrame) -> DataFrame:
 
 
 def topic_messages(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
+    """The keyed messages of a Kafka topic."""
     options = {
         "kafka.bootstrap.servers": servers,
         "subscribe": topic,
@@ -35,6 +39,7 @@ def topic_messages(spark: SparkSession, servers: str, topic: str, starting_offse
 
 
 def topic_lines(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest") -> DataFrame:
+    """The raw lines of a Kafka topic, one per message."""
     messages = topic_messages(spark, servers, topic, starting_offsets)
     message_id = F.concat_ws(":", "partition", "offset")
     return messages.select(message_id.alias("message_id"), "arrived_at", F.col("msg_value").alias("line"))
@@ -48,13 +53,13 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
 
 def file_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of the text files that appear in a folder. A file must be complete when it appears."""
-    text = spark.readStream.option("ignoreMissingFiles", True).text(folder)
+    text = spark.readStream.options(**_FILE_OPTIONS).text(folder)
     return text.select(F.col("_metadata.file_modification_time").alias("arrived_at"), F.col("value").alias("line"))
 
 
 def parquet_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """Rows of the Parquet files that appear anywhere below a folder, without partition columns."""
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, ignoreMissingFiles=True)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **_FILE_OPTIONS)
     return reader.parquet(folder)
 
 
@@ -66,4 +71,4 @@ def folder_messages(spark: SparkSession, folder: str, topic: str) -> DataFrame:
 def arriving_files(spark: SparkSession, pattern: str) -> DataFrame:
     """The ``path`` of each new file that matches a glob, for jobs that read the files themselves."""
     schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return spark.readStream.format("binaryFile").schema(schema).load(pattern).select("path")
+    return spark.readStream.format("binaryFile").schema(schema).options(**_FILE_OPTIONS).load(pattern).select("path")

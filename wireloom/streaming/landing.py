@@ -57,6 +57,7 @@ class LandingZone:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{topic.name}")
 
     def quarantine(self, *identifiers: str) -> DataFrame:
+        """The messages that did not land, with their raw key and value."""
         schema = ", ".join([*identifiers, "topic string, msg_key string, msg_value string"])
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{QUARANTINE}")
 

@@ -67,6 +67,7 @@ class StreamRun:
         self._trigger = {"availableNow": True} if every is None else {"processingTime": interval(every)}
 
     def start(self, name: str, writer: DataStreamWriter) -> None:
+        """Start a query, or resume the one of that name."""
         if name in self.queries:
             raise ValueError(f"two queries named {name} would share one checkpoint")
         writer = writer.option("checkpointLocation", f"{self._checkpoints}/{name}").trigger(**self._trigger)

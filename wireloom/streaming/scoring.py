@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -14,7 +13,6 @@ from wireloom.functions.measures import or_zero
 from wireloom.layouts import TRAFFIC
 from wireloom.operators.messages import vector_topic
 from wireloom.operators.vectors import RANGE_KEY
-from wireloom.small_tables import local_table
 from wireloom.sources.outputs import BATCH, read_batches, write_batch
 from wireloom.streaming.runner import StreamRun
 from wireloom.workspace import checkpointed_with
@@ -56,6 +54,7 @@ class VectorScorer:
     memory: timedelta = timedelta(days=7)
 
     def start(self, run: StreamRun, messages: DataFrame) -> None:
+        """Score the messages of the vector feed as they come."""
         vectors = vector_topic(TRAFFIC).decode(messages).dropna(subset="start")
         described = vectors.select(
             "address", F.unix_seconds("start").alias(RANGE_KEY), "end", F.array(*_signals().values()).alias("signals")
@@ -63,6 +62,7 @@ class VectorScorer:
         run.start("vector_scores", described.writeStream.foreachBatch(self._score))
 
     def scores(self) -> DataFrame:
+        """All scores so far, each with the signal that contributed most to it."""
         return read_batches(self.spark, f"{self.folder}/scores", _SCORES_SCHEMA).drop(BATCH)
 
     def _score(self, batch: DataFrame, batch_id: int) -> None:
@@ -87,17 +87,16 @@ class VectorScorer:
         write_batch(scores, f"{self.folder}/scores", batch_id)
 
     def _models(self, starts: list[int]) -> DataFrame:
-        """The model of each given range that has predecessors: a few numbers per range, however many hosts."""
-        memory = int(self.memory.total_seconds())
+        """The model of each given range that has predecessors: one short row, however many hosts there are."""
         stored = read_batches(self.spark, f"{self.folder}/moments", _MOMENTS_SCHEMA)
-        moments = stored.where(F.col(RANGE_KEY) >= min(starts) - memory).toPandas() if starts else None
-        models = []
-        for start in starts:
-            earlier = moments[moments[RANGE_KEY].between(start - memory, start - 1)].groupby("signal").sum()
-            if len(earlier):
-                means = earlier["sum"] / earlier["vectors"]
-                variances = (earlier["squares"] / earlier["vectors"] - means**2).clip(lower=_LEAST_DEVIATION**2)
-                usual = [{"mean": m, "deviation": math.sqrt(v)} for m, v in zip(means, variances, strict=True)]
-                models.append((start, int(earlier["vectors"].max()), usual))
-        schema = f"{RANGE_KEY} bigint, model_vectors bigint, model array<struct<mean double, deviation double>>"
-        return local_table(self.spark, models, schema)
+        mean, mean_square = (F.sum(name) / F.sum("vectors") for name in ("sum", "squares"))
+        deviation = F.sqrt(F.greatest(mean_square - mean * mean, F.lit(_LEAST_DEVIATION**2)))
+        in_signal_order = F.sort_array(F.collect_list(F.struct("signal", "mean", "deviation")))
+        return (
+            stored.withColumn("scored_range", F.explode(F.lit(starts).cast("array<bigint>")))
+            .where((F.col("scored_range") - F.col(RANGE_KEY)).between(1, self.memory.total_seconds()))
+            .groupBy("scored_range", "signal")
+            .agg(F.sum("vectors").alias("vectors"), mean.alias("mean"), deviation.alias("deviation"))
+            .groupBy(F.col("scored_range").alias(RANGE_KEY))
+            .agg(F.max("vectors").alias("model_vectors"), in_signal_order.alias("model"))
+        )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wireloom.functions.times import seconds_between
 from wireloom.operators.ldap_events import DirectoryLog, parse_events
-from wireloom.operators.ldap_sessions import RUNNING_SCHEMA, assemble, closed, resumed, running
+from wireloom.operators.ldap_sessions import RUNNING_SCHEMA, SESSION_SCHEMA, assemble, closed, resumed, running
 from wireloom.small_tables import local_table
 from wireloom.sources.files import read_numbered_lines
 from wireloom.sources.outputs import BATCH, read_batches, write_batch
@@ -18,12 +18,6 @@ from wireloom.sources.streams import arriving_files
 from wireloom.streaming.runner import StreamRun
 from wireloom.workspace import checkpointed
 
-_CLOSED_SCHEMA = (
-    "log_dir string, close_file string, close_line_no bigint, source_ip string, source_port string, "
-    "connection_id string, started_time timestamp, cn string, ou string, finished_time timestamp, "
-    "duration_seconds bigint"
-)
-
 
 @dataclass(frozen=True)
 class SessionStream:
@@ -52,9 +46,12 @@ class SessionStream:
         self._follow(run, arriving_files(self.spark, pattern), read)
 
     def closed_sessions(self) -> DataFrame:
-        return read_batches(self.spark, f"{self.folder}/closed", _CLOSED_SCHEMA).drop(BATCH)
+        """All sessions that have been emitted so far."""
+        schema = f"{SESSION_SCHEMA}, duration_seconds bigint"
+        return read_batches(self.spark, f"{self.folder}/closed", schema).drop(BATCH)
 
     def running_after(self, batch_id: int) -> DataFrame:
+        """The sessions that a batch left running."""
         paths = list_paths(self.spark, f"{self.folder}/running", f"{BATCH}={batch_id}")
         if not paths:
             return local_table(self.spark, [], RUNNING_SCHEMA)
