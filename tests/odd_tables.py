@@ -24,6 +24,11 @@ def _near(rng, *anchors):
     return datetime.fromisoformat(rng.choice(anchors)) + timedelta(seconds=offset)
 
 
+def _common_or_rare(rng, common, rare):
+    """Often a name that has only a row or two, so that no sound row of the same key can hide an odd one."""
+    return rare.format(rng.randrange(150)) if rng.random() < 0.4 else rng.choice(common)
+
+
 def _sometimes_null(rng, value):
     return None if rng.random() < 0.06 else value
 
@@ -40,8 +45,10 @@ def _damaged(rng, line):
 def firewall_log(rng):
     anchors = ["2020-01-01 09:00"] * 5 + ["2020-01-01 15:00", "2020-01-01 00:00", "1970-01-01 00:00"]
     lines = [traffic_line(start="2020/01/01 09:01:00", received=0, more={25: port}) for port in range(21)]
+    lines.append(threat_line("10.8.8.8", logged="soon", severity="critical"))
+    planted = len(lines)
     for _ in range(500):
-        ends = rng.choices([*ADDRESSES, ""], k=2)
+        ends = [_common_or_rare(rng, [*ADDRESSES, ""], "10.9.9.{}") for _ in range(2)]
         more = {22: rng.choice([1, 2, ""]), 4: rng.choice(["end", '"a,""b"""', 'x""y', "THREAT", '""'])}
         if rng.random() < 0.3:
             more[31] = rng.choice(['"a,TRAFFIC"', '"back\\"', "plain", '"never closed'])
@@ -54,7 +61,7 @@ def firewall_log(rng):
     lines += rng.choices(lines, k=60)
     for number, line in enumerate(lines):
         arrival = _near(rng, "2020-01-01 12:00", "2020-01-01 00:00") + timedelta(milliseconds=rng.randrange(1000))
-        yield {"message_id": number, "arrived_at": arrival, "line": line if number < 21 else _damaged(rng, line)}
+        yield {"message_id": number, "arrived_at": arrival, "line": line if number < planted else _damaged(rng, line)}
 
 
 def flow_lines(rng):
@@ -75,10 +82,10 @@ def site_flows(rng):
         start = _near(rng, f"2019-10-{day} 00:00", f"2019-10-{day} 12:00", f"2019-10-{day} 12:00", "1970-01-01")
         yield {
             "file_name": name,
-            "source_ip": rng.choice([*ENDPOINTS, f"site_ip_of_day_{day}"]),
-            "dest_ip": rng.choice(ENDPOINTS),
+            "source_ip": _common_or_rare(rng, ENDPOINTS, "site_ip_rare{}"),
+            "dest_ip": _common_or_rare(rng, ENDPOINTS, rng.choice(["site_ip_rare{}", "ext_ip_1"])),
             "to_port": rng.choice(["53", None]),
-            "application": rng.choice(["dns", "DNS", None]),
+            "application": _common_or_rare(rng, ["dns", "DNS", None], "app{}"),
             "start_time": _sometimes_null(rng, start + timedelta(milliseconds=rng.choice([0, 0, 400]))),
             **{name: rng.choice(COUNTERS) for name in ("byte_receive", "byte_send", "packet_receive", "packet_send")},
         }
@@ -93,7 +100,7 @@ def ldap_log(rng):
     for log_dir in ("one", "two words"):
         for name in ("ldap.log.10", "ldap.log.9", "copy.9", "ldap.log.001", "ldap.log", "ldap.log.2.gz"):
             for line_no in range(1, 70):
-                number = rng.choice(["1", "1", "2", "01"])
+                number = rng.choice(["1", "1", "2", "01", str(rng.randrange(40))])
                 line = rng.choice(
                     [
                         opened(number, rng.choice(ADDRESSES), rng.choice(times)),
@@ -133,8 +140,8 @@ def _stored(rng):
             "stored_at": _near(rng, "2019-12-29 09:00", "2019-12-29 12:00"),
             "window_start": _sometimes_null(rng, time),
             "receive_time": _sometimes_null(rng, time),
-            "local_address": rng.choice([*ADDRESSES, "", None]),
-            "threat_id": rng.choice(["A(1)", "a(1)", "É(2)", None]),
+            "local_address": _common_or_rare(rng, [*ADDRESSES, "", None], "10.9.9.{}"),
+            "threat_id": _common_or_rare(rng, ["A(1)", "a(1)", "É(2)", None], "Rare({})"),
             "severity": _sometimes_null(rng, rng.choice(SEVERITIES)),
             **{name: rng.choice(COUNTERS) for name in ("appearance", "bytes_received", "bytes_sent")},
         }

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import itertools
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -75,11 +75,9 @@ def earliest_exposure(seeds: DataFrame, contacts: DataFrame, single_hop_passes:
         return checkpointed_with(merged, F.count_if("changed"))
 
     exposed, changes = improve(seeds.limit(0), seeds)
-    for number in itertools.count():
-        if not changes:
-            break
-        advance = _one_hop if number < single_hop_passes else _many_hops
-        exposed, changes = improve(exposed, advance(exposed, contacts))
+    passes = chain(repeat(_one_hop, single_hop_passes), repeat(_many_hops))
+    while changes:
+        exposed, changes = improve(exposed, next(passes)(exposed, contacts))
     return exposed.drop("changed")
 
 
@@ -89,7 +87,8 @@ def threat_spread(mixed_records: DataFrame, network: str = LOCAL_NETWORK) -> Dat
     is_seed = (F.col("severity") == "critical") & is_local(F.col("local_address"), network)
     is_contact = (F.col("action") == "allow") & is_local(destination, network) & is_local(source, network)
     events = checkpointed(
-        mixed_records.where(is_seed | is_contact)
+        mixed_records.dropna(subset="event_time")
+        .where(is_seed | is_contact)
         .select(
             F.when(is_contact, source).alias("source"),
             F.when(is_contact, destination).otherwise(F.col("local_address")).alias("host"),
