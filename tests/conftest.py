@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from tests.odd_tables import write_odd_tables
 from wireloom.session import build_session
 
 
@@ -25,3 +26,16 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("odd_tables")
+    write_odd_tables(folder)
+    return str(folder)
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def any_dir(request):
+    """The site's tables, and then the hostile ones."""
+    return request.getfixturevalue(request.param)

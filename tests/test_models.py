@@ -15,9 +15,12 @@ from wireloom.models.flow_classifier import fit_flow_model, score_flows
 from wireloom.models.load_forecast import forecast_load
 from wireloom.models.typical_days import as_day_vectors
 from wireloom.operators.samples import with_vectors
-from wireloom.plans import learning, site
+from wireloom.plans import learning, site, vectors
 from wireloom.plans.common_sql import ENTITY_FLOWS, SITE_FLOWS
 from wireloom.plans.inputs import sparse_cohort_samples
+from wireloom.plans.records_sql import FLOW_RECORDS
+from wireloom.plans.training_sql import COHORT_SLOTS, DISCOVERED_SLOTS
+from wireloom.plans.vectors_sql import BACKFILLED_VECTORS
 from wireloom.small_tables import local_table
 from wireloom.workspace import checkpointed
 
@@ -70,9 +73,9 @@ def test_flows_get_a_score_even_with_little_to_learn_from(spark):
     assert rows(score_flows(fit_flow_model(flows.limit(0), "odd"), flows), "score") == [(0.5,)] * 2
 
 
-def test_clusters_are_tight_and_distances_are_to_their_means(spark, data_dir):
-    counts = hourly_counts(data_dir, "entity", least=20)
-    entities, flows, clusters, distances = zip(*rows(learning.daily_rhythm_clusters(spark, data_dir)))
+def test_clusters_are_tight_and_distances_are_to_their_means(spark, any_dir):
+    counts = hourly_counts(any_dir, "entity", least=20)
+    entities, flows, clusters, distances = zip(*rows(learning.daily_rhythm_clusters(spark, any_dir)))
     assert list(zip(entities, flows)) == [(entity, hours.sum()) for (entity,), hours in counts.items()]
     profiles = np.array([hours / hours.sum() for hours in counts.values()])
     means = np.array([profiles[np.array(clusters) == cluster].mean(axis=0) for cluster in range(4)])
@@ -82,23 +85,23 @@ def test_clusters_are_tight_and_distances_are_to_their_means(spark, data_dir):
     assert np.square(distances).sum() <= 0.8 * np.square(profiles - profiles.mean(axis=0)).sum()
 
 
-def test_similar_rhythms_of_the_site(spark, data_dir):
-    units = {name: hours / np.linalg.norm(hours) for (name,), hours in hourly_counts(data_dir, "entity", 20).items()}
+def test_similar_rhythms_of_the_site(spark, any_dir):
+    units = {name: hours / np.linalg.norm(hours) for (name,), hours in hourly_counts(any_dir, "entity", 20).items()}
     fifth_best = {name: np.sort(np.array(list(units.values())) @ unit)[-6] for name, unit in units.items()}
-    found = rows(learning.similar_rhythm_hosts(spark, data_dir))
+    found = rows(learning.similar_rhythm_hosts(spark, any_dir))
     assert len(found) == 5 * len(units)
     assert np.mean([cosine >= fifth_best[entity] - 1e-9 for entity, _, _, cosine in found]) >= 0.93
 
 
-def test_residuals_equal_those_of_a_full_decomposition(spark, data_dir):
-    counts = hourly_counts(data_dir, "entity, start_time::DATE", least=10)
+def test_residuals_equal_those_of_a_full_decomposition(spark, any_dir):
+    counts = hourly_counts(any_dir, "entity, start_time::DATE", least=10)
     held_out = np.array([day in site.DISCOVERY_SPEC.test_days for _, day in counts])
     profiles = np.array([hours / hours.sum() for hours in counts.values()])
     offsets = profiles - profiles[~held_out].mean(axis=0)
     axes = np.linalg.svd(offsets[~held_out], full_matrices=False).Vh[:3]
     residuals = np.square(offsets - offsets @ axes.T @ axes).sum(axis=1)
     expected = [(*key, counts[key].sum(), float(r)) for key, r, test in zip(counts, residuals, held_out) if test]
-    assert_same_rows(rows(learning.reconstruction_outliers(spark, data_dir)), expected)
+    assert_same_rows(rows(learning.reconstruction_outliers(spark, any_dir)), expected)
 
 
 def test_three_examples_are_too_few_for_three_axes(spark):
@@ -130,5 +133,69 @@ def test_knowing_the_host_improves_its_typical_day(spark, data_dir):
     model = learning.conditional_day_model(spark, data_dir)
     typical, site_typical, held_out = np.array(rows(model.dropna(), "typical", "site_typical", "held_out")).T
     assert np.square(typical - held_out).mean() < 0.9 * np.square(site_typical - held_out).mean()
-    vectors = np.array([vector for (vector,) in rows(as_day_vectors(model), "vector")])
-    assert vectors.shape == (2 * len(typical) // 24, 1440) and 0 <= vectors.min() and vectors.max() <= 1
+    days = np.array([vector for (vector,) in rows(as_day_vectors(model), "vector")])
+    assert days.shape == (2 * len(typical) // 24, 1440) and 0 <= days.min() and days.max() <= 1
+
+
+def test_every_test_day_of_odd_flows_is_judged(spark, odd_dir):
+    classifier = DayClassifier(with_vectors(sparse_cohort_samples(spark, odd_dir)), site.COHORT_SPEC.features)
+    test_days = f"SELECT entity, sample_day, max(scaled) FROM {COHORT_SLOTS} WHERE split_name = 'test' GROUP BY ALL"
+    _, expected = sql_result(odd_dir, test_days)
+    for result in (classifier.identities(), classifier.abnormality("abnormal")):
+        judged = {row[:2]: row[2:] for row in rows(result.drop("entity_index", "is_abnormal").dropna())}
+        assert list(judged) == [row[:2] for row in expected]
+        assert len({judged[entity, day] for entity, day, peak in expected if not peak}) == 1
+
+
+def test_every_odd_test_flow_is_scored(spark, odd_dir):
+    test_flows = f"""
+        SELECT folder, file_name, line_no FROM ({FLOW_RECORDS}) WHERE folder <> 'other' AND file_name = 'a_11_28.csv'
+    """
+    scored = learning.abnormal_flow_classifier(spark, odd_dir).where(F.col("score").between(0, 1))
+    assert rows(scored, "folder", "file_name", "line_no") == sql_result(odd_dir, test_flows)[1]
+
+
+def test_forecasts_of_odd_flows_stand_beside_the_true_counts(spark, odd_dir):
+    counted = f"""
+        SELECT application, date_trunc('hour', start_time), count(*) FROM {SITE_FLOWS}
+        WHERE start_time >= '2019-10-30' AND start_time < '2019-11-01' AND application IN (
+            SELECT application FROM {SITE_FLOWS} WHERE start_time >= '2019-10-18' AND start_time < '2019-10-30'
+        ) GROUP BY ALL
+    """
+    hours = rows(learning.network_load_forecast(spark, odd_dir))
+    assert [row[:3] for row in hours if row[2]] == sql_result(odd_dir, counted)[1]
+    assert all(0 <= forecast < np.inf for *_, forecast in hours)
+
+
+def test_typical_days_of_odd_flows_lie_between_the_hosts_mean_and_the_sites(spark, odd_dir):
+    own_means = f"""
+        SELECT entity, if(isodow(sample_day) > 5, 'weekend', 'workday'), slot // 60, avg(scaled)
+        FROM {DISCOVERED_SLOTS} WHERE split_name = 'train' GROUP BY ALL
+    """
+    model = learning.conditional_day_model(spark, odd_dir)
+    hours = rows(model, "entity", "day_kind", "hour_of_day", "typical", "site_typical")
+    for (*key, typical, of_site), (*expected_key, own) in zip(hours, sql_result(odd_dir, own_means)[1], strict=True):
+        assert key == expected_key and min(own, of_site) - 1e-12 <= typical <= max(own, of_site) + 1e-12
+
+
+def test_vector_scores_of_odd_changelogs_equal_plain_standard_scores(spark, odd_dir):
+    signals = f"""
+        SELECT range_start, address, [active, active - counts, active - received, active - sent, sent - received]
+        FROM (
+            SELECT range_start, address, ln(1 + count(*) FILTER (feature = 'appearance' AND scaled <> 0)) AS active,
+                   ln(1 + sum(scaled) FILTER (feature = 'appearance')) AS counts,
+                   ln(1 + sum(scaled) FILTER (feature = 'bytes_received')) AS received,
+                   ln(1 + sum(scaled) FILTER (feature = 'bytes_sent')) AS sent
+            FROM ({BACKFILLED_VECTORS}) WHERE log_type = 'traffic' GROUP BY ALL
+        )
+    """
+    _, described = sql_result(odd_dir, signals)
+
+    def score(start, values):
+        earlier = np.array([other for then, _, other in described if start - timedelta(days=7) <= then < start])
+        if not len(earlier):
+            return None
+        return float(np.sqrt(np.mean(((values - earlier.mean(axis=0)) / earlier.std(axis=0).clip(0.05)) ** 2)))
+
+    scores = rows(vectors.stream_vector_scoring(spark, odd_dir), "range_start", "address", "score")
+    assert_same_rows(scores, [(start, address, score(start, values)) for start, address, values in described])

@@ -5,7 +5,6 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.helpers import assert_same_rows, rows, sql_result
-from tests.odd_tables import write_odd_tables
 from wireloom.plans import (
     directory,
     directory_sql,
@@ -104,10 +103,8 @@ STATEMENTS = {
 
 
 @pytest.fixture(scope="module")
-def folders(spark, data_dir, tmp_path_factory):
-    odd = tmp_path_factory.mktemp("odd_tables")
-    write_odd_tables(odd)
-    return {"site": data_dir, "odd": str(odd)}
+def folders(data_dir, odd_dir):
+    return {"site": data_dir, "odd": odd_dir}
 
 
 @pytest.fixture(scope="module")

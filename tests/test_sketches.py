@@ -10,10 +10,10 @@ from wireloom.plans import hosts
 from wireloom.plans.common_sql import ENTITY_FLOWS, SITE_FLOWS
 
 
-def test_distinct_peers_of_the_site(spark, data_dir):
+def test_distinct_peers_of_the_site(spark, any_dir):
     contacts = f"SELECT entity, start_time::DATE, list(peer) FROM {ENTITY_FLOWS} WHERE peer <> entity GROUP BY ALL"
-    peers = {(entity, day): set(names) for entity, day, names in sql_result(data_dir, contacts)[1] if day}
-    estimates = rows(hosts.approx_distinct_peers(spark, data_dir))
+    peers = {(entity, day): set(names) for entity, day, names in sql_result(any_dir, contacts)[1] if day}
+    estimates = rows(hosts.approx_distinct_peers(spark, any_dir))
     assert {row[:2] for row in estimates} == set(peers)
     for entity, day, *estimated in estimates:
         week = [names for (other, then), names in peers.items() if other == entity and 0 <= (day - then).days <= 6]
@@ -34,13 +34,13 @@ def test_the_sketch_of_a_scanner_stays_small_and_close(spark):
         assert abs(estimate - exact) <= 0.05 * exact
 
 
-def test_flow_size_quantiles_are_sizes_of_about_the_right_rank(spark, data_dir):
+def test_flow_size_quantiles_are_sizes_of_about_the_right_rank(spark, any_dir):
     exact = f"""
         SELECT application, start_time::DATE, list_sort(list(byte_send + byte_receive)) FROM {SITE_FLOWS}
         WHERE start_time IS NOT NULL AND byte_send + byte_receive IS NOT NULL GROUP BY ALL
     """
-    estimates = rows(hosts.approx_flow_size_quantiles(spark, data_dir))
-    _, groups = sql_result(data_dir, exact)
+    estimates = rows(hosts.approx_flow_size_quantiles(spark, any_dir))
+    _, groups = sql_result(any_dir, exact)
     for (*group, sizes), (application, day, count, *values) in zip(groups, estimates, strict=True):
         assert (application, day, count) == (*group, len(sizes))
         for share, value in zip((0.5, 0.9, 0.99), values):

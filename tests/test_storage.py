@@ -1,6 +1,6 @@
 """Tables that are merged in place, and the shared folder for intermediate results."""
 
-from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -58,11 +58,18 @@ def test_a_dictionary_grows_without_changing_an_index(spark, tmp_path):
     assert dictionary.rebuild(names("z").where(F.lit(False))).isEmpty()
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    def cluster(settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda _: None)
-        return SimpleNamespace(conf=settings, sparkContext=context)
+def cluster(settings, in_use=None):
+    context = Mock(master="yarn", **{"getCheckpointDir.return_value": in_use})
+    return Mock(conf=settings, sparkContext=context)
+
 
-    assert scratch_path(cluster({CHECKPOINT_SETTING: "hdfs:/shared/"}), "job").startswith("hdfs:/shared/wireloom/job-")
+def test_a_cluster_must_name_a_shared_folder():
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_path(cluster({}), "job")
+
+
+@pytest.mark.parametrize(("in_use", "changes"), [(None, 1), ("file:/elsewhere/1", 1), ("hdfs://names/shared/1", 0)])
+def test_the_sessions_setting_decides_where_checkpoints_go(in_use, changes):
+    session = cluster({CHECKPOINT_SETTING: "hdfs:///shared/"}, in_use)
+    assert scratch_path(session, "job").startswith("hdfs:///shared/wireloom/job-")
+    assert session.sparkContext.setCheckpointDir.call_count == changes

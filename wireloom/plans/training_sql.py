@@ -109,7 +109,7 @@ SELECT entity, date_trunc('minute', start_time) AS minute_start, count(*) AS app
 FROM {ENTITY_FLOWS} WHERE start_time::DATE = {_SITE_DAY} GROUP BY ALL
 """
 
-_DISCOVERED_SLOTS = f"""(
+DISCOVERED_SLOTS = f"""(
 WITH days AS (
     SELECT DISTINCT {_SITE_DAY} AS sample_day FROM site_flows WHERE sample_day IS NOT NULL
 ), samples AS (
@@ -123,14 +123,14 @@ WITH days AS (
 ), {_SCALED_SLOTS}
 )"""
 
-DISCOVERED_TRAINING_SET = f"FROM {_DISCOVERED_SLOTS} WHERE slot = 0 OR scaled <> 0"
+DISCOVERED_TRAINING_SET = f"FROM {DISCOVERED_SLOTS} WHERE slot = 0 OR scaled <> 0"
 
 TRAINING_SET_COUNTS = f"""
 SELECT split_name, count(DISTINCT entity) AS entities, count(DISTINCT sample_day) AS days, count(*) AS samples,
        count(*) FILTER (nonzero = 0) AS zero_samples, sum(nonzero)::BIGINT AS nonzero_slots
 FROM (
     SELECT split_name, entity, sample_day, count(*) FILTER (scaled <> 0) AS nonzero
-    FROM {_DISCOVERED_SLOTS} GROUP BY ALL
+    FROM {DISCOVERED_SLOTS} GROUP BY ALL
 ) GROUP BY split_name
 """
 
