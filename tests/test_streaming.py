@@ -112,6 +112,17 @@ def test_running_counts_go_on_and_only_changes_are_published(spark, rig):
     assert rows(published) == [("a", 1, 0), ("a", 2, 1), (None, 1, 0)]
 
 
+def test_trailing_counts_from_stored_seconds_equal_those_of_all_flows(spark, rig):
+    hosts = site_table(spark, "watched_hosts", [{"host": "a"}])
+    times = [["09:00:00", "09:00:00.900"], ["09:00:00", "09:00:09.999", "09:00:10"]]
+    deliveries = [[{"source_ip": "a", "receive_time": at(time)} for time in batch] for batch in times]
+    stored = rig.updates("site_flows", deliveries, lambda s: counts.second_totals(counts.listed_arrivals(s, hosts)))
+    windows = rows(counts.trailing_counts(latest_versions(stored, ["host", "second"])))
+    assert len(windows) == 20 and windows[9:11] == [("a", at("09:00:10"), 4, None), ("a", at("09:00:11"), 2, None)]
+    everything = site_table(spark, "site_flows", deliveries[0] + deliveries[1])
+    assert windows == rows(counts.trailing_counts(counts.listed_arrivals(everything, hosts)))
+
+
 @pytest.mark.parametrize(("lateness", "expected"), [(None, 2), (timedelta(minutes=10), 1)])
 def test_sliding_windows_close_only_if_asked_to(rig, lateness, expected):
     deliveries = [[traffic_line(start="09:00:00"), traffic_line(start="12:00:00")], [traffic_line(start="09:04:59")]]

@@ -187,8 +187,8 @@ def sliding_counts(spark: SparkSession, args: Namespace) -> None:
 def trailing_counts(spark: SparkSession, args: Namespace) -> None:
     """Count flows and received bytes per listed host over the last ten seconds, every second."""
     hosts = read_lines(spark, args.hosts).toDF("host")
-    trailing = counts.trailing_counts(_flows(spark, args), hosts, args.time, lateness=args.lateness)
-    _publish_updates(trailing, "trailing_counts", args)
+    arrivals = counts.listed_arrivals(_flows(spark, args), hosts, args.time)
+    _publish_updates(counts.trailing_counts(arrivals, lateness=args.lateness), "trailing_counts", args)
 
 
 @command(_LINES, _OUTPUT, _HOSTS, options.HEADER, *_RUN)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wireloom.functions.measures import or_zero
 from wireloom.functions.times import HOURS_PER_DAY, is_weekend
-from wireloom.workspace import checkpointed
+from wireloom.workspace import checkpointed, task_count
 
 _HOST_DAY = ("entity", "entity_index", "day_kind")
 _MINUTES_PER_HOUR = 60
@@ -83,4 +83,5 @@ def as_day_vectors(typical: DataFrame) -> DataFrame:
     """Typical days in the shape of training samples: one ``vector`` of 1,440 minutes per host and kind of day."""
     hours = F.sort_array(F.collect_list(F.struct("hour_of_day", "typical")))["typical"]
     minutes = F.flatten(F.transform("hours", lambda value: F.array_repeat(value, _MINUTES_PER_HOUR)))
-    return typical.groupBy(*_HOST_DAY).agg(hours.alias("hours")).select(*_HOST_DAY, minutes.alias("vector"))
+    spread = typical.repartition(task_count(typical.sparkSession), *_HOST_DAY)
+    return spread.groupBy(*_HOST_DAY).agg(hours.alias("hours")).select(*_HOST_DAY, minutes.alias("vector"))

@@ -11,12 +11,14 @@ from wireloom.models.day_classifier import DayClassifier
 from wireloom.models.day_shapes import reconstruction_residuals, rhythm_clusters
 from wireloom.models.flow_classifier import fit_flow_model, score_flows
 from wireloom.models.load_forecast import forecast_load
-from wireloom.models.typical_days import typical_days
+from wireloom.models.typical_days import as_day_vectors, typical_days
 from wireloom.operators.flows import parse_flows
 from wireloom.operators.samples import ABNORMAL, NORMAL, with_vectors
 from wireloom.plans import site
 from wireloom.plans.inputs import sparse_cohort_samples, sparse_discovered_samples
+from wireloom.sources.storage import write_new_table
 from wireloom.sources.tables import read_table
+from wireloom.workspace import scratch_path
 
 # With fewer flows, the shares of 24 hours say more about chance than about the host.
 MIN_FLOWS_PER_HOST = 20
@@ -81,5 +83,7 @@ def network_load_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conditional_day_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each host's typical working day and weekend day, from a model conditioned on its label."""
-    return typical_days(sparse_discovered_samples(spark, data_dir))
+    """Store each host's typical working and weekend day, from a model conditioned on its label; lists their hours."""
+    hours = typical_days(sparse_discovered_samples(spark, data_dir))
+    write_new_table(as_day_vectors(hours), scratch_path(spark, "typical_days"))
+    return hours

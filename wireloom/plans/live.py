@@ -112,8 +112,8 @@ def sliding_host_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_host_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flows and received bytes per listed host over the last ten seconds, every second."""
     flows = parse_flows(stream_table(spark, data_dir, "flow_lines"))
-    trailing = counts.trailing_counts(flows, read_table(spark, data_dir, "watched_hosts"))
-    return _final_totals(trailing, "trailing_counts", "host", "window_end")
+    arrivals = counts.listed_arrivals(flows, read_table(spark, data_dir, "watched_hosts"))
+    return counts.trailing_counts(_final_totals(counts.second_totals(arrivals), "second_totals", "host", "second"))
 
 
 def running_host_counts(spark: SparkSession, data_dir: str) -> DataFrame:

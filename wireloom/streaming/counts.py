@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from wireloom.functions.addresses import ENTITY_MARKER
 from wireloom.functions.measures import both_ways, total
-from wireloom.functions.times import interval, period_number
+from wireloom.functions.times import interval, period_number, period_start
 from wireloom.layouts import TRAFFIC
 from wireloom.operators.flows import by_entity, with_listed_host
 
 MAX_PAUSE = timedelta(minutes=5)
+_TRAILING_MEASURES = ("flow_count", "byte_receive")
 
 
 def _per_window(
@@ -44,18 +45,31 @@ def sliding_counts(
     )
 
 
+def listed_arrivals(flows: DataFrame, hosts: DataFrame, time: str = "receive_time") -> DataFrame:
+    """Each flow as a ``flow_count`` of 1 and its ``byte_receive``, for its listed ``host`` and ``second``."""
+    return with_listed_host(flows.dropna(subset=time), hosts).select(
+        "host", period_start(time, 1).alias("second"), F.lit(1).alias("flow_count"), "byte_receive"
+    )
+
+
+def second_totals(arrivals: DataFrame) -> DataFrame:
+    """Arrivals summed per host and second. They yield the same trailing counts from a tenth of the state."""
+    return arrivals.groupBy("host", "second").agg(*(total(name).alias(name) for name in _TRAILING_MEASURES))
+
+
 def trailing_counts(
-    flows: DataFrame,
-    hosts: DataFrame,
-    time: str = "receive_time",
+    arrivals: DataFrame,
     span: timedelta = timedelta(seconds=10),
     step: timedelta = timedelta(seconds=1),
     lateness: timedelta | None = None,
 ) -> DataFrame:
-    """Flows and received bytes per listed host in the ``span`` before every ``step``, by time of arrival."""
-    windows = _per_window(with_listed_host(flows, hosts), time, "host", span, step, lateness)
-    counts = windows.agg(F.count("*").alias("flow_count"), total("byte_receive").alias("byte_receive"))
-    return counts.select("host", F.col("window.end").alias("window_end"), "flow_count", "byte_receive")
+    """Flows and received bytes per host in the ``span`` before every ``step``.
+
+    Apply this to a stream of arrivals to push each window to a consumer, or to stored :func:`second_totals`.
+    """
+    windows = _per_window(arrivals, "second", "host", span, step, lateness)
+    counts = windows.agg(*(total(name).alias(name) for name in _TRAILING_MEASURES))
+    return counts.select("host", F.col("window.end").alias("window_end"), *_TRAILING_MEASURES)
 
 
 def running_counts(flows: DataFrame, hosts: DataFrame) -> DataFrame:
