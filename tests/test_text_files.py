@@ -1,15 +1,21 @@
 """The site's raw tables, written out as the text files that they came from, give the same results."""
 
+import random
 from collections import defaultdict
 
 import pyarrow.parquet as pq
 
-from tests.helpers import assert_same_rows, rows, sql_result, write_lines
+from tests.helpers import assert_same_rows, opened, rows, sql_result, traffic_line, write_lines
 from wireloom.cli.main import main
 from wireloom.jobs.session_files import read_daily_sessions
 from wireloom.jobs.training_sets import read_samples
+from wireloom.layouts import TRAFFIC
+from wireloom.operators.firewall import parse_records
+from wireloom.operators.flows import parse_flows
+from wireloom.operators.ldap_events import parse_events
 from wireloom.operators.series import slot_rows
-from wireloom.plans import directory_sql, records_sql, training_sql
+from wireloom.plans import directory_sql, records_sql, site, training_sql
+from wireloom.sources.files import read_numbered_lines
 
 
 def export(table, folder_column, target):
@@ -45,3 +51,16 @@ def test_directory_sessions(spark, data_dir, tmp_path):
     log = ["--server", "dirgate", "--year", "2019", "--rollover-month", "1"]
     main(["ldap-sessions", "--logs", *servers, "--output", output, *log], spark)
     assert_matches(read_daily_sessions(spark, output), data_dir, directory_sql.DAILY_SESSIONS)
+
+
+def test_bytes_that_are_no_text_stop_nothing(spark, tmp_path):
+    # Made-up corruption: random bytes and cut multi-byte characters around and within otherwise sound lines.
+    rng = random.Random(8)
+    junk = [rng.randbytes(30).translate(None, b'\r\n,"') + ending for ending in (b"\xf0", b"\xe2\x82", b"\x80") * 20]
+    sound = [traffic_line(more={0: " @", 14: '"@"', 66: "@ "}), f"{opened(1)} @"]
+    lines = [line.encode().replace(b"@", noise) for noise in junk for line in (*sound, "@")]
+    (tmp_path / "log.1").write_bytes(b"\n".join(lines))
+    text = read_numbered_lines(spark, [str(tmp_path)], "log_dir")
+    assert rows(parse_records(text, TRAFFIC), "bytes_sent", "application")[59][0] == 100
+    assert len(rows(parse_events(text, site.DIRECTORY_LOG))) == 60
+    assert len(rows(parse_flows(text))) == 180

@@ -60,9 +60,10 @@ class LogType:
 # Fields that both kinds of firewall line hold in the same place.
 RECEIVE_TIME = Field(1, "receive_time")
 DEVICE_SERIAL = Field(2, "device_serial")
+TYPE = Field(3, "type")
 SESSION_NUMBER = Field(22, "session_number")
 COMMON_FIELDS = (
-    Field(3, "type"),
+    TYPE,
     Field(4, "threat_content_type"),
     Field(7, "source_address"),
     Field(8, "destination_address"),

@@ -15,7 +15,7 @@ from wireloom.functions.addresses import LOCAL_NETWORK, is_local, local_end
 from wireloom.functions.measures import total
 from wireloom.functions.text import is_blank
 from wireloom.functions.times import MINUTE, log_time, period_start
-from wireloom.layouts import LOG_TYPES, THREAT, TRAFFIC, Field, LogType
+from wireloom.layouts import LOG_TYPES, THREAT, TRAFFIC, TYPE, Field, LogType
 from wireloom.operators.delimited import with_fields
 from wireloom.operators.projection import with_pinned_column
 
@@ -87,6 +87,7 @@ def minute_totals(records: DataFrame, log_type: LogType) -> DataFrame:
 def with_verdict(lines: DataFrame, network: str = LOCAL_NETWORK) -> DataFrame:
     """Add ``verdict``: the first thing that is wrong with each line, or ``ok``."""
     parsed = with_fields(lines, "line", _FIELDS_OF_BOTH, count_to=max(kind.width for kind in LOG_TYPES))
+    parsed = parsed.withColumns({"_time": _event_time_text(), "_host": _local_address(network)})
     full_width = F.coalesce(*(F.when(is_type(kind), kind.width) for kind in LOG_TYPES))
     counters = F.array(*(F.col(field.name).isNull() for field in TRAFFIC.fields if field.kind == "counter"))
     verdict = (
@@ -98,8 +99,7 @@ def with_verdict(lines: DataFrame, network: str = LOCAL_NETWORK) -> DataFrame:
         .when(is_type(TRAFFIC) & F.array_contains(counters, True), "bad_counter")
         .otherwise("ok")
     )
-    chosen = parsed.withColumns({"_time": _event_time_text(), "_host": _local_address(network)})
-    return with_pinned_column(chosen, "verdict", verdict).select(*lines.columns, "verdict")
+    return with_pinned_column(parsed, "verdict", verdict).select(*lines.columns, "verdict")
 
 
 def _as_text(fields: Sequence[Field], prefix: str) -> list[Field]:
@@ -113,10 +113,9 @@ def plain_split_differences(lines: DataFrame) -> DataFrame:
     the type, and ``changed`` if it reads a kept field differently; ``first_field`` is the first such field.
     """
     mentions = {kind: F.col("line").contains(kind.tag) for kind in LOG_TYPES}
-    (type_field,) = (field for field in _FIELDS_OF_BOTH if field.name == "type")
     # Without a quote both readers see the same fields, so most lines are cleared after four fields.
     foreign = [mentioned & ~F.col("type").eqNullSafe(kind.tag) for kind, mentioned in mentions.items()]
-    suspects = with_fields(lines, "line", [type_field]).where(
+    suspects = with_fields(lines, "line", [TYPE]).where(
         F.col("line").contains('"') | F.array_contains(F.array(*foreign), True)
     )
     strict = with_fields(suspects, "line", _as_text(_FIELDS_OF_BOTH, "strict"))

@@ -14,7 +14,7 @@ from wireloom.small_tables import broadcast_copy, local_table
 from wireloom.workspace import materialized
 
 
-def _unescaped(uri: str) -> Column:
+def _unescaped(uri: Column | str) -> Column:
     """Spark reports file names as URIs, in which a plus stands for itself."""
     return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
@@ -41,7 +41,7 @@ def read_flow_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFram
     def read_folder(label: str, path: str) -> DataFrame:
         text = spark.read.text(path)
         name = F.col("_metadata.file_name")
-        plain_name = F.when(name.contains("%"), _unescaped("_metadata.file_name")).otherwise(name)
+        plain_name = F.when(name.contains("%"), _unescaped(name)).otherwise(name)
         lines = text.select(plain_name.alias("file_name"), F.col("value").alias("line"))
         listing = [(unquote(uri.rsplit("/", 1)[1]), None) for uri in text.inputFiles()]
         placeholders = local_table(spark, listing, "file_name string, line string")
