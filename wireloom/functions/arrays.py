@@ -27,9 +27,9 @@ def has_nan(vector: Column) -> Column:
     return vector.isNotNull() & F.coalesce(F.array_contains(vector, float("nan")), F.lit(True))
 
 
-def numbers_of(vector: Column) -> Column:
-    """A vector without its NaN and null elements."""
-    return F.when(has_nan(vector), F.array_compact(F.array_remove(vector, float("nan")))).otherwise(vector)
+def greatest_number(vector: Column) -> Column:
+    """The greatest element other than NaN, which Spark ranks above every number."""
+    return F.nanvl(F.array_max(vector), F.array_max(F.array_remove(vector, float("nan"))))
 
 
 def checked(vector: Column, length: int) -> Column:
@@ -43,8 +43,9 @@ def nonzero_count(vector: Column) -> Column:
 
 
 def value_sum(vector: Column) -> Column:
-    """The sum of a vector's numbers; null for a null vector."""
-    return F.aggregate(numbers_of(F.array_remove(vector, 0.0)), F.lit(0.0), lambda so_far, x: so_far + x)
+    """The sum of a vector's elements other than NaN and null; null for a null vector."""
+    numbers = F.array_compact(F.array_remove(F.array_remove(vector, 0.0), float("nan")))
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, x: so_far + x)
 
 
 def peak_slot(vector: Column) -> Column:

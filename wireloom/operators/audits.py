@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wireloom.functions.arrays import has_nan, hot_index, numbers_of
+from wireloom.functions.arrays import greatest_number, has_nan, hot_index
 from wireloom.functions.measures import or_zero
 from wireloom.functions.times import MINUTES_PER_DAY
 from wireloom.workspace import checkpointed
@@ -21,16 +21,15 @@ def feature_view(samples: DataFrame, feature: str, split: str) -> DataFrame:
 
 def vector_audit(samples: DataFrame, length: int = MINUTES_PER_DAY) -> DataFrame:
     """Per set, split and feature, the samples with a faulty vector or label, counted once under each fault."""
-    vector, numbers = F.col("vector"), F.col("numbers")
+    vector = F.col("vector")
     faults = {
         "wrong_length": ~F.array_size(vector).eqNullSafe(length),
         "with_nan": has_nan(vector),
-        "out_of_range": (F.array_min(numbers) < 0) | (F.array_max(numbers) > 1),
+        "out_of_range": (F.array_min(vector) < 0) | (greatest_number(vector) > 1),
         "bad_one_hot": hot_index(F.col("one_hot")).isNull(),
     }
     return (
-        samples.withColumn("numbers", numbers_of(vector))
-        .groupBy("dataset_id", "split_name", "feature")
+        samples.groupBy("dataset_id", "split_name", "feature")
         .agg(F.count("*").alias("samples"), *(F.count_if(fault).alias(name) for name, fault in faults.items()))
         .withColumn("passed", F.greatest(*faults) == 0)
     )

@@ -12,7 +12,7 @@ from wireloom.models.day_shapes import reconstruction_residuals, rhythm_clusters
 from wireloom.models.flow_classifier import fit_flow_model, score_flows
 from wireloom.models.load_forecast import forecast_load
 from wireloom.models.typical_days import as_day_vectors, typical_days
-from wireloom.operators.flows import parse_flows
+from wireloom.operators.flows import DatedFiles, parse_flows
 from wireloom.operators.samples import ABNORMAL, NORMAL, with_vectors
 from wireloom.plans import site
 from wireloom.plans.inputs import sparse_cohort_samples, sparse_discovered_samples
@@ -54,8 +54,9 @@ def abnormal_flow_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each flow of the held-out files looks like one of an abnormal machine."""
     spec, folder = site.COHORT_SPEC, F.col("folder")
     lines = read_table(spark, data_dir, "flow_lines").where(folder.isin(ABNORMAL.name, NORMAL.name))
-    flows = parse_flows(lines).withColumn("is_abnormal", folder == ABNORMAL.name)
-    held_out = spec.calendar.file_day().isin(*spec.test_days)
+    dated = DatedFiles(lines, spec.calendar).rows_of(lines)
+    flows = parse_flows(dated).withColumn("is_abnormal", folder == ABNORMAL.name)
+    held_out = F.col("file_day").isin(*spec.test_days)
     scored = score_flows(fit_flow_model(flows.where(~held_out), "is_abnormal"), flows.where(held_out))
     return scored.select("folder", "file_name", "line_no", "is_abnormal", "score")
 
