@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wireloom.small_tables import local_table
-from wireloom.workspace import checkpointed
+from wireloom.workspace import checkpointed, locate
 
 # For tables of vectors. Their zeros compress so well that a row group of the usual size would unpack to gigabytes.
 LONG_ROWS = {"parquet.block.row.count.limit": "512"}
@@ -20,25 +20,20 @@ def glob_escaped(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
-
-
 def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern; none if the folder does not exist."""
-    file_system, glob = _locate(spark, f"{glob_escaped(folder)}/{pattern}")
+    file_system, glob = locate(spark, f"{glob_escaped(folder)}/{pattern}")
     return [status.getPath().toString() for status in file_system.globStatus(glob) or ()]
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     file_system.mkdirs(location)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    file_system, location = _locate(spark, source)
-    if not file_system.rename(location, _locate(spark, target)[1]):
+    file_system, location = locate(spark, source)
+    if not file_system.rename(location, locate(spark, target)[1]):
         raise OSError(f"could not move {source} to {target}")
 
 

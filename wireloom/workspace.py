@@ -4,16 +4,24 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import PurePosixPath
-from typing import Any
+from typing import Any, Self
 from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as that file system takes it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,11 +57,60 @@ def checkpointed_with(rows: DataFrame, figure: Column) -> tuple[DataFrame, Any]:
     return saved, saved.agg(figure).collect()[0][0]
 
 
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free an action's shuffle files as soon as it ends, rather than at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
+def _written(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
+    with _dropping_shuffle_files(rows.sparkSession):
+        rows.write.options(**(options or {})).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialized(rows: DataFrame, label: str) -> DataFrame:
     """Like :func:`checkpointed`, but as Parquet: readers prune columns and the planner sees the true size."""
-    path = scratch_path(rows.sparkSession, label)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, label))
+
+
+class Scratch:
+    """Intermediate Parquet tables in a new folder of their own, which goes when the ``with`` block ends.
+
+    A result that outlives the block must not read them; hand it to :func:`materialized` first.
+    """
+
+    def __init__(self, spark: SparkSession, label: str) -> None:
+        self._spark = spark
+        self._folder = scratch_path(spark, label)
+        self._paths: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._remove(self._folder)
+
+    def keep(self, rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
+        """Compute ``rows`` once, now, and return them as stored."""
+        path = f"{self._folder}/{uuid.uuid4().hex}"
+        table = _written(rows, path, options)
+        self._paths[table] = path
+        return table
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Free early the room of tables that :meth:`keep` returned."""
+        for table in tables:
+            self._remove(self._paths.pop(table))
+
+    def _remove(self, own_path: str) -> None:
+        file_system, location = locate(self._spark, own_path)
+        file_system.delete(location, True)
 
 
 def task_count(spark: SparkSession) -> int:
