@@ -71,17 +71,17 @@ class Similarity:
         """After each batch, the hashes compared so far and the fewest matches with which a pair stays in the test.
 
         With fewer, the posterior probability of reaching the threshold, from a uniform prior on the similarity,
-        is below ``miss_probability``.
+        is below this look's equal share of ``miss_probability``.
         """
         total, batch = self.bands * BAND_ROWS, self.batch_bands * BAND_ROWS
         agree = _POSTERIOR_GRID + (1 - _POSTERIOR_GRID) * _CHANCE_MATCH
-        bounds = []
-        for compared in [*range(batch, total, batch), total]:
+        looks, bounds = [*range(batch, total, batch), total], []
+        for compared in looks:
             matches = np.arange(compared + 1)[:, None]
             log_likelihood = matches * np.log(agree) + (compared - matches) * np.log1p(-agree)
             weights = np.exp(log_likelihood - log_likelihood.max(axis=1, keepdims=True))
             posterior = weights[:, _POSTERIOR_GRID >= self.percent / 100].sum(axis=1) / weights.sum(axis=1)
-            bounds.append((compared, int(np.argmax(posterior >= self.miss_probability))))
+            bounds.append((compared, int(np.argmax(posterior >= self.miss_probability / len(looks)))))
         return bounds
 
 
