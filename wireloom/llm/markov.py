@@ -20,6 +20,7 @@ CHUNK_BYTES = 2**19
 # Beside the 256 bytes, a symbol ends each string and another stands before its start.
 _END, _START, _SYMBOL_BITS = 256, 257, 9
 _EMPTY_CONTEXT = 1
+_UNIFORM = 1 / (_END + 1)
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, Iterator[np.ndarray]]:
@@ -63,17 +64,39 @@ class MarkovModel:
     def mean_log_likelihood(self, texts: pa.Array) -> np.ndarray:
         """Per text, the mean log probability of its bytes and of its end. Null is the empty text."""
         owner, by_length = _grams(texts, self.order)
-        probability = np.full(len(owner), 1 / (_END + 1))
+        probability = np.full(len(owner), _UNIFORM)
         for grams in by_length:
             left_over = 1 - _look_up(self.contexts, self.spent, grams >> _SYMBOL_BITS)
             probability = _look_up(self.grams, self.shares, grams) + left_over * probability
         return np.bincount(owner, np.log(probability)) / np.bincount(owner)
 
 
+def _useful_shares(grams: np.ndarray, counts: np.ndarray, seen: np.ndarray, kinds: np.ndarray, order: int) -> np.ndarray:
+    """Each gram's share of its context, which was ``seen`` so often before so many ``kinds`` of symbol.
+
+    A context is used only if it predicts its own occurrences, each left out in turn, better than the next shorter
+    one does, by more than chance. The shares of all others are 0.
+    """
+    shares, probability = counts / (seen + kinds), np.zeros(len(grams))
+    shorter = grams >> 2 * _SYMBOL_BITS << _SYMBOL_BITS | grams % 2**_SYMBOL_BITS
+    for length in range(order + 1):
+        at = np.flatnonzero(grams >> _SYMBOL_BITS * (length + 1) == _EMPTY_CONTEXT)
+        context = np.unique(grams[at] >> _SYMBOL_BITS, return_inverse=True)[1]
+        fallback = _look_up(grams, probability, shorter[at]) if length else _UNIFORM
+        left_over = 1 - np.bincount(context, shares[at])[context]
+        left_out = (counts[at] - 1) / (seen[at] + kinds[at] - 1) + left_over * fallback
+        rare = seen[at] - np.bincount(context, counts[at])[context]
+        gain = np.bincount(context, counts[at] * np.log(left_out / fallback))[context] + rare * np.log(left_over)
+        useful = gain > np.log(seen[at])
+        probability[at] = np.where(useful, shares[at] + left_over * fallback, fallback)
+        shares[at] *= useful
+    return shares
+
+
 def fit_markov_model(texts: DataFrame, order: int = MAX_ORDER, min_share: float = 1e-5) -> MarkovModel:
     """Count every row's ``text``, and keep the grams that occur twice and at ``min_share`` of all places.
 
-    So contexts are long only where the data support it, and the model has at most (order + 1) / min_share grams.
+    So the model has at most (order + 1) / min_share grams, and its contexts are long only where that pays.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {MAX_ORDER}")
@@ -81,9 +104,10 @@ def fit_markov_model(texts: DataFrame, order: int = MAX_ORDER, min_share: float
     counts = checkpointed(counted.groupBy("gram").agg(F.sum("count").alias("count")))
     context = F.shiftright("gram", _SYMBOL_BITS)
     places = counts.where(context == _EMPTY_CONTEXT).agg(F.sum("count")).first()[0] or 0
-    share = F.col("count") / F.sum(F.col("count") + 1).over(Window.partitionBy(context))
-    kept = counts.withColumn("share", share).where(F.col("count") >= max(2, min_share * places))
-    table = kept.toArrow().sort_by("gram")
-    grams, shares = table["gram"].to_numpy(), table["share"].to_numpy()
+    alike = Window.partitionBy(context)
+    described = counts.withColumns({"seen": F.sum("count").over(alike), "kinds": F.count("*").over(alike)})
+    table = described.where(F.col("count") >= max(2, min_share * places)).toArrow().sort_by("gram")
+    shares = _useful_shares(*(column.to_numpy() for column in table.columns), order)
+    grams, shares = table["gram"].to_numpy()[shares > 0], shares[shares > 0]
     contexts, member = np.unique(grams >> _SYMBOL_BITS, return_inverse=True)
     return MarkovModel(order, grams, shares, contexts, np.bincount(member, shares))
