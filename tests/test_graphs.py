@@ -1,5 +1,6 @@
 """Graph jobs on shapes that are hard for them: long chains, hubs and ties in time."""
 
+import logging
 import random
 
 import numpy as np
@@ -36,8 +37,7 @@ def test_page_rank_with_a_sharded_hub_equals_the_matrix_iteration(spark):
     assert [score for _, score in rows(scores)] == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("single_hop_passes", [0, 2])
-def test_exposure_follows_chains_of_any_length_but_never_goes_back_in_time(spark, single_hop_passes):
+def test_exposure_follows_chains_of_any_length_but_never_goes_back_in_time(spark):
     rng = random.Random(5)
     # The chain's names run against its direction, and every five of its hops share one second.
     chain = [f"c{900 - n}" for n in range(400)]
@@ -55,6 +55,15 @@ def test_exposure_follows_chains_of_any_length_but_never_goes_back_in_time(spark
     exposed = earliest_exposure(
         local_table(spark, seeds.items(), "host string, second bigint"),
         local_table(spark, [*contacts, (chain[0], "timeless", None)], "source string, host string, second bigint"),
-        single_hop_passes,
     )
     assert dict(rows(exposed)) == expected
+
+
+@pytest.mark.parametrize("partitions", [2, 24])
+def test_the_passes_over_a_chain_are_logarithmic_whatever_the_partitions(spark, caplog, partitions):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    chain = local_table(session, [(n, n + 1, n) for n in range(24)], "source int, host int, second bigint")
+    with caplog.at_level(logging.INFO, "wireloom"):
+        exposed = earliest_exposure(local_table(session, [(0, 0)], "host int, second bigint"), chain)
+    assert exposed.count() == 25 and "after 5 passes" in caplog.text

@@ -1,84 +1,86 @@
-"""How far a critical threat could have spread through later connections between local hosts."""
+"""How far a critical threat could have spread through later connections between local hosts.
+
+Exposure travels along *routes*: if ``source`` is exposed ``by`` some second, ``host`` is exposed at ``second``. A contact
+is a route of one hop, and a shortcut is one of many.
+"""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator
-from itertools import chain, repeat
+import logging
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.functions.addresses import LOCAL_NETWORK, is_local
-from wireloom.workspace import checkpointed, checkpointed_with, task_count
-
-SINGLE_HOP_PASSES = 8
-
-
-def _one_hop(exposed: DataFrame, contacts: DataFrame) -> DataFrame:
-    """The contacts made, while exposed, by the hosts whose exposure has just changed."""
-    frontier = exposed.where("changed").select(F.col("host").alias("source"), F.col("second").alias("since"))
-    return contacts.join(frontier, "source").where(F.col("since") <= F.col("second")).select("host", "second")
-
-
-def _follow_slice(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Walk one slice of contacts in time order, and report each host when it is first reached."""
-    reached, now, waiting = set(), None, defaultdict(list)
-    for batch in batches:
-        found = []
-        for source, host, second, source_exposed in batch.itertuples(index=False, name=None):
-            if second != now:
-                now, waiting = second, defaultdict(list)
-            if not source_exposed and source not in reached:
-                # Another contact in this same second may still expose the source.
-                waiting[source].append(host)
-                continue
-            pending = [host]
-            while pending:
-                if (host := pending.pop()) not in reached:
-                    reached.add(host)
-                    found.append((host, second))
-                    pending += waiting.pop(host, [])
-        if found:
-            yield pd.DataFrame(found, columns=["host", "second"])
-
-
-def _many_hops(exposed: DataFrame, contacts: DataFrame) -> DataFrame:
-    """The ends of whole chains, each task following those that lie within its own slice of time."""
-    sources = exposed.select(F.col("host").alias("source"), F.col("second").alias("since"))
-    return (
-        contacts.join(sources, "source", "left")
-        .select("source", "host", "second", F.coalesce(F.col("since") <= F.col("second"), F.lit(False)))
-        .repartitionByRange(task_count(contacts.sparkSession), "second", "source", "host")
-        .sortWithinPartitions("second")
-        .mapInPandas(_follow_slice, "host string, second bigint")
-    )
+from wireloom.functions.times import DAY
+from wireloom.operators.joins import join_latest
+from wireloom.small_tables import MAX_BROADCAST_ROWS
+from wireloom.workspace import checkpointed, checkpointed_with
 
+logger = logging.getLogger(__name__)
 
-def earliest_exposure(seeds: DataFrame, contacts: DataFrame, single_hop_passes: int = SINGLE_HOP_PASSES) -> DataFrame:
-    """The first ``second`` at which each ``host`` can be reached from a seed without going back in time.
 
-    ``seeds`` has ``host`` and ``second``; ``contacts`` also has the ``source``. Passes repeat until nothing
-    improves. The first ones add one hop each, which is cheap and usually enough. Deeper chains are then
-    followed slice by slice: time only moves forward, so their length no longer sets the number of passes.
-    """
+def _exposure_of(hosts: DataFrame, count: int, end: str) -> DataFrame:
+    """When the hosts were exposed, to be joined to that end of some routes; broadcast if ``count`` is small."""
+    lookup = hosts.select(F.col("host").alias(end), F.col("second").alias("since"))
+    return F.broadcast(lookup) if count <= MAX_BROADCAST_ROWS else lookup
+
+
+def _taken(routes: DataFrame, sources: DataFrame, name: str) -> DataFrame:
+    return routes.join(sources, "source").where(F.col("since") <= F.col("by")).select("host", F.col("second").alias(name))
+
+
+def _still_useful(routes: DataFrame, targets: DataFrame) -> DataFrame:
+    return routes.join(targets, "host", "left").where(F.nvl(F.col("second") < F.col("since"), F.lit(True))).drop("since")
 
-    def improve(known: DataFrame, offers: DataFrame) -> tuple[DataFrame, int]:
-        best = F.least(F.min("before"), F.min("second"))
-        merged = (
-            known.select("host", F.col("second").alias("before"))
-            .unionByName(offers, allowMissingColumns=True)
-            .groupBy("host")
-            .agg(best.alias("second"), (~best.eqNullSafe(F.min("before"))).alias("changed"))
-        )
-        return checkpointed_with(merged, F.count_if("changed"))
 
-    exposed, changes = improve(seeds.limit(0), seeds)
-    passes = chain(repeat(_one_hop, single_hop_passes), repeat(_many_hops))
+def _relays(contacts: DataFrame) -> DataFrame:
+    """Per host and second, one contact whose source had itself just been contacted, with that earlier time as ``by``."""
+    arrivals = contacts.select(F.col("host").alias("source"), "second", F.col("second").alias("by")).distinct()
+    relayed = join_latest(contacts.drop("by"), arrivals, "source", "second", DAY).dropna(subset="by")
+    promptest = relayed.groupBy("host", "second").agg(F.max(F.struct("by", "source")).alias("before"))
+    return promptest.select("host", "second", "before.*")
+
+
+def _doubled(shortcuts: DataFrame) -> DataFrame:
+    """Each shortcut, extended backwards by the one that ends where it starts."""
+    earlier = shortcuts.select("host", "second", F.struct("by", "source")).toDF("source", "by", "before")
+    return checkpointed(shortcuts.join(earlier, ["source", "by"]).select("host", "second", "before.*"))
+
+
+def earliest_exposure(seeds: DataFrame, contacts: DataFrame) -> DataFrame:
+    """The first ``second`` at which each ``host`` can be reached from a seed without going back in time.
+
+    ``seeds`` has ``host`` and ``second``; ``contacts`` also has the ``source``. Each pass follows the contacts of just
+    those hosts that the pass before improved, until there are none. It also takes shortcuts along chains of relayed
+    contacts, whose length doubles for as long as they help, so a long chain takes a logarithmic number of passes.
+    Contacts that can no longer improve their target are dropped after passes 4, 8, 16 and so on.
+    """
+    contacts = contacts.dropna().withColumn("by", F.col("second"))
+    shortcuts = shortest = _doubled(checkpointed(_relays(contacts)))
+    seeded = seeds.dropna().groupBy("host").agg(F.min("second").alias("second"), F.lit(True).alias("changed"))
+    exposed, hosts = checkpointed_with(seeded, F.count("*"))
+    changes, passes = hosts, 0
     while changes:
-        exposed, changes = improve(exposed, next(passes)(exposed, contacts))
-    return exposed.drop("changed")
+        offers = (
+            exposed.select("host", F.col("second").alias("before"))
+            .unionByName(_taken(contacts, _exposure_of(exposed.where("changed"), changes, "source"), "direct"), True)
+            .unionByName(_taken(shortcuts, _exposure_of(exposed, hosts, "source"), "shortcut"), True)
+        )
+        walked = F.least(F.min("before"), F.min("direct"))
+        best = F.least(walked, F.min("shortcut"))
+        improved = offers.groupBy("host").agg(
+            best.alias("second"),
+            (~best.eqNullSafe(F.min("before"))).alias("changed"),
+            (~best.eqNullSafe(walked)).alias("leapt"),
+        )
+        figures = F.struct(F.count("*"), F.count_if("changed"), F.count_if("leapt"))
+        exposed, (hosts, changes, leaps) = checkpointed_with(improved, figures)
+        shortcuts, passes = _doubled(shortcuts) if leaps else shortest, passes + 1
+        if changes and passes >= 4 and passes.bit_count() == 1:
+            contacts = checkpointed(_still_useful(contacts, _exposure_of(exposed, hosts, "host")))
+    logger.info("exposure settled after %d passes", passes)
+    return exposed.select("host", "second")
 
 
 def threat_spread(mixed_records: DataFrame, network: str = LOCAL_NETWORK) -> DataFrame:
