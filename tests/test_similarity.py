@@ -1,5 +1,6 @@
 """Similarity searches against comparing every pair."""
 
+import logging
 import random
 from fractions import Fraction
 from itertools import combinations
@@ -9,7 +10,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, rows
 from wireloom.analytics.neighbours import nearest_neighbours
-from wireloom.analytics.shared_peers import similar_sets
+from wireloom.analytics.shared_peers import candidate_buckets, similar_sets
 from wireloom.small_tables import local_table
 
 
@@ -32,6 +33,18 @@ def test_no_similar_pair_is_missed(spark, threshold):
     assert_same_rows(rows(similar_sets(contacts, threshold, hosts_per_shard=5, peers_per_chunk=8)), expected)
 
 
+def test_hosts_that_share_only_common_services_hardly_ever_meet(spark):
+    rng = random.Random(12)
+    sets = {f"h{n}": rng.sample(range(500), 12) for n in range(2000)}
+    twins = {f"twin{n}": sets[f"h{n}"][:8] + [-4 * n - own for own in range(1, 5)] for n in range(50)}
+    listed = [(name, 12, peer) for name, peers in (sets | twins).items() for peer in peers]
+    contacts = local_table(spark, listed, "entity string, size int, peer int")
+    buckets = candidate_buckets(contacts.withColumnRenamed("entity", "leader"), Fraction(1, 2))
+    assert sum(holders - 1 for (holders,) in rows(buckets, "holders")) < 5000
+    found = rows(similar_sets(contacts))
+    assert len(found) >= 48 and set(found) <= {(f"h{n}", f"twin{n}", 8, 0.5) for n in range(50)}
+
+
 def neighbours_of(spark, profiles, **limits):
     named = [(str(number), profile) for number, profile in enumerate(profiles.tolist())]
     found = nearest_neighbours(local_table(spark, named, "entity string, profile array<double>"), **limits)
@@ -54,7 +67,21 @@ def test_neighbours_are_nearly_always_the_true_ones(spark):
     assert np.mean([cosine >= fifth_best[entity] - 1e-9 for entity, _, _, cosine in found if entity >= 300]) >= 0.93
 
 
-@pytest.mark.parametrize("hosts", [1, 4])
+def test_many_hosts_find_their_neighbours_among_a_fraction_of_the_others(spark, caplog):
+    rng = np.random.default_rng(8)
+    habits = rng.dirichlet(np.full(24, 0.7), 6)
+    profiles = rng.multinomial(rng.integers(20, 300, 20_000), habits[np.arange(20_000) % 6]).astype(float)
+    units = profiles / np.linalg.norm(profiles, axis=1, keepdims=True)
+    fifth_best = np.partition(units[:1000] @ units.T, -6, axis=1)[:, -6]
+
+    with caplog.at_level(logging.INFO, "wireloom"):
+        found = neighbours_of(spark, profiles)
+    assert len(found) == 100_000
+    assert np.mean([cosine >= fifth_best[entity] - 1e-9 for entity, _, _, cosine in found if entity < 1000]) >= 0.93
+    assert sum(record.args[0] for record in caplog.records if "comparing" in record.msg) < 20_000**2 / 6
+
+
+@pytest.mark.parametrize("hosts", [0, 1, 4])
 def test_few_hosts_get_all_others_as_neighbours(spark, hosts):
     pairs = {(entity, neighbour) for entity, _, neighbour, _ in neighbours_of(spark, np.eye(24)[:hosts])}
     assert pairs == {(a, b) for a in range(hosts) for b in range(hosts) if a != b}

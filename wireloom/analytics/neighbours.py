@@ -1,61 +1,77 @@
-"""Approximate nearest neighbours by cosine, through an inverted file of k-means cells.
+"""Approximate nearest neighbours by cosine, through an inverted file with two levels of centres.
 
-Each host is filed in the cell of its nearest centre and searches only its few nearest cells. How many is not
-guessed but measured, on a sample whose true neighbours are found in one linear pass.
+Some hosts, drawn by hash, are the centres of cells, so cells are small where hosts are dense. The square root of them
+are also the centres of regions. A host is filed in the nearest cell of its nearest region.
+
+Each host first searches its own cell. The distance to the last neighbour found there bounds where better ones can be,
+and the host goes on to every region and cell whose border lies within a share of that distance.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from wireloom.operators.joins import every_shard, one_shard
+from wireloom.operators.ordering import numbered
 from wireloom.small_tables import local_table
 from wireloom.workspace import checkpointed, checkpointed_with, task_count
 
-# Bounds what is broadcast: the centres, and one row of sizes for each.
-MAX_CELLS = 16_384
+logger = logging.getLogger(__name__)
+
+MEMBERS_PER_CELL = 128
 MEMBERS_PER_TASK = 4096
 SEARCHERS_PER_TASK = 50_000
-_SAMPLE_SIZE = 400
 _ROWS_PER_PRODUCT = 512
-_FOUND_SCHEMA = "entity string, neighbour string, cell int, similarity double"
+_FOUND_SCHEMA = "entity string, neighbour string, similarity double"
+_PLACED_SCHEMA = "entity string, unit array<double>, reach double, to_beat double, home bigint, cell bigint"
+
 
+def _blocks(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    return (rows.iloc[start : start + _ROWS_PER_PRODUCT] for start in range(0, len(rows), _ROWS_PER_PRODUCT))
 
-def _best(queries: np.ndarray, targets: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each query, the places and inner products of its ``count`` best targets, in no order."""
-    count = min(count, len(targets))
-    places, products = [], []
-    for start in range(0, len(queries), _ROWS_PER_PRODUCT):
-        block = queries[start : start + _ROWS_PER_PRODUCT] @ targets.T
-        places.append(np.argpartition(block, -count, axis=1)[:, -count:].copy())
-        products.append(np.take_along_axis(block, places[-1], axis=1))
-    return np.concatenate(places), np.concatenate(products)
+
+def _within_reach(hosts: pd.DataFrame, centres: np.ndarray, names: np.ndarray) -> Iterator[pd.DataFrame]:
+    """Each host once for its nearest centre, and for each other whose border with that one is within its reach."""
+    for block in _blocks(hosts):
+        products = np.stack(block["unit"]) @ centres.T
+        nearest = products.argmax(axis=1)
+        apart = np.sqrt(np.maximum(2 - 2 * centres[nearest] @ centres.T, 0))
+        chosen = products.max(axis=1, keepdims=True) - products < block["reach"].to_numpy()[:, None] * apart
+        chosen[np.arange(len(block)), nearest] = True
+        host, centre = np.nonzero(chosen)
+        yield block.iloc[host].assign(cell=names[centre])
+
+
+def _to_cells(hosts: pd.DataFrame, centres: pd.DataFrame) -> pd.DataFrame:
+    if hosts.empty:
+        return pd.DataFrame()
+    placed = _within_reach(hosts, np.stack(centres["unit"]), centres["home"].to_numpy())
+    return pd.concat(placed).drop(columns=["row", "column"])
 
 
 def _search(count: int, searchers: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
-    """The best members, other than itself, for each searcher."""
+    """The best members for each searcher, other than itself and those that do not beat what it has."""
     if searchers.empty or members.empty:
         return pd.DataFrame()
-    places, products = _best(np.stack(searchers["unit"]), np.stack(members["unit"]), count + 1)
-    found = pd.DataFrame(
-        {
-            "entity": searchers["entity"].to_numpy().repeat(places.shape[1]),
-            "neighbour": members["entity"].to_numpy()[places.ravel()],
-            "cell": members["cell"].to_numpy()[places.ravel()],
-            "similarity": products.ravel().clip(max=1.0),
-        }
-    )
-    return found[found["entity"] != found["neighbour"]]
+    targets, found = np.stack(members["unit"]), []
+    wanted = min(count + 1, len(members))
+    for block in _blocks(searchers):
+        products = np.stack(block["unit"]) @ targets.T
+        places = np.argpartition(products, -wanted, axis=1)[:, -wanted:]
+        best = np.take_along_axis(products, places, axis=1).clip(max=1.0)
+        host, rank = np.nonzero(best > block["to_beat"].to_numpy()[:, None])
+        names = block["entity"].to_numpy()[host], members["entity"].to_numpy()[places[host, rank]]
+        found.append(pd.DataFrame({"entity": names[0], "neighbour": names[1], "similarity": best[host, rank]}))
+    together = pd.concat(found)
+    return together[together["entity"] != together["neighbour"]]
 
 
 def _top(found: DataFrame, count: int) -> DataFrame:
@@ -63,83 +79,89 @@ def _top(found: DataFrame, count: int) -> DataFrame:
     return found.withColumn("neighbour_rank", F.row_number().over(best_first)).where(F.col("neighbour_rank") <= count)
 
 
-def _nearest_cells(centres: Broadcast, count: int) -> Column:
-    def cells(units: pd.Series) -> pd.Series:
-        return pd.Series(list(_best(np.stack(units), centres.value, count)[0].astype("int32")))
+def _tiles(visitors: DataFrame, residents: DataFrame, layout: DataFrame) -> PandasCogroupedOps:
+    """Let both sides of each ``cell`` meet in a grid of tasks, with the ``rows`` and ``columns`` of its layout."""
+    tile = ["cell", "row", "column"]
 
-    return F.pandas_udf(cells, "array<int>")("unit")
+    def tiled(side: DataFrame, split: str, repeated: str) -> GroupedData:
+        placed = side.join(layout, "cell").withColumn(split, one_shard(F.col(f"{split}s"), "entity"))
+        copies = placed.withColumn(repeated, every_shard(F.col(f"{repeated}s"))).select(*side.columns, *tile[1:])
+        # Both sides stem from the same rows; naming the columns anew lets Spark tell them apart.
+        return copies.toDF(*copies.columns).repartition(task_count(side.sparkSession), *tile).groupBy(*tile)
 
+    return tiled(visitors, "row", "column").cogroup(tiled(residents, "column", "row"))
 
-def _train_centres(members: DataFrame, member_count: int) -> np.ndarray:
-    cells = min(max(2, math.isqrt(member_count) // 2, 2 * member_count // MEMBERS_PER_TASK), MAX_CELLS)
-    points = members.select(array_to_vector("unit").alias("features"))
-    model = KMeans(k=cells, initMode="random", maxIter=4, seed=1).fit(points)
-    centres = np.array(model.clusterCenters())
-    return centres / np.linalg.norm(centres, axis=1, keepdims=True)
 
+def _to_regions(hosts: DataFrame, regions: Broadcast) -> DataFrame:
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield from _within_reach(batch, regions.value, np.arange(len(regions.value)))
 
-def _cells_to_search(points: DataFrame, members: DataFrame, centres: np.ndarray, count: int, recall: float) -> int:
-    """How many cells hold ``recall`` of a sample's true neighbours, and surely ``count`` other hosts."""
-    drawn = points.orderBy(F.xxhash64("entity")).limit(_SAMPLE_SIZE).collect()
-    sample = pd.DataFrame(drawn, columns=points.columns)
+    return hosts.mapInPandas(place, _PLACED_SCHEMA)
 
-    def search_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        return map(partial(_search, count, sample), batches)
 
-    closeness = dict(zip(sample["entity"], np.stack(sample["unit"]) @ centres.T, strict=True))
-    truth = _top(members.mapInPandas(search_all, _FOUND_SCHEMA), count).select("entity", "cell").collect()
-    depths = [np.sum(closeness[entity] >= closeness[entity][cell]) for entity, cell in truth]
+def _routed(hosts: DataFrame, regions: Broadcast, centres: DataFrame, per_task: int) -> DataFrame:
+    """Each host once for each ``cell`` within its reach. Only the centres of its own regions are looked at."""
+    visitors = checkpointed(_to_regions(hosts, regions))
+    layout = visitors.groupBy("cell").agg(F.ceil(F.count("*") / per_task).alias("rows"), F.lit(1).alias("columns"))
+    return checkpointed(_tiles(visitors, centres, layout).applyInPandas(_to_cells, _PLACED_SCHEMA))
 
-    filled = dict(members.groupBy("cell").count().collect())
-    emptiest_first = sorted(filled.get(cell, 0) for cell in range(len(centres)))
-    surely_enough = np.searchsorted(np.cumsum(emptiest_first), count + 1) + 1
-    return int(max(np.quantile(depths, recall, method="higher"), surely_enough))
+
+def _few_copies(points: DataFrame, count: int) -> DataFrame:
+    """Hosts with the same profile are tied in every search, so filing ``count`` of them loses nothing."""
+    copy_number = F.row_number().over(Window.partitionBy("unit").orderBy("entity"))
+    return points.withColumn("copy", copy_number).where(F.col("copy") <= count)
 
 
 def nearest_neighbours(
     profiles: DataFrame,
     count: int = 5,
-    recall: float = 0.97,
+    thoroughness: float = 0.4,
+    members_per_cell: int = MEMBERS_PER_CELL,
     members_per_task: int = MEMBERS_PER_TASK,
     searchers_per_task: int = SEARCHERS_PER_TASK,
 ) -> DataFrame:
     """For each ``entity``, the ``count`` others with the most similar ``profile``, ranked, with true cosines.
 
-    About ``recall`` of the true neighbours are found. A crowded cell is cut into blocks of members and of
+    A ``thoroughness`` of 1 finds every true neighbour. A neighbour seldom lies straight behind a border, so the default
+    misses only a few percent, however many hosts there are. A crowded cell is cut into blocks of members and of
     searchers, so that no task is larger than the limits.
     """
     spark = profiles.sparkSession
     length = F.sqrt(F.aggregate("profile", F.lit(0.0), lambda so_far, x: so_far + x * x))
     units = checkpointed(profiles.select("entity", "profile", length.alias("length")))
+    unsearched = {"reach": F.lit(0.0), "to_beat": F.lit(-2.0), "home": F.lit(-1)}
     points = units.select("entity", F.transform("profile", lambda x: x / F.col("length")).alias("unit"))
-    # Hosts with the same profile are tied in every search, so filing a few of them loses nothing.
-    copy_number = F.row_number().over(Window.partitionBy("unit").orderBy("entity"))
-    few_copies = points.withColumn("copy", copy_number).where(F.col("copy") <= count + 1).drop("copy")
-    members, member_count = checkpointed_with(few_copies, F.count("*"))
+    points = points.withColumns(unsearched)
+    filed, distinct = checkpointed_with(_few_copies(points, count + 1), F.count_if(F.col("copy") == 1))
     result = ["entity", "neighbour_rank", "neighbour", "similarity"]
-    if member_count < 2:
+    if not distinct:
         return _top(local_table(spark, [], _FOUND_SCHEMA), count).select(*result)
 
-    centres = spark.sparkContext.broadcast(_train_centres(members, member_count))
-    members = checkpointed(members.withColumn("cell", _nearest_cells(centres, 1)[0]))
-    depth = _cells_to_search(points, members, centres.value, count, recall)
-    searchers = checkpointed(points.withColumn("cell", _nearest_cells(centres, depth))).withColumn(
-        "cell", F.explode("cell")
+    cells = math.ceil(distinct / members_per_cell)
+    drawn = numbered(filed.where("copy = 1").drop("copy", "home"), [F.xxhash64("entity"), "entity"], "home")
+    heads = drawn.where(F.col("home") < math.sqrt(cells))
+    regions = spark.sparkContext.broadcast(np.array([row.unit for row in heads.orderBy("home").collect()]))
+    others = drawn.where((F.col("home") >= math.sqrt(cells)) & (F.col("home") < cells))
+    centres = checkpointed(_to_regions(others, regions).unionByName(heads.withColumn("cell", F.col("home"))))
+
+    at_home = _routed(points, regions, centres, searchers_per_task)
+    members = at_home.join(filed, "entity", "left_semi").select("entity", "unit", "cell")
+
+    def search(searchers: DataFrame) -> DataFrame:
+        sizes = members.groupBy("cell").agg(F.count("*").alias("size")).join(searchers.groupBy("cell").count(), "cell")
+        sizes, comparisons = checkpointed_with(sizes, F.sum(F.col("size") * F.col("count")))
+        logger.info("comparing %d pairs of hosts", comparisons or 0)
+        grid = F.ceil(F.col("count") / searchers_per_task), F.ceil(F.col("size") / members_per_task)
+        tiles = _tiles(searchers, members, sizes.select("cell", *grid).toDF("cell", "rows", "columns"))
+        return tiles.applyInPandas(lambda left, right: _search(count, left, right), _FOUND_SCHEMA)
+
+    near = checkpointed(_top(search(at_home), count))
+    last = near.where(F.col("neighbour_rank") == count).select("entity", "similarity")
+    # A host whose cell is too small to bound its search looks everywhere.
+    reach = F.coalesce(thoroughness * F.sqrt(2 - 2 * F.col("similarity")), F.lit(2.0))
+    bounded = at_home.join(last, "entity", "left").select(
+        "entity", "unit", reach.alias("reach"), F.nvl("similarity", "to_beat").alias("to_beat"), F.col("cell").alias("home")
     )
-
-    def blocks(rows: DataFrame, per_task: int, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.ceil(F.count("*") / per_task).cast("int").alias(name))
-
-    layout = blocks(members, members_per_task, "columns").join(blocks(searchers, searchers_per_task, "rows"), "cell")
-    layout = F.broadcast(checkpointed(layout))
-
-    def tiled(rows: DataFrame, split: str, repeated: str) -> GroupedData:
-        tile = ["cell", "row", "column"]
-        placed = rows.join(layout, "cell").withColumn(split, one_shard(F.col(f"{split}s"), "entity"))
-        copies = placed.withColumn(repeated, every_shard(F.col(f"{repeated}s"))).select("entity", "unit", *tile)
-        # Both sides stem from the same rows; naming the columns anew lets Spark tell them apart.
-        return copies.toDF(*copies.columns).repartition(task_count(spark), *tile).groupBy(*tile)
-
-    tiles = tiled(searchers, "row", "column").cogroup(tiled(members, "column", "row"))
-    found = tiles.applyInPandas(lambda left, right: _search(count, left, right), _FOUND_SCHEMA)
-    return _top(found, count).select(*result)
+    abroad = _routed(bounded, regions, centres, searchers_per_task).where(F.col("cell") != F.col("home"))
+    return _top(near.drop("neighbour_rank").union(search(abroad)), count).select(*result)

@@ -1,12 +1,13 @@
-"""Pairs of hosts with nearly the same outside peers: an exact set-similarity join by prefix filtering.
+"""Pairs of hosts with nearly the same outside peers: MinHash bands propose them, and an exact count decides.
 
-Order each host's peers from the rarest to the most popular. Two hosts can be alike only if they share one of
-their first few, so hosts meet on rare peers alone, and the resolver that everybody calls pairs nobody
+Peers that everybody calls, such as the resolver, crowd some buckets. Those are split again without loss: with each
+host's peers ordered from the rarest on, two hosts can be alike only if they share one of their first few
 (Xiao, Wang, Lin and Yu, 2008).
 """
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,13 +16,14 @@ from pyspark.sql import functions as F
 from wireloom.functions.addresses import ENTITY_MARKER
 from wireloom.operators.flows import by_entity_and_peer
 from wireloom.operators.joins import every_shard, join_lookup, one_shard
-from wireloom.workspace import checkpointed, checkpointed_with
+from wireloom.workspace import checkpointed
 
 HOSTS_PER_SHARD = 1000
 PEERS_PER_CHUNK = 10_000
-# A prefix takes in a few peers more than it must, if they are rare: one chance match then makes no candidate.
-_EXTRA_PEERS = 3
-_RARE = 200
+MISS_PROBABILITY = 0.001
+_CROWDED = 32
+# A band has as many hashes as leave a pair at the threshold at least this chance to agree on all of them.
+_BAND_CHANCE = 1 / 16
 
 
 def _shards_for(hosts: str, per_shard: int) -> Column:
@@ -45,60 +47,79 @@ def _group_equal_sets(contacts: DataFrame, min_peers: int) -> DataFrame:
     return join_lookup(sets, leaders, same_set).select("entity", "leader", "size", "copies")
 
 
-def _prefixes(peers: DataFrame, overlap: Fraction) -> DataFrame:
-    """The rarest peers of each set, of which any set that shares ``overlap`` of it must have one.
+def _prefixes(peers: DataFrame, threshold: Fraction) -> DataFrame:
+    """The rarest peers of each set, of which any set that is alike has one among its own rarest.
 
-    Equally popular peers are taken or left together, so no set needs sorting. ``boundary`` is the greatest
-    popularity taken, and ``rest`` counts the peers beyond it.
+    Equally popular peers are taken or left together, so no set needs sorting.
     """
     size, popularity = F.col("size"), F.col("popularity")
-    needed = F.ceil(size * overlap.numerator / overlap.denominator)
-    rarest_first = Window.partitionBy("leader").orderBy(popularity)
+    peers = join_lookup(peers, peers.groupBy("peer").agg(F.count("*").alias("popularity")), ["peer"])
+    needed = F.ceil(size * threshold.numerator / threshold.denominator)
+    rarer = F.sum("count").over(Window.partitionBy("leader").orderBy(popularity)) - F.col("count")
     limits = (
         peers.groupBy("leader", size, popularity)
         .count()
-        .withColumn("rest", size - F.sum("count").over(rarest_first))
-        .where(F.col("rest") + F.col("count") + F.when(popularity <= _RARE, _EXTRA_PEERS).otherwise(0) >= needed)
+        .withColumn("rest", size - rarer)
+        .where(F.col("rest") >= needed)
         .groupBy("leader")
-        .agg(F.max(popularity).alias("boundary"), F.min("rest").alias("rest"))
+        .agg(F.max(popularity).alias("boundary"))
     )
-    return join_lookup(peers.where(popularity > 1), limits, ["leader"]).where(popularity <= F.col("boundary"))
+    return join_lookup(peers, limits, ["leader"]).where(popularity.between(2, F.col("boundary"))).select("leader", "peer")
+
+
+def _band_buckets(peers: DataFrame, threshold: Fraction) -> DataFrame:
+    """One ``bucket`` per set and band. A pair at the threshold shares none with at most MISS_PROBABILITY."""
+    similarity = min(float(threshold), 0.9)
+    rows = max(1, math.floor(math.log(_BAND_CHANCE, similarity)))
+    bands = math.ceil(math.log(MISS_PROBABILITY, 1 - similarity**rows))
+    least = (F.min(F.xxhash64("hash", "band", F.lit(row))) for row in range(rows))
+    banded = peers.select("leader", "size", F.xxhash64("peer").alias("hash")).withColumn("band", every_shard(bands))
+    return banded.groupBy("leader", "size", "band").agg(F.xxhash64(*least).alias("bucket")).drop("band")
+
+
+def _shared_buckets(entries: DataFrame) -> DataFrame:
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
+    return checkpointed(join_lookup(entries, sizes, ["bucket"]))
+
+
+def candidate_buckets(peers: DataFrame, threshold: Fraction) -> DataFrame:
+    """The buckets in which the sets, named by ``leader``, meet, each with its number of ``holders``."""
+    banded, crowded = _shared_buckets(checkpointed(_band_buckets(peers, threshold))), F.col("holders") > _CROWDED
+    split = banded.where(crowded).join(_prefixes(peers, threshold), "leader")
+    finer = _shared_buckets(split.select("leader", "size", F.xxhash64("bucket", "peer").alias("bucket")))
+    return banded.where(~crowded).unionByName(finer)
 
 
 def _candidates(peers: DataFrame, threshold: Fraction, hosts_per_shard: int) -> DataFrame:
-    """Pairs of sets, ``a`` the smaller, whose prefixes overlap enough that they could be alike."""
-    shards = _shards_for("popularity", hosts_per_shard)
-    smaller = _prefixes(peers, 2 * threshold / (1 + threshold)).withColumn("shard", every_shard(shards))
-    larger = _prefixes(peers, threshold).withColumn("shard", one_shard(shards, "leader"))
+    """Pairs of sets, ``a`` the smaller, that share a bucket and whose sizes allow them to be alike."""
+    buckets, shards = candidate_buckets(peers, threshold), _shards_for("holders", hosts_per_shard)
+    smaller = _suffixed(buckets.withColumn("shard", every_shard(shards)), "a", "bucket", "shard")
+    larger = _suffixed(buckets.withColumn("shard", one_shard(shards, "leader")), "b", "bucket", "shard")
     size_a, size_b = F.col("size_a"), F.col("size_b")
     in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("leader_a") < F.col("leader_b")))
-    # All common peers up to the lower boundary are counted; any others lie in the rest of that set.
-    unseen = F.when(F.col("boundary_a") <= F.col("boundary_b"), F.col("rest_a")).otherwise(F.col("rest_b"))
-    return (
-        _suffixed(smaller, "a", "peer", "shard")
-        .join(_suffixed(larger, "b", "peer", "shard"), ["peer", "shard"])
-        .where(in_order & _alike(size_a, threshold))
-        .groupBy("leader_a", "leader_b", size_a, size_b, "copies_b", unseen.alias("unseen"))
-        .count()
-        .where(_alike(F.col("count") + F.col("unseen"), threshold))
-        .drop("count", "unseen")
-    )
+    met = smaller.join(larger, ["bucket", "shard"]).where(in_order & _alike(size_a, threshold))
+    return met.select("leader_a", "leader_b", size_a, size_b).distinct()
 
 
 def _verified(candidates: DataFrame, peers: DataFrame, threshold: Fraction, peers_per_chunk: int) -> DataFrame:
-    """The candidates that are alike, with ``shared_peers``. Very large sets are compared chunk by chunk."""
-    candidates, largest = checkpointed_with(candidates, F.max("size_b"))
-    involved = candidates.select(F.explode(F.array("leader_a", "leader_b")).alias("leader")).distinct()
+    """The candidates that are alike, with ``shared_peers``.
+
+    Very large sets are compared chunk by chunk. The number of chunks is a power of two that suits the pair, so a set is
+    cut in only a few ways, and a pair of small sets not at all.
+    """
+    chunks = F.pow(2, F.ceil(F.log2(F.ceil(F.col("size_b") / peers_per_chunk)))).cast("int")
+    chunked = checkpointed(candidates.withColumn("chunks", chunks))
+    involved = chunked.select(F.explode(F.array("leader_a", "leader_b")).alias("leader"), "chunks").distinct()
     sets = (
-        join_lookup(peers, involved, ["leader"], "left_semi")
-        .withColumn("chunk", one_shard((largest or 0) // peers_per_chunk + 1, "peer"))
-        .repartition("leader", "chunk")
-        .groupBy("leader", "chunk")
+        join_lookup(peers, involved, ["leader"])
+        .withColumn("chunk", one_shard(F.col("chunks"), "peer"))
+        .repartition("leader", "chunks", "chunk")
+        .groupBy("leader", "chunks", "chunk")
         .agg(F.collect_list("peer").alias("peers"))
     )
     return (
-        candidates.join(_suffixed(sets, "a", "chunk"), "leader_a")
-        .join(_suffixed(sets, "b", "chunk"), ["leader_b", "chunk"])
+        chunked.join(_suffixed(sets, "a", "chunks", "chunk"), ["leader_a", "chunks"])
+        .join(_suffixed(sets, "b", "chunks", "chunk"), ["leader_b", "chunks", "chunk"])
         .groupBy(*candidates.columns)
         .agg(F.sum(F.array_size(F.array_intersect("peers_a", "peers_b"))).alias("shared_peers"))
         .where(_alike(F.col("shared_peers"), threshold))
@@ -112,20 +133,18 @@ def similar_sets(
     hosts_per_shard: int = HOSTS_PER_SHARD,
     peers_per_chunk: int = PEERS_PER_CHUNK,
 ) -> DataFrame:
-    """All pairs of ``entity`` whose sets of ``peer`` have a Jaccard similarity of at least ``threshold``.
+    """The pairs of ``entity`` whose sets of ``peer`` have a Jaccard similarity of at least ``threshold``.
 
-    Entities with equal sets, such as a fleet of one device, are searched as one and told apart only in the
-    result.
+    Values are exact. A pair is missed with at most MISS_PROBABILITY. Entities with equal sets, such as a fleet of one
+    device, are searched as one and told apart only in the result.
     """
     contacts = checkpointed(contacts.select("entity", "peer").distinct())
     members = checkpointed(_group_equal_sets(contacts, min_peers))
     leaders = members.where(F.col("entity") == F.col("leader"))
-    distinct_sets = contacts.join(leaders, "entity").drop("entity")
-    popularity = distinct_sets.groupBy("peer").agg(F.count("*").alias("popularity"))
-    peers = checkpointed(join_lookup(distinct_sets, popularity, ["peer"]))
+    peers = checkpointed(contacts.join(leaders, "entity").select("leader", "size", "peer"))
 
     between_sets = _verified(_candidates(peers, threshold, hosts_per_shard), peers, threshold, peers_per_chunk)
-    within_sets = leaders.where(F.col("copies") > 1).select("leader", "leader", "size", "size", "copies", "size")
+    within_sets = leaders.where(F.col("copies") > 1).select("leader", "leader", "size", "size", "size")
     firsts = members.select(F.col("leader").alias("leader_a"), F.col("entity").alias("one"))
     seconds = members.select(
         F.col("leader").alias("leader_b"),
@@ -135,6 +154,7 @@ def similar_sets(
     shared = F.col("shared_peers")
     return (
         between_sets.union(within_sets)
+        .join(_suffixed(leaders.select("leader", "copies"), "b"), "leader_b")
         .join(firsts, "leader_a")
         .withColumn("shard", every_shard(_shards_for("copies_b", hosts_per_shard)))
         .join(seconds, ["leader_b", "shard"])
