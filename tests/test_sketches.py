@@ -4,8 +4,8 @@ from bisect import bisect_left, bisect_right
 
 from pyspark.sql import functions as F
 
-from tests.helpers import rows, sql_result
-from wireloom.analytics.sketches import daily_peer_sketches, distinct_peers, heavy_peers
+from tests.helpers import at, rows, site_table, sql_result
+from wireloom.analytics.sketches import daily_peer_sketches, distinct_peers, flow_size_quantiles, heavy_peers
 from wireloom.plans import hosts
 from wireloom.plans.common_sql import ENTITY_FLOWS, SITE_FLOWS
 
@@ -49,6 +49,12 @@ def test_flow_size_quantiles_are_sizes_of_about_the_right_rank(spark, any_dir):
             assert bisect_left(sizes, value) <= (share + 0.002) * count + 1
 
 
+def test_huge_flow_sizes_keep_all_their_digits_and_are_all_counted(spark):
+    flows = [{"start_time": at("09:00:00"), "byte_send": size, "byte_receive": 1} for size in (0, 2**53, 2**63 - 1)]
+    found = flow_size_quantiles(site_table(spark, "site_flows", flows))
+    assert rows(found, "flows", "p50", "p99") == [(3, 2**53 + 1, 2**63 - 1)]
+
+
 def test_a_heavy_peer_is_found_in_a_long_tail(spark):
     number = F.col("id")
     peer = F.when(number % 200 == 0, "heavy").when(number % 250 == 1, "light").otherwise(number.cast("string"))

@@ -12,8 +12,9 @@ from wireloom.workspace import checkpointed_with
 
 # 2^13 HyperLogLog registers: at most 8 KB per host and day, and a standard error of about 1.2%.
 _REGISTER_BITS = 13
-# Quantiles are off by at most one part in this many of a group's rows.
-_QUANTILE_ACCURACY = 2000
+# With this size, a KLL sketch's quantiles are off by well under a thousandth of a group's rows.
+_QUANTILE_SKETCH_SIZE = 8192
+_LONG_RANGE = (-(2**63), 2**63 - 1)
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -37,12 +38,20 @@ def distinct_peers(sketches: DataFrame) -> DataFrame:
 
 
 def flow_size_quantiles(flows: DataFrame) -> DataFrame:
-    """Per application and day, the number of flows and their approximate median, p90 and p99 size in bytes."""
-    sized = flows.withColumn("size", F.try_add("byte_send", "byte_receive")).dropna(subset=["start_time", "size"])
-    quantiles = F.percentile_approx("size", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return sized.groupBy("application", utc_day("start_time").alias("flow_day")).agg(
-        F.count("*").alias("flows"), *(quantiles[place].alias(name) for place, name in enumerate(_QUANTILES))
+    """Per application and day, the number of flows and their approximate median, p90 and p99 size in bytes.
+
+    The sketch holds whole numbers, so each quantile is the size of a flow. A size beyond 64 bits counts as the nearest
+    that fits.
+    """
+    nearest = F.when(F.col("byte_send") < 0, _LONG_RANGE[0]).otherwise(_LONG_RANGE[1])
+    size = F.coalesce(F.try_add("byte_send", "byte_receive"), nearest)
+    summaries = (
+        flows.dropna(subset=["start_time", "byte_send", "byte_receive"])
+        .groupBy("application", utc_day("start_time").alias("flow_day"))
+        .agg(F.count("*").alias("flows"), F.kll_sketch_agg_bigint(size, _QUANTILE_SKETCH_SIZE).alias("sketch"))
     )
+    quantiles = {name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(share)) for name, share in _QUANTILES.items()}
+    return summaries.withColumns(quantiles).drop("sketch")
 
 
 def heavy_peers(flows: DataFrame, one_in: int = 200, marker: str = ENTITY_MARKER) -> DataFrame:
