@@ -42,13 +42,20 @@ def test_files_and_a_stream_give_the_same_records(run, stored, tmp_path):
     run("records --type traffic --input @/logs --output @/batch")
     run("follow-records --type traffic --source @/logs --output @ --checkpoints @/c")
     run("distinct-records --type traffic --source @/logs --output @ --checkpoints @/c")
-    run("match-sessions --source @/logs --history @/logs --shards 3 --output @ --checkpoints @/c")
+    run("match-sessions --source @/logs --output @ --checkpoints @/c")
     columns = stored("batch").columns
     assert rows(stored("traffic_records"), *columns) == rows(stored("batch"))
     assert rows(stored("distinct_traffic_records"), *columns) == rows(stored("batch"))
     assert stored("threat_sessions").count() == stored("batch").count() == 3
 
 
+def test_session_matching_keeps_the_shards_of_its_first_start(run, stored, tmp_path):
+    for shards, lines in ((2, [threat_line()]), (9, [traffic_line(sent=n) for n in range(40)])):
+        write_lines(tmp_path / "logs" / f"{shards}.log", lines)
+        run(f"match-sessions --source @/logs --traffic-shards {shards} --output @ --checkpoints @/c")
+    assert stored("threat_sessions").count() == 40
+
+
 def test_from_lines_to_vectors_one_job_at_a_time(spark, run, stored, tmp_path):
     write_lines(tmp_path / "logs" / "a.log", FIREWALL)
     for kind in ("traffic", "threat"):
@@ -190,6 +197,14 @@ def test_a_discovered_set_with_a_saved_dictionary(spark, run, stored, tmp_path):
         require_full_grid(samples, 3, [date(2019, 10, 29)], site.DISCOVERY_SPEC)
 
 
+def test_moving_the_held_out_day_leaves_each_day_in_one_split(run, stored, tmp_path):
+    for day in (29, 30):
+        write_lines(tmp_path / "flows" / f"f_t_10-{day}.csv", [flow_line("site_ip_1", "out", f"2019/10/{day} 00:03:00")])
+    for day in (29, 30):
+        run(f"discovered-set --input @/flows --dictionaries @/names --samples @/set --year 2019 --test-days 2019-10-{day}")
+    assert rows(stored("set"), "sample_day", "split_name") == [(date(2019, 10, 29), "train"), (date(2019, 10, 30), "test")]
+
+
 def test_a_capped_dictionary_keeps_the_busiest_hosts(run, stored, tmp_path):
     lines = [flow_line(host, "out", "2019/10/29 00:03:00") for host in ("site_ip_1", "site_ip_2", "site_ip_2")]
     write_lines(tmp_path / "flows" / "f_t_10-29.csv", lines)

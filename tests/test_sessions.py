@@ -8,11 +8,14 @@ import pytest
 
 from tests.helpers import Inbox, bound, closing, forget_last_commit, opened, rows, site_table, write_lines
 from wireloom.cli.main import main
+from wireloom.jobs.session_files import read_daily_sessions
 from wireloom.operators.ldap_events import DirectoryLog, parse_events
 from wireloom.operators.ldap_sessions import assemble, closed, unmatched_events
 from wireloom.sources.files import read_numbered_lines
+from wireloom.sources.storage import list_paths
 from wireloom.streaming.runner import StreamRun
 from wireloom.streaming.sessions import SessionStream
+from wireloom.workspace import shared_folder
 
 LOG = DirectoryLog("dirgate", 2019, rollover_month=1)
 SESSION = ("close_file", "close_line_no", "connection_id", "source_ip", "cn")
@@ -119,3 +122,30 @@ def test_following_text_files(spark, tmp_path):
     sessions = SessionStream(spark, output, LOG).closed_sessions()
     durations = rows(sessions, "log_dir", "connection_id", "duration_seconds")
     assert durations == [("server 1", "1", 4), ("server 1", "2", 122)]
+
+
+def test_servers_whose_folders_share_a_name_stay_apart(spark, tmp_path):
+    for number in (1, 2):
+        lines = [opened(1, f"192.0.2.{number}"), bound(1, f"u{number}"), closing(1)]
+        write_lines(tmp_path / f"s{number}" / "ldap" / "ldap.log.1", lines)
+    output = str(tmp_path / "daily")
+    main(["ldap-sessions", "--logs", f"{tmp_path}/s1/ldap", f"{tmp_path}/s2/ldap", "--output", output, *DIRECTORY], spark)
+    found = rows(read_daily_sessions(spark, output), "log_dir", "source_ip", "cn")
+    assert found == [("s1/ldap", "192.0.2.1", "u1"), ("s2/ldap", "192.0.2.2", "u2")]
+
+
+def test_rotation_by_renaming_and_a_failed_batch_give_each_session_once(spark, tmp_path):
+    logs, output = tmp_path / "s1" / "ldap", str(tmp_path / "sessions")
+    follow = ["follow-ldap", "--logs", f"{tmp_path}/s*/ldap/ldap.log*", "--output", output, *DIRECTORY]
+    follow += ["--checkpoints", str(tmp_path / "checkpoints")]
+    for number in (1, 2, 3):
+        if number > 1:
+            (logs / "ldap.log.1").replace(logs / "ldap.log.2")
+        write_lines(logs / "ldap.log.1", [opened(number), closing(number), closing(9), opened(9, f"192.0.2.{number}")])
+        main(follow, spark)
+    (tmp_path / "checkpoints" / "ldap_files" / "version=3" / "_SUCCESS").unlink()
+    main(follow, spark)
+    found = rows(SessionStream(spark, output, LOG).closed_sessions(), "log_dir", "connection_id", "source_ip")
+    expected = [("1", 1), ("2", 1), ("3", 1), ("9", 1), ("9", 2)]
+    assert found == [("s1/ldap", connection, f"192.0.2.{client}") for connection, client in expected]
+    assert list_paths(spark, shared_folder(spark), "wireloom/rotated-lines-*") == []

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from tests.helpers import Inbox, at, firewall_rows, forget_last_commit, rows, site_table, threat_line, traffic_line
 from wireloom.layouts import THREAT, TRAFFIC
 from wireloom.operators.firewall import parse_records
+from wireloom.operators.flows import with_listed_host
 from wireloom.operators.messages import minute_topic
 from wireloom.small_tables import local_table
+from wireloom.sources.files import read_lines
 from wireloom.sources.outputs import FileOutput, broker_rows, latest_versions, read_batches
 from wireloom.sources.streams import broker_messages
 from wireloom.streaming import counts, landing
 from wireloom.streaming.ingest import first_sightings, published_totals, start_ingest
-from wireloom.streaming.matching import Floods, threat_session_matches
+from wireloom.streaming.matching import Shards, threat_session_matches
 from wireloom.streaming.runner import StreamRun
 from wireloom.streaming.vectors import SeveritySnapshots
 
@@ -85,24 +87,38 @@ def test_sessions_match_in_either_order_and_are_then_forgotten(spark, rig):
         + firewall_rows([threat_line(logged="20:05:00")], 40),
         firewall_rows(["noise"], 50),
     ]
-    floods = Floods.found_in(site_table(spark, "firewall_log", deliveries[2]), shards=5)
-    assert len(floods.sessions) == 2
 
     def start(run, lines):
-        run.start("pairs", rig.output.append(threat_session_matches(lines, floods=floods), "pairs"))
+        run.start("pairs", rig.output.append(threat_session_matches(lines), "pairs"))
 
     rig.play("firewall_log", deliveries, start)
     pairs = spark.read.parquet(rig.output.path("pairs"))
     assert rows(pairs, "threat_message_id", "traffic_message_id", "delay_seconds") == [(20, 11, -60), (20, 30, 3600)]
     assert set(rows(rig.state("pairs", joinSide="left"), "value.threat_message_id")) == {(40,)}
-    assert rows(rig.state("pairs", joinSide="right"), "value.traffic_message_id") == [(32,)] * floods.shards
+    assert rows(rig.state("pairs", joinSide="right"), "value.traffic_message_id") == [(32,)] * Shards.threat
 
 
-def test_only_flooding_sessions_are_sharded(spark):
-    ordinary = [traffic_line(more={22: number}) for number in range(100, 130)]
-    for lines, tags in (([], []), (ordinary, []), (ordinary + [threat_line()] * 15, ["THREAT"])):
-        floods = Floods.found_in(site_table(spark, "firewall_log", firewall_rows(lines)), shards=4)
-        assert [tag for tag, _ in floods.sessions] == tags
+def test_a_flood_that_begins_after_a_restart_is_matched_in_full_and_spread_over_tasks(spark, rig):
+    deliveries = [firewall_rows([threat_line()]), firewall_rows([traffic_line()] * 40, 1)]
+
+    def start(run, lines):
+        run.start("pairs", rig.output.append(threat_session_matches(lines), "pairs"))
+
+    rig.play("firewall_log", deliveries, start)
+    assert rows(spark.read.parquet(rig.output.path("pairs")), "traffic_message_id") == [(n,) for n in range(1, 41)]
+    assert len(set(rows(rig.state("pairs", joinSide="right"), "partition_id"))) > 1
+
+
+@pytest.mark.parametrize("max_broadcast_rows", [0, 10])
+def test_a_host_list_of_any_size_is_taken_as_it_was_at_the_start(spark, rig, max_broadcast_rows):
+    inbox, listing = Inbox(spark, rig.folder, "site_flows"), rig.folder / "hosts"
+    listing.write_text("a\n")
+    booked = with_listed_host(inbox.stream(), read_lines(spark, str(listing)).toDF("host"), max_broadcast_rows)
+    listing.write_text("b\n")
+    inbox.deliver([{"source_ip": source, "dest_ip": "x"} for source in "ab"])
+    with StreamRun(spark, rig.checkpoints) as run:
+        run.start("booked", rig.output.append(booked, "booked"))
+    assert rows(spark.read.parquet(rig.output.path("booked")), "host") == [("a",), ("x",)]
 
 
 def test_running_counts_go_on_and_only_changes_are_published(spark, rig):

@@ -74,6 +74,16 @@ def test_a_rerun_replaces_only_its_own_range(spark, tmp_path):
     assert store.look_up_severity("b", at("09:00:00")).isEmpty()
 
 
+def test_a_rerun_without_rows_empties_its_range(spark, tmp_path):
+    store = VectorStore(spark, str(tmp_path))
+    threats = site_table(spark, "threat_store", [{"local_address": "a", "receive_time": at("09:01:30")}])
+    tables = [changelog(spark, {"a": [1, 2]})] * 2 + [threats]
+    for start in ("09:00:00", "09:01:00"):
+        store.refresh(*tables, minutes_from(start, 2))
+    store.refresh(*(table.limit(0) for table in tables), minutes_from("09:01:00", 2))
+    assert rows(store.severity(), "start") == rows(store.rolling(TRAFFIC), "start") == [(at("09:00:00"),)]
+
+
 def test_a_vector_message_has_all_its_members_even_without_an_address(spark):
     vectors = rolling_vectors(changelog(spark, {None: [(), 4]}), TRAFFIC.measures, minutes_from("09:00:00", 2))
     assert json.loads(vector_topic(TRAFFIC).encode(vectors).first().msg_value) == {
@@ -84,7 +94,7 @@ def test_a_vector_message_has_all_its_members_even_without_an_address(spark):
     }
 
 
-def test_the_feed_is_scored_by_earlier_ranges_however_it_is_batched(spark, tmp_path):
+def test_the_feed_is_scored_once_by_earlier_ranges_however_it_is_batched_or_republished(spark, tmp_path):
     store, feed = VectorStore(spark, str(tmp_path / "vectors")), FileOutput(str(tmp_path / "feed"))
 
     def score(name):
@@ -94,7 +104,8 @@ def test_the_feed_is_scored_by_earlier_ranges_however_it_is_batched(spark, tmp_p
         return rows(scorer.scores(), "range_start", "address", "score", "model_vectors")
 
     usual = {f"host{n}": [1, 2, 1 + n % 2, 1, 1][: 3 + n % 3] for n in range(12)}
-    for start, hosts in (("09:00:00", usual), ("10:00:00", usual | {"restless": [1, 2, ()] * 20})):
+    first_try, later_hosts = dict.fromkeys(usual, [1, 2, ()] * 20), usual | {"restless": [1, 2, ()] * 20}
+    for start, hosts in (("09:00:00", first_try), ("09:00:00", usual), ("10:00:00", later_hosts)):
         store.write_rolling(changelog(spark, hosts, start), TRAFFIC, minutes_from(start, 60))
         with StreamRun(spark, feed.path("checkpoints")) as run:
             start_vector_feed(run, store, feed)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from argparse import Namespace
 from functools import partial
 
@@ -18,10 +19,11 @@ from wireloom.operators.messages import record_topic, vector_topic
 from wireloom.sources import streams
 from wireloom.sources.files import read_lines
 from wireloom.sources.outputs import ConsoleOutput, FileOutput, Output, TopicOutput, latest_versions
+from wireloom.sources.storage import remembered
 from wireloom.streaming import counts, landing
 from wireloom.streaming.chain import run_chain
 from wireloom.streaming.ingest import first_sightings, start_ingest
-from wireloom.streaming.matching import Floods, threat_session_matches
+from wireloom.streaming.matching import Shards, threat_session_matches
 from wireloom.streaming.runner import StreamRun, drain_updates
 from wireloom.streaming.scoring import VectorScorer
 from wireloom.streaming.sessions import SessionStream
@@ -36,9 +38,9 @@ _FOLDER = Option("--output", "folder to write to", required=True)
 _HOSTS = Option("--hosts", "text file with one listed host per line", required=True)
 _LATENESS = Option("--lateness", "seconds by which a record may be late", type=seconds, default="600")
 _FORGET = Option("--lateness", "seconds after which a window is closed; never if left out", type=seconds)
-_FLOODS = (
-    Option("--history", "fixed set of earlier log files in which to look for sessions that flood the log"),
-    Option("--shards", "tasks over which such a session is spread", type=int, default=64),
+_SHARDS = (
+    Option("--traffic-shards", "tasks for one session's traffic; fixed at first start", type=int, default=Shards.traffic),
+    Option("--threat-shards", "tasks for one session's threats; fixed at first start", type=int, default=Shards.threat),
 )
 _ROTATED = Option("--logs", "glob of the rotated files, one folder per server", required=True)
 _PERIODS = Option("--periods", "new Parquet table for all periods; without it the first are printed")
@@ -112,14 +114,14 @@ def distinct_records(spark: SparkSession, args: Namespace) -> None:
     _publish_updates(records, f"distinct_{args.type}_records", args)
 
 
-@command(_LINES, _OUTPUT, options.NETWORK, _LATENESS, *_FLOODS, *_RUN)
+@command(_LINES, _OUTPUT, options.NETWORK, _LATENESS, *_SHARDS, *_RUN)
 def match_sessions(spark: SparkSession, args: Namespace) -> None:
     """Pair each threat with the traffic record that closes its firewall session."""
     lines = open_lines(spark, args.source)
     if "message_id" not in lines.columns:
         lines = lines.withColumn("message_id", F.xxhash64("arrived_at", "line"))
-    floods = Floods.found_in(read_lines(spark, args.history), args.shards) if args.history else Floods()
-    pairs = threat_session_matches(lines, network=args.network, lateness=args.lateness, floods=floods)
+    shards = remembered(spark, f"{args.checkpoints}/threat_sessions.shards", [args.traffic_shards, args.threat_shards])
+    pairs = threat_session_matches(lines, network=args.network, lateness=args.lateness, shards=Shards(*shards))
     _publish_rows(pairs, "threat_sessions", args)
 
 
@@ -209,8 +211,12 @@ def activity_periods(spark: SparkSession, args: Namespace) -> None:
 @command(_ROTATED, _FOLDER, *options.DIRECTORY, *_RUN)
 def follow_ldap(spark: SparkSession, args: Namespace) -> None:
     """Emit directory sessions as rotated log files arrive."""
-    with _run(spark, args) as run:
-        SessionStream(spark, args.output, options.directory_log_of(args)).start_on_files(run, args.logs)
+    sessions = SessionStream(spark, args.output, options.directory_log_of(args))
+    while True:
+        sessions.take_new_files(args.logs, f"{args.checkpoints}/ldap_files")
+        if args.every is None:
+            return
+        time.sleep(args.every.total_seconds())
 
 
 COMMANDS = (

@@ -18,7 +18,7 @@ from wireloom.operators import audits, entities
 from wireloom.operators.flows import DatedFiles, FileCalendar, parse_flows
 from wireloom.operators.samples import ABNORMAL, COHORT_FILE_PATTERN, DISCOVERY_FILE_PATTERN, NORMAL, Cohort, SampleSpec
 from wireloom.small_tables import local_table
-from wireloom.sources.files import read_flow_lines
+from wireloom.sources.files import FlowFiles
 from wireloom.workspace import checkpointed, materialized
 
 _FLOW_FOLDER = Option("--input", "folder of daily flow files", required=True)
@@ -79,7 +79,7 @@ def cohort_set(spark: SparkSession, args: Namespace) -> None:
         Cohort(ABNORMAL.name, args.abnormal_prefix, args.abnormal_count),
         Cohort(NORMAL.name, args.normal_prefix, args.normal_count),
     )
-    lines = read_flow_lines(spark, {ABNORMAL.name: args.abnormal, NORMAL.name: args.normal})
+    lines = FlowFiles.listed(spark, {ABNORMAL.name: args.abnormal, NORMAL.name: args.normal}).lines()
     training_set = CohortSet(spark, args.samples, _spec_of(args), cohorts, options.flow_fields_of(spark, args))
     if args.new_files:
         listing = [(path.parent.name, path.name) for path in args.new_files]
@@ -100,7 +100,7 @@ def cohort_set(spark: SparkSession, args: Namespace) -> None:
 )
 def discovered_set(spark: SparkSession, args: Namespace) -> None:
     """Build the train and test sets of every local host found in the flow files."""
-    spec, lines = _spec_of(args), read_flow_lines(spark, {"site": args.input})
+    spec, lines = _spec_of(args), FlowFiles.listed(spark, {"site": args.input}).lines()
     flows = materialized(parse_flows(lines, spec.needed_of(options.flow_fields_of(spark, args))), "flows")
     if args.busiest:
         names = entities.busiest_entities(flows, args.busiest, args.marker).select("entity")
@@ -121,7 +121,7 @@ def discovered_set(spark: SparkSession, args: Namespace) -> None:
 )
 def dictionary(spark: SparkSession, args: Namespace) -> None:
     """Build, load or extend the dictionary of local hosts or of outside endpoints."""
-    flows = parse_flows(read_flow_lines(spark, {"site": args.input}), options.flow_fields_of(spark, args))
+    flows = parse_flows(FlowFiles.listed(spark, {"site": args.input}).lines(), options.flow_fields_of(spark, args))
     discover = entities.external_peers if args.peers else entities.local_entities
     deliver(_dictionary_of(discover(flows, args.marker), args), args.output)
 

@@ -1,4 +1,4 @@
-"""Stored training sets: Parquet, partitioned by split, feature, cohort and day.
+"""Stored training sets: Parquet, partitioned by feature, cohort and day. Each file belongs wholly to one split.
 
 Writing samples replaces their days and no others, so a repeated or resumed run leaves no copies.
 """

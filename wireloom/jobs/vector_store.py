@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
@@ -9,11 +10,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wireloom.functions.times import as_utc
+from wireloom.functions.times import TimeRange, as_utc
 from wireloom.layouts import THREAT, TRAFFIC, LogType
 from wireloom.operators.messages import vector_topic
 from wireloom.operators.vectors import RANGE_KEY, Ranges, rolling_vectors, severity_vectors
-from wireloom.sources.storage import LONG_ROWS, make_folder, replace_partitions
+from wireloom.small_tables import local_table
+from wireloom.sources.storage import LONG_ROWS, list_paths, make_folder, replace_partitions
 from wireloom.sources.streams import parquet_stream
 from wireloom.workspace import run_together
 
@@ -23,7 +25,11 @@ SEVERITY_SCHEMA = "address string, start timestamp, `end` timestamp, feature arr
 
 @dataclass(frozen=True)
 class VectorStore:
-    """Writing vectors replaces their ranges and no others, so a rerun or a repeated run leaves no copies."""
+    """Writing vectors replaces their ranges and no others, so a rerun or a repeated run leaves no copies.
+
+    A single range without any vectors is stored as one row of nulls, which readers skip. A backfill replaces the
+    ranges for which it finds rows; it leaves alone those whose input has expired.
+    """
 
     spark: SparkSession
     folder: str
@@ -40,13 +46,13 @@ class VectorStore:
     def write_rolling(self, changelog: DataFrame, log_type: LogType, ranges: Ranges) -> None:
         """Store the rolling vectors of one log type."""
         vectors = rolling_vectors(changelog, log_type.measures, ranges)
-        replace_partitions(vectors, self._path(log_type.name), RANGE_KEY, options=LONG_ROWS)
+        self._replace(vectors, log_type.name, ranges, LONG_ROWS)
 
     def write_severity(self, threat_records: DataFrame, ranges: Ranges) -> None:
         """Store the severity vectors."""
         # In address order, so that Parquet statistics let a lookup skip the other hosts.
         vectors = severity_vectors(threat_records, ranges).orderBy(RANGE_KEY, "address")
-        replace_partitions(vectors, self._path(SEVERITY), RANGE_KEY)
+        self._replace(vectors, SEVERITY, ranges)
 
     def rolling(self, log_type: LogType) -> DataFrame:
         """The stored ``address``, ``start``, ``end`` and ``features`` of one log type."""
@@ -66,10 +72,26 @@ class VectorStore:
     def stream_rolling(self, log_type: LogType) -> DataFrame:
         """The rolling vectors as they are stored. A range that is replaced comes again."""
         make_folder(self.spark, self._path(log_type.name))
-        return parquet_stream(self.spark, self._path(log_type.name), vector_topic(log_type).schema)
+        stored = parquet_stream(self.spark, self._path(log_type.name), vector_topic(log_type).schema)
+        return stored.dropna(subset="start")
+
+    def _replace(self, vectors: DataFrame, table: str, ranges: Ranges, options: Mapping[str, str] | None = None) -> None:
+        write = partial(replace_partitions, options=options)
+        path = self._path(table)
+        if not isinstance(ranges, TimeRange):
+            write(vectors, path, RANGE_KEY)
+            return
+        start = int(as_utc(ranges.start).timestamp())
+        files = partial(list_paths, self.spark, path, f"{RANGE_KEY}={start}/*")
+        before = files()
+        write(vectors, path, RANGE_KEY)
+        if files() == before:
+            nulls = local_table(self.spark, [(start,)], f"{RANGE_KEY} bigint")
+            write(vectors.limit(0).unionByName(nulls, allowMissingColumns=True), path, RANGE_KEY)
 
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}"
 
     def _read(self, table: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(f"{schema}, {RANGE_KEY} bigint").parquet(self._path(table))
+        stored = self.spark.read.schema(f"{schema}, {RANGE_KEY} bigint").parquet(self._path(table))
+        return stored.dropna(subset="start")

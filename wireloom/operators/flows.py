@@ -18,6 +18,7 @@ from wireloom.operators.delimited import with_fields
 from wireloom.operators.joins import every_shard, one_shard
 from wireloom.operators.projection import with_pinned_column
 from wireloom.small_tables import MAX_BROADCAST_ROWS, broadcast_copy
+from wireloom.workspace import materialized
 
 _HOST_LIST_SHARDS = 64
 
@@ -127,9 +128,11 @@ def with_listed_host(
 ) -> DataFrame:
     """Add ``host``: the source if ``hosts`` lists it, otherwise the destination. ``flows`` may be a stream.
 
-    A list too large to broadcast is joined with a salt, since stateful streams get no adaptive skew handling.
+    The list is taken as it is now; later edits reach a stream when it restarts. A list too large to broadcast is
+    joined with a salt, since stateful streams get no adaptive skew handling.
     """
-    listed = hosts.select(F.col("host").alias("source_ip")).dropna().distinct().withColumn("_listed", F.lit(True))
+    snapshot = materialized(hosts.select(F.col("host").alias("source_ip")).dropna().distinct(), "listed-hosts")
+    listed = snapshot.withColumn("_listed", F.lit(True))
     small = broadcast_copy(listed, max_broadcast_rows)
     if small is not None:
         marked = flows.join(small, "source_ip", "left")

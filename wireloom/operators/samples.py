@@ -38,7 +38,8 @@ DISCOVERY_FILE_PATTERN = r".*_.*_(\d+-\d+).*"
 # Discovered entities have no cohort of their own and are all filed under this one.
 WHOLE_SITE = "site"
 
-SAMPLE_PARTITIONS = ("split_name", "feature", "cohort", "sample_day")
+# The split follows from the day and is no folder of its own, so a day that changes sides cannot be left in both.
+SAMPLE_PARTITIONS = ("feature", "cohort", "sample_day")
 
 
 @dataclass(frozen=True)

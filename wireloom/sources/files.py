@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from urllib.parse import unquote
 
@@ -11,7 +12,10 @@ from pyspark.sql import functions as F
 
 from wireloom.layouts import Field, flow_fields_from_header
 from wireloom.small_tables import broadcast_copy, local_table
-from wireloom.workspace import materialized
+from wireloom.sources.storage import glob_escaped
+from wireloom.workspace import checkpointed
+
+_PART_PREFIX = "part-"
 
 
 def _unescaped(uri: Column | str) -> Column:
@@ -32,38 +36,83 @@ def read_flow_header(spark: SparkSession, path: str) -> tuple[Field, ...]:
     return flow_fields_from_header(first.line)
 
 
-def read_flow_lines(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """``folder``, ``file_name`` and ``line`` of headerless flow files; ``folders`` maps labels to paths.
+@dataclass(frozen=True)
+class FlowFiles:
+    """The headerless flow files of some folders, by the folder's label. Nothing is opened until lines are asked for.
 
-    Every file also gets one null line, so that an empty file still counts as a day.
+    A subfolder of part files, as Spark writes them, counts as one file with the subfolder's name.
     """
 
-    def read_folder(label: str, path: str) -> DataFrame:
-        text = spark.read.text(path)
-        name = F.col("_metadata.file_name")
+    spark: SparkSession
+    uris: Mapping[str, Sequence[str]]
+
+    @classmethod
+    def listed(cls, spark: SparkSession, folders: Mapping[str, str]) -> FlowFiles:
+        return cls(spark, {label: spark.read.text(path).inputFiles() for label, path in folders.items()})
+
+    def names(self) -> DataFrame:
+        """The ``folder`` and ``file_name`` of each file."""
+        names = {(label, _flow_file_name(uri)) for label, uris in self.uris.items() for uri in uris}
+        return local_table(self.spark, sorted(names), "folder string, file_name string")
+
+    def only(self, names: DataFrame) -> FlowFiles:
+        """The files among some of the :meth:`names`."""
+        wanted = {tuple(row) for row in names.select("folder", "file_name").collect()}
+        kept = {label: [u for u in uris if (label, _flow_file_name(u)) in wanted] for label, uris in self.uris.items()}
+        return FlowFiles(self.spark, kept)
+
+    def lines(self) -> DataFrame:
+        """``folder``, ``file_name`` and ``line``. Every file also gets a null line, so an empty one counts as a day."""
+        own_name = F.col("_metadata.file_name")
+        parent_name = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        name = F.when(own_name.startswith(_PART_PREFIX), parent_name).otherwise(own_name)
         plain_name = F.when(name.contains("%"), _unescaped(name)).otherwise(name)
-        lines = text.select(plain_name.alias("file_name"), F.col("value").alias("line"))
-        listing = [(unquote(uri.rsplit("/", 1)[1]), None) for uri in text.inputFiles()]
-        placeholders = local_table(spark, listing, "file_name string, line string")
-        return lines.unionByName(placeholders).select(F.lit(label).alias("folder"), "*")
+        scans = (
+            self.spark.read.text([glob_escaped(unquote(uri)) for uri in uris]).select(F.lit(label), plain_name, "value")
+            for label, uris in self.uris.items()
+            if uris
+        )
+        return reduce(DataFrame.union, scans, self.names().withColumn("line", F.lit(None).cast("string")))
+
 
-    return reduce(DataFrame.unionByName, (read_folder(label, path) for label, path in folders.items()))
+def _flow_file_name(uri: str) -> str:
+    _, parent, name = uri.rsplit("/", 2)
+    return unquote(parent if name.startswith(_PART_PREFIX) else name)
 
 
-def read_numbered_lines(spark: SparkSession, paths: Sequence[str], folder: str) -> DataFrame:
+def _telling_depth(uris: Iterable[str]) -> int:
+    """How many of their last names it takes to tell the folders of these files apart."""
+    folders = {tuple(uri.split("/")[:-1]) for uri in uris}
+    depth = 1
+    while len({folder[-depth:] for folder in folders}) < len(folders):
+        depth += 1
+    return depth
+
+
+def read_numbered_lines(
+    spark: SparkSession,
+    paths: Sequence[str],
+    folder: str,
+    depth: int | None = None,
+    store: Callable[[DataFrame], DataFrame] = checkpointed,
+) -> DataFrame:
     """Lines with their ``file_name``, their ``line_no`` from 1, and their folder's name as column ``folder``.
 
+    That name has the last ``depth`` parts of the folder's path; by default as few as keep different folders apart.
+
     Each split of a file numbers its own lines, and one count per split turns these numbers into places in the
     file, without a sort. The scan is stored first, because splits depend on the executors that are alive.
     """
     split = ["path", "offset"]
-    scan = spark.read.text(list(paths)).select(
+    text = spark.read.text(list(paths))
+    depth = depth or _telling_depth(text.inputFiles())
+    scan = text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("offset"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
     )
-    lines = materialized(scan, "lines")
+    lines = store(scan)
     lines_before = F.sum("lines").over(Window.partitionBy("path").orderBy("offset")) - F.col("lines")
     segments = F.split(_unescaped("path"), "/")
     splits = (
@@ -71,7 +120,7 @@ def read_numbered_lines(spark: SparkSession, paths: Sequence[str], folder: str)
         .agg(F.count("*").alias("lines"), F.min("place").alias("first_place"))
         .select(
             *split,
-            F.element_at(segments, -2).alias(folder),
+            F.array_join(F.slice(segments, -depth - 1, depth), "/").alias(folder),
             F.element_at(segments, -1).alias("file_name"),
             (lines_before - F.col("first_place") + 1).alias("shift"),
         )

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Callable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +29,21 @@ def list_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(glob) or ()]
 
 
+class FileState(NamedTuple):
+    """A file's path, its length in bytes, and when it was last changed, in epoch milliseconds."""
+
+    path: str
+    length: int
+    modified: int
+
+
+def list_files(spark: SparkSession, pattern: str) -> list[FileState]:
+    """The files that match a glob pattern."""
+    file_system, glob = locate(spark, pattern)
+    files = (status for status in file_system.globStatus(glob) or () if status.isFile())
+    return [FileState(status.getPath().toString(), status.getLen(), status.getModificationTime()) for status in files]
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = locate(spark, path)
     file_system.mkdirs(location)
@@ -37,6 +55,30 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def read_start(spark: SparkSession, path: str, count: int) -> bytes:
+    """The first ``count`` bytes of a file, or all if it is shorter."""
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
+def remembered(spark: SparkSession, path: str, setting: Any) -> Any:
+    """The short JSON setting that was first offered for this path. For what a job must keep across restarts."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        draft = f"{path}.{uuid.uuid4().hex}"
+        stream = file_system.create(locate(spark, draft)[1])
+        try:
+            stream.write(json.dumps(setting).encode())
+        finally:
+            stream.close()
+        move(spark, draft, path)
+    return json.loads(read_start(spark, path, file_system.getFileStatus(location).getLen()))
+
+
 def partition_value(path: str, column: str) -> str:
     """The value in the last ``column=value`` folder of a path."""
     return path.rsplit(f"/{column}=", 1)[1].split("/")[0]
@@ -77,11 +119,18 @@ class VersionedTable:
 
     def exists(self) -> bool:
         """Whether any version has been completed."""
-        return bool(self._versions("version=*/_SUCCESS"))
+        return bool(self.complete_versions())
+
+    def complete_versions(self) -> set[int]:
+        return self._versions("version=*/_SUCCESS")
+
+    def parts(self) -> list[str]:
+        return sorted(self._current_parts())
 
-    def read(self) -> DataFrame:
-        """The current rows; none if nothing has been written yet."""
-        return self._scan(list(self._current_parts().values()))
+    def read(self, parts: Iterable[str] | None = None) -> DataFrame:
+        """The current rows of all or some parts; none if nothing has been written yet."""
+        current = self._current_parts()
+        return self._scan([current[part] for part in (current if parts is None else parts) if part in current])
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite the parts that ``rows`` falls into as ``combine`` of their stored rows and these.
@@ -95,16 +144,25 @@ class VersionedTable:
             rows = combine(rows.unionByName(self._scan([current[part] for part in touched if part in current])))
         self.replace_parts(rows)
 
-    def replace_parts(self, rows: DataFrame) -> None:
-        """Make ``rows`` the new contents of the parts that it falls into, all at once or not at all."""
+    def begin_version(self, emptied: Iterable[str] = ()) -> int:
+        """Reserve the next version, in which the ``emptied`` parts have no rows unless it is given some."""
         version = max(self._versions("version=*"), default=0) + 1
-        writer = rows.select("*", self._part).write.partitionBy("part")
+        for folder in ("", *(f"/part={part}" for part in emptied)):
+            make_folder(self._spark, f"{self._path}/version={version}{folder}")
+        return version
+
+    def replace_parts(self, rows: DataFrame, version: int | None = None) -> None:
+        """Make ``rows`` the new contents of the parts that it falls into, all at once or not at all.
+
+        This completes a new version, or the one that :meth:`begin_version` gave.
+        """
+        writer = rows.select("*", self._part).write.partitionBy("part").mode("append")
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self._path}/version={version}")
+        writer.parquet(f"{self._path}/version={version or self.begin_version()}")
 
     def superseded_paths(self) -> list[str]:
         """Folders that readers no longer use, for the site's retention job to remove."""
-        newest = max(self._versions("version=*/_SUCCESS"), default=0)
+        newest = max(self.complete_versions(), default=0)
         current = set(self._current_parts().values())
         return [path for version, path in self._part_folders() if version <= newest and path not in current]
 
@@ -116,7 +174,7 @@ class VersionedTable:
         return sorted((int(partition_value(path, "version")), path) for path in paths)
 
     def _current_parts(self) -> dict[str, str]:
-        complete = self._versions("version=*/_SUCCESS")
+        complete = self.complete_versions()
         if self._whole:
             # A version without rows has no folder for the one part, yet it replaces it.
             complete = {max(complete, default=0)}

@@ -65,10 +65,6 @@ def parquet_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 def folder_messages(spark: SparkSession, folder: str, topic: str) -> DataFrame:
     """The messages of a topic that a job publishes as files below ``folder``."""
-    return parquet_stream(spark, f"{folder}/{topic}", MESSAGE_SCHEMA).select(F.lit(topic).alias("topic"), "*")
-
-
-def arriving_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """The ``path`` of each new file that matches a glob, for jobs that read the files themselves."""
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    return spark.readStream.format("binaryFile").schema(schema).options(**_FILE_OPTIONS).load(pattern).select("path")
+    arrived_at = F.col("_metadata.file_modification_time").alias("arrived_at")
+    messages = parquet_stream(spark, f"{folder}/{topic}", MESSAGE_SCHEMA)
+    return messages.select(F.lit(topic).alias("topic"), arrived_at, "*")

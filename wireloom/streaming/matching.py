@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -10,17 +10,7 @@ from pyspark.sql import functions as F
 
 from wireloom.functions.addresses import LOCAL_NETWORK
 from wireloom.functions.times import period_number, seconds_between
-from wireloom.layouts import (
-    COMMON_FIELDS,
-    DEVICE_SERIAL,
-    LOG_TYPES,
-    RECEIVE_TIME,
-    SESSION_NUMBER,
-    THREAT,
-    TRAFFIC,
-    LogType,
-)
-from wireloom.operators.delimited import with_fields
+from wireloom.layouts import DEVICE_SERIAL, RECEIVE_TIME, SESSION_NUMBER, THREAT, TRAFFIC, LogType
 from wireloom.operators.firewall import parse_records
 from wireloom.operators.joins import every_shard, one_shard
 from wireloom.streaming.lateness import ALLOWED_LATENESS, with_clock
@@ -29,39 +19,26 @@ _SESSION = ["device_serial", "session_number", "source_address"]
 
 
 @dataclass(frozen=True)
-class Floods:
-    """Sessions with too many lines of a type for one task, each as that type's tag and the session's hash.
+class Shards:
+    """Over how many tasks the traffic records and the threats of every session are spread.
 
-    A stateful stream gets no adaptive skew handling, so these are split over ``shards`` tasks by hand, and only
-    their partners are repeated. A job must keep the same floods for as long as it keeps its checkpoint.
+    A stateful stream gets no adaptive skew handling, and any session may start to flood the log. So all are salted
+    alike: a record goes to one shard of its own type and to every shard of the other. The numbers are part of the
+    state's key, so a job must keep them for as long as it keeps its checkpoint.
     """
 
-    sessions: tuple[tuple[str, int], ...] = ()
-    shards: int = 1
+    traffic: int = 4
+    threat: int = 2
 
-    @classmethod
-    def found_in(cls, history: DataFrame, shards: int) -> Floods:
-        """The sessions that make up more than one in ``shards`` of some stored lines; there are fewer than that."""
-        keyed = with_fields(history, "line", (DEVICE_SERIAL, *COMMON_FIELDS, SESSION_NUMBER))
-        sizes = keyed.groupBy("type", F.xxhash64(*_SESSION)).count()
-        flooding = sizes.where(F.col("count") * shards > history.count()).collect()
-        return cls(tuple((tag, session) for tag, session, _ in flooding), shards)
 
-    def shards_of(self, log_type: LogType) -> Column:
-        """Over how many tasks the lines of that type are split in the session of a row."""
-        flooded = F.xxhash64(*_SESSION).isin([session for tag, session in self.sessions if tag == log_type.tag])
-        return F.when(flooded, self.shards).otherwise(1)
-
-
-def _side(lines: DataFrame, log_type: LogType, network: str, lateness: timedelta, floods: Floods) -> DataFrame:
+def _side(lines: DataFrame, log_type: LogType, network: str, lateness: timedelta, shards: Shards) -> DataFrame:
     """The records that name a session, sharded, and watermarked on the time at which they were logged."""
     fields = tuple(dict.fromkeys((RECEIVE_TIME, DEVICE_SERIAL, SESSION_NUMBER, *log_type.fields)))
     layout = replace(log_type, fields=fields, time_field=RECEIVE_TIME.name)
     records = parse_records(lines, layout, network).dropna(subset=[*_SESSION, layout.timestamp_column])
-    for kind in LOG_TYPES:
-        shards = floods.shards_of(kind)
-        shard = one_shard(shards, "message_id") if kind == log_type else every_shard(shards)
-        records = records.withColumn(f"{kind.name}_shard", shard)
+    for kind, count in asdict(shards).items():
+        shard = one_shard(count, "message_id") if kind == log_type.name else every_shard(count)
+        records = records.withColumn(f"{kind}_shard", shard)
     named = records.withColumnRenamed("message_id", f"{log_type.name}_message_id")
     return with_clock(named, layout.timestamp_column, f"{log_type.name}_clock", lateness)
 
@@ -72,7 +49,7 @@ def threat_session_matches(
     after: timedelta = timedelta(hours=1),
     network: str = LOCAL_NETWORK,
     lateness: timedelta = ALLOWED_LATENESS,
-    floods: Floods = Floods(),
+    shards: Shards = Shards(),
 ) -> DataFrame:
     """Pair threats with the traffic records of their session that are logged from ``before`` to ``after`` them.
 
@@ -84,12 +61,12 @@ def threat_session_matches(
     stretch = 2 * max(int((before + after).total_seconds()), 1)
     earliest, latest = F.col("threat_clock") - F.lit(before), F.col("threat_clock") + F.lit(after)
     threats = (
-        _side(lines, THREAT, network, lateness, floods)
+        _side(lines, THREAT, network, lateness, shards)
         .withColumn("stretch", F.explode(F.sequence(period_number(earliest, stretch), period_number(latest, stretch))))
         .select(*key, "threat_message_id", "threat_clock", "local_address", "severity")
     )
     traffic = (
-        _side(lines, TRAFFIC, network, lateness, floods)
+        _side(lines, TRAFFIC, network, lateness, shards)
         .withColumn("stretch", period_number("traffic_clock", stretch))
         .select(*key, "traffic_message_id", "traffic_clock", "action", "bytes_sent", "bytes_received")
     )

@@ -13,11 +13,12 @@ from wireloom.functions.measures import or_zero
 from wireloom.layouts import TRAFFIC
 from wireloom.operators.messages import vector_topic
 from wireloom.operators.vectors import RANGE_KEY
-from wireloom.sources.outputs import BATCH, read_batches, write_batch
+from wireloom.sources.storage import VersionedTable, make_folder, replace_partitions
 from wireloom.streaming.runner import StreamRun
 from wireloom.workspace import checkpointed_with
 
-_MOMENTS_SCHEMA = f"{RANGE_KEY} bigint, signal int, vectors bigint, sum double, squares double"
+_SIGNALS_SCHEMA = f"{RANGE_KEY} bigint, address string, published array<bigint>, `end` timestamp, signals array<double>"
+_MOMENTS_SCHEMA = "signal int, vectors bigint, sum double, squares double"
 _SCORES_SCHEMA = (
     "address string, range_start timestamp, range_end timestamp, score double, strongest_signal string, "
     "model_vectors bigint"
@@ -39,14 +40,20 @@ def _signals() -> dict[str, Column]:
     }
 
 
+def _last_published(versions: DataFrame) -> DataFrame:
+    newest = F.max(F.struct("published", "end", "signals")).alias("newest")
+    return versions.groupBy(RANGE_KEY, "address").agg(newest).select(RANGE_KEY, "address", "newest.*")
+
+
 @dataclass(frozen=True)
 class VectorScorer:
-    """Appends an anomaly score for each vector message to ``<folder>/scores``.
+    """Keeps one anomaly score for each host and range of the vector feed in ``<folder>/scores``.
 
     The model of a range is the mean and deviation of a few shape signals over all hosts' vectors of the ranges
     that start within ``memory`` before it. The score is the root mean square of a vector's standardised signals:
     about 1 for an ordinary vector, and null while there is no earlier range. The model is kept as sums per range,
-    so refreshing it never reads an old vector. A range that is published again is scored and counted again.
+    so refreshing it never reads an old vector. A vector that is published again takes the place of the earlier one,
+    in the scores of its range and in every model made from then on.
     """
 
     spark: SparkSession
@@ -56,26 +63,39 @@ class VectorScorer:
     def start(self, run: StreamRun, messages: DataFrame) -> None:
         """Score the messages of the vector feed as they come."""
         vectors = vector_topic(TRAFFIC).decode(messages).dropna(subset="start")
+        offset = F.col("offset") if "offset" in messages.columns else F.lit(0)
         described = vectors.select(
-            "address", F.unix_seconds("start").alias(RANGE_KEY), "end", F.array(*_signals().values()).alias("signals")
+            F.unix_seconds("start").alias(RANGE_KEY),
+            "address",
+            F.array(F.unix_micros("arrived_at"), offset).alias("published"),
+            "end",
+            F.array(*_signals().values()).alias("signals"),
         )
         run.start("vector_scores", described.writeStream.foreachBatch(self._score))
 
     def scores(self) -> DataFrame:
-        """All scores so far, each with the signal that contributed most to it."""
-        return read_batches(self.spark, f"{self.folder}/scores", _SCORES_SCHEMA).drop(BATCH)
+        """The current scores, each with the signal that contributed most to it."""
+        return self._per_range("scores", _SCORES_SCHEMA).drop(RANGE_KEY)
+
+    def _per_range(self, table: str, schema: str) -> DataFrame:
+        make_folder(self.spark, f"{self.folder}/{table}")
+        return self.spark.read.schema(f"{schema}, {RANGE_KEY} bigint").parquet(f"{self.folder}/{table}")
 
     def _score(self, batch: DataFrame, batch_id: int) -> None:
-        batch, starts = checkpointed_with(batch, F.collect_set(RANGE_KEY))
+        """Bring the ranges that the batch touches up to date. Doing so twice changes nothing."""
+        batch, starts = checkpointed_with(_last_published(batch), F.collect_set(RANGE_KEY))
+        stored = VersionedTable(self.spark, f"{self.folder}/signals", _SIGNALS_SCHEMA, part_of=F.col(RANGE_KEY))
+        stored.merge(batch, _last_published)
+        current = stored.read(parts=map(str, starts))
         value = F.col("value")
-        values = batch.select(RANGE_KEY, F.posexplode("signals").alias("signal", "value")).dropna()
+        values = current.select(RANGE_KEY, F.posexplode("signals").alias("signal", "value")).dropna()
         moments = values.groupBy(RANGE_KEY, "signal").agg(
             F.count("*").alias("vectors"), F.sum(value).alias("sum"), F.sum(value * value).alias("squares")
         )
-        write_batch(moments, f"{self.folder}/moments", batch_id)
+        replace_partitions(moments, f"{self.folder}/moments", RANGE_KEY)
 
         squares = F.zip_with("signals", "model", lambda x, usual: ((x - usual["mean"]) / usual["deviation"]) ** 2)
-        scored = batch.join(F.broadcast(self._models(starts)), RANGE_KEY, "left").withColumn("squares", squares)
+        scored = current.join(F.broadcast(self._models(starts)), RANGE_KEY, "left").withColumn("squares", squares)
         scores = scored.select(
             "address",
             F.timestamp_seconds(RANGE_KEY).alias("range_start"),
@@ -83,12 +103,13 @@ class VectorScorer:
             F.sqrt(value_sum(F.col("squares")) / F.array_size("squares")).alias("score"),
             F.get(F.lit(list(_signals())), peak_slot(F.col("squares"))).alias("strongest_signal"),
             or_zero("model_vectors").alias("model_vectors"),
+            RANGE_KEY,
         )
-        write_batch(scores, f"{self.folder}/scores", batch_id)
+        replace_partitions(scores, f"{self.folder}/scores", RANGE_KEY)
 
     def _models(self, starts: list[int]) -> DataFrame:
         """The model of each given range that has predecessors: one short row, however many hosts there are."""
-        stored = read_batches(self.spark, f"{self.folder}/moments", _MOMENTS_SCHEMA)
+        stored = self._per_range("moments", _MOMENTS_SCHEMA)
         mean, mean_square = (F.sum(name) / F.sum("vectors") for name in ("sum", "squares"))
         deviation = F.sqrt(F.greatest(mean_square - mean * mean, F.lit(_LEAST_DEVIATION**2)))
         in_signal_order = F.sort_array(F.collect_list(F.struct("signal", "mean", "deviation")))

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import hashlib
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wireloom.functions.times import seconds_between
-from wireloom.operators.ldap_events import DirectoryLog, parse_events
+from wireloom.operators.ldap_events import ROTATION_SUFFIX, DirectoryLog, parse_events
 from wireloom.operators.ldap_sessions import RUNNING_SCHEMA, SESSION_SCHEMA, assemble, closed, resumed, running
 from wireloom.small_tables import local_table
 from wireloom.sources.files import read_numbered_lines
 from wireloom.sources.outputs import BATCH, read_batches, write_batch
-from wireloom.sources.storage import glob_escaped, list_paths
-from wireloom.sources.streams import arriving_files
+from wireloom.sources.storage import FileState, VersionedTable, glob_escaped, list_files, list_paths, read_start
 from wireloom.streaming.runner import StreamRun
-from wireloom.workspace import checkpointed
+from wireloom.workspace import Scratch, checkpointed
+
+_LEDGER_SCHEMA = "log_dir string, length bigint, digest string"
+_DIGESTED_BYTES = 2**16
 
 
 @dataclass(frozen=True)
@@ -34,16 +37,33 @@ class SessionStream:
 
     def start(self, run: StreamRun, lines: DataFrame) -> None:
         """Follow a stream of lines that already have ``log_dir``, ``file_name`` and ``line_no``."""
-        self._follow(run, lines, lambda batch: batch)
-
-    def start_on_files(self, run: StreamRun, pattern: str) -> None:
-        """Follow the text files that match a glob. A stream cannot number lines, so it only reports files."""
-
-        def read(arrivals: DataFrame) -> DataFrame:
-            paths = [glob_escaped(row.path) for row in arrivals.collect()]
-            return read_numbered_lines(arrivals.sparkSession, paths, "log_dir")
-
-        self._follow(run, arriving_files(self.spark, pattern), read)
+        writer = lines.writeStream.foreachBatch(lambda batch, batch_id: self._advance(batch, batch_id - 1, batch_id))
+        run.start("ldap_sessions", writer)
+
+    def take_new_files(self, pattern: str, ledger_folder: str) -> None:
+        """Take in, as one batch, the rotated files that match a glob and are not in the ledger yet.
+
+        Rotation renames files, so a file is known by its server, its length and a digest of its start. A server is
+        named by its folder's path from the pattern's first wildcard on. The batch counts only once the ledger has it,
+        and is given up if the files are rotated while it reads them.
+        """
+        folders = pattern.split("/")[:-1]
+        wild = [place for place, name in enumerate(folders) if re.search(r"[*?\[{]", name)]
+        depth = len(folders) - wild[0] if wild else 1
+        ledger = VersionedTable(self.spark, ledger_folder, _LEDGER_SCHEMA)
+        files = self._rotated_files(pattern)
+        found = local_table(self.spark, [self._identity(file, depth) for file in files], f"{_LEDGER_SCHEMA}, path string")
+        key = found.columns[:-1]
+        new = found.join(ledger.read(), key, "left_anti").dropDuplicates(key)
+        paths = [glob_escaped(row.path) for row in new.collect()]
+        if not paths:
+            return
+        with Scratch(self.spark, "rotated-lines") as scratch:
+            lines = read_numbered_lines(self.spark, paths, "log_dir", depth, scratch.keep)
+            if self._rotated_files(pattern) == files:
+                previous, version = max(ledger.complete_versions(), default=-1), ledger.begin_version()
+                self._advance(lines, previous, version)
+                ledger.replace_parts(ledger.read().union(new.select(*key)), version)
 
     def closed_sessions(self) -> DataFrame:
         """All sessions that have been emitted so far."""
@@ -57,12 +77,17 @@ class SessionStream:
             return local_table(self.spark, [], RUNNING_SCHEMA)
         return self.spark.read.schema(RUNNING_SCHEMA).parquet(*paths)
 
-    def _follow(self, run: StreamRun, stream: DataFrame, lines_of: Callable[[DataFrame], DataFrame]) -> None:
-        def advance(batch: DataFrame, batch_id: int) -> None:
-            events = resumed(parse_events(lines_of(batch), self.log), self.running_after(batch_id - 1))
-            sessions = checkpointed(assemble(events))
-            duration = seconds_between("started_time", "finished_time")
-            write_batch(closed(sessions).withColumn("duration_seconds", duration), f"{self.folder}/closed", batch_id)
-            write_batch(running(sessions), f"{self.folder}/running", batch_id)
+    def _rotated_files(self, pattern: str) -> list[FileState]:
+        rotated = re.compile(ROTATION_SUFFIX.replace(r"\z", r"\Z"))
+        return sorted(file for file in list_files(self.spark, pattern) if rotated.search(file.path))
+
+    def _identity(self, file: FileState, depth: int) -> tuple[str, int, str, str]:
+        digest = hashlib.sha256(read_start(self.spark, file.path, _DIGESTED_BYTES)).hexdigest()
+        return "/".join(file.path.split("/")[-depth - 1 : -1]), file.length, digest, file.path
 
-        run.start("ldap_sessions", stream.writeStream.foreachBatch(advance))
+    def _advance(self, lines: DataFrame, previous: int, batch_id: int) -> None:
+        """Closed sessions are filed after the batch that they follow, so any retry replaces those of a failed try."""
+        sessions = checkpointed(assemble(resumed(parse_events(lines, self.log), self.running_after(previous))))
+        duration = seconds_between("started_time", "finished_time")
+        write_batch(closed(sessions).withColumn("duration_seconds", duration), f"{self.folder}/closed", previous + 1)
+        write_batch(running(sessions), f"{self.folder}/running", batch_id)

@@ -24,6 +24,10 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
     context = spark.sparkContext
@@ -34,7 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
             context.setCheckpointDir(configured)
         return configured.rstrip("/")
     if not in_use:
-        if context.master.split("[")[0] != "local":
+        if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="wireloom-"))
     return context.getCheckpointDir()
@@ -114,8 +118,14 @@ class Scratch:
 
 
 def task_count(spark: SparkSession) -> int:
-    """Partitions for steps that adaptive execution cannot size: streams, and rows about to grow."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    """Partitions for steps that adaptive execution cannot size: streams, and rows about to grow.
+
+    Without a setting, a local session uses its cores. A cluster may still be starting, so it gets no fewer than
+    Spark's default.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    least = 1 if _is_local(spark) else int(spark.conf.get(setting))
+    return int(spark.conf.get(setting, None) or max(least, spark.sparkContext.defaultParallelism))
 
 
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
