@@ -156,6 +156,8 @@ def test_building_updating_and_reading_a_cohort_set(spark, run, stored, tmp_path
     assert "nuser1 lacks 1 of 1 test days" in caplog.text and "train days" not in caplog.text
 
     write_lines(tmp_path / "good" / "late_11_27.csv", flows(("peer", "nuser1", "27 23:59:00", 10)))
+    # Deliberately no gzip file: the update fails if it opens a file of a day that it does not touch.
+    write_lines(tmp_path / "good" / "broken_11_20.csv.gz", ["made up"])
     for _ in range(2):
         run(f"{build} --new-files normal/late_11_27.csv --load-no 2")
     samples = rows(stored("set"), "split_name", "entity", "load_no", "one_hot", "vector")
@@ -169,7 +171,8 @@ def test_building_updating_and_reading_a_cohort_set(spark, run, stored, tmp_path
     run("feature-view --samples @/set --feature byte_receive --split test --output @/pairs")
     assert rows(stored("pairs"), "one_hot", "vector") == sorted(row[3:] for row in samples[:2])
     with pytest.raises(SystemExit, match="missing samples"):
-        run("audit --samples @/set")
+        run("audit --samples @/set --output @/findings")
+    assert rows(stored("findings/completeness"), "split_name", "entity_index", "missing_days") == [("test", 2, 1)]
 
 
 def test_a_discovered_set_with_a_saved_dictionary(spark, run, stored, tmp_path):
@@ -206,10 +209,10 @@ def test_moving_the_held_out_day_leaves_each_day_in_one_split(run, stored, tmp_p
 
 
 def test_a_capped_dictionary_keeps_the_busiest_hosts(run, stored, tmp_path):
-    lines = [flow_line(host, "out", "2019/10/29 00:03:00") for host in ("site_ip_1", "site_ip_2", "site_ip_2")]
+    lines = [flow_line(host, "out", "2019/10/29 00:03:00") for host in map("site_ip_{}".format, (1, 2, 3, 3))]
     write_lines(tmp_path / "flows" / "f_t_10-29.csv", lines)
-    run("discovered-set --input @/flows --dictionaries @/names --samples @/set --year 2019 --test-days --busiest 1")
-    assert rows(stored("set"), "entity", "entity_index", "label_width") == [("site_ip_2", 0, 1)]
+    run("discovered-set --input @/flows --dictionaries @/names --samples @/set --year 2019 --test-days --busiest 2")
+    assert rows(stored("set"), "entity", "entity_index", "label_width") == [("site_ip_1", 1, 2), ("site_ip_3", 0, 2)]
 
 
 def test_unknown_features_are_refused(run):

@@ -14,12 +14,12 @@ from wireloom.cli.options import Option, command, deliver
 from wireloom.jobs.dictionaries import Dictionary
 from wireloom.jobs.training_sets import CohortSet, build_discovered_set, read_samples
 from wireloom.layouts import FLOW_MEASURES
-from wireloom.operators import audits, entities
-from wireloom.operators.flows import DatedFiles, FileCalendar, parse_flows
+from wireloom.operators import audits, entities, samples
+from wireloom.operators.flows import DatedFiles, FileCalendar, file_minutes, parse_flows
 from wireloom.operators.samples import ABNORMAL, COHORT_FILE_PATTERN, DISCOVERY_FILE_PATTERN, NORMAL, Cohort, SampleSpec
 from wireloom.small_tables import local_table
 from wireloom.sources.files import FlowFiles
-from wireloom.workspace import checkpointed, materialized
+from wireloom.workspace import checkpointed
 
 _FLOW_FOLDER = Option("--input", "folder of daily flow files", required=True)
 _SAMPLES = Option("--samples", "folder of the training set", required=True)
@@ -79,13 +79,14 @@ def cohort_set(spark: SparkSession, args: Namespace) -> None:
         Cohort(ABNORMAL.name, args.abnormal_prefix, args.abnormal_count),
         Cohort(NORMAL.name, args.normal_prefix, args.normal_count),
     )
-    lines = FlowFiles.listed(spark, {ABNORMAL.name: args.abnormal, NORMAL.name: args.normal}).lines()
+    files = FlowFiles.listed(spark, {ABNORMAL.name: args.abnormal, NORMAL.name: args.normal})
     training_set = CohortSet(spark, args.samples, _spec_of(args), cohorts, options.flow_fields_of(spark, args))
     if args.new_files:
         listing = [(path.parent.name, path.name) for path in args.new_files]
-        training_set.update(lines, local_table(spark, listing, "folder string, file_name string"), args.load_no)
+        dated = training_set.touched(files.names(), local_table(spark, listing, "folder string, file_name string"))
     else:
-        training_set.build(lines, args.load_no)
+        dated = DatedFiles(files.names(), training_set.spec.calendar)
+    training_set.build(files.only(dated.files).lines(), args.load_no, dated)
     training_set.report_gaps(training_set.read())
 
 
@@ -100,14 +101,15 @@ def cohort_set(spark: SparkSession, args: Namespace) -> None:
 )
 def discovered_set(spark: SparkSession, args: Namespace) -> None:
     """Build the train and test sets of every local host found in the flow files."""
-    spec, lines = _spec_of(args), FlowFiles.listed(spark, {"site": args.input}).lines()
-    flows = materialized(parse_flows(lines, spec.needed_of(options.flow_fields_of(spark, args))), "flows")
+    spec, files = _spec_of(args), FlowFiles.listed(spark, {"site": args.input})
+    flows = parse_flows(files.lines(), spec.needed_of(options.flow_fields_of(spark, args)))
+    minutes = checkpointed(file_minutes(flows, list(dict.fromkeys(["appearance", *spec.features])), args.marker))
     if args.busiest:
-        names = entities.busiest_entities(flows, args.busiest, args.marker).select("entity")
+        activity = minutes.dropna(subset="entity").groupBy("entity").agg((-F.sum("appearance")).alias("rank"))
+        names = activity.orderBy("rank", "entity").limit(args.busiest)
     else:
-        names = entities.local_entities(flows, args.marker)
-    hosts = _dictionary_of(names, args)
-    build_discovered_set(flows, hosts, args.samples, spec, args.marker, DatedFiles(lines, spec.calendar).days())
+        names = samples.entities_in(minutes)
+    build_discovered_set(minutes, _dictionary_of(names, args), args.samples, spec, files.names())
 
 
 @command(
@@ -126,17 +128,17 @@ def dictionary(spark: SparkSession, args: Namespace) -> None:
     deliver(_dictionary_of(discover(flows, args.marker), args), args.output)
 
 
-@command(_SAMPLES)
+@command(_SAMPLES, Option("--output", "new folder for all findings; without it the first of each kind are printed"))
 def audit(spark: SparkSession, args: Namespace) -> None:
-    """Check a stored training set. Prints what is wrong with it and then fails."""
-    samples = read_samples(spark, args.samples)
-    reports = (
-        audits.vector_audit(samples).where(~F.col("passed")),
-        audits.completeness_audit(samples).where(~F.col("complete")),
-    )
-    findings = [report for report in map(checkpointed, reports) if not report.isEmpty()]
-    for report in findings:
-        deliver(report.drop("dataset_id"), None)
+    """Check a stored training set. Reports what is wrong with it and then fails."""
+    stored = read_samples(spark, args.samples)
+    reports = {
+        "vectors": checkpointed(audits.vector_audit(stored).where(~F.col("passed"))),
+        "completeness": checkpointed(audits.completeness_audit(stored).where(~F.col("complete"))),
+    }
+    findings = {name: report for name, report in reports.items() if not report.isEmpty()}
+    for name, report in findings.items():
+        deliver(report.drop("dataset_id"), args.output and f"{args.output}/{name}")
     if findings:
         raise SystemExit(f"{args.samples} has faulty or missing samples")
 

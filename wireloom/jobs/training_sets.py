@@ -12,10 +12,9 @@ from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wireloom.functions.addresses import ENTITY_MARKER
 from wireloom.layouts import FLOW_FIELDS, Field
 from wireloom.operators.flows import DatedFiles
 from wireloom.operators.samples import (
@@ -31,6 +30,7 @@ from wireloom.operators.samples import (
     with_vectors,
 )
 from wireloom.sources.storage import LONG_ROWS, replace_partitions
+from wireloom.workspace import checkpointed
 
 logger = logging.getLogger(__name__)
 
@@ -59,19 +59,19 @@ class CohortSet:
     cohorts: Sequence[Cohort] = DEFAULT_COHORTS
     fields: Sequence[Field] = FLOW_FIELDS
 
-    def build(self, lines: DataFrame, load_no: int = 1, wanted: Column | None = None) -> None:
-        """Write the samples of every folder and day that ``lines`` has a file for, or of the ``wanted`` ones."""
-        samples = with_vectors(cohort_samples(lines, self.spec, self.cohorts, self.fields, wanted))
+    def build(self, lines: DataFrame, load_no: int = 1, dated: DatedFiles | None = None) -> None:
+        """Write the samples of every folder and day that ``lines`` has a file for, or that the ``dated`` files have."""
+        samples = with_vectors(cohort_samples(lines, self.spec, self.cohorts, self.fields, dated))
         _write(with_one_hot(samples), self.path, load_no)
 
-    def update(self, lines: DataFrame, new_files: DataFrame, load_no: int) -> None:
-        """Rebuild only the days that new or late files touch, each from all its files among ``lines``."""
+    def touched(self, files: DataFrame, new_files: DataFrame) -> DatedFiles:
+        """All of the listed ``files`` of the days that new or late files touch. Building from these is an update."""
         folder = F.col("folder")
         on_roster = new_files.where(folder.isin(*(cohort.name for cohort in self.cohorts)))
         # At most 366 days per cohort.
         touched = on_roster.groupBy(folder).agg(F.collect_set(self.spec.calendar.file_day())).collect()
         conditions = ((folder == name) & F.col("file_day").isin(days) for name, days in touched)
-        self.build(lines, load_no, wanted=reduce(operator.or_, conditions, F.lit(False)))
+        return DatedFiles(files, self.spec.calendar, reduce(operator.or_, conditions, F.lit(False)))
 
     def read(self) -> DataFrame:
         return read_samples(self.spark, self.path)
@@ -86,25 +86,20 @@ class CohortSet:
 
 
 def build_discovered_set(
-    flows: DataFrame,
-    dictionary: DataFrame,
-    path: str,
-    spec: SampleSpec,
-    marker: str = ENTITY_MARKER,
-    days: Sequence[date] | None = None,
+    minutes: DataFrame, dictionary: DataFrame, path: str, spec: SampleSpec, files: DataFrame | None = None
 ) -> DataFrame:
-    """Write and check the samples of every entity of a dictionary, and return the stored set.
+    """Write and check the samples of every entity of a dictionary, and return them while still sparse.
 
-    ``days`` defaults to those of the files that hold a flow. Labels are stored as index and width, since
-    spelt out they would grow with the square of the entities; :func:`read_samples` makes them one-hot.
+    ``minutes`` are stored :func:`file_minutes`. The days are those of the listed ``files``, by default the ones that hold
+    a flow. Labels are stored as index and width, since spelt out they would grow with the square of the entities;
+    :func:`read_samples` makes them one-hot.
     """
-    dated = DatedFiles(flows, spec.calendar)
-    days = dated.days() if days is None else days
-    samples = with_vectors(discovered_samples(dated.rows_of(flows), dictionary, days, spec, marker))
-    _write(samples, path, load_no=1)
-    stored = read_samples(flows.sparkSession, path)
-    require_full_grid(stored, dictionary.count(), days, spec)
-    return stored
+    dated = DatedFiles((minutes if files is None else files).select("file_name"), spec.calendar)
+    days = dated.days()
+    samples = checkpointed(discovered_samples(dated.rows_of(minutes), dictionary, days, spec))
+    _write(with_vectors(samples), path, load_no=1)
+    require_full_grid(read_samples(minutes.sparkSession, path), dictionary.count(), days, spec)
+    return samples
 
 
 def require_full_grid(samples: DataFrame, entities: int, days: Sequence[date], spec: SampleSpec) -> None:

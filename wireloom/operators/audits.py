@@ -1,11 +1,12 @@
 """Checks and views of stored training sets, made before a trainer gets them.
 
-Samples have ``dataset_id``, ``split_name``, ``feature``, ``sample_day``, ``vector`` and ``one_hot``.
+Samples have ``dataset_id``, ``split_name``, ``feature``, ``sample_day``, ``vector`` and ``one_hot``. Where
+they also have ``entity_index`` and ``label_width``, the audits read these instead of spelling out every label.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.functions.arrays import greatest_number, has_nan, hot_index
@@ -19,6 +20,14 @@ def feature_view(samples: DataFrame, feature: str, split: str) -> DataFrame:
     return samples.where((F.col("feature") == feature) & (F.col("split_name") == split))
 
 
+def _index_and_width(samples: DataFrame) -> tuple[Column, Column]:
+    """Where each label has its 1, null if it is faulty, and how wide it is."""
+    if "label_width" in samples.columns:
+        index, width = F.col("entity_index"), F.col("label_width")
+        return F.when(index.between(0, width - 1), index), width
+    return hot_index(F.col("one_hot")), F.array_size("one_hot")
+
+
 def vector_audit(samples: DataFrame, length: int = MINUTES_PER_DAY) -> DataFrame:
     """Per set, split and feature, the samples with a faulty vector or label, counted once under each fault."""
     vector = F.col("vector")
@@ -26,7 +35,7 @@ def vector_audit(samples: DataFrame, length: int = MINUTES_PER_DAY) -> DataFrame
         "wrong_length": ~F.array_size(vector).eqNullSafe(length),
         "with_nan": has_nan(vector),
         "out_of_range": (F.array_min(vector) < 0) | (greatest_number(vector) > 1),
-        "bad_one_hot": hot_index(F.col("one_hot")).isNull(),
+        "bad_one_hot": _index_and_width(samples)[0].isNull(),
     }
     return (
         samples.groupBy("dataset_id", "split_name", "feature")
@@ -42,12 +51,12 @@ def completeness_audit(samples: DataFrame) -> DataFrame:
     with a faulty label belong to no entity.
     """
     cell = ["dataset_id", "split_name", "feature", "entity_index"]
-    label = F.col("one_hot")
+    index, width = _index_and_width(samples)
     tally = checkpointed(
         samples.dropna(subset="sample_day")
-        .withColumn("entity_index", hot_index(label))
+        .withColumn("entity_index", index)
         .groupBy(*cell, "sample_day")
-        .agg(F.count("*").alias("copies"), F.max(F.array_size(label)).alias("width"))
+        .agg(F.count("*").alias("copies"), F.max(width).alias("width"))
     )
     splits = tally.groupBy("dataset_id", "split_name").agg(F.count_distinct("sample_day").alias("expected_days"))
     features = tally.select("dataset_id", "feature").distinct()

@@ -21,10 +21,10 @@ def external_peers(flows: DataFrame, marker: str = ENTITY_MARKER) -> DataFrame:
 
 
 def indexed(names: DataFrame, first: int = 0) -> DataFrame:
-    """Number a single column of distinct names in code point order, in a column ``<name>_index``."""
-    (name,) = names.columns
+    """Number the distinct names of the first column as ``<name>_index``, by any further columns and then by code point."""
+    name, *ranks = names.columns
     index = f"{name}_index"
-    return numbered(names, [name], index, first).withColumn(index, F.col(index).cast("int"))
+    return numbered(names, [*ranks, name], index, first).select(name, F.col(index).cast("int"))
 
 
 def busiest_entities(flows: DataFrame, count: int = 1000, marker: str = ENTITY_MARKER) -> DataFrame:

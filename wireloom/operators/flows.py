@@ -65,7 +65,12 @@ class DatedFiles:
 
     def rows_of(self, rows: DataFrame) -> DataFrame:
         """Those of the rows that come from one of the files, with its ``file_day``."""
-        return self._match(rows) if self._broadcast is None else rows.join(self._broadcast, self._keys)
+        if self._broadcast is None:
+            return self._match(rows)
+        if self._wanted is not None:
+            # Unlike the join, this filter reaches the scan, which then skips the row groups of other files.
+            rows = rows.where(F.col("file_name").isin([row.file_name for row in self._broadcast.collect()]))
+        return rows.join(self._broadcast, self._keys)
 
     def _match(self, rows: DataFrame) -> DataFrame:
         dated = with_pinned_column(rows, "file_day", self._calendar.file_day()).dropna(subset="file_day")
@@ -161,6 +166,17 @@ def entity_minute_sums(
     return attributed.groupBy("entity", minute).agg(*measure_sums(measures))
 
 
+def file_minutes(flows: DataFrame, measures: Sequence[str], marker: str = ENTITY_MARKER) -> DataFrame:
+    """Totals per ``file_name``, ``entity`` and minute of ``start_time``: all that a discovered set is made from.
+
+    A file without any entity keeps a row with none, so that it still counts as a day.
+    """
+    source, destination = (F.when(F.col(end).contains(marker), F.col(end)) for end in ("source_ip", "dest_ip"))
+    ends = F.when(source != destination, F.array(source, destination)).otherwise(F.array(F.nvl(source, destination)))
+    minute = F.when(F.col("entity").isNotNull(), period_start("start_time", MINUTE)).alias("start_time")
+    return flows.withColumn("entity", F.explode(ends)).groupBy("file_name", "entity", minute).agg(*measure_sums(measures))
+
+
 def network_minute_totals(flows: DataFrame) -> DataFrame:
     """Flows and bytes of the whole network in every minute in which a flow starts."""
     totals = flows.groupBy(F.window("start_time", "1 minute")).agg(

@@ -13,16 +13,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wireloom.functions.addresses import ENTITY_MARKER
 from wireloom.functions.arrays import checked, one_hot
-from wireloom.functions.measures import or_zero
+from wireloom.functions.measures import or_zero, total
 from wireloom.functions.times import MINUTES_PER_DAY, minute_of_day
 from wireloom.layouts import FLOW_FIELDS, FLOW_MEASURES, Field
 from wireloom.operators.flows import (
     DatedFiles,
     FileCalendar,
     by_endpoint,
-    by_entity,
     clip_to_file_day,
     measure_sums,
     parse_flows,
@@ -84,11 +82,13 @@ def roster(spark: SparkSession, cohorts: Sequence[Cohort]) -> DataFrame:
     return local_table(spark, rows, "cohort string, entity string, entity_index int, label_width int")
 
 
-def _fill_grid(grid: DataFrame, attributed: DataFrame, entity: str, spec: SampleSpec) -> DataFrame:
+def _day_and_slot() -> list[Column]:
+    return [F.col("file_day").alias("sample_day"), minute_of_day("start_time").alias("slot")]
+
+
+def _fill_grid(grid: DataFrame, points: DataFrame, entity: str, spec: SampleSpec) -> DataFrame:
     """Give each entity and day of the grid one sample per feature, a silent one where it has no flow."""
     keys = [entity, "sample_day"]
-    day, slot = F.col("file_day").alias("sample_day"), minute_of_day("start_time").alias("slot")
-    points = attributed.groupBy(entity, day, slot).agg(*measure_sums(spec.features))
     series = scaled_series(points, keys, spec.features, MINUTES_PER_DAY)
     features = F.struct(*(F.coalesce(feature, silent_series()).alias(feature) for feature in spec.features))
     return grid.join(series, keys, "left").select(
@@ -108,30 +108,37 @@ def cohort_samples(
     spec: SampleSpec,
     cohorts: Sequence[Cohort] = DEFAULT_COHORTS,
     fields: Sequence[Field] = FLOW_FIELDS,
-    wanted: Column | None = None,
+    dated: DatedFiles | None = None,
 ) -> DataFrame:
     """Samples for a fixed roster, from raw lines with ``folder`` and ``file_name``.
 
     A machine sees only the flows in its cohort's folder, and has samples for each day with a file there.
-    ``wanted`` restricts the work to some files, by a condition on ``folder`` and ``file_day``.
+    ``dated`` restricts the work to some files.
     """
     machines = roster(lines.sparkSession, cohorts)
-    dated = DatedFiles(lines, spec.calendar, wanted)
+    dated = dated or DatedFiles(lines, spec.calendar)
     flows = clip_to_file_day(parse_flows(dated.rows_of(lines), spec.needed_of(fields)))
     attributed = by_endpoint(flows, "entity").withColumnRenamed("folder", "cohort").join(machines, ["cohort", "entity"])
-    return _fill_grid(cohort_grid(dated, machines), attributed, "entity_index", spec)
+    points = attributed.groupBy("entity_index", *_day_and_slot()).agg(*measure_sums(spec.features))
+    return _fill_grid(cohort_grid(dated, machines), points, "entity_index", spec)
 
 
-def discovered_samples(
-    flows: DataFrame, dictionary: DataFrame, days: Sequence[date], spec: SampleSpec, marker: str = ENTITY_MARKER
-) -> DataFrame:
-    """Samples for every entity of a dictionary on each of the given days, from flows with their ``file_day``."""
+def entities_in(minutes: DataFrame) -> DataFrame:
+    """The distinct entities of some :func:`file_minutes`."""
+    return minutes.select("entity").dropna().distinct()
+
+
+def discovered_samples(minutes: DataFrame, dictionary: DataFrame, days: Sequence[date], spec: SampleSpec) -> DataFrame:
+    """Samples for every entity of a dictionary on each given day, from :func:`file_minutes` with their ``file_day``."""
     cells = F.transform(
         F.lit(list(days)).cast("array<date>"),
         lambda day: F.struct(F.lit(WHOLE_SITE).alias("cohort"), day.alias("sample_day")),
     )
     grid = dictionary.select(F.inline(cells), "entity", "entity_index", F.lit(dictionary.count()).alias("label_width"))
-    return _fill_grid(grid, by_entity(clip_to_file_day(flows), marker), "entity", spec)
+    # Files of one day are merged in the partitioning that the series need anyway.
+    per_sample = clip_to_file_day(minutes).select("entity", *_day_and_slot(), *spec.features)
+    per_slot = per_sample.repartition("entity", "sample_day").groupBy("entity", "sample_day", "slot")
+    return _fill_grid(grid, per_slot.agg(*(total(name).alias(name) for name in spec.features)), "entity", spec)
 
 
 def with_vectors(samples: DataFrame) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wireloom.operators.entities import indexed, local_entities
-from wireloom.operators.flows import DatedFiles
-from wireloom.operators.samples import cohort_samples, discovered_samples
+from wireloom.operators.entities import indexed
+from wireloom.operators.flows import DatedFiles, file_minutes
+from wireloom.operators.samples import cohort_samples, discovered_samples, entities_in
 from wireloom.plans import site
 from wireloom.sources.tables import read_table
+from wireloom.workspace import checkpointed
 
 
 def sparse_cohort_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,8 +17,14 @@ def sparse_cohort_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohort_samples(read_table(spark, data_dir, "flow_lines"), site.COHORT_SPEC)
 
 
+def site_file_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The site's flows, summed up in one scan for all that the discovered set needs."""
+    return checkpointed(file_minutes(read_table(spark, data_dir, "site_flows"), site.DISCOVERY_SPEC.features))
+
+
 def sparse_discovered_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples of all local hosts in the site's flows, labelled by a dictionary that is not saved."""
-    flows, spec = read_table(spark, data_dir, "site_flows"), site.DISCOVERY_SPEC
-    dated = DatedFiles(flows, spec.calendar)
-    return discovered_samples(dated.rows_of(flows), indexed(local_entities(flows)), dated.days(), spec)
+    spec = site.DISCOVERY_SPEC
+    minutes = site_file_minutes(spark, data_dir)
+    dated = DatedFiles(minutes, spec.calendar)
+    return discovered_samples(dated.rows_of(minutes), indexed(entities_in(minutes)), dated.days(), spec)

@@ -6,21 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wireloom.functions.arrays import hot_index, nonzero_count, value_sum
+from wireloom.functions.times import MINUTES_PER_DAY
 from wireloom.jobs.dictionaries import Dictionary
 from wireloom.jobs.training_sets import CohortSet, build_discovered_set
 from wireloom.operators import audits, entities, flows, samples
 from wireloom.operators.projection import with_pinned_column
-from wireloom.operators.series import slot_rows
+from wireloom.operators.series import slot_rows, sparse_slot_rows
 from wireloom.plans import site
-from wireloom.plans.inputs import sparse_discovered_samples
+from wireloom.plans.inputs import site_file_minutes, sparse_discovered_samples
 from wireloom.sources.storage import write_new_table
 from wireloom.sources.tables import read_table
 from wireloom.workspace import checkpointed, scratch_path
 
-
-def _occupied_slots(stored: DataFrame) -> DataFrame:
-    slots = slot_rows(stored, "scaled")
-    return slots.select("feature", "entity", "sample_day", "slot", "split_name", "entity_index", "scaled")
+_SLOT_COLUMNS = ("feature", "entity", "sample_day", "slot", "split_name", "entity_index", "scaled")
 
 
 def cohort_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +27,7 @@ def cohort_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     training_set.build(read_table(spark, data_dir, "flow_lines"))
     stored = training_set.read()
     training_set.report_gaps(stored)
-    return _occupied_slots(stored)
+    return slot_rows(stored, "scaled").select(*_SLOT_COLUMNS)
 
 
 def cohort_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,10 +44,10 @@ def training_set_update(spark: SparkSession, data_dir: str) -> DataFrame:
     on_roster = lines.where(F.col("folder").isin(*(cohort.name for cohort in training_set.cohorts)))
     files = flows.DatedFiles(on_roster, spec.calendar).files
     early_days = files.where(F.col("file_day") < min(spec.test_days)).groupBy("folder", "file_day")
-    # One file for each of at most 366 days per cohort.
-    first_files = F.broadcast(early_days.agg(F.min("file_name").alias("file_name")))
-    training_set.build(lines.join(first_files, ["folder", "file_name"], "left_semi"), load_no=1)
-    training_set.update(lines, files.join(first_files, ["folder", "file_name"], "left_anti"), load_no=2)
+    first_files = flows.DatedFiles(early_days.agg(F.min("file_name").alias("file_name")), spec.calendar, F.lit(True))
+    training_set.build(lines, 1, first_files)
+    new_files = files.join(first_files.files, ["folder", "file_name"], "left_anti")
+    training_set.build(lines, 2, training_set.touched(files, new_files))
     return training_set.read().select(
         "feature",
         "entity",
@@ -63,9 +61,10 @@ def training_set_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discovered_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store train and test sets for every local host in the flow files; returns their occupied slots."""
-    rows, folder = read_table(spark, data_dir, "site_flows"), scratch_path(spark, "discovered_set")
-    dictionary = Dictionary(spark, f"{folder}/dictionaries", "entity").rebuild(entities.local_entities(rows))
-    return _occupied_slots(build_discovered_set(rows, dictionary, f"{folder}/samples", site.DISCOVERY_SPEC))
+    minutes, folder = site_file_minutes(spark, data_dir), scratch_path(spark, "discovered_set")
+    dictionary = Dictionary(spark, f"{folder}/dictionaries", "entity").rebuild(samples.entities_in(minutes))
+    written = build_discovered_set(minutes, dictionary, f"{folder}/samples", site.DISCOVERY_SPEC)
+    return sparse_slot_rows(written, "scaled", MINUTES_PER_DAY).select(*_SLOT_COLUMNS)
 
 
 def training_set_counts(spark: SparkSession, data_dir: str) -> DataFrame:
