@@ -53,6 +53,10 @@ def bound(connection, cn="u1", ou="staff"):
     return f'Dec 31 23:58:01 dirgate1 slapd[7]: conn={connection} op=0 BIND dn="cn={cn},ou={ou},o=x" method=128'
 
 
+def answered(connection, code=0, operation=0):
+    return f"Dec 31 23:58:02 dirgate1 slapd[7]: conn={connection} op={operation} RESULT tag=97 err={code} text="
+
+
 def closing(connection, time="Dec 31 23:58:04"):
     return f"{time} dirgate1 slapd[7]: conn={connection} fd=9 closed"
 

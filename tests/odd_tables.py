@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
 
-from tests.helpers import arrow_table, bound, closing, flow_line, opened, threat_line, traffic_line
+from tests.helpers import answered, arrow_table, bound, closing, flow_line, opened, threat_line, traffic_line
 
 ADDRESSES = ["10.16.0.5"] * 4 + [f"10.0.{n % 2}.{n}" for n in range(8)] + ["192.0.2.9", "110.0.0.1", " 10.0.0.1", "::1"]
 ENDPOINTS = [f"site_ip_{n}" for n in (1, 1, 1, 2, 3, 10, "é", "😀", "～")] + ["SITE_IP_4", "", None]
@@ -99,7 +99,7 @@ def ldap_log(rng):
     times += ["Feb 29 01:00:00", "jan  1 00:00:00"]
     for log_dir in ("one", "two words"):
         for name in ("ldap.log.10", "ldap.log.9", "copy.9", "ldap.log.001", "ldap.log", "ldap.log.2.gz"):
-            for line_no in range(1, 70):
+            for line_no in range(1, 95):
                 number = rng.choice(["1", "1", "2", "01", str(rng.randrange(40))])
                 line = rng.choice(
                     [
@@ -108,6 +108,8 @@ def ldap_log(rng):
                         bound(number, rng.choice(["u1", "é", "", " u"]), rng.choice(["a,ou=b", "c9", "Gäste"])),
                         closing(number, rng.choice(times)),
                         closing(number, rng.choice(times)),
+                        answered(number, rng.choice([0, 49, "049", 32]), rng.choice([0, 0, 0, 1])),
+                        answered(number, rng.choice([0, 49])),
                         f'{opened(number)} dn="cn=all,ou=at once,o=x" closed',
                     ]
                 )
@@ -177,6 +179,7 @@ def watched_hosts(rng):
 
 BUILDERS = {
     "firewall_log": firewall_log,
+    "fleet_log": firewall_log,
     "flow_lines": flow_lines,
     "site_flows": site_flows,
     "ldap_log": ldap_log,

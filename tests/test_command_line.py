@@ -1,5 +1,6 @@
 """The jobs from end to end, on text files, as an operator would start them."""
 
+import re
 import shlex
 from datetime import date
 from unittest.mock import MagicMock
@@ -87,17 +88,43 @@ def test_the_chain_picks_up_where_it_stopped(spark, run, tmp_path):
 
 
 def test_live_counts(run, stored, tmp_path):
-    write_lines(tmp_path / "logs" / "a.log", FIREWALL)
     write_lines(tmp_path / "flows" / "a.csv", [flow_line(source, "peer", "2020/06/30 09:00:00") for source in "aab"])
     write_lines(tmp_path / "hosts", ["a"])
     run("running-counts --source @/flows --hosts @/hosts --output @ --checkpoints @/c")
     run("trailing-counts --source @/flows --hosts @/hosts --time arrived_at --output @ --checkpoints @/c")
-    run("sliding-counts --source @/logs --output console --checkpoints @/c")
+    run("trailing-counts --source @/flows --hosts @/hosts --output @ --checkpoints @/c --windows @/windows")
     run("activity-periods --source @/flows --marker a --output @/activity --periods @/periods")
     assert rows(stored("periods")) == [("a", at("09:00:00"), at("09:00:00"), 2, 4)]
     assert rows(stored("running_counts"), "host", "flow_count") == [("a", 2), ("peer", 1)]
     assert rows(stored("trailing_counts"), "host", "flow_count") == [("a", 2)] * 10 + [("peer", 1)] * 10
-    assert (tmp_path / "c" / "sliding_counts" / "commits" / "0").exists()
+    assert rows(stored("windows"), "host", "flow_count") == rows(stored("trailing_counts"), "host", "flow_count")
+
+
+def test_resumed_sliding_counts_print_every_window(spark, run, tmp_path):
+    console, printed = getattr(getattr(spark._jvm.scala, "Console$"), "MODULE$"), spark._jvm.java.io.ByteArrayOutputStream()
+    usual = console.out()
+    console.setOutDirect(spark._jvm.java.io.PrintStream(printed))
+    try:
+        for name, start in (("a.log", "09:00:05"), ("b.log", "09:05:00")):
+            write_lines(tmp_path / "logs" / name, [traffic_line(start=start)])
+            run("sliding-counts --source @/logs --output console --checkpoints @/c")
+    finally:
+        console.setOutDirect(usual)
+    resumed = printed.toString().split("Batch: 1")[1]
+    windows = re.findall(r"\|10\.0\.0\.1 *\|.*\|(\d+) *\|(\d+) *\|", resumed)
+    assert sorted(windows) == [("1593507300", "1"), ("1593507600", "2"), ("1593507900", "1")]
+
+
+@pytest.mark.parametrize("zone", ["+08:00", "Asia/Taipei"])
+def test_a_site_that_logs_in_local_time_gets_its_last_six_hours_from_the_newest_line_on(spark, run, tmp_path, zone):
+    chain = f"chain --source @/logs --output @/chain --time-zone {zone} --run-time 2020-06-30T09:30 --start-at newest"
+    for name, host in (("old.log", "10.0.0.1"), ("new.log", "10.0.0.2")):
+        write_lines(tmp_path / "logs" / name, [traffic_line(host, start=start) for start in ("03:29:59", "09:00:05")])
+        run(chain)
+    ((address, start, vector),) = rows(
+        VectorStore(spark, f"{tmp_path}/chain/vectors").rolling(TRAFFIC), "address", "start", "features.appearance"
+    )
+    assert (address, start, vector.index(1), sum(vector)) == ("10.0.0.2", at("2020-06-29 19:30"), 330, 1)
 
 
 def test_addresses_of_brokers_and_sockets(spark):
@@ -106,7 +133,9 @@ def test_addresses_of_brokers_and_sockets(spark):
     open_lines(session, "kafka://one:9092,two:9092/user_log")
     asked = session.readStream.format("kafka").options.call_args.kwargs
     assert (asked["kafka.bootstrap.servers"], asked["subscribe"]) == ("one:9092,two:9092", "user_log")
-    assert asked["failOnDataLoss"] == "false"
+    assert (asked["failOnDataLoss"], asked["startingOffsets"]) == ("false", "earliest")
+    open_lines(session, "kafka://one:9092/user_log", newest_marker="unused")
+    assert session.readStream.format("kafka").options.call_args.kwargs["startingOffsets"] == "latest"
     open_lines(session, "socket://relay:6666")
     session.readStream.format.assert_called_with("socket")
     session.readStream.format().options.assert_called_with(host="relay", port=6666, includeTimestamp=True)
@@ -215,6 +244,24 @@ def test_a_capped_dictionary_keeps_the_busiest_hosts(run, stored, tmp_path):
     assert rows(stored("set"), "entity", "entity_index", "label_width") == [("site_ip_1", 1, 2), ("site_ip_3", 0, 2)]
 
 
+def test_exported_flow_files_keep_their_pseudonyms_and_feed_the_discovered_set(run, stored, tmp_path):
+    first = [traffic_line("10.0.0.9", more={14: '"a,""b"'}), traffic_line("10.0.0.5", logged="never")]
+    later = [traffic_line(host, start="2020/07/01 00:02:00") for host in ("10.0.0.1", "10.0.0.9")]
+    for number, lines in enumerate((first, later, later)):
+        write_lines(tmp_path / f"{number}.log", lines)
+        run(f"export-flows --input @/{number}.log --output @/flows --pseudonyms @/secret --set-aside @/aside{number}")
+    assert rows(stored("aside0"), "source_address") == [("10.0.0.5",)]
+    run("flow-records --input @/flows --output @/typed")
+    assert rows(stored("typed"), "source_ip", "dest_ip", "application") == [
+        ("site_ip_1", "ext_ip_1", 'a,"b'),
+        ("site_ip_1", "ext_ip_1", "dns"),
+        ("site_ip_2", "ext_ip_1", "dns"),
+    ]
+    run("discovered-set --input @/flows/year=2020 --dictionaries @/names --samples @/set --year 2020 --test-days")
+    samples = rows(stored("set"), "sample_day", "entity", "vector")
+    assert [occupied(vector) for *_, vector in samples] == [{540: 1}, {}, {2: 1}, {2: 1}]
+
+
 def test_unknown_features_are_refused(run):
     with pytest.raises(SystemExit):
         run("discovered-set --input @ --samples @ --dictionaries @ --year 2019 --test-days --features to_port")

@@ -32,12 +32,14 @@ STATEMENTS = {
     records.record_messages: records_sql.RECORD_MESSAGES,
     records.syslog_validation: records_sql.SYSLOG_VALIDATION,
     records.plain_split_differences: records_sql.PLAIN_SPLIT_DIFFERENCES,
+    records.flow_file_export: records_sql.EXPORTED_FLOWS,
     records.flow_records: records_sql.FLOW_RECORDS,
     records.network_minute_totals: records_sql.NETWORK_MINUTE_TOTALS,
     records.earliest_network_minutes: records_sql.EARLIEST_NETWORK_MINUTES,
     live.traffic_live_ingest: records_sql.TRAFFIC_MINUTE_SUMS,
     live.threat_live_ingest: records_sql.THREAT_MINUTE_SUMS,
     live.stream_late_minute_sums: live_sql.MINUTE_SUMS_WITHOUT_LATE_RECORDS,
+    live.stream_clock_guard: live_sql.MINUTE_SUMS_WITH_GUARDED_CLOCKS,
     live.stream_resend_removal: live_sql.MINUTE_SUMS_WITHOUT_RESENT_LINES,
     live.stream_threat_session_match: live_sql.THREAT_SESSION_MATCHES,
     live.message_landing: live_sql.LANDED_MESSAGES,
@@ -53,11 +55,13 @@ STATEMENTS = {
     vectors.vector_backfill: vectors_sql.BACKFILLED_VECTORS,
     vectors.scheduled_vector_refresh: vectors_sql.REFRESHED_VECTORS,
     vectors.syslog_to_vectors: vectors_sql.VECTORS_FROM_SYSLOG,
+    vectors.site_clock_refresh: vectors_sql.VECTORS_IN_LOCAL_TIME,
     vectors.vector_feed: vectors_sql.PUBLISHED_VECTORS,
     vectors.stream_severity_snapshots: vectors_sql.SEVERITY_SNAPSHOTS,
     vectors.recent_activity_series: vectors_sql.RECENT_ACTIVITY_SERIES,
     vectors.gap_filled_series: vectors_sql.GAP_FILLED_SERIES,
     vectors.changelog_compaction: vectors_sql.COMPACTED_CHANGELOGS,
+    vectors.store_retention: vectors_sql.RETAINED_AND_ARCHIVED_TOTALS,
     vectors.changelog_upsert: vectors_sql.CURRENT_TOTALS,
     training.cohort_training_set: training_sql.COHORT_TRAINING_SET,
     training.cohort_day_coverage: training_sql.COHORT_DAY_COVERAGE,
@@ -79,6 +83,7 @@ STATEMENTS = {
     directory.ldap_unmatched_events: directory_sql.UNMATCHED_EVENTS,
     directory.ldap_unit_usage: directory_sql.UNIT_USAGE,
     directory.ldap_peak_concurrency: directory_sql.PEAK_CONCURRENCY,
+    directory.ldap_login_failures: directory_sql.LOGIN_FAILURES,
     directory.threat_account_attribution: directory_sql.THREAT_ACCOUNTS,
     reports.host_daily_profile: reports_sql.HOST_DAILY_PROFILE,
     reports.subnet_traffic_rollup: reports_sql.SUBNET_TRAFFIC_ROLLUP,

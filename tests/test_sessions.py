@@ -6,11 +6,11 @@ import random
 
 import pytest
 
-from tests.helpers import Inbox, bound, closing, forget_last_commit, opened, rows, site_table, write_lines
+from tests.helpers import Inbox, answered, bound, closing, forget_last_commit, opened, rows, site_table, write_lines
 from wireloom.cli.main import main
 from wireloom.jobs.session_files import read_daily_sessions
-from wireloom.operators.ldap_events import DirectoryLog, parse_events
-from wireloom.operators.ldap_sessions import assemble, closed, unmatched_events
+from wireloom.operators.ldap_events import DirectoryLog, parse_events, parse_logins
+from wireloom.operators.ldap_sessions import assemble, closed, login_attempts, unmatched_events
 from wireloom.sources.files import read_numbered_lines
 from wireloom.sources.storage import list_paths
 from wireloom.streaming.runner import StreamRun
@@ -76,6 +76,21 @@ def test_running_sessions_survive_deliveries_restarts_and_retries(spark, tmp_pat
     assert rows(sessions.running_after(2), "connection_id") == [(number,) for number in sorted(model.running)]
 
 
+@pytest.mark.parametrize("block_lines", [2, 1000])
+def test_an_attempt_is_the_first_bind_of_an_operation_and_the_first_result_after_it(spark, block_lines):
+    first = [bound(1, "early"), opened(1), answered(1, 1), bound(1, "a"), bound(1, "b"), answered(1, 49), answered(1, 2)]
+    unanswered = [closing(1), opened(1), bound(1, "c"), closing(1), answered(1, 3)]
+    unclosed = [opened(1, "192.0.2.2"), opened(1, "192.0.2.3"), bound(1, "d"), answered(1, 4, operation=1), answered(1)]
+    numbered = enumerate([*first, *unanswered, *unclosed], 1)
+    records = [{"log_dir": "s", "file_name": "log.1", "line_no": number, "line": line} for number, line in numbered]
+    lines = site_table(spark, "ldap_log", records)
+    attempts = login_attempts(parse_events(lines, LOG), parse_logins(lines, LOG), block_lines)
+    assert rows(attempts, "source_ip", "account", "code") == [
+        ("192.0.2.1", "cn=a,ou=staff,o=x", "49"),
+        ("192.0.2.2", "cn=d,ou=staff,o=x", "0"),
+    ]
+
+
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1500")

@@ -1,5 +1,6 @@
 """Tables that are merged in place, and the shared folder for intermediate results."""
 
+from datetime import timedelta
 from unittest.mock import Mock
 
 import pytest
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 from tests.helpers import at, rows, site_table
 from wireloom.jobs.changelogs import CurrentTotals
 from wireloom.jobs.dictionaries import Dictionary
+from wireloom.jobs.retention import ExpiringStore
 from wireloom.layouts import TRAFFIC
 from wireloom.small_tables import local_table
-from wireloom.workspace import CHECKPOINT_SETTING, scratch_path
+from wireloom.sources.storage import list_paths
+from wireloom.workspace import CHECKPOINT_SETTING, Scratch, scratch_path, shared_folder
 
 
 def delivery(spark, *versions):
@@ -58,6 +61,32 @@ def test_a_dictionary_grows_without_changing_an_index(spark, tmp_path):
     assert dictionary.rebuild(names("z").where(F.lit(False))).isEmpty()
 
 
+def test_expiry_that_is_interrupted_or_repeated_loses_nothing_and_counts_nothing_twice(spark, tmp_path):
+    store, hour = ExpiringStore(spark, str(tmp_path)), timedelta(hours=1)
+    minutes = ["2020-06-29 09:00", "09:00:00", "09:00:00", "09:30:00", "09:45:00"]
+    store.add("traffic_changelog", delivery(spark, *(("12:00:00", at_, n, None, 1) for n, at_ in enumerate(minutes, 1))))
+
+    def contents():
+        archived = rows(store.archive(), "hour_start", "stored_rows", "appearance", "bytes_received")
+        return archived, [count for (count,) in rows(store.table("traffic_changelog").read(), "appearance")]
+
+    store.expire(at("10:30:00"), hour)
+    (tmp_path / "traffic_changelog" / "version=2" / "_SUCCESS").unlink()
+    assert contents() == ([], [1, 2, 3, 4, 5])
+    for run_time in ("10:30:00", "10:30:00", "10:45:00"):
+        store.expire(at(run_time), hour)
+    assert contents() == ([(at("2020-06-29 09:00"), 1, 1, 0), (at("09:00:00"), 3, 7, 0)], [5])
+
+
+def test_scratch_tables_go_even_if_the_job_fails(spark):
+    with pytest.raises(ZeroDivisionError), Scratch(spark, "doomed") as scratch:
+        scratch.discard(scratch.keep(spark.range(1)))
+        assert scratch.keep(spark.range(3)).count() == 3
+        assert len(list_paths(spark, shared_folder(spark), "wireloom/doomed-*/*")) == 1
+        raise ZeroDivisionError
+    assert list_paths(spark, shared_folder(spark), "wireloom/doomed-*") == []
+
+
 def cluster(settings, in_use=None):
     context = Mock(master="yarn", **{"getCheckpointDir.return_value": in_use})
     return Mock(conf=settings, sparkContext=context)

@@ -17,7 +17,7 @@ from wireloom.sources.files import read_lines
 from wireloom.sources.outputs import FileOutput, broker_rows, latest_versions, read_batches
 from wireloom.sources.streams import broker_messages
 from wireloom.streaming import counts, landing
-from wireloom.streaming.ingest import first_sightings, published_totals, start_ingest
+from wireloom.streaming.ingest import first_sightings, guarded, published_totals, start_ingest
 from wireloom.streaming.matching import Shards, threat_session_matches
 from wireloom.streaming.runner import StreamRun
 from wireloom.streaming.vectors import SeveritySnapshots
@@ -71,6 +71,16 @@ def test_late_records_miss_their_minute_but_are_still_published(spark, rig):
     assert json.loads(key) == {"local_address": "10.0.0.1", **minute}
 
 
+def test_a_fast_clock_closes_no_minute_if_clocks_are_guarded(spark, rig):
+    starts = [["09:20:00", "17:00:00", "09:00:00"], ["09:09:59", "09:10:00", "17:00:30"]]
+    deliveries = [firewall_rows(traffic_line(start=start) for start in delivery) for delivery in starts]
+    rig.play("fleet_log", deliveries, lambda run, lines: start_ingest(run, lines, guarded(TRAFFIC), rig.output))
+    totals = rows(published_totals(spark, rig.output, guarded(TRAFFIC)), "window_start", "appearance", "ahead_records")
+    assert totals == [(at("09:00:00"), 1, 0), (at("09:10:00"), 1, 0), (at("09:20:00"), 1, 0), (at("17:00:00"), 2, 2)]
+    assert spark.read.parquet(rig.output.path(TRAFFIC.record_topic)).count() == 6
+    assert rig.state(TRAFFIC.minute_topic).count() == 3
+
+
 def test_a_resent_line_is_published_once(rig):
     first, second = traffic_line(sent=1), traffic_line(sent=2)
     differs_in_an_unused_field = traffic_line(sent=2, more={60: "x"})

@@ -10,6 +10,9 @@ from wireloom.operators.joins import join_null_safe
 from wireloom.operators.ordering import lower_median
 from wireloom.workspace import checkpointed
 
+# LDAP result codes.
+_SUCCESS, _INVALID_CREDENTIALS = "0", "49"
+
 
 def unit_usage(sessions: DataFrame) -> DataFrame:
     """Sessions, accounts, clients and durations per record day and organisational unit.
@@ -65,3 +68,14 @@ def peak_concurrency(sessions: DataFrame) -> DataFrame:
         (already_open + F.col("peak.level")).alias("peak_open"),
         F.timestamp_seconds(-F.col("peak.negated_second")).alias("peak_time"),
     ).where(F.col("opened") > 0)
+
+
+def login_failures(attempts: DataFrame) -> DataFrame:
+    """Per client and day: login attempts, successes, failures for wrong credentials, and the accounts that failed."""
+    failed = F.col("code") == _INVALID_CREDENTIALS
+    return attempts.groupBy("source_ip", utc_day("event_time").alias("log_day")).agg(
+        F.count("*").alias("attempts"),
+        F.count_if(F.col("code") == _SUCCESS).alias("successes"),
+        F.count_if(failed).alias("failures"),
+        F.count_distinct(F.when(failed, F.col("account"))).alias("failed_accounts"),
+    )

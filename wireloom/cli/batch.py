@@ -8,10 +8,12 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from wireloom.cli import options
-from wireloom.cli.options import Option, command, deliver, seconds
+from wireloom.cli.options import Option, command, deliver, hours, seconds
 from wireloom.functions.times import TimeRange
+from wireloom.jobs import flow_export
 from wireloom.jobs.changelogs import CurrentTotals, compact
 from wireloom.jobs.records import quarantine_damaged, store_records
+from wireloom.jobs.retention import EVENT_TIMES, ExpiringStore
 from wireloom.jobs.session_files import write_daily_sessions
 from wireloom.jobs.vector_store import VectorStore
 from wireloom.layouts import LOG_TYPES, THREAT, TRAFFIC
@@ -23,6 +25,7 @@ from wireloom.operators.vectors import severity_counts
 from wireloom.plans.catalog import named_queries
 from wireloom.sources.files import read_lines, read_numbered_lines
 from wireloom.sources.storage import write_new_table
+from wireloom.sources.tables import read_table
 from wireloom.streaming.landing import LandingZone
 
 _TEXT_FILES = Option("--input", "text files, folders or globs", nargs="+", required=True)
@@ -35,11 +38,26 @@ _NEW_TABLE = Option("--output", "new Parquet table", required=True)
     _NEW_TABLE,
     options.NETWORK,
     Option("--plain-split", "split at every comma, even inside quotes", action="store_true"),
+    Option("--by-day", "partition the table by the UTC day of its records", action="store_true"),
+    options.TIME_ZONE,
 )
 def records(spark: SparkSession, args: Namespace) -> None:
     """Store the typed records of firewall log files."""
-    lines = read_lines(spark, args.input)
-    store_records(lines, options.log_type_of(args), args.output, args.network, quoted=not args.plain_split)
+    lines, log_type = read_lines(spark, args.input), options.site_log_type_of(args)
+    store_records(lines, log_type, args.output, args.network, quoted=not args.plain_split, by_day=args.by_day)
+
+
+@command(
+    _TEXT_FILES,
+    Option("--output", "folder of the daily flow files", required=True),
+    Option("--pseudonyms", "folder of the saved address dictionary", required=True),
+    Option("--set-aside", "new Parquet table for the records without a valid receive time", required=True),
+    options.NETWORK,
+)
+def export_flows(spark: SparkSession, args: Namespace) -> None:
+    """Turn firewall log files into pseudonymised daily flow files, replacing the days that they cover."""
+    pseudonyms = flow_export.Pseudonyms(spark, args.pseudonyms, args.network)
+    flow_export.export_flows(read_lines(spark, args.input), args.output, pseudonyms, args.set_aside)
 
 
 @command(
@@ -90,6 +108,7 @@ def look_up_severity(spark: SparkSession, args: Namespace) -> None:
 @command(
     options.LANDED,
     options.RUN_TIME,
+    options.TIME_ZONE,
     Option("--last", "seconds to look back", type=seconds, default="600"),
     options.REPORT,
 )
@@ -118,6 +137,23 @@ def merge_totals(spark: SparkSession, args: Namespace) -> None:
         print(path)
 
 
+@command(
+    Option("--store", "folder of the expiring tables and their archive", required=True),
+    Option("--add", "folder with more rows for the three tables, to be stored first"),
+    Option("--retention", "hours for which rows are kept", type=hours, default="24"),
+    options.RUN_TIME,
+    options.TIME_ZONE,
+)
+def expire(spark: SparkSession, args: Namespace) -> None:
+    """Replace old changelog and threat rows by hourly totals, and list the folders that are no longer needed."""
+    store = ExpiringStore(spark, args.store)
+    for name in EVENT_TIMES if args.add else ():
+        store.add(name, read_table(spark, args.add, name))
+    store.expire(options.run_time_of(args), args.retention)
+    for path in store.superseded_paths():
+        print(path)
+
+
 @command(
     Option("--logs", "one folder of rotated files per server", nargs="+", required=True),
     Option("--output", "folder for the daily CSV files", required=True),
@@ -141,6 +177,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 COMMANDS = (
     records,
+    export_flows,
     validate,
     flow_records,
     network_totals,
@@ -149,6 +186,7 @@ COMMANDS = (
     recent_activity,
     compact_changelogs,
     merge_totals,
+    expire,
     ldap_sessions,
     query,
 )

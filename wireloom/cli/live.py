@@ -18,11 +18,11 @@ from wireloom.operators.flows import parse_flows
 from wireloom.operators.messages import record_topic, vector_topic
 from wireloom.sources import streams
 from wireloom.sources.files import read_lines
-from wireloom.sources.outputs import ConsoleOutput, FileOutput, Output, TopicOutput, latest_versions
-from wireloom.sources.storage import remembered
+from wireloom.sources.outputs import ConsoleOutput, FileOutput, Output, TopicOutput, latest_versions, read_batches
+from wireloom.sources.storage import list_files, remembered
 from wireloom.streaming import counts, landing
 from wireloom.streaming.chain import run_chain
-from wireloom.streaming.ingest import first_sightings, start_ingest
+from wireloom.streaming.ingest import first_sightings, guarded, start_ingest
 from wireloom.streaming.matching import Shards, threat_session_matches
 from wireloom.streaming.runner import StreamRun, drain_updates
 from wireloom.streaming.scoring import VectorScorer
@@ -44,19 +44,30 @@ _SHARDS = (
 )
 _ROTATED = Option("--logs", "glob of the rotated files, one folder per server", required=True)
 _PERIODS = Option("--periods", "new Parquet table for all periods; without it the first are printed")
+_WINDOWS = Option("--windows", "keep totals per second in the --output folder, and write all windows to this new table")
+_CHANGES = Option("--changes-only", "publish only the windows that change, as with --lateness", action="store_true")
+_START = Option("--start-at", "message at which a first start begins", choices=["oldest", "newest"], default="oldest")
+_GUARD = Option("--guard-clocks", "let no record that is ahead of its arrival close a minute", action="store_true")
 _RUN = (
     Option("--checkpoints", "shared folder from which the job resumes", required=True),
     Option("--every", "seconds between batches; without it the job drains what is there and stops", type=seconds),
 )
 
 
-def open_lines(spark: SparkSession, source: str) -> DataFrame:
-    """The stream of raw lines that a ``--source`` names."""
+def open_lines(spark: SparkSession, source: str, newest_marker: str | None = None) -> DataFrame:
+    """The stream of raw lines that a ``--source`` names.
+
+    With ``newest_marker``, a first start passes over what is there already. For a folder, that point is kept in this file.
+    """
     if source.startswith(_KAFKA):
-        return streams.topic_lines(spark, *source.removeprefix(_KAFKA).split("/", 1))
+        servers, topic = source.removeprefix(_KAFKA).split("/", 1)
+        return streams.topic_lines(spark, servers, topic, "latest" if newest_marker else "earliest")
     if source.startswith(_SOCKET):
         host, port = source.removeprefix(_SOCKET).rsplit(":", 1)
         return streams.socket_lines(spark, host, int(port))
+    if newest_marker:
+        newest = max((file.modified for file in list_files(spark, f"{source}/*")), default=None)
+        return streams.file_lines(spark, source, after=remembered(spark, newest_marker, newest))
     return streams.file_lines(spark, source)
 
 
@@ -92,25 +103,26 @@ def _flows(spark: SparkSession, args: Namespace) -> DataFrame:
     return parse_flows(open_lines(spark, args.source), options.flow_fields_of(spark, args))
 
 
-@command(options.LOG_TYPE, _LINES, _OUTPUT, options.NETWORK, _LATENESS, *_RUN)
+@command(options.LOG_TYPE, _LINES, _OUTPUT, options.NETWORK, options.TIME_ZONE, _LATENESS, _GUARD, _START, *_RUN)
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Publish firewall lines as records and as a changelog of per-host minute totals."""
-    lines, output = open_lines(spark, args.source), open_output(args.output)
+    lines = open_lines(spark, args.source, f"{args.checkpoints}/{args.type}.start" if args.start_at == "newest" else None)
+    log_type, output = options.site_log_type_of(args), open_output(args.output)
     with _run(spark, args) as run:
-        start_ingest(run, lines, options.log_type_of(args), output, args.network, args.lateness)
+        start_ingest(run, lines, guarded(log_type) if args.guard_clocks else log_type, output, args.network, args.lateness)
 
 
-@command(options.LOG_TYPE, _LINES, _OUTPUT, options.NETWORK, *_RUN)
+@command(options.LOG_TYPE, _LINES, _OUTPUT, options.NETWORK, options.TIME_ZONE, *_RUN)
 def follow_records(spark: SparkSession, args: Namespace) -> None:
     """Append the typed records of a stream of firewall lines to a table."""
-    records = parse_records(open_lines(spark, args.source), options.log_type_of(args), args.network)
+    records = parse_records(open_lines(spark, args.source), options.site_log_type_of(args), args.network)
     _publish_rows(records, f"{args.type}_records", args)
 
 
-@command(options.LOG_TYPE, _LINES, _OUTPUT, options.NETWORK, *_RUN)
+@command(options.LOG_TYPE, _LINES, _OUTPUT, options.NETWORK, options.TIME_ZONE, *_RUN)
 def distinct_records(spark: SparkSession, args: Namespace) -> None:
     """Publish the record of each firewall line once, however often the line is resent."""
-    records = first_sightings(open_lines(spark, args.source), options.log_type_of(args), args.network)
+    records = first_sightings(open_lines(spark, args.source), options.site_log_type_of(args), args.network)
     _publish_updates(records, f"distinct_{args.type}_records", args)
 
 
@@ -140,10 +152,11 @@ def transcode(spark: SparkSession, args: Namespace) -> None:
         landing.start_transcoding(run, open_topics(spark, args.source), args.output, file_format)
 
 
-@command(_LINES, _FOLDER, options.NETWORK, *options.RANGES)
+@command(_LINES, _FOLDER, options.NETWORK, _START, *options.RANGES)
 def chain(spark: SparkSession, args: Namespace) -> None:
     """Drain firewall lines through messages and landed tables into the three vector tables."""
-    run_chain(open_lines(spark, args.source), args.output, options.ranges_of(args), args.network)
+    lines = open_lines(spark, args.source, f"{args.output}/checkpoints/start" if args.start_at == "newest" else None)
+    run_chain(lines, args.output, options.ranges_of(args), args.network, args.time_zone)
 
 
 @command(options.VECTORS, _OUTPUT, *_RUN)
@@ -170,11 +183,14 @@ def severity_snapshots(spark: SparkSession, args: Namespace) -> None:
         snapshots.start(run, threats.withColumn("receive_time", F.col(topic.time_member)))
 
 
-@command(_LINES, _OUTPUT, options.NETWORK, _FORGET, *_RUN)
+@command(_LINES, _OUTPUT, options.NETWORK, options.TIME_ZONE, _FORGET, _CHANGES, *_RUN)
 def sliding_counts(spark: SparkSession, args: Namespace) -> None:
-    """Count each host's traffic records over ten minutes, every five."""
-    records = parse_records(open_lines(spark, args.source), TRAFFIC, args.network)
-    _publish_updates(counts.sliding_counts(records, lateness=args.lateness), "sliding_counts", args)
+    """Count each host's traffic records over ten minutes, every five. Each batch publishes every window."""
+    records = parse_records(open_lines(spark, args.source), TRAFFIC.logged_in(args.time_zone), args.network)
+    writer = open_output(args.output).update(counts.sliding_counts(records, lateness=args.lateness), "sliding_counts")
+    complete = args.lateness is None and not args.changes_only
+    with _run(spark, args) as run:
+        run.start("sliding_counts", writer.outputMode("complete") if complete else writer)
 
 
 @command(
@@ -184,13 +200,20 @@ def sliding_counts(spark: SparkSession, args: Namespace) -> None:
     Option("--time", "time to count by", choices=["receive_time", "arrived_at"], default="receive_time"),
     options.HEADER,
     _FORGET,
+    _WINDOWS,
     *_RUN,
 )
 def trailing_counts(spark: SparkSession, args: Namespace) -> None:
     """Count flows and received bytes per listed host over the last ten seconds, every second."""
     hosts = read_lines(spark, args.hosts).toDF("host")
     arrivals = counts.listed_arrivals(_flows(spark, args), hosts, args.time)
-    _publish_updates(counts.trailing_counts(arrivals, lateness=args.lateness), "trailing_counts", args)
+    if not args.windows:
+        _publish_updates(counts.trailing_counts(arrivals, lateness=args.lateness), "trailing_counts", args)
+        return
+    totals = counts.second_totals(arrivals)
+    _publish_updates(totals, "second_totals", args)
+    stored = read_batches(spark, FileOutput(args.output).path("second_totals"), totals.schema)
+    options.deliver(counts.trailing_counts(latest_versions(stored, ["host", "second"])), args.windows)
 
 
 @command(_LINES, _OUTPUT, _HOSTS, options.HEADER, *_RUN)

@@ -11,6 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from wireloom.functions.addresses import ENTITY_MARKER, LOCAL_NETWORK
+from wireloom.functions.times import time_zone
 from wireloom.layouts import FLOW_FIELDS, LOG_TYPES, Field, LogType
 from wireloom.operators.ldap_events import DirectoryLog
 from wireloom.operators.vectors import Ranges, Schedule
@@ -59,11 +60,13 @@ HEADER = Option("--header", "file whose first line names the flow files' columns
 LANDED = Option("--landed", "folder of the landed tables", required=True)
 VECTORS = Option("--vectors", "folder of the vector tables", required=True)
 REPORT = Option("--output", "new Parquet table for the whole result; without it the first rows are printed")
-RUN_TIME = Option("--run-time", "ISO time, UTC unless it has an offset; now if left out", type=datetime.fromisoformat)
+TIME_ZONE = Option("--time-zone", "the site's zone, like +08:00 or Asia/Taipei", type=time_zone, default="UTC")
+RUN_TIME = Option("--run-time", "ISO time, the site's unless it has an offset; else now", type=datetime.fromisoformat)
 SCHEDULE = (
     Option("--span", "hours that a range lasts", type=hours, default="6"),
     Option("--hop", "hours between the starts of ranges", type=hours, default="3"),
-    Option("--offset", "hours after midnight UTC at which a day's first range starts", type=hours, default="0"),
+    Option("--offset", "hours after the site's midnight at which a day's first range starts", type=hours, default="0"),
+    TIME_ZONE,
 )
 BACKFILL = Option("--backfill", "make every scheduled range of the whole history", action="store_true")
 RANGES = (RUN_TIME, BACKFILL, *SCHEDULE)
@@ -78,16 +81,21 @@ def log_type_of(args: Namespace) -> LogType:
     return next(kind for kind in LOG_TYPES if kind.name == args.type)
 
 
+def site_log_type_of(args: Namespace) -> LogType:
+    return log_type_of(args).logged_in(args.time_zone)
+
+
 def flow_fields_of(spark: SparkSession, args: Namespace) -> tuple[Field, ...]:
     return read_flow_header(spark, args.header) if args.header else FLOW_FIELDS
 
 
 def run_time_of(args: Namespace) -> datetime:
-    return args.run_time or datetime.now(UTC)
+    moment = args.run_time or datetime.now(UTC)
+    return moment if moment.tzinfo else moment.replace(tzinfo=args.time_zone)
 
 
 def schedule_of(args: Namespace) -> Schedule:
-    return Schedule(args.span, args.hop, args.offset)
+    return Schedule(args.span, args.hop, args.offset).in_zone(args.time_zone)
 
 
 def ranges_of(args: Namespace) -> Ranges:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime, timedelta, tzinfo
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,15 +19,15 @@ _CLOCK = r"\d\d:\d\d:\d\d"
 _MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
 
-def _utc_instant(*pieces: Column) -> Column:
+def _instant(*pieces: Column, zone: tzinfo = UTC) -> Column:
     """A cast checks that the time is real, and is several times faster than parsing with a pattern."""
-    return F.concat(*pieces, F.lit("Z")).try_cast("timestamp")
+    return F.concat(*pieces, F.lit("Z" if zone == UTC else f" {zone}")).try_cast("timestamp")
 
 
-def log_time(text: Column) -> Column:
-    """A real time written exactly ``yyyy/MM/dd HH:mm:ss``; anything else is null."""
+def log_time(text: Column, zone: tzinfo = UTC) -> Column:
+    """A real time in the zone, written exactly ``yyyy/MM/dd HH:mm:ss``; anything else is null."""
     well_formed = text.rlike(rf"\A(?!0000)\d{{4}}/\d\d/\d\d {_CLOCK}\z")
-    return F.when(well_formed, _utc_instant(F.replace(text, F.lit("/"), F.lit("-"))))
+    return F.when(well_formed, _instant(F.replace(text, F.lit("/"), F.lit("-")), zone=zone))
 
 
 def syslog_time(text: Column, year: int, rollover_month: int = 0) -> Column:
@@ -37,7 +38,7 @@ def syslog_time(text: Column, year: int, rollover_month: int = 0) -> Column:
     prefixes = [f"{year + (month <= rollover_month)}-{month}-" for month in range(1, len(_MONTHS) + 1)]
     year_and_month = F.map_from_arrays(F.lit(list(_MONTHS)), F.lit(prefixes))[F.substring(text, 1, 3)]
     well_formed = text.rlike(rf"\A\w{{3}} [ \d]?\d {_CLOCK}\z")
-    return F.when(well_formed, _utc_instant(year_and_month, F.ltrim(F.substr(text, F.lit(5)))))
+    return F.when(well_formed, _instant(year_and_month, F.ltrim(F.substr(text, F.lit(5)))))
 
 
 def period_number(time: Column | str, seconds: int) -> Column:
@@ -76,6 +77,19 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def time_zone(name: str) -> tzinfo:
+    """The zone that is written like ``UTC``, ``UTC+08:00``, ``+08:00`` or ``Asia/Taipei``."""
+    if "/" in name:
+        return ZoneInfo(name)
+    return datetime.strptime(name.removeprefix("UTC") or "Z", "%z").tzinfo
+
+
+def clock_text(time: Column | str, zone: tzinfo) -> Column:
+    """What a clock in the zone shows at an instant, as ``yyyy-MM-dd HH:mm:ss``."""
+    in_utc = F.timestamp_add("SECOND", F.unix_seconds(time), F.lit("1970-01-01").cast("timestamp_ntz"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(str(zone)), in_utc).cast("string")
+
+
 def interval(length: timedelta) -> str:
     """A duration in the notation of Spark's windows and watermarks."""
     return f"{int(length.total_seconds())} seconds"

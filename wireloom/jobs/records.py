@@ -6,17 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wireloom.functions.addresses import LOCAL_NETWORK
-from wireloom.functions.times import HOUR, period_start
+from wireloom.functions.times import HOUR, period_start, utc_day
 from wireloom.layouts import LogType
+from wireloom.operators.changelog import DAY_PARTITION
 from wireloom.operators.firewall import parse_records, with_verdict
 from wireloom.sources.storage import write_new_table
 
 
 def store_records(
-    lines: DataFrame, log_type: LogType, path: str, network: str = LOCAL_NETWORK, *, quoted: bool = True
+    lines: DataFrame,
+    log_type: LogType,
+    path: str,
+    network: str = LOCAL_NETWORK,
+    *,
+    quoted: bool = True,
+    by_day: bool = False,
 ) -> DataFrame:
-    """Write the records of one log type to a new table, and return that table."""
-    return write_new_table(parse_records(lines, log_type, network, quoted=quoted), path)
+    """Write the records of one log type to a new table, and return it. ``by_day`` lets time ranges skip folders."""
+    records = parse_records(lines, log_type, network, quoted=quoted)
+    if by_day:
+        return write_new_table(records.withColumn(DAY_PARTITION, utc_day(log_type.timestamp_column)), path, DAY_PARTITION)
+    return write_new_table(records, path)
 
 
 def quarantine_damaged(lines: DataFrame, path: str, network: str = LOCAL_NETWORK) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, replace
+from datetime import UTC, tzinfo
 from typing import Literal
 
 
@@ -25,6 +26,11 @@ class LogType:
     fields: tuple[Field, ...]
     time_field: str
     measures: tuple[str, ...]
+    zone: tzinfo = UTC
+
+    def logged_in(self, zone: tzinfo) -> LogType:
+        """The same kind of line from a firewall whose clock shows the time of that zone."""
+        return replace(self, zone=zone)
 
     @property
     def tag(self) -> str:

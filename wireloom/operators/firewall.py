@@ -43,7 +43,7 @@ def parse_records(
     """
     candidates = lines.where(F.col("line").contains(log_type.tag))
     parsed = with_fields(candidates, "line", log_type.fields, quoted=quoted).where(is_type(log_type))
-    timed = with_pinned_column(parsed, log_type.timestamp_column, log_time(F.col(log_type.time_field)))
+    timed = with_pinned_column(parsed, log_type.timestamp_column, log_time(F.col(log_type.time_field), log_type.zone))
     return timed.select(
         *(name for name in parsed.columns if name != "line"),
         _local_address(network).alias("local_address"),

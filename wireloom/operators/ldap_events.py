@@ -11,11 +11,17 @@ from pyspark.sql import functions as F
 from wireloom.functions.times import syslog_time
 
 OPEN, IDENTITY, CLOSE = "open", "identity", "close"
+BIND, RESULT = "bind", "result"
 
 # What the lines of an accepted connection, a bind and a closed connection look like.
 _OPEN_PATTERN = r"(.*)\s{server}.*\sconn=(\d+)\s.*\sfrom\sIP=(.*):(\d+)\s\(.*"
 _IDENTITY_PATTERN = r'.*\sconn=(\d+)\s.*dn="cn=([^,]*).*,ou=([^\d]+),o=.*".*'
 _CLOSE_PATTERN = r"(.*)\s{server}.*\sconn=(\d+)\s.*\sclosed.*"
+# What the lines of a login and of the server's answer to it look like.
+_BIND_PATTERN = r'(.*)\s{server}.*\sconn=(\d+)\sop=(\d+)\sBIND\sdn="([^"]*)"'
+_RESULT_PATTERN = r".*\s{server}.*\sconn=(\d+)\sop=(\d+)\sRESULT\stag=97\serr=(\d+)\s"
+
+_PLACE = ("log_dir", "file_name", "line_no")
 
 ROTATION_SUFFIX = r"\.([0-9]+)\z"
 
@@ -45,6 +51,11 @@ def _captures(kind: str, hint: str, pattern: str, groups: tuple[int, ...], separ
     return F.struct(F.lit(kind).alias("event_kind"), captures.alias("captures"))
 
 
+def _matches(lines: DataFrame, attempts: Column) -> DataFrame:
+    rotated = lines.where(F.col("file_name").rlike(ROTATION_SUFFIX))
+    return rotated.select(*_PLACE, F.inline(attempts)).where(F.col("captures")[0] != "")
+
+
 def parse_events(lines: DataFrame, log: DirectoryLog) -> DataFrame:
     """The opens, identities and closes in lines with ``log_dir``, ``file_name`` and ``line_no``.
 
@@ -58,19 +69,32 @@ def parse_events(lines: DataFrame, log: DirectoryLog) -> DataFrame:
         _captures(CLOSE, "closed", _CLOSE_PATTERN.format(server=server), (2, 1), "\n"),
     )
     kind, captures = F.col("event_kind"), F.col("captures")
-    place = ["log_dir", "file_name", "line_no"]
-    return (
-        lines.where(F.col("file_name").rlike(ROTATION_SUFFIX))
-        .select(*place, F.inline(attempts))
-        .where(captures[0] != "")
-        .select(
-            *place,
-            kind,
-            captures[0].alias("connection_id"),
-            F.when(kind != IDENTITY, syslog_time(captures[1], log.year, log.rollover_month)).alias("event_time"),
-            F.when(kind == OPEN, captures[2]).alias("source_ip"),
-            F.when(kind == OPEN, captures[3]).alias("source_port"),
-            F.when(kind == IDENTITY, captures[1]).alias("cn"),
-            F.when(kind == IDENTITY, captures[2]).alias("ou"),
-        )
+    return _matches(lines, attempts).select(
+        *_PLACE,
+        kind,
+        captures[0].alias("connection_id"),
+        F.when(kind != IDENTITY, syslog_time(captures[1], log.year, log.rollover_month)).alias("event_time"),
+        F.when(kind == OPEN, captures[2]).alias("source_ip"),
+        F.when(kind == OPEN, captures[3]).alias("source_port"),
+        F.when(kind == IDENTITY, captures[1]).alias("cn"),
+        F.when(kind == IDENTITY, captures[2]).alias("ou"),
+    )
+
+
+def parse_logins(lines: DataFrame, log: DirectoryLog) -> DataFrame:
+    """Like :func:`parse_events`, for the binds with their ``account`` and their results with their ``code``."""
+    server = re.escape(log.server)
+    attempts = F.array(
+        _captures(BIND, "BIND", _BIND_PATTERN.format(server=server), (2, 3, 1, 4), "\n"),
+        _captures(RESULT, "tag=97", _RESULT_PATTERN.format(server=server), (1, 2, 3), "\n"),
+    )
+    kind, captures = F.col("event_kind"), F.col("captures")
+    return _matches(lines, attempts).select(
+        *_PLACE,
+        kind,
+        captures[0].alias("connection_id"),
+        captures[1].alias("operation"),
+        F.when(kind == BIND, syslog_time(captures[2], log.year, log.rollover_month)).alias("event_time"),
+        F.when(kind == BIND, captures[3]).alias("account"),
+        F.when(kind == RESULT, captures[2]).alias("code"),
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wireloom.functions.times import utc_day
 from wireloom.operators.joins import join_lookup
-from wireloom.operators.ldap_events import CLOSE, IDENTITY, OPEN, ROTATION_SUFFIX
+from wireloom.operators.ldap_events import BIND, CLOSE, IDENTITY, OPEN, RESULT, ROTATION_SUFFIX
 from wireloom.workspace import checkpointed
 
 BLOCK_LINES = 65_536
@@ -48,7 +48,7 @@ def _placed(events: DataFrame, block_lines: int) -> DataFrame:
         {
             "file_order": -F.regexp_extract("file_name", ROTATION_SUFFIX, 1).try_cast("bigint"),
             "block": F.floor(F.col("line_no") / block_lines),
-            "step": F.when(_is(OPEN), 0).when(_is(IDENTITY), 1).otherwise(2),
+            "step": F.when(_is(OPEN), 0).when(_is(CLOSE), 2).otherwise(1),
         }
     )
 
@@ -172,3 +172,28 @@ def unmatched_events(events: DataFrame, block_lines: int = BLOCK_LINES) -> DataF
         .select("log_dir", "file_name", "line_no", problem.alias("problem"), "connection_id")
         .dropna(subset="problem")
     )
+
+
+def login_attempts(events: DataFrame, logins: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+    """Per session and operation, its first bind with the first result after that. Unclosed sessions count too.
+
+    Returns the session's ``source_ip``, the bind's ``event_time`` and ``account``, and the result's ``code``.
+    """
+    block, stretch = [*_CONNECTION, "file_name", "block"], [*_CONNECTION, "stretch"]
+    placed = checkpointed(_placed(events.where(~_is(IDENTITY)).unionByName(logins, True), block_lines))
+    earlier_blocks = F.sum("closes").over(Window.partitionBy(*_CONNECTION).orderBy(*_BLOCK)) - F.col("closes")
+    per_block = placed.groupBy(*_CONNECTION, *_BLOCK).agg(F.count_if(_is(CLOSE)).alias("closes"))
+    in_block = F.count_if(_is(CLOSE)).over(_before(Window.partitionBy(*block).orderBy(*_IN_BLOCK)))
+    # Closes cut a connection's events into stretches, each of which is a session from its first open on.
+    cut = placed.join(per_block.select(*block, earlier_blocks.alias("closes_before")), block)
+    cut = checkpointed(cut.withColumn("stretch", F.col("closes_before") + in_block))
+    place = F.struct("file_order", "file_name", *_IN_BLOCK)
+
+    def first_after(earlier: DataFrame, keys: list[str], kind: str, *details: str) -> DataFrame:
+        later = join_lookup(cut.where(_is(kind)), earlier, keys).where(place > F.col("first.place"))
+        return later.groupBy(*stretch, "operation").agg(F.min(F.struct(place.alias("place"), *details)).alias("first"))
+
+    opens = cut.where(_is(OPEN)).groupBy(*stretch).agg(F.min(F.struct(place.alias("place"), "source_ip")).alias("first"))
+    binds = first_after(opens, stretch, BIND, "first.source_ip", "event_time", "account")
+    details = ("first.source_ip", "first.event_time", "first.account")
+    return first_after(binds, [*stretch, "operation"], RESULT, *details, "code").select(*details, "first.code")

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import datetime, timedelta
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta, tzinfo
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,6 +33,11 @@ class Schedule:
     def minutes(self) -> int:
         return self.span // timedelta(minutes=1)
 
+    def in_zone(self, zone: tzinfo) -> Schedule:
+        """The schedule with ``offset`` counted from the zone's midnight. Summer time does not move the ranges."""
+        now = datetime.now(zone)
+        return replace(self, offset=(self.offset - now.utcoffset() + (now.dst() or timedelta(0))) % self.hop)
+
     def range_of_run(self, run_time: datetime) -> TimeRange:
         """The range that a run at the given time covers."""
         return TimeRange.whole_minutes_before(run_time, self.span)

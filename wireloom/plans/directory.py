@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wireloom.analytics.directory import peak_concurrency, unit_usage
+from wireloom.analytics.directory import login_failures, peak_concurrency, unit_usage
 from wireloom.analytics.threats import account_attribution
 from wireloom.jobs.session_files import write_daily_sessions
 from wireloom.layouts import THREAT
 from wireloom.operators.firewall import parse_records
-from wireloom.operators.ldap_events import parse_events
-from wireloom.operators.ldap_sessions import assemble, closed, daily_sessions, unmatched_events
+from wireloom.operators.ldap_events import parse_events, parse_logins
+from wireloom.operators.ldap_sessions import assemble, closed, daily_sessions, login_attempts, unmatched_events
 from wireloom.plans import site
 from wireloom.sources.tables import read_table, stream_table
 from wireloom.streaming.runner import StreamRun
@@ -53,6 +53,12 @@ def ldap_peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     return peak_concurrency(closed(assemble(ldap_events(spark, data_dir))))
 
 
+def ldap_login_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each client's daily logins and how many of them failed, to find password guessing."""
+    logins = parse_logins(read_table(spark, data_dir, "ldap_log"), site.DIRECTORY_LOG)
+    return login_failures(login_attempts(ldap_events(spark, data_dir), logins))
+
+
 def threat_account_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The directory account last seen on a host when a threat was logged for it."""
     threats = parse_records(read_table(spark, data_dir, "firewall_log"), THREAT)

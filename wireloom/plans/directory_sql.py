@@ -3,7 +3,12 @@
 from wireloom.plans.common_sql import lower_median
 from wireloom.plans.records_sql import THREAT_RECORDS
 
-LDAP_EVENTS = r"""
+_STAMP_TIME = r"""
+CASE WHEN regexp_full_match(stamp, '[A-Z][a-z]{2} [ 0-9]?[0-9] \d\d:\d\d:\d\d')
+     THEN try_strptime(if(stamp LIKE 'Jan%', '2020 ', '2019 ') || stamp, '%Y %b %d %H:%M:%S')
+END"""
+
+LDAP_EVENTS = rf"""
 WITH rotated AS (FROM ldap_log WHERE regexp_matches(file_name, '\.[0-9]+$')),
 matched AS (
     SELECT *, 'open' AS event_kind,
@@ -21,9 +26,7 @@ matched AS (
     FROM rotated
 )
 SELECT log_dir, file_name, line_no, event_kind, connection_id,
-       CASE WHEN regexp_full_match(stamp, '[A-Z][a-z]{2} [ 0-9]?[0-9] \d\d:\d\d:\d\d')
-            THEN try_strptime(if(stamp LIKE 'Jan%', '2020 ', '2019 ') || stamp, '%Y %b %d %H:%M:%S')
-       END AS event_time,
+       {_STAMP_TIME} AS event_time,
        source_ip, source_port, cn, ou
 FROM matched WHERE connection_id <> ''
 """
@@ -108,3 +111,43 @@ FROM ({THREAT_RECORDS}) LEFT JOIN (FROM ({DAILY_SESSIONS}) WHERE cn IS NOT NULL)
 WHERE local_address IS NOT NULL AND receive_time_timestamp IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY message_id ORDER BY started_time DESC, cn, ou) = 1
 """
+
+LOGIN_FAILURES = rf"""
+WITH rotated AS (FROM ldap_log WHERE regexp_matches(file_name, '\.[0-9]+$')),
+matched AS (
+    FROM ({LDAP_EVENTS}) WHERE event_kind <> 'identity'
+    UNION ALL BY NAME
+    SELECT *, 'bind' AS event_kind,
+           unnest(regexp_extract(line, '^(.*)\sdirgate.*\sconn=(\d+)\sop=(\d+)\sBIND\sdn="([^"]*)"',
+                                 ['stamp', 'connection_id', 'operation', 'account']))
+    FROM rotated
+    UNION ALL BY NAME
+    SELECT *, 'result' AS event_kind,
+           unnest(regexp_extract(line, '^.*\sdirgate.*\sconn=(\d+)\sop=(\d+)\sRESULT\stag=97\serr=(\d+)\s',
+                                 ['connection_id', 'operation', 'code']))
+    FROM rotated
+), placed AS (
+    SELECT *, row_number() OVER (
+        ORDER BY regexp_extract(file_name, '[0-9]+$')::HUGEINT DESC, file_name, line_no,
+                 list_position(['open', 'result', 'bind', 'close'], event_kind)) AS place
+    FROM matched WHERE connection_id <> ''
+), stated AS (
+    SELECT *, coalesce(lag(if(operation IS NULL, event_kind, NULL) IGNORE NULLS) OVER c = 'open', false) AS running
+    FROM placed WINDOW c AS (PARTITION BY log_dir, connection_id ORDER BY place)
+), followed AS MATERIALIZED (
+    SELECT *, max(place) FILTER (event_kind = 'open' AND NOT running) OVER c AS session
+    FROM stated WINDOW c AS (PARTITION BY log_dir, connection_id ORDER BY place)
+), binds AS (
+    FROM followed WHERE event_kind = 'bind' AND running
+    QUALIFY row_number() OVER (PARTITION BY session, operation ORDER BY place) = 1
+), attempts AS (
+    SELECT o.source_ip, b.stamp, b.account, r.code
+    FROM binds b JOIN followed o ON o.place = b.session
+    JOIN followed r ON r.session = b.session AND r.operation = b.operation AND r.place > b.place
+    WHERE r.event_kind = 'result' AND r.running
+    QUALIFY row_number() OVER (PARTITION BY b.place ORDER BY r.place) = 1
+)
+SELECT source_ip, ({_STAMP_TIME})::DATE AS log_day, count(*) AS attempts, count(*) FILTER (code = '0') AS successes,
+       count(*) FILTER (code = '49') AS failures, count(DISTINCT account) FILTER (code = '49') AS failed_accounts
+FROM attempts GROUP BY ALL
+"""

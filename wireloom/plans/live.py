@@ -14,7 +14,7 @@ from wireloom.plans import site
 from wireloom.sources.outputs import FileOutput, latest_versions
 from wireloom.sources.tables import read_table, stream_table
 from wireloom.streaming import counts, landing
-from wireloom.streaming.ingest import first_sightings, published_totals, start_ingest
+from wireloom.streaming.ingest import first_sightings, guarded, published_totals, start_ingest
 from wireloom.streaming.matching import threat_session_matches
 from wireloom.streaming.replay import Replay
 from wireloom.streaming.runner import StreamRun, drain_updates
@@ -48,14 +48,23 @@ def threat_live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _live_ingest(spark, data_dir, THREAT)
 
 
-def stream_late_minute_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live traffic job, restarted for each half day of arrivals, so that late records miss their minute."""
-    replay = Replay(read_table(spark, data_dir, "firewall_log"), "arrived_at", site.DELIVERY_PERIOD)
-    output = FileOutput(scratch_path(spark, "late_ingest"))
+def _replayed_ingest(lines: DataFrame, log_type: LogType) -> DataFrame:
+    spark, replay = lines.sparkSession, Replay(lines, "arrived_at", site.DELIVERY_PERIOD)
+    output = FileOutput(scratch_path(spark, "replayed_ingest"))
     for _ in replay.deliveries():
         with StreamRun(spark, output.path("checkpoints")) as run:
-            start_ingest(run, replay.stream(), TRAFFIC, output)
-    return published_totals(spark, output, TRAFFIC).drop("window_unix_ts")
+            start_ingest(run, replay.stream(), log_type, output)
+    return published_totals(spark, output, log_type).drop("window_unix_ts")
+
+
+def stream_late_minute_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live traffic job, restarted for each half day of arrivals, so that late records miss their minute."""
+    return _replayed_ingest(read_table(spark, data_dir, "firewall_log"), TRAFFIC)
+
+
+def stream_clock_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live traffic job for firewalls whose clocks disagree, guarded so that a fast one makes no record late."""
+    return _replayed_ingest(read_table(spark, data_dir, "fleet_log"), guarded(TRAFFIC)).drop("versions")
 
 
 def stream_resend_removal(spark: SparkSession, data_dir: str) -> DataFrame:

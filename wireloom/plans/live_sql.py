@@ -111,3 +111,20 @@ SELECT entity, min(start_time) AS first_start, max(start_time) AS last_start, co
        sum(coalesce(byte_send, 0) + coalesce(byte_receive, 0))::BIGINT AS total_bytes
 FROM numbered GROUP BY entity, period
 """
+
+MINUTE_SUMS_WITH_GUARDED_CLOCKS = f"""
+WITH firewall_log AS (FROM fleet_log),
+records AS (
+    SELECT *, time_bucket(INTERVAL 12 HOUR, arrived_at) AS delivery, start_time_timestamp > arrived_at AS ahead,
+           date_trunc('minute', start_time_timestamp) AS window_start
+    FROM ({TRAFFIC_RECORDS}) JOIN {FIREWALL_LOG} USING (message_id) WHERE start_time_timestamp IS NOT NULL
+), limits AS (
+    SELECT delivery, max(max(start_time_timestamp) FILTER (NOT ahead)) OVER earlier - INTERVAL 10 MINUTE AS closed_until
+    FROM records GROUP BY delivery
+    WINDOW earlier AS (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+)
+SELECT local_address, window_start, count(*) AS appearance, sum(bytes_received)::BIGINT AS bytes_received,
+       sum(bytes_sent)::BIGINT AS bytes_sent, count(*) FILTER (ahead) AS ahead_records
+FROM records JOIN limits USING (delivery)
+WHERE closed_until IS NULL OR window_start + INTERVAL 1 MINUTE > closed_until GROUP BY ALL
+"""

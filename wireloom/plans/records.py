@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wireloom.jobs.flow_export import Pseudonyms, export_flows
 from wireloom.jobs.records import quarantine_damaged, store_records
 from wireloom.layouts import LOG_TYPES, THREAT, TRAFFIC
 from wireloom.operators import firewall, flows
@@ -61,6 +62,13 @@ def plain_split_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return firewall.plain_split_differences(_lines(spark, data_dir))
 
 
+def flow_file_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the traffic records as pseudonymised daily flow files; returns the flows."""
+    folder = scratch_path(spark, "flow_export")
+    pseudonyms = Pseudonyms(spark, f"{folder}/pseudonyms")
+    return export_flows(_lines(spark, data_dir), f"{folder}/flows", pseudonyms, f"{folder}/set_aside")
+
+
 def flow_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the compact flow files as typed flows."""
     return flows.parse_flows(read_table(spark, data_dir, "flow_lines"))

@@ -98,3 +98,21 @@ FROM ({FLOW_RECORDS}) WHERE start_time IS NOT NULL GROUP BY ALL
 """
 
 EARLIEST_NETWORK_MINUTES = f"{NETWORK_MINUTE_TOTALS} ORDER BY window_start LIMIT 20"
+
+EXPORTED_FLOWS = f"""
+WITH records AS (
+    SELECT *, {log_time('f[2]')} AS receive_time, receive_time::DATE AS file_day
+    FROM ({TRAFFIC_RECORDS}) JOIN {FIREWALL_FIELDS} USING (message_id) WHERE receive_time IS NOT NULL
+), names AS (
+    SELECT address, if({is_local('address')}, 'site_ip_', 'ext_ip_')
+           || row_number() OVER (PARTITION BY {is_local('address')} ORDER BY min(file_day), address) AS pseudonym
+    FROM (SELECT file_day, unnest([source_address, destination_address]) AS address FROM records)
+    WHERE address IS NOT NULL GROUP BY address
+)
+SELECT message_id, file_day, receive_time, threat_content_type AS flow_type, s.pseudonym AS source_ip,
+       source_port AS from_port, d.pseudonym AS dest_ip, destination_port AS to_port, application,
+       action AS flow_action, session_end_reason AS session_end, bytes_received AS byte_receive,
+       bytes_sent AS byte_send, protocol AS ip_protocol, packets_received AS packet_receive,
+       packets_sent AS packet_send, start_time_timestamp AS start_time
+FROM records LEFT JOIN names s ON s.address = source_address LEFT JOIN names d ON d.address = destination_address
+"""

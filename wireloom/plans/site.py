@@ -1,6 +1,6 @@
 """The settings under which the named queries run: the site's calendars, hold-out days and run times."""
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta, timezone
 
 from wireloom.functions.times import TimeRange
 from wireloom.operators.flows import FileCalendar
@@ -14,6 +14,12 @@ LATEST_RANGE = SCHEDULE.range_of_run(RUN_TIME)
 PREVIOUS_RANGE = SCHEDULE.range_of_run(RUN_TIME - SCHEDULE.hop)
 LIVE_RANGE = SCHEDULE.range_of_run(datetime(2020, 1, 1, 15, tzinfo=UTC))
 
+# For the one query that takes the log's times as local ones.
+LOCAL_ZONE = timezone(timedelta(hours=8))
+
+RETENTION = timedelta(hours=24)
+RETENTION_RUNS = (datetime(2019, 12, 29, 9, tzinfo=UTC), datetime(2019, 12, 29, 18, tzinfo=UTC))
+
 DELIVERY_PERIOD = timedelta(hours=12)
 HOST_OF_INTEREST = "10.16.0.5"
 

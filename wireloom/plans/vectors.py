@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wireloom.functions.arrays import nonzero_count, peak_slot, value_sum
-from wireloom.functions.times import TimeRange
+from wireloom.functions.times import TimeRange, clock_text
 from wireloom.jobs.changelogs import CurrentTotals, compact
+from wireloom.jobs.retention import EVENT_TIMES, ExpiringStore, hourly_totals
 from wireloom.jobs.vector_store import SEVERITY, VectorStore
 from wireloom.layouts import LOG_TYPES, THREAT, TRAFFIC, LogType
 from wireloom.operators.changelog import recent_series
@@ -123,6 +124,22 @@ def syslog_to_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return slot_rows(_everything_in(store).select("vector_table", "address", "feature", "vector"), "slot_value")
 
 
+def site_clock_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live chain and all scheduled ranges at a site that logs in local time; sums up each vector."""
+    lines, zone, vector = stream_table(spark, data_dir, "firewall_log"), site.LOCAL_ZONE, F.col("vector")
+    store = run_chain(lines, scratch_path(spark, "local_chain"), site.SCHEDULE.in_zone(zone), zone=zone)
+    return _everything_in(store).select(
+        "vector_table",
+        "address",
+        "range_start",
+        "feature",
+        clock_text("range_start", zone).alias("local_start"),
+        nonzero_count(vector).alias("nonzero_slots"),
+        value_sum(vector).alias("value_sum"),
+        peak_slot(vector).alias("peak_slot"),
+    )
+
+
 def vector_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store two ranges of traffic vectors and publish each when it is new; sums up the published messages."""
     store, topic = _new_store(spark), vector_topic(TRAFFIC)
@@ -188,3 +205,14 @@ def changelog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in Replay(_changelog(spark, data_dir, TRAFFIC), "stored_at", site.DELIVERY_PERIOD).deliveries():
         totals.merge(delivery)
     return totals.table.read()
+
+
+def store_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expire the stored tables twice; returns the hourly totals of the archive and of the remaining rows."""
+    store = ExpiringStore(spark, scratch_path(spark, "expiring_store"))
+    run_together(spark, (partial(store.add, name, read_table(spark, data_dir, name)) for name in EVENT_TIMES))
+    for run_time in site.RETENTION_RUNS:
+        store.expire(run_time, site.RETENTION)
+    remaining = reduce(DataFrame.union, (hourly_totals(store.table(name).read(), name) for name in EVENT_TIMES))
+    both = store.archive().withColumn("archived", F.lit(True)).union(remaining.withColumn("archived", F.lit(False)))
+    return both.select("store_table", "local_address", "hour_start", "archived", "stored_rows", *TRAFFIC.measures)

@@ -145,3 +145,37 @@ SELECT local_address, window_start, max(appearance) AS appearance, max(bytes_rec
        max(bytes_sent) AS bytes_sent, min(stored_at) AS first_stored_at, max(stored_at) AS last_stored_at
 FROM {TRAFFIC_CHANGELOG} WHERE window_start IS NOT NULL GROUP BY ALL
 """
+
+VECTORS_IN_LOCAL_TIME = f"""
+WITH slots AS (
+    FROM {_scaled_slots('traffic', _LANDED[0], _both_ranges('window_start'))}
+    UNION ALL FROM {_scaled_slots('threat', _LANDED[1], _both_ranges('window_start'))}
+    UNION ALL
+    SELECT 'severity', address, range_start, 'severity', unnest([0, 1, 2, 3]),
+           unnest([low_count, medium_count, high_count, critical_count])
+    FROM ({_severity_counts(_LANDED[2], _both_ranges('receive_time'))})
+)
+SELECT vector_table, address, slots.range_start - INTERVAL 8 HOUR AS range_start, feature,
+       strftime(slots.range_start, '%Y-%m-%d %H:%M:%S') AS local_start,
+       (count(*) FILTER (scaled <> 0))::INT AS nonzero_slots, sum(scaled) AS value_sum,
+       first(slot ORDER BY scaled DESC, slot) AS peak_slot
+FROM slots GROUP BY vector_table, address, slots.range_start, feature
+"""
+
+RETAINED_AND_ARCHIVED_TOTALS = f"""
+WITH stored AS (
+    SELECT 'traffic_changelog' AS store_table, * FROM {TRAFFIC_CHANGELOG}
+    UNION ALL BY NAME SELECT 'threat_changelog' AS store_table, * FROM {THREAT_CHANGELOG}
+    UNION ALL BY NAME SELECT 'threat_store' AS store_table, * FROM {THREAT_STORE}
+), minutes AS (
+    SELECT store_table, local_address, window_start, coalesce(window_start, receive_time, stored_at) AS row_time,
+           count(*) AS stored_rows,
+           max(COLUMNS(['appearance', 'bytes_received', 'bytes_sent'])) FILTER (window_start IS NOT NULL)
+    FROM stored GROUP BY ALL
+)
+SELECT store_table, local_address, date_trunc('hour', row_time) AS hour_start,
+       row_time < TIMESTAMP '2019-12-28 18:00:00' AS archived, sum(stored_rows)::BIGINT AS stored_rows,
+       coalesce(sum(if(store_table = 'threat_store', stored_rows, appearance)), 0)::BIGINT AS appearance,
+       coalesce(sum(bytes_received), 0)::BIGINT AS bytes_received, coalesce(sum(bytes_sent), 0)::BIGINT AS bytes_sent
+FROM minutes GROUP BY ALL
+"""

@@ -125,7 +125,8 @@ class VersionedTable:
         return self._versions("version=*/_SUCCESS")
 
     def parts(self) -> list[str]:
-        return sorted(self._current_parts())
+        """The parts that have rows."""
+        return sorted(part for part, path in self._current_parts().items() if list_paths(self._spark, path, "part-*"))
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The current rows of all or some parts; none if nothing has been written yet."""

@@ -51,10 +51,15 @@ def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
     return received.select(F.col("timestamp").alias("arrived_at"), F.col("value").alias("line"))
 
 
-def file_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Lines of the text files that appear in a folder. A file must be complete when it appears."""
-    text = spark.readStream.options(**_FILE_OPTIONS).text(folder)
-    return text.select(F.col("_metadata.file_modification_time").alias("arrived_at"), F.col("value").alias("line"))
+def file_lines(spark: SparkSession, folder: str, after: int | None = None) -> DataFrame:
+    """Lines of the text files that appear in a folder, or of those changed ``after`` some epoch millisecond.
+
+    A file must be complete when it appears.
+    """
+    text, arrived_at = spark.readStream.options(**_FILE_OPTIONS).text(folder), F.col("_metadata.file_modification_time")
+    if after is not None:
+        text = text.where(arrived_at > F.timestamp_millis(F.lit(after)))
+    return text.select(arrived_at.alias("arrived_at"), F.col("value").alias("line"))
 
 
 def parquet_stream(spark: SparkSession, folder: str, schema: str) -> DataFrame:

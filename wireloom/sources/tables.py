@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
     "firewall_log": "message_id bigint, arrived_at timestamp, line string",
+    "fleet_log": "message_id bigint, arrived_at timestamp, line string",
     "flow_lines": "folder string, file_name string, line_no bigint, line string",
     "ldap_log": "log_dir string, file_name string, line_no bigint, line string",
     "site_flows": (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import UTC, tzinfo
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,7 +18,9 @@ from wireloom.streaming.landing import LandingZone
 from wireloom.streaming.runner import StreamRun
 
 
-def run_chain(lines: DataFrame, folder: str, ranges: Ranges, network: str = LOCAL_NETWORK) -> VectorStore:
+def run_chain(
+    lines: DataFrame, folder: str, ranges: Ranges, network: str = LOCAL_NETWORK, zone: tzinfo = UTC
+) -> VectorStore:
     """Drain a stream of firewall lines through all stages, which keep their files below ``folder``.
 
     Each stage resumes from its checkpoint or replaces its own range, so after a stop at any point, or when
@@ -29,7 +32,7 @@ def run_chain(lines: DataFrame, folder: str, ranges: Ranges, network: str = LOCA
     store = VectorStore(spark, f"{folder}/vectors")
     with StreamRun(spark, f"{folder}/checkpoints") as run:
         for log_type in LOG_TYPES:
-            start_ingest(run, lines, log_type, topics, network)
+            start_ingest(run, lines, log_type.logged_in(zone), topics, network)
     with StreamRun(spark, f"{folder}/checkpoints") as run:
         landed.start(run, partial(folder_messages, spark, topics.folder))
     store.refresh(landed.changelog(TRAFFIC), landed.changelog(THREAT), landed.threats(), ranges)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +19,29 @@ from wireloom.sources.streams import MESSAGE_SCHEMA
 from wireloom.streaming.lateness import ALLOWED_LATENESS, epoch_of_clock, with_clock
 from wireloom.streaming.runner import StreamRun
 
+AHEAD = "ahead_records"
+
+
+def guarded(log_type: LogType) -> LogType:
+    """The log type for a job that distrusts records which state a later time than that of their own arrival.
+
+    They count in the minute that they state, and also as AHEAD, but close no minute. So one fast clock cannot make the
+    records of all other hosts late.
+    """
+    return replace(log_type, measures=(*log_type.measures, AHEAD))
+
 
 def live_minute_totals(records: DataFrame, log_type: LogType, lateness: timedelta = ALLOWED_LATENESS) -> DataFrame:
     """Running totals per host and minute, to be published as updates.
 
     A minute is closed and forgotten once an earlier batch has brought a record from ``lateness`` after its end.
     """
-    timed = records.dropna(subset=log_type.timestamp_column)
+    timed, trusted = records.dropna(subset=log_type.timestamp_column), None
+    if AHEAD in log_type.measures:
+        trusted = F.col(log_type.timestamp_column) <= F.col("arrived_at")
+        timed = timed.withColumn(AHEAD, (~trusted).cast("bigint"))
     return (
-        with_clock(timed, log_type.timestamp_column, "clock", lateness)
+        with_clock(timed, log_type.timestamp_column, "clock", lateness, trusted)
         .groupBy(F.window("clock", "1 minute"), "local_address")
         .agg(*(total(measure).alias(measure) for measure in log_type.measures))
         .withColumn("window_unix_ts", epoch_of_clock("window.start"))
@@ -46,7 +61,7 @@ def start_ingest(
 
     The two outputs are separate queries, so each resumes by itself and one log type never holds up another.
     """
-    records = parse_records(lines.select("line"), log_type, network)
+    records = parse_records(lines, log_type, network)
     of_records, of_minutes = record_topic(log_type), minute_topic(log_type)
     totals = live_minute_totals(records, log_type, lateness)
     run.start(of_minutes.name, output.update(of_minutes.encode(totals), of_minutes.name))

@@ -16,10 +16,18 @@ ALLOWED_LATENESS = timedelta(minutes=10)
 _CLOCK_LEAD = 719_163 * DAY
 
 
-def with_clock(rows: DataFrame, time: str, clock: str, lateness: timedelta) -> DataFrame:
-    """Add a watermarked column ``clock`` that follows ``time``, to window and join on."""
+def with_clock(rows: DataFrame, time: str, clock: str, lateness: timedelta, trusted: Column | None = None) -> DataFrame:
+    """Add a watermarked column ``clock`` that follows ``time``, to window and join on.
+
+    With ``trusted``, only the rows that meet this condition move the watermark; it still applies to all.
+    """
     ahead = F.timestamp_seconds(F.unix_seconds(time) + _CLOCK_LEAD)
-    return rows.withColumn(clock, ahead).withWatermark(clock, interval(lateness))
+    if trusted is None:
+        return rows.withColumn(clock, ahead).withWatermark(clock, interval(lateness))
+    guarded = F.when(trusted, ahead).otherwise(F.timestamp_seconds(F.lit(0)))
+    marked = rows.withColumn(clock, guarded).withWatermark(clock, interval(lateness))
+    # Spark knows the column that the watermark applies to by its metadata.
+    return marked.withColumn(clock, ahead).withMetadata(clock, marked.schema[clock].metadata)
 
 
 def epoch_of_clock(clock: Column | str) -> Column:
