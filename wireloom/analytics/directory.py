@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wireloom.functions.times import HOUR, seconds_between
+from wireloom.functions.times import HOUR, seconds_between, utc_day
 from wireloom.operators.joins import join_null_safe
 from wireloom.operators.ordering import lower_median
 from wireloom.workspace import checkpointed
