@@ -66,4 +66,5 @@ def test_the_passes_over_a_chain_are_logarithmic_whatever_the_partitions(spark,
     chain = local_table(session, [(n, n + 1, n) for n in range(24)], "source int, host int, second bigint")
     with caplog.at_level(logging.INFO, "wireloom"):
         exposed = earliest_exposure(local_table(session, [(0, 0)], "host int, second bigint"), chain)
-    assert exposed.count() == 25 and "after 5 passes" in caplog.text
+    # They add 1, 2, 4, 8 and 9 hops, and the last finds nothing new.
+    assert exposed.count() == 25 and "after 6 passes" in caplog.text
