@@ -36,7 +36,7 @@ def witten_bell(training, text, order):
             return fallback(symbol)
         left_over = 1 - sum(kept.values()) / weight
         gain = sum(n * math.log((n - 1) / (weight - 1) / fallback(known) + left_over) for known, n in seen.items())
-        if gain <= math.log(seen.total()):
+        if gain <= math.log(followers[""].total()):
             return fallback(symbol)
         return kept.get(symbol, 0) / weight + left_over * fallback(symbol)
 

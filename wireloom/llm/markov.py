@@ -75,7 +75,7 @@ def _useful_shares(grams: np.ndarray, counts: np.ndarray, seen: np.ndarray, kind
     """Each gram's share of its context, which was ``seen`` so often before so many ``kinds`` of symbol.
 
     A context is used only if it predicts its own occurrences, each left out in turn, better than the next shorter
-    one does, by more than chance. The shares of all others are 0.
+    one does, by more than it takes to name one of all places. The shares of all other contexts are 0.
     """
     shares, probability = counts / (seen + kinds), np.zeros(len(grams))
     shorter = grams >> 2 * _SYMBOL_BITS << _SYMBOL_BITS | grams % 2**_SYMBOL_BITS
@@ -87,7 +87,7 @@ def _useful_shares(grams: np.ndarray, counts: np.ndarray, seen: np.ndarray, kind
         left_out = (counts[at] - 1) / (seen[at] + kinds[at] - 1) + left_over * fallback
         rare = seen[at] - np.bincount(context, counts[at])[context]
         gain = np.bincount(context, counts[at] * np.log(left_out / fallback))[context] + rare * np.log(left_over)
-        useful = gain > np.log(seen[at])
+        useful = gain > np.log(seen.max(initial=1))
         probability[at] = np.where(useful, shares[at] + left_over * fallback, fallback)
         shares[at] *= useful
     return shares
