@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from wireloom.llm.near_duplicates import drop_near_duplicates
 from wireloom.llm.packing import pack_documents
 from wireloom.llm.quality import keep_quality
 from wireloom.llm.tokens import Vocabulary
+from wireloom.session import build_session
 from wireloom.workspace import Scratch, materialized
 
 
@@ -59,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             scratch.discard(*written)
             written = [docs]
         return materialized(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--tables", required=True, help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("--output", required=True, help="new Parquet table for the packed pieces")
+    args = parser.parse_args()
+    run(build_session("corpus pipeline"), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
