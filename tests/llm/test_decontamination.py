@@ -48,7 +48,8 @@ def test_suffixes_are_sorted(symbols):
 def test_hits_equal_those_of_a_plain_scan(spark, sizes):
     chance = random.Random(4)
     babble = [" ".join(chance.choices(["a", "B,", "é", "d-"], k=chance.randint(0, 40))) for _ in range(70)]
-    odd_items = [(50, None), (51, "?!"), (None, "GREATEST"), (52, "x"), (52, "x"), (53, "a " * 9), (54, prose("long", 30_000))]
+    odd_items = [(50, None), (51, "?!"), (None, "GREATEST"), (52, "x"), (52, "x"), (53, "a " * 9)]
+    odd_items.append((54, prose("long", 30_000)))
     items = [*enumerate(babble[:12]), *odd_items]
     records = [*enumerate([*babble[10:], "a " * 30]), *odd_rows()]
     found = contamination(verbatim_matches(documents(spark, records), benchmark(spark, items), 6, **sizes))
@@ -61,7 +62,8 @@ def test_longest_matches_are_located_and_their_documents_dropped(spark):
     texts = [["intro", *item[3:15]], [*item[:10], "gap", *item[20:]], item[:9], item[9:14]]
     docs, items = documents(spark, enumerate(map(" ".join, texts))), benchmark(spark, [(7, " ".join(item))])
     matches = verbatim_matches(docs, items)
-    assert rows(matches.dropna(), "doc_id", "item_start", "start", "length") == [(0, 3, 1, 12), (1, 0, 0, 10), (1, 20, 11, 20)]
+    located = rows(matches.dropna(), "doc_id", "item_start", "start", "length")
+    assert located == [(0, 3, 1, 12), (1, 0, 0, 10), (1, 20, 11, 20)]
     assert rows(leaked_items(matches)) == [("7", 20, 20, 1, 11, 2)]
     clean = drop_contaminated(docs, items)
     assert rows(clean, "doc_id") == [(2,), (3,)]

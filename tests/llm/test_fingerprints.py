@@ -25,7 +25,8 @@ def shingles(text):
 
 
 def sketched_pairs(spark, pairs, sketcher=Sketcher()):
-    table = local_table(spark, [(place, *pair) for place, pair in enumerate(pairs)], "place int, one string, other string")
+    numbered = [(place, *pair) for place, pair in enumerate(pairs)]
+    table = local_table(spark, numbered, "place int, one string, other string")
     return table.withColumns({name: sketcher.sketch(name) for name in ("one", "other")})
 
 

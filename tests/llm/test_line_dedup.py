@@ -23,7 +23,8 @@ def within(one, other, edits):
     if abs(len(one) - len(other)) > edits:
         return False
     same = next((place for place, (a, b) in enumerate(zip(one, other)) if a != b), None)
-    return same is None or any(within(one[same + a :], other[same + b :], edits - 1) for a, b in ((1, 1), (1, 0), (0, 1)))
+    steps = ((1, 1), (1, 0), (0, 1))
+    return same is None or any(within(one[same + a :], other[same + b :], edits - 1) for a, b in steps)
 
 
 def compared_with_all(texts, rules):

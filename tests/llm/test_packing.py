@@ -50,7 +50,8 @@ def test_pieces_spell_all_documents_in_order(spark, vocabulary, encode, rules):
     pieces = packed.orderBy("sequence_id", "offset").collect()
     expected = {doc_id: [*encode(text), 0] for doc_id, text in settled(records).items()}
     assert [doc_id for doc_id, _ in groupby(piece.doc_id for piece in pieces)] == list(expected)
-    assert ids_of(b"".join(piece.token_ids for piece in pieces)) == [token for ids in expected.values() for token in ids]
+    stream = [token for ids in expected.values() for token in ids]
+    assert ids_of(b"".join(piece.token_ids for piece in pieces)) == stream
     for piece in pieces:
         assert ids_of(piece.token_ids) == expected[piece.doc_id][piece.start : piece.start + piece.length]
         assert piece.doc_tokens == len(expected[piece.doc_id])
@@ -73,7 +74,8 @@ def test_the_penalty_decides_between_padding_and_cutting_at_a_sentence(spark, vo
 
 
 def test_the_query_pads_little(spark, data_dir):
-    tokens, sequences = queries.packed_pieces(spark, data_dir).agg(F.sum("length"), F.count_distinct("sequence_id")).first()
+    pieces = queries.packed_pieces(spark, data_dir)
+    tokens, sequences = pieces.agg(F.sum("length"), F.count_distinct("sequence_id")).first()
     assert tokens / (1024 * sequences) >= 0.97
 
 

@@ -56,7 +56,7 @@ def staff_notes():
 
 def test_entities_equal_those_of_the_plain_patterns(spark):
     chance = random.Random(10)
-    bits = ["a@b.c", "_", "@", ".", "-", " ", "+", "(", "1.2", "256", "007", "4111 1111 1111 1111", "+1 555", "\U0001f600", "\n"]
+    bits = ["a@b.c", *"_@.- +(", "1.2", "256", "007", "4111 1111 1111 1111", "+1 555", "\U0001f600", "\n"]
     records = [*((n, "".join(chance.choices(bits, k=30))) for n in range(900)), *odd_rows()]
     found = find_personal_data(documents(spark, records)).collect()
     entities = {row.doc_id: [tuple(span[:3]) for span in row.spans if span.kind != TERM] for row in found}

@@ -28,7 +28,7 @@ def test_a_weight_is_the_ratio_of_the_two_models(spark):
 
 
 def test_draws_are_in_proportion_to_the_weights_and_repeatable(spark):
-    weights = spark.range(60_000).select(F.col("id").alias("doc_id"), F.log(1 + 2 * (F.col("id") % 2)).alias("log_weight"))
+    weights = spark.range(60_000).select("id", F.log(1 + 2 * (F.col("id") % 2))).toDF("doc_id", "log_weight")
     drawn = rows(gumbel_top_k(weights, 2000).where("selected"), "doc_id")
     assert len(drawn) == 2000
     assert sum(doc_id % 2 for (doc_id,) in drawn) / 2000 == pytest.approx(0.75, abs=0.03)

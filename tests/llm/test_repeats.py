@@ -55,7 +55,7 @@ def test_transform_and_common_prefixes_are_those_of_the_sorted_suffixes(strings,
 def test_removed_bytes_equal_those_from_counting_every_window(spark, rules):
     chance, passage, window = random.Random(9), prose("passage", 200), rules.window
     quoting = [
-        prose(n, chance.randint(0, 30)) + passage[(at := chance.randrange(300)) : at + chance.randrange(3 * window)] + "|"
+        prose(n, chance.randint(0, 30)) + passage[chance.randrange(300) :][: chance.randrange(3 * window)] + "|"
         for n in range(120)
     ]
     exact, short = (prose(seed, 99).replace("é", "e") for seed in ("exact", "short"))

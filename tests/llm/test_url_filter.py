@@ -24,7 +24,8 @@ def pages(spark, records):
 def witten_bell(training, text, order):
     def grams(line):
         padded = "^" * order + line + "$"
-        return [[(padded[end - back : end], padded[end]) for back in range(order + 1)] for end in range(order, len(padded))]
+        ends = range(order, len(padded))
+        return [[(padded[end - back : end], padded[end]) for back in range(order + 1)] for end in ends]
 
     def probability(context, symbol):
         def fallback(wanted):

@@ -113,7 +113,8 @@ class _Flattener:
         self._pending.append(part.get("text") or "")
 
     def visit_image(self, part: Mapping) -> None:
-        patches = (math.ceil(_amount(part.get(side)) / self._template.image_patch_pixels) for side in ("width", "height"))
+        sides = (_amount(part.get(side)) for side in ("width", "height"))
+        patches = (math.ceil(pixels / self._template.image_patch_pixels) for pixels in sides)
         self._attach("image", part, math.prod(patches))
 
     def visit_audio(self, part: Mapping) -> None:

@@ -66,7 +66,9 @@ def _maximal_matches(
     return first[0], first[1], end[0] - first[0]
 
 
-def _search(benchmark: Broadcast, window: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _search(
+    benchmark: Broadcast, window: int, shard_bytes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     item_ids, item_words, item_bounds = benchmark.value
     needed = np.minimum(np.diff(item_bounds), window)
     suffix_counts = np.where(needed > 0, np.diff(item_bounds) - needed + 1, 0)
@@ -156,7 +158,7 @@ def contamination(matches: DataFrame) -> DataFrame:
 
 
 def leaked_items(matches: DataFrame) -> DataFrame:
-    """Sum up :func:`verbatim_matches` per item: its longest match in any shard, where it first is, and ``documents``."""
+    """Sum up :func:`verbatim_matches` per item: its longest match in any shard, that one's place, and ``documents``."""
     longest = F.min_by(
         F.struct("length", "item_start", "doc_id", "start"), F.struct(-F.col("length"), "doc_id", "start", "item_start")
     )

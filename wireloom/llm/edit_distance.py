@@ -76,7 +76,7 @@ def _match_masks(rows: Column, columns: Column, start: Column, count: Column, li
     def masks(nearby: Column) -> Column:
         def mask(character: Column, place: Column) -> Column:
             top = start + place - limit - first_row
-            bits = [F.when(F.get(nearby, top + bit) == character, 1 << bit).otherwise(0) for bit in range(2 * limit + 1)]
+            bits = [F.when(F.get(nearby, top + row) == character, 2**row).otherwise(0) for row in range(2 * limit + 1)]
             return sum(bits[1:], bits[0])
 
         return F.transform(F.split(F.substring(columns, start + 1, count), ""), mask)

@@ -176,7 +176,7 @@ def _near_repeats(firsts: DataFrame, texts: DataFrame, rules: LineRules, scratch
 
 
 def _kept_lines(docs: DataFrame, rules: LineRules) -> DataFrame:
-    """Per document with a line that is new to the corpus: ``n_distinct`` of these, and the numbers of those ``kept``."""
+    """Per document with lines that are new to the corpus: ``n_distinct`` of these, and the numbers of the ``kept``."""
     texts = docs.select("doc_id", "text")
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
         firsts = scratch.keep(_first_occurrences(texts, rules))

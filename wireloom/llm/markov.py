@@ -71,7 +71,9 @@ class MarkovModel:
         return np.bincount(owner, np.log(probability)) / np.bincount(owner)
 
 
-def _useful_shares(grams: np.ndarray, counts: np.ndarray, seen: np.ndarray, kinds: np.ndarray, order: int) -> np.ndarray:
+def _useful_shares(
+    grams: np.ndarray, counts: np.ndarray, seen: np.ndarray, kinds: np.ndarray, order: int
+) -> np.ndarray:
     """Each gram's share of its context, which was ``seen`` so often before so many ``kinds`` of symbol.
 
     A context is used only if it predicts its own occurrences, each left out in turn, better than the next shorter

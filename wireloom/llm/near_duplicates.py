@@ -200,7 +200,8 @@ def near_duplicate_groups(
     with Scratch(docs.sparkSession, "near-duplicates") as scratch:
         sketches = scratch.keep(map_chunks(texts, partial(_sketches, similarity), schema))
         equal_sets = sketches.where(F.col("n_shingles") > 0).groupBy("digest", "n_shingles")
-        originals = scratch.keep(equal_sets.agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature")))
+        first_of_each = equal_sets.agg(F.min("doc_id").alias("doc_id"), F.first("signature").alias("signature"))
+        originals = scratch.keep(first_of_each)
         groups = _groups(texts, originals.drop("digest"), similarity, shingles_per_block, scratch)
         names = groups.groupBy("leader").agg(F.min("doc_id").alias("component_id"))
         by_set = originals.join(join_lookup(groups, names, ["leader"]), "doc_id", "left").select(

@@ -74,8 +74,8 @@ class DisclosureRules:
     """A term goes if it carries at least ``max_disclosure`` of the information in an entity; 1 is all of it.
 
     A term occurs with an entity if it is within ``context_chars`` of it, with no other match of the same pattern
-    between. Pairs seen in fewer than ``min_texts`` different texts are taken for chance, since any word that occurs once
-    would else disclose its neighbours in full. A term's generalisation is its first ``stem_chars`` letters.
+    between. Pairs seen in fewer than ``min_texts`` different texts are taken for chance, since any word that occurs
+    once would else disclose its neighbours in full. A term's generalisation is its first ``stem_chars`` letters.
     """
 
     max_disclosure: float = 0.95
@@ -138,7 +138,8 @@ def entity_mentions(texts: DataFrame, rules: DisclosureRules = DisclosureRules()
 
 def term_counts(texts: DataFrame) -> DataFrame:
     """The number of documents, ``n_term``, with each ``term``: a run of letters, lower-cased."""
-    return texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
+    held = texts.select(F.explode(_terms(F.col("text"))).alias("term"))
+    return held.groupBy("term").agg(F.count("*").alias("n_term"))
 
 
 def revealing_terms(
@@ -234,7 +235,7 @@ def _masked(text: Column, spans: Column) -> Column:
 def sanitise(docs: DataFrame, rules: DisclosureRules = DisclosureRules()) -> DataFrame:
     """The documents with all that :func:`find_personal_data` finds replaced in ``text``.
 
-    Adds or replaces ``spans``, which refer to the original text. A null text stays null, and other columns pass through.
+    Adds or replaces ``spans``, which refer to the original text. A null text stays null; other columns pass through.
     """
     docs = distinct_documents(docs)
     return with_facts(

@@ -125,7 +125,8 @@ def _fragments(window: int, anchor_length: int, pieces: pa.RecordBatch) -> Colum
 
 def _with_shared_anchor(fragments: DataFrame) -> DataFrame:
     sightings = fragments.groupBy("anchor").agg(F.sum(1 + F.col("periodic").cast("int")).alias("sightings"))
-    return join_lookup(fragments.drop("periodic"), sightings.where("sightings > 1").select("anchor"), ["anchor"], "semi")
+    shared = sightings.where("sightings > 1").select("anchor")
+    return join_lookup(fragments.drop("periodic"), shared, ["anchor"], "semi")
 
 
 def _to_compare(variants: DataFrame, pieces: DataFrame) -> DataFrame:
