@@ -101,7 +101,8 @@ def test_live_counts(run, stored, tmp_path):
 
 
 def test_resumed_sliding_counts_print_every_window(spark, run, tmp_path):
-    console, printed = getattr(getattr(spark._jvm.scala, "Console$"), "MODULE$"), spark._jvm.java.io.ByteArrayOutputStream()
+    console = getattr(getattr(spark._jvm.scala, "Console$"), "MODULE$")
+    printed = spark._jvm.java.io.ByteArrayOutputStream()
     usual = console.out()
     console.setOutDirect(spark._jvm.java.io.PrintStream(printed))
     try:
@@ -231,10 +232,13 @@ def test_a_discovered_set_with_a_saved_dictionary(spark, run, stored, tmp_path):
 
 def test_moving_the_held_out_day_leaves_each_day_in_one_split(run, stored, tmp_path):
     for day in (29, 30):
-        write_lines(tmp_path / "flows" / f"f_t_10-{day}.csv", [flow_line("site_ip_1", "out", f"2019/10/{day} 00:03:00")])
+        line = flow_line("site_ip_1", "out", f"2019/10/{day} 00:03:00")
+        write_lines(tmp_path / "flows" / f"f_t_10-{day}.csv", [line])
+    build = "discovered-set --input @/flows --dictionaries @/names --samples @/set --year 2019"
     for day in (29, 30):
-        run(f"discovered-set --input @/flows --dictionaries @/names --samples @/set --year 2019 --test-days 2019-10-{day}")
-    assert rows(stored("set"), "sample_day", "split_name") == [(date(2019, 10, 29), "train"), (date(2019, 10, 30), "test")]
+        run(f"{build} --test-days 2019-10-{day}")
+    splits = rows(stored("set"), "sample_day", "split_name")
+    assert splits == [(date(2019, 10, 29), "train"), (date(2019, 10, 30), "test")]
 
 
 def test_a_capped_dictionary_keeps_the_busiest_hosts(run, stored, tmp_path):

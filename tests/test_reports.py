@@ -83,7 +83,9 @@ def test_ldap_peak_concurrency(report):
     spans = [("30 23:00:00", "31 09:10:00"), ("31 09:10:00", "31 09:10:00"), ("31 09:20:00", "31 09:19:59")]
     spans += [("31 09:30:00", "31 09:59:59"), ("31 09:40:00", "31 09:41:00"), ("31 10:00:00", "31 10:00:01")]
     lines = [
-        line for n, (start, end) in enumerate(spans) for line in (opened(n, time=f"Dec {start}"), closing(n, f"Dec {end}"))
+        line
+        for n, (start, end) in enumerate(spans)
+        for line in (opened(n, time=f"Dec {start}"), closing(n, f"Dec {end}"))
     ]
     records = [{"log_dir": "s", "file_name": "log.1", "line_no": n, "line": line} for n, line in enumerate(lines, 1)]
     assert report(directory.ldap_peak_concurrency, "ldap_log", records) == [

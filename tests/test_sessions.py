@@ -78,7 +78,7 @@ def test_running_sessions_survive_deliveries_restarts_and_retries(spark, tmp_pat
 
 @pytest.mark.parametrize("block_lines", [2, 1000])
 def test_an_attempt_is_the_first_bind_of_an_operation_and_the_first_result_after_it(spark, block_lines):
-    first = [bound(1, "early"), opened(1), answered(1, 1), bound(1, "a"), bound(1, "b"), answered(1, 49), answered(1, 2)]
+    first = [bound(1, "x"), opened(1), answered(1, 1), bound(1, "a"), bound(1, "b"), answered(1, 49), answered(1, 2)]
     unanswered = [closing(1), opened(1), bound(1, "c"), closing(1), answered(1, 3)]
     unclosed = [opened(1, "192.0.2.2"), opened(1, "192.0.2.3"), bound(1, "d"), answered(1, 4, operation=1), answered(1)]
     numbered = enumerate([*first, *unanswered, *unclosed], 1)
@@ -144,7 +144,8 @@ def test_servers_whose_folders_share_a_name_stay_apart(spark, tmp_path):
         lines = [opened(1, f"192.0.2.{number}"), bound(1, f"u{number}"), closing(1)]
         write_lines(tmp_path / f"s{number}" / "ldap" / "ldap.log.1", lines)
     output = str(tmp_path / "daily")
-    main(["ldap-sessions", "--logs", f"{tmp_path}/s1/ldap", f"{tmp_path}/s2/ldap", "--output", output, *DIRECTORY], spark)
+    servers = [f"{tmp_path}/s1/ldap", f"{tmp_path}/s2/ldap"]
+    main(["ldap-sessions", "--logs", *servers, "--output", output, *DIRECTORY], spark)
     found = rows(read_daily_sessions(spark, output), "log_dir", "source_ip", "cn")
     assert found == [("s1/ldap", "192.0.2.1", "u1"), ("s2/ldap", "192.0.2.2", "u2")]
 

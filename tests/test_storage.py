@@ -64,7 +64,8 @@ def test_a_dictionary_grows_without_changing_an_index(spark, tmp_path):
 def test_expiry_that_is_interrupted_or_repeated_loses_nothing_and_counts_nothing_twice(spark, tmp_path):
     store, hour = ExpiringStore(spark, str(tmp_path)), timedelta(hours=1)
     minutes = ["2020-06-29 09:00", "09:00:00", "09:00:00", "09:30:00", "09:45:00"]
-    store.add("traffic_changelog", delivery(spark, *(("12:00:00", at_, n, None, 1) for n, at_ in enumerate(minutes, 1))))
+    versions = (("12:00:00", minute, count, None, 1) for count, minute in enumerate(minutes, 1))
+    store.add("traffic_changelog", delivery(spark, *versions))
 
     def contents():
         archived = rows(store.archive(), "hour_start", "stored_rows", "appearance", "bytes_received")

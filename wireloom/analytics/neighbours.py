@@ -161,7 +161,11 @@ def nearest_neighbours(
     # A host whose cell is too small to bound its search looks everywhere.
     reach = F.coalesce(thoroughness * F.sqrt(2 - 2 * F.col("similarity")), F.lit(2.0))
     bounded = at_home.join(last, "entity", "left").select(
-        "entity", "unit", reach.alias("reach"), F.nvl("similarity", "to_beat").alias("to_beat"), F.col("cell").alias("home")
+        "entity",
+        "unit",
+        reach.alias("reach"),
+        F.nvl("similarity", "to_beat").alias("to_beat"),
+        F.col("cell").alias("home"),
     )
     abroad = _routed(bounded, regions, centres, searchers_per_task).where(F.col("cell") != F.col("home"))
     return _top(near.drop("neighbour_rank").union(search(abroad)), count).select(*result)

@@ -64,7 +64,8 @@ def _prefixes(peers: DataFrame, threshold: Fraction) -> DataFrame:
         .groupBy("leader")
         .agg(F.max(popularity).alias("boundary"))
     )
-    return join_lookup(peers, limits, ["leader"]).where(popularity.between(2, F.col("boundary"))).select("leader", "peer")
+    rarest = join_lookup(peers, limits, ["leader"]).where(popularity.between(2, F.col("boundary")))
+    return rarest.select("leader", "peer")
 
 
 def _band_buckets(peers: DataFrame, threshold: Fraction) -> DataFrame:

@@ -1,7 +1,7 @@
 """How far a critical threat could have spread through later connections between local hosts.
 
-Exposure travels along *routes*: if ``source`` is exposed ``by`` some second, ``host`` is exposed at ``second``. A contact
-is a route of one hop, and a shortcut is one of many.
+Exposure travels along *routes*: if ``source`` is exposed ``by`` some second, ``host`` is exposed at ``second``.
+A contact is a route of one hop, and a shortcut is one of many.
 """
 
 from __future__ import annotations
@@ -27,15 +27,17 @@ def _exposure_of(hosts: DataFrame, count: int, end: str) -> DataFrame:
 
 
 def _taken(routes: DataFrame, sources: DataFrame, name: str) -> DataFrame:
-    return routes.join(sources, "source").where(F.col("since") <= F.col("by")).select("host", F.col("second").alias(name))
+    in_time = routes.join(sources, "source").where(F.col("since") <= F.col("by"))
+    return in_time.select("host", F.col("second").alias(name))
 
 
 def _still_useful(routes: DataFrame, targets: DataFrame) -> DataFrame:
-    return routes.join(targets, "host", "left").where(F.nvl(F.col("second") < F.col("since"), F.lit(True))).drop("since")
+    improves = F.col("since").isNull() | (F.col("second") < F.col("since"))
+    return routes.join(targets, "host", "left").where(improves).drop("since")
 
 
 def _relays(contacts: DataFrame) -> DataFrame:
-    """Per host and second, one contact whose source had itself just been contacted, with that earlier time as ``by``."""
+    """Per host and second, one contact whose source had itself just been contacted, with that time as ``by``."""
     arrivals = contacts.select(F.col("host").alias("source"), "second", F.col("second").alias("by")).distinct()
     relayed = join_latest(contacts.drop("by"), arrivals, "source", "second", DAY).dropna(subset="by")
     promptest = relayed.groupBy("host", "second").agg(F.max(F.struct("by", "source")).alias("before"))

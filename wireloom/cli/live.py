@@ -39,8 +39,8 @@ _HOSTS = Option("--hosts", "text file with one listed host per line", required=T
 _LATENESS = Option("--lateness", "seconds by which a record may be late", type=seconds, default="600")
 _FORGET = Option("--lateness", "seconds after which a window is closed; never if left out", type=seconds)
 _SHARDS = (
-    Option("--traffic-shards", "tasks for one session's traffic; fixed at first start", type=int, default=Shards.traffic),
-    Option("--threat-shards", "tasks for one session's threats; fixed at first start", type=int, default=Shards.threat),
+    Option("--traffic-shards", "tasks for a session's traffic; fixed at first start", type=int, default=Shards.traffic),
+    Option("--threat-shards", "tasks for a session's threats; fixed at first start", type=int, default=Shards.threat),
 )
 _ROTATED = Option("--logs", "glob of the rotated files, one folder per server", required=True)
 _PERIODS = Option("--periods", "new Parquet table for all periods; without it the first are printed")
@@ -57,7 +57,7 @@ _RUN = (
 def open_lines(spark: SparkSession, source: str, newest_marker: str | None = None) -> DataFrame:
     """The stream of raw lines that a ``--source`` names.
 
-    With ``newest_marker``, a first start passes over what is there already. For a folder, that point is kept in this file.
+    With ``newest_marker``, a first start passes over what is there already. For a folder, this file keeps that point.
     """
     if source.startswith(_KAFKA):
         servers, topic = source.removeprefix(_KAFKA).split("/", 1)
@@ -106,10 +106,13 @@ def _flows(spark: SparkSession, args: Namespace) -> DataFrame:
 @command(options.LOG_TYPE, _LINES, _OUTPUT, options.NETWORK, options.TIME_ZONE, _LATENESS, _GUARD, _START, *_RUN)
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Publish firewall lines as records and as a changelog of per-host minute totals."""
-    lines = open_lines(spark, args.source, f"{args.checkpoints}/{args.type}.start" if args.start_at == "newest" else None)
-    log_type, output = options.site_log_type_of(args), open_output(args.output)
+    marker = f"{args.checkpoints}/{args.type}.start" if args.start_at == "newest" else None
+    lines, output = open_lines(spark, args.source, marker), open_output(args.output)
+    log_type = options.site_log_type_of(args)
+    if args.guard_clocks:
+        log_type = guarded(log_type)
     with _run(spark, args) as run:
-        start_ingest(run, lines, guarded(log_type) if args.guard_clocks else log_type, output, args.network, args.lateness)
+        start_ingest(run, lines, log_type, output, args.network, args.lateness)
 
 
 @command(options.LOG_TYPE, _LINES, _OUTPUT, options.NETWORK, options.TIME_ZONE, *_RUN)

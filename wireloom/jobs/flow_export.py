@@ -49,10 +49,11 @@ class Pseudonyms:
         self._network = network
 
     def extend(self, sightings: DataFrame) -> DataFrame:
-        """Number the new addresses of each kind on from the saved ones, by their first ``file_day`` and then by name."""
+        """Number each kind's new addresses on from the saved ones, by their first ``file_day`` and then by name."""
         saved = grown = self._table.read()
         first_days = sightings.dropna().groupBy("address").agg(F.min("file_day").alias("file_day"))
-        new, local = checkpointed(first_days.join(saved, "address", "left_anti")), is_local(F.col("address"), self._network)
+        new = checkpointed(first_days.join(saved, "address", "left_anti"))
+        local = is_local(F.col("address"), self._network)
         for marker, of_kind in ((ENTITY_MARKER, local), (PEER_MARKER, ~local)):
             taken = saved.where(F.col("pseudonym").startswith(marker)).count()
             added = numbered(new.where(of_kind), ["file_day", "address"], "number", first=taken + 1)

@@ -25,7 +25,8 @@ def store_records(
     """Write the records of one log type to a new table, and return it. ``by_day`` lets time ranges skip folders."""
     records = parse_records(lines, log_type, network, quoted=quoted)
     if by_day:
-        return write_new_table(records.withColumn(DAY_PARTITION, utc_day(log_type.timestamp_column)), path, DAY_PARTITION)
+        dated = records.withColumn(DAY_PARTITION, utc_day(log_type.timestamp_column))
+        return write_new_table(dated, path, DAY_PARTITION)
     return write_new_table(records, path)
 
 

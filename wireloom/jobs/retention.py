@@ -36,7 +36,8 @@ def _summed(parts: DataFrame) -> DataFrame:
 
 def hourly_totals(rows: DataFrame, table: str) -> DataFrame:
     """Per host and hour, the ``stored_rows`` and their measures. Of a minute's versions, the greatest values count."""
-    keys = [F.lit(table).alias("store_table"), "local_address", period_start(_row_time(table), HOUR).alias("hour_start")]
+    hour = period_start(_row_time(table), HOUR).alias("hour_start")
+    keys = [F.lit(table).alias("store_table"), "local_address", hour]
     measures = dict.fromkeys(TRAFFIC.measures, F.lit(0))
     if "window_start" in rows.columns:
         keys.append("window_start")

@@ -90,8 +90,8 @@ def build_discovered_set(
 ) -> DataFrame:
     """Write and check the samples of every entity of a dictionary, and return them while still sparse.
 
-    ``minutes`` are stored :func:`file_minutes`. The days are those of the listed ``files``, by default the ones that hold
-    a flow. Labels are stored as index and width, since spelt out they would grow with the square of the entities;
+    ``minutes`` are stored :func:`file_minutes`. The days are those of the listed ``files``, by default the ones that
+    hold a flow. Labels are stored as index and width, since spelt out they would grow with the square of the entities;
     :func:`read_samples` makes them one-hot.
     """
     dated = DatedFiles((minutes if files is None else files).select("file_name"), spec.calendar)

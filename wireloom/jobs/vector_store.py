@@ -75,7 +75,9 @@ class VectorStore:
         stored = parquet_stream(self.spark, self._path(log_type.name), vector_topic(log_type).schema)
         return stored.dropna(subset="start")
 
-    def _replace(self, vectors: DataFrame, table: str, ranges: Ranges, options: Mapping[str, str] | None = None) -> None:
+    def _replace(
+        self, vectors: DataFrame, table: str, ranges: Ranges, options: Mapping[str, str] | None = None
+    ) -> None:
         write = partial(replace_partitions, options=options)
         path = self._path(table)
         if not isinstance(ranges, TimeRange):

@@ -21,7 +21,7 @@ def external_peers(flows: DataFrame, marker: str = ENTITY_MARKER) -> DataFrame:
 
 
 def indexed(names: DataFrame, first: int = 0) -> DataFrame:
-    """Number the distinct names of the first column as ``<name>_index``, by any further columns and then by code point."""
+    """Number the first column's distinct names as ``<name>_index``, by any further columns and then by code point."""
     name, *ranks = names.columns
     index = f"{name}_index"
     return numbered(names, [*ranks, name], index, first).select(name, F.col(index).cast("int"))

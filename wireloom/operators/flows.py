@@ -174,7 +174,8 @@ def file_minutes(flows: DataFrame, measures: Sequence[str], marker: str = ENTITY
     source, destination = (F.when(F.col(end).contains(marker), F.col(end)) for end in ("source_ip", "dest_ip"))
     ends = F.when(source != destination, F.array(source, destination)).otherwise(F.array(F.nvl(source, destination)))
     minute = F.when(F.col("entity").isNotNull(), period_start("start_time", MINUTE)).alias("start_time")
-    return flows.withColumn("entity", F.explode(ends)).groupBy("file_name", "entity", minute).agg(*measure_sums(measures))
+    attributed = flows.withColumn("entity", F.explode(ends))
+    return attributed.groupBy("file_name", "entity", minute).agg(*measure_sums(measures))
 
 
 def network_minute_totals(flows: DataFrame) -> DataFrame:

@@ -193,7 +193,8 @@ def login_attempts(events: DataFrame, logins: DataFrame, block_lines: int = BLOC
         later = join_lookup(cut.where(_is(kind)), earlier, keys).where(place > F.col("first.place"))
         return later.groupBy(*stretch, "operation").agg(F.min(F.struct(place.alias("place"), *details)).alias("first"))
 
-    opens = cut.where(_is(OPEN)).groupBy(*stretch).agg(F.min(F.struct(place.alias("place"), "source_ip")).alias("first"))
+    first_open = F.min(F.struct(place.alias("place"), "source_ip")).alias("first")
+    opens = cut.where(_is(OPEN)).groupBy(*stretch).agg(first_open)
     binds = first_after(opens, stretch, BIND, "first.source_ip", "event_time", "account")
     details = ("first.source_ip", "first.event_time", "first.account")
     return first_after(binds, [*stretch, "operation"], RESULT, *details, "code").select(*details, "first.code")

@@ -85,10 +85,11 @@ def sparse_slot_rows(samples: DataFrame, value: str, length: int) -> DataFrame:
     """:func:`slot_rows` of a sparse ``series`` column. Only a series whose filler is not 0 is spelt out."""
     series = F.col("series")
     slots, values, filled = series["slots"], series["values"], series["filler"] != 0
-    has_first = F.get(slots, 0) == 0
+    first_is_silent = ~F.get(slots, 0).eqNullSafe(0)
+    slots, values = (F.when(first_is_silent, F.array_prepend(part, 0)).otherwise(part) for part in (slots, values))
     listed = F.arrays_zip(
-        F.when(filled, F.sequence(F.lit(0), F.lit(length - 1))).when(has_first, slots).otherwise(F.array_prepend(slots, 0)),
-        F.when(filled, full_vector(series, length)).when(has_first, values).otherwise(F.array_prepend(values, 0.0)),
+        F.when(filled, F.sequence(F.lit(0), F.lit(length - 1))).otherwise(slots),
+        F.when(filled, full_vector(series, length)).otherwise(values),
     )
     rows = samples.select(*samples.drop("series").columns, F.inline(listed).alias("slot", value))
     return rows.where((F.col("slot") == 0) | (F.col(value) != 0))

@@ -52,7 +52,8 @@ class SessionStream:
         depth = len(folders) - wild[0] if wild else 1
         ledger = VersionedTable(self.spark, ledger_folder, _LEDGER_SCHEMA)
         files = self._rotated_files(pattern)
-        found = local_table(self.spark, [self._identity(file, depth) for file in files], f"{_LEDGER_SCHEMA}, path string")
+        identities = [self._identity(file, depth) for file in files]
+        found = local_table(self.spark, identities, f"{_LEDGER_SCHEMA}, path string")
         key = found.columns[:-1]
         new = found.join(ledger.read(), key, "left_anti").dropDuplicates(key)
         paths = [glob_escaped(row.path) for row in new.collect()]
