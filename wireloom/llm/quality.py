@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wireloom.llm.batches import Columns, chunks, map_batches, map_chunks
+from wireloom.llm.batches import Columns, bounds_of, chunks, map_batches, map_chunks
 from wireloom.llm.corpus import distinct_documents, without
 from wireloom.llm.hashing import GOLDEN, WORDS_AND_MARKS, mix
 from wireloom.operators.ordering import numbered
@@ -89,15 +89,24 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
     return ranked.withColumn("selected", (F.col("rank") <= k) & F.col("gumbel_key").isNotNull())
 
 
+def _acceptable_count(weights: DataFrame, labelled: DataFrame) -> int:
+    """How many documents reach the log weight per token that best parts the good labelled ones from the bad, or 0."""
+    rate = F.try_divide("log_weight", "n_tokens")
+    known = weights.join(labelled, "doc_id").select(rate.alias("rate"), "good").dropna().toArrow().sort_by("rate")
+    rates, good = known["rate"].to_numpy(), known["good"].to_numpy()
+    rejected = np.argmin(bounds_of(np.where(good, 1, -1)))
+    cut = rates[max(rejected - 1, 0) : rejected + 1].mean() if len(rates) else 0
+    return weights.where(rate >= min(float(cut), 0.0)).count()
+
+
 def resample_by_quality(
     docs: DataFrame, labels: DataFrame, k: int | None = None, max_labelled: int = MAX_LABELLED, seed: int = 0
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_tokens``, ``log_weight``, ``gumbel_key``, ``rank`` and ``selected``.
 
     The target is the documents whose every label has ``quality`` 1 and none ``toxic`` 1, among at most
-    ``max_labelled`` labelled ones, picked by hash. The raw model counts all documents. By default ``k`` is the share
-    of the corpus that the labels call good, but no less than the documents that the target model explains at least as
-    well as the raw one.
+    ``max_labelled`` labelled ones, picked by hash. The raw model counts all documents. By default ``k`` is the
+    number of documents whose weight per token is like that of the good labelled ones, or not below 1.
 
     Labels without a quality are ignored, and without any target every text is selected. A null, empty or blank text
     never is. Texts of any length are read whole. Null and repeated ids are settled by :func:`distinct_documents`, and
@@ -111,11 +120,7 @@ def resample_by_quality(
     sample = materialized(known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled), "labelled-sample")
     target = docs.join(F.broadcast(sample.where(F.col("good") & ~F.col("toxic"))), "doc_id", "semi")
     weights = importance_weights(docs, target)
-    if k is None:
-        good_share = sample.agg(F.avg(F.col("good").cast("int"))).first()[0] or 0
-        weighed, favoured = weights.agg(F.count("log_weight"), F.count_if(F.col("log_weight") >= 0)).first()
-        k = max(round(good_share * weighed), favoured)
-    return gumbel_top_k(weights, k, seed)
+    return gumbel_top_k(weights, _acceptable_count(weights, sample) if k is None else k, seed)
 
 
 def keep_quality(docs: DataFrame, labels: DataFrame, k: int | None = None) -> DataFrame:
