@@ -72,7 +72,8 @@ def test_very_long_runs_neither_overflow_nor_stall(spark):
 
 def test_disclosure_is_mutual_information_over_information_content(spark):
     texts = documents(spark, [*staff_notes(), (99, "Marwick alone")])
-    found = revealing_terms(entity_mentions(texts), term_counts(texts), 100, DisclosureRules(max_disclosure=0.5))
+    rules = DisclosureRules(max_disclosure=0.5, min_texts=3)
+    found = revealing_terms(entity_mentions(texts), term_counts(texts), 100, rules)
     shared = math.log((4 / 100) / (4 / 100 * 5 / 100)) / math.log(100 / 4)
     assert rows(found) == [("marwick", pytest.approx(shared), "mar…"), ("zorblatt", 1.0, "[REMOVED]")]
 
@@ -80,7 +81,7 @@ def test_disclosure_is_mutual_information_over_information_content(spark):
 def test_revealing_terms_are_generalised_or_removed_everywhere_and_others_stay(spark):
     more = [(100, "\U0001f600 MARWICK, not Marwicks"), (101, "+4111 1111 1117 x"), (102, None), (103, "")]
     docs = documents(spark, [*staff_notes(), *more])
-    cleaned = sanitise(docs.withColumn("spans", docs.doc_id), DisclosureRules(max_disclosure=0.9))
+    cleaned = sanitise(docs.withColumn("spans", docs.doc_id), DisclosureRules(max_disclosure=0.9, min_texts=3))
     texts = dict(rows(cleaned, "doc_id", "text"))
     assert texts[0] == "Ask [REMOVED] at mar…: [EMAIL]"
     assert texts[4] == "Quillon is at [IP]"
@@ -89,6 +90,11 @@ def test_revealing_terms_are_generalised_or_removed_everywhere_and_others_stay(s
     assert_other_columns_untouched(cleaned)
 
 
+def test_by_default_a_name_goes_even_if_it_occurs_once(spark):
+    docs = documents(spark, enumerate(["Ask Quillon at 10.1.2.3", "Ask at the quilt shop", "Ask at the quilt fair"]))
+    assert rows(sanitise(docs), "doc_id", "text")[:2] == [(0, "Ask qui… at [IP]"), (1, "Ask at the quilt shop")]
+
+
 def test_an_empty_table(spark):
     assert sanitise(documents(spark, [])).collect() == []
 
@@ -102,3 +108,5 @@ def test_the_query_equals_the_plain_patterns(spark, data_dir):
         assert counts == [sum(span.startswith(kind) for span in expected) for kind in PLAIN_KINDS]
         assert digest == sha256(",".join(expected).encode()).hexdigest()
         assert set(expected) <= set(spans.split(","))
+    with_terms = [any(counts) for _, *counts, _, spans in found if TERM in spans]
+    assert with_terms.count(True) > 10 and with_terms.count(False) <= 2

@@ -74,13 +74,13 @@ class DisclosureRules:
     """A term goes if it carries at least ``max_disclosure`` of the information in an entity; 1 is all of it.
 
     A term occurs with an entity if it is within ``context_chars`` of it, with no other match of the same pattern
-    between. Pairs seen in fewer than ``min_texts`` different texts are taken for chance, since any word that occurs
-    once would else disclose its neighbours in full. A term's generalisation is its first ``stem_chars`` letters.
+    between. A word that occurs only beside an entity discloses it in full, even if it occurs once. To take that for
+    chance, ask for the pair in ``min_texts`` different texts. A term's generalisation is its first ``stem_chars``.
     """
 
     max_disclosure: float = 0.95
     context_chars: int = 64
-    min_texts: int = 3
+    min_texts: int = 1
     stem_chars: int = 3
 
 
