@@ -1,4 +1,7 @@
-"""Preparing text for language-model training: filtering, deduplication, decontamination, formatting and packing."""
+"""Preparing text for language-model training: filtering, deduplication, decontamination, formatting and packing.
+
+Every operator turns an empty table into an empty result with the usual columns.
+"""
 
 import sys
 

@@ -66,7 +66,11 @@ class Sketcher:
 
 
 def with_sketch(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> DataFrame:
-    """Add or replace ``sketch``, row by row and without a shuffle. Equal texts get equal sketches."""
+    """Add or replace ``sketch``, row by row and without a shuffle.
+
+    Equal texts get equal sketches, a null or empty text an empty one, and long texts are read whole. Repeated rows,
+    null ids and all other columns pass through, and an empty table stays empty.
+    """
     return docs.withColumn("sketch", sketcher.sketch("text"))
 
 
