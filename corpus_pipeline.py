@@ -1,4 +1,9 @@
-"""From raw documents to packed training sequences, in five stages that each work on what the one before kept."""
+"""From raw documents to packed training sequences, in five stages that each work on what the one before kept.
+
+Every stage leaves out rows without a ``doc_id``, takes the greatest text of rows that share one, reads long texts whole
+and turns an empty table into an empty one. All but the last pass any other columns through. Null and blank texts are
+rejected by the first stage; the others keep them, and packing makes each a lone end id.
+"""
 
 from __future__ import annotations
 
