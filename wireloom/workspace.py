@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -16,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CLEANUP_LOCK = threading.Lock()
+_CLEANING: dict[SparkSession, tuple[int, str]] = {}
 
 
 def locate(spark: SparkSession, path: str):
@@ -63,13 +66,23 @@ def checkpointed_with(rows: DataFrame, figure: Column) -> tuple[DataFrame, Any]:
 
 @contextmanager
 def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Let Spark free an action's shuffle files as soon as it ends, rather than at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    """Let Spark free an action's shuffle files as soon as it ends, rather than at some later garbage collection.
+
+    The session's own setting comes back when the last of its threads has left.
+    """
+    with _CLEANUP_LOCK:
+        threads, before = _CLEANING.get(spark, (0, spark.conf.get(_SHUFFLE_CLEANUP_SETTING)))
+        _CLEANING[spark] = threads + 1, before
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+        with _CLEANUP_LOCK:
+            threads, before = _CLEANING.pop(spark)
+            if threads > 1:
+                _CLEANING[spark] = threads - 1, before
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 def _written(rows: DataFrame, path: str, options: Mapping[str, str] | None = None) -> DataFrame:
