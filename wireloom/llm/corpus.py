@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wireloom.operators.ordering import numbered
-from wireloom.small_tables import broadcast_copy
+from wireloom.small_tables import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -46,8 +46,8 @@ def distinct_documents(rows: DataFrame) -> DataFrame:
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """A stored table as the side of a join: broadcast if it proves small enough, and shuffled otherwise."""
-    copy = broadcast_copy(rows)
-    return rows if copy is None else copy
+    count, size = rows.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(rows) if count <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES else rows
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
