@@ -145,6 +145,10 @@ def nearest_neighbours(
     others = drawn.where((F.col("home") >= math.sqrt(cells)) & (F.col("home") < cells))
     centres = checkpointed(_to_regions(others, regions).unionByName(heads.withColumn("cell", F.col("home"))))
 
+    # A cell with too few hosts could not bound their search, so it is dissolved, unless its centre heads a region.
+    drafted = _routed(points, regions, centres, searchers_per_task).groupBy(F.col("cell").alias("home")).count()
+    too_small = drafted.where((F.col("count") <= count) & (F.col("home") >= math.sqrt(cells)))
+    centres = checkpointed(centres.join(too_small, "home", "left_anti"))
     at_home = _routed(points, regions, centres, searchers_per_task)
     members = at_home.join(filed, "entity", "left_semi").select("entity", "unit", "cell")
 
@@ -158,7 +162,7 @@ def nearest_neighbours(
 
     near = checkpointed(_top(search(at_home), count))
     last = near.where(F.col("neighbour_rank") == count).select("entity", "similarity")
-    # A host whose cell is too small to bound its search looks everywhere.
+    # The few hosts whose cell is still too small look everywhere.
     reach = F.coalesce(thoroughness * F.sqrt(2 - 2 * F.col("similarity")), F.lit(2.0))
     bounded = at_home.join(last, "entity", "left").select(
         "entity",
