@@ -32,14 +32,14 @@ def _leaders(links: DataFrame) -> DataFrame:
     return checkpointed(_follow(step, step))
 
 
-def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Give each ``node`` a ``leader`` that it shares with exactly the nodes that it is linked to by any chain.
+def merged_groups(members: DataFrame, edges: DataFrame) -> DataFrame:
+    """Give each ``node`` a new ``leader``, such that the groups whose leaders any chain of edges links become one.
 
-    ``edges`` has two columns of nodes. This is randomised contraction: each pass merges every node into a nearby
+    ``edges`` has two columns of leaders. This is randomised contraction: each pass merges every node into a nearby
     one and keeps only the links between different groups, so the graph shrinks fast whatever its diameter.
     """
     links = _distinct_links(edges, *edges.columns)
-    merges = [nodes.select("node", F.col("node").alias("leader"))]
+    merges = [members]
     while not links.isEmpty():
         merges.append(leaders := _leaders(links))
         merged = links.join(leaders.toDF("low", "one"), "low").join(leaders.toDF("high", "other"), "high")
@@ -51,6 +51,11 @@ def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     return groups
 
 
+def connected_groups(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Give each ``node`` a ``leader`` that it shares with exactly the nodes that it is linked to by any chain."""
+    return merged_groups(nodes.select("node", F.col("node").alias("leader")), edges)
+
+
 def host_components(flows: DataFrame, marker: str = ENTITY_MARKER) -> DataFrame:
     """Each entity's component of internal traffic, named after its smallest member, and the component's size."""
     internal = flows.where(F.col("source_ip").contains(marker) & F.col("dest_ip").contains(marker))
