@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wireloom.analytics.graph import connected_groups
+from wireloom.analytics.graph import merged_groups
 from wireloom.llm.batches import Columns, as_lists, bounds_of, map_batches, map_chunks, numbers, whole_groups
 from wireloom.llm.corpus import distinct_documents, without
 from wireloom.llm.minhash import Similarity, surviving_pairs
@@ -43,36 +43,35 @@ def _sketches(similarity: Similarity, docs: pa.RecordBatch) -> Columns:
     }
 
 
-def _bucket_members(originals: DataFrame) -> DataFrame:
-    """The documents of each shared bucket other than its first, the ``pivot``."""
-    entries = originals.select(
-        "doc_id",
-        F.greatest("n_shingles", F.lit(_LEAST_LOAD)).alias("load"),
-        F.posexplode("signature").alias("band", "key"),
-    )
+def _shared_buckets(originals: DataFrame) -> DataFrame:
+    """Each document that shares a bucket, with those ``buckets`` of which another is the first, the ``pivot``."""
+    entries = originals.select("doc_id", F.posexplode("signature").alias("band", "key"))
     buckets = entries.groupBy("key", "band").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last"))
-    shared = buckets.where(F.col("pivot") < F.col("last")).drop("last")
-    return join_lookup(entries, shared, ["key", "band"]).where(F.col("doc_id") != F.col("pivot"))
+    shared = join_lookup(entries, buckets.where(F.col("pivot") < F.col("last")), ["key", "band"])
+    joined_later = F.when(F.col("doc_id") != F.col("pivot"), F.struct("key", "band", "pivot"))
+    return shared.groupBy("doc_id").agg(F.collect_list(joined_later).alias("buckets"))
 
 
 def _blocks(load: Column, size: Column, block_load: int) -> Column:
     return F.least(F.ceil(load / block_load), size).cast("int")
 
 
-def _pivot_tiles(members: DataFrame, block_load: int) -> DataFrame:
+def _pivot_tiles(involved: DataFrame, block_load: int) -> DataFrame:
     """Each pivot against its buckets' members, a block of them at a time."""
-    spokes = members.select("pivot", "doc_id", "load").distinct()
-    hubs = spokes.groupBy("pivot").agg(_blocks(F.sum("load"), F.count("*"), block_load).alias("blocks"))
-    pivots = hubs.select("pivot", F.col("pivot").alias("doc_id"), every_shard(F.col("blocks")).alias("block"))
-    others = join_lookup(spokes, hubs, ["pivot"]).select("pivot", "doc_id", one_shard(F.col("blocks"), "doc_id"))
-    is_pivot = F.col("doc_id") == F.col("pivot")
-    return pivots.union(others).select(
+    pivots = F.explode(F.array_union("buckets.pivot", F.array("doc_id"))).alias("pivot")
+    spokes = involved.select("doc_id", "load", "signature", pivots)
+    is_pivot, blocks = F.col("doc_id") == F.col("pivot"), F.col("blocks")
+    hubs = spokes.where(~is_pivot).groupBy("pivot").agg(_blocks(F.sum("load"), F.count("*"), block_load))
+    all_blocks, own_block = F.sequence(F.lit(0), blocks - 1), F.array(one_shard(blocks, "doc_id"))
+    block = F.explode(F.when(is_pivot, all_blocks).otherwise(own_block))
+    return join_lookup(spokes, hubs.toDF("pivot", "blocks"), ["pivot"]).withColumn("block", block).select(
         F.xxhash64("pivot", "block").alias("tile"),
         F.lit(0).alias("band"),
         "doc_id",
         F.col("doc_id").alias("leader"),
         is_pivot.alias("left"),
         (~is_pivot).alias("right"),
+        "signature",
     )
 
 
@@ -156,9 +155,8 @@ def _by_tile(rows: DataFrame) -> DataFrame:
 
 def _links(tiles: DataFrame, involved: DataFrame, similarity: Similarity) -> DataFrame:
     """Signatures go to all tiles, and texts only to those in which a pair survives."""
-    signed = _by_tile(tiles.join(involved.select("doc_id", "signature"), "doc_id"))
     survivors = map_batches(
-        signed,
+        _by_tile(tiles),
         partial(_prune, similarity.fewest_matches()),
         "tile bigint, doc_id bigint, leader bigint, partners array<bigint>",
     )
@@ -166,23 +164,21 @@ def _links(tiles: DataFrame, involved: DataFrame, similarity: Similarity) -> Dat
     return map_batches(spelt_out, partial(_confirm, similarity), "one bigint, other bigint")
 
 
-def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """Each document's ``leader`` once the linked groups are one."""
-    merges = connected_groups(groups.select(F.col("leader").alias("node")).distinct(), links).toDF("leader", "merged")
-    return groups.join(merges, "leader").select("doc_id", F.col("merged").alias("leader"))
-
-
 def _groups(
     texts: DataFrame, originals: DataFrame, similarity: Similarity, block_load: int, scratch: Scratch
 ) -> DataFrame:
     """The ``leader`` of each original that shares a bucket with another."""
-    members = scratch.keep(_bucket_members(originals))
-    ids = members.select(F.explode(F.array("doc_id", "pivot")).alias("doc_id")).distinct()
-    involved = scratch.keep(originals.join(ids, "doc_id").join(texts, "doc_id"))
-    alone = involved.select("doc_id", F.col("doc_id").alias("leader"))
-    groups = scratch.keep(_merged(alone, _links(_pivot_tiles(members, block_load), involved, similarity)))
-    remaining = _remaining_tiles(members.join(groups, "doc_id"), block_load)
-    return scratch.keep(_merged(groups, _links(remaining, involved, similarity)))
+    sharing = originals.join(_shared_buckets(originals), "doc_id").join(texts, "doc_id")
+    involved = scratch.keep(sharing.withColumn("load", F.greatest("n_shingles", F.lit(_LEAST_LOAD))))
+
+    def after_round(groups: DataFrame, tiles: DataFrame) -> DataFrame:
+        merged = merged_groups(groups.toDF("node", "leader"), _links(tiles, involved, similarity))
+        return scratch.keep(merged.toDF("doc_id", "leader"))
+
+    groups = after_round(involved.select("doc_id", "doc_id"), _pivot_tiles(involved, block_load))
+    members = involved.join(groups, "doc_id").select("doc_id", "leader", "load", F.inline("buckets"))
+    remaining = _remaining_tiles(members, block_load).join(involved.select("doc_id", "signature"), "doc_id")
+    return after_round(groups, remaining)
 
 
 def near_duplicate_groups(
