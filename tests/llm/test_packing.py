@@ -14,7 +14,7 @@ from tests.llm.texts import documents, odd_rows, prose, settled
 from wireloom.llm import queries
 from wireloom.llm.packing import PackingRules, cheapest_cuts, pack_documents, padded_sequences
 
-FRAGMENTS = [" ", " ", "\n", "\u00a0", "\u2003", "word", "'s", "é", "文", "42", ".", "<|endoftext|>", "\U0001f600"]
+FRAGMENTS = [*"  \n\u00a0\u2003\u00ad\u0301.!'éà文\U0001f600", "word", "'s", "42", "<|endoftext|>"]
 
 
 def ids_of(data):

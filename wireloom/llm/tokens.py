@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 import string
 from array import array
-from itertools import islice
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -18,25 +19,48 @@ from wireloom.llm.batches import as_binary, bounds_of, bytes_of, ranges
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 _REMEMBERED_WORDS = 400_000
 _LONGEST_REMEMBERED = 24
-_WORDS_AT_ONCE = 8192
+# Characters that never join the letter before them, less those that special tokens are usually spelt with.
+_WORD_ENDS = frozenset(string.whitespace + string.punctuation + string.digits) - frozenset("<|>_")
 
+
+def _byte_class(*members: int) -> np.ndarray:
+    return np.isin(np.arange(256), members)
+
+
+_LETTERS, _MARKS = _byte_class(*string.ascii_letters.encode()), _byte_class(*map(ord, _WORD_ENDS))
 # First bytes of characters that are never white space: ASCII letters and digits, and most UTF-8 lead bytes.
-_WORD_LEADS = np.zeros(256, bool)
-_WORD_LEADS[[*(string.ascii_letters + string.digits).encode(), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]] = True
+_WORD_LEADS = _LETTERS | _byte_class(*string.digits.encode(), *range(0xC3, 0xE1), *range(0xE4, 0xF5))
+
+
+def _byte_alphabet() -> str:
+    """How byte-level vocabularies spell each byte: a visible one as itself, the others from U+0100 on."""
+    stand_ins = map(chr, count(256))
+    return "".join(own if own.isprintable() and own != " " else next(stand_ins) for own in map(chr, range(256)))
+
+
+_BYTE_ALPHABET = _byte_alphabet()
 
 
 def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether no token reaches over the space before a word, as with plain byte-level BPE."""
+    """Whether no token reaches over the space before a word or a mark after it, as with plain byte-level BPE."""
     spec = json.loads(tokenizer.to_str())
     splitter = spec["pre_tokenizer"] or {}
     plain = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
     in_the_way = any(
-        " " in added["content"] or added["rstrip"] or _WORD_LEADS[added["content"].encode()[0]]
+        _WORD_ENDS & set(added["content"]) or added["rstrip"] or _WORD_LEADS[added["content"].encode()[0]]
         for added in spec["added_tokens"]
     )
     return plain and not in_the_way and spec["normalizer"] is None
 
 
+def _word_ids(tokenizer: Tokenizer, word: bytes, byte_level: bool) -> list[int]:
+    text = word.decode(errors="replace")
+    if byte_level and text.removeprefix(" ").isalpha():
+        # Nothing would split these letters, and the model alone is three times as fast as the whole tokenizer.
+        return [token.id for token in tokenizer.model.tokenize(codecs.charmap_decode(word, None, _BYTE_ALPHABET)[0])]
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
+
 class Vocabulary:
     """A tokenizer for use inside tasks. Only the process that starts the job reads ``path``.
 
@@ -63,7 +87,9 @@ class Vocabulary:
         is_cut[text_bounds] = True
         if self._word_by_word:
             spaces = np.flatnonzero(data[:-1] == ord(" "))
+            marks = np.flatnonzero(_MARKS[data])
             is_cut[spaces[_WORD_LEADS[data[spaces + 1]]]] = True
+            is_cut[marks[_LETTERS[data[marks - 1]]]] = True
         cuts = np.flatnonzero(is_cut)
         words = as_binary(data, cuts).dictionary_encode()
         encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
@@ -73,15 +99,12 @@ class Vocabulary:
         return ids[ranges(bounds_of(sizes)[used], sizes[used])], bounds_of(sizes[used])[cuts.searchsorted(text_bounds)]
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        # A task has one core; the library's own threads would take those of its neighbours.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer, remembered = self._shared.value
         encoded = list(map(remembered.get, words))
-        unknown = (place for place, ids in enumerate(encoded) if ids is None)
-        while places := list(islice(unknown, _WORDS_AT_ONCE)):
-            spelt = [words[place].decode(errors="replace") for place in places]
-            for place, encoding in zip(places, tokenizer.encode_batch_fast(spelt, add_special_tokens=False)):
-                encoded[place] = array("I", encoding.ids).tobytes()
-                if len(remembered) < _REMEMBERED_WORDS and len(words[place]) <= _LONGEST_REMEMBERED:
-                    remembered[words[place]] = encoded[place]
+        for place, ids in enumerate(encoded):
+            if ids is None:
+                word = words[place]
+                encoded[place] = array("I", _word_ids(tokenizer, word, self._word_by_word)).tobytes()
+                if len(remembered) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
+                    remembered[word] = encoded[place]
         return encoded
