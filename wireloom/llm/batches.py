@@ -13,6 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 CHUNK_BYTES = 2**21
+_BATCH_BYTES = 2**23
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, object]
 
@@ -20,7 +22,12 @@ Columns = Mapping[str, object]
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """``mapInArrow`` for work that yields plain columns by name; they take their types from ``schema``."""
+    """``mapInArrow`` for work that yields plain columns by name; they take their types from ``schema``.
+
+    Unless the session has a limit of its own, it is given one that suits batches of whole texts.
+    """
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
     struct = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(struct)
 
