@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wireloom.operators.ordering import numbered
 from wireloom.small_tables import MAX_BROADCAST_BYTES, MAX_BROADCAST_ROWS
+from wireloom.workspace import checkpointed, materialized
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -35,13 +36,17 @@ def whole_text() -> Column:
 def distinct_documents(rows: DataFrame) -> DataFrame:
     """One row per ``doc_id``. A row without one is no document; of rows that share one, the greatest text stays.
 
-    Only the ids are shuffled unless one of them does repeat.
+    Repeats are found by shuffling the ids alone, and settled once. While they are few enough to broadcast, no other
+    text moves, however often the result is read.
     """
     rows = rows.where(F.col("doc_id").isNotNull())
-    if rows.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+    repeated = rows.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    if repeated.isEmpty():
         return rows
+    ids = broadcast_if_small(materialized(repeated, "repeated-ids"))
+    single, rivals = (rows.join(ids, rows["doc_id"] == ids["doc_id"], how) for how in ("anti", "semi"))
     chosen = F.max_by(F.struct("*"), F.struct("text", F.xxhash64(F.to_json(F.struct("*")))))
-    return rows.groupBy("doc_id").agg(chosen.alias("row")).select("row.*")
+    return single.union(checkpointed(rivals.groupBy("doc_id").agg(chosen.alias("row")).select("row.*")))
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
