@@ -19,7 +19,7 @@ def test_no_similar_pair_is_missed(spark, threshold):
     rng = random.Random(6)
     models = [{f"p{int(rng.paretovariate(0.35))}" for _ in range(rng.randint(4, 60))} for _ in range(12)]
     sets = {
-        f"h{n}": {peer for peer in rng.choice(models) if rng.random() < 0.8} | {"resolver", f"own{n}"}
+        f"h{n}": {peer for peer in sorted(rng.choice(models)) if rng.random() < 0.8} | {"resolver", f"own{n}"}
         for n in range(150)
     }
     sets |= {f"fleet{n}": sets["h0"] | sets["h1"] for n in range(12)} | {f"copy{n}": sets[f"h{n}"] for n in range(9)}
