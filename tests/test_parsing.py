@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.helpers import at, rows
-from wireloom.functions.json_text import is_json_object, iso_time
+from wireloom.functions.json_text import is_json_object, iso_time, parses_as_object
 from wireloom.functions.text import WHITE_SPACE, counter
 from wireloom.functions.times import log_time, syslog_time
 from wireloom.layouts import FLOW_FIELDS, Field, column_name, flow_fields_from_header
@@ -110,3 +110,12 @@ def test_headers_name_and_type_the_flow_columns():
     assert flow_fields_from_header("note,Byte-Send") == (Field(0, "note"), Field(1, "byte_send", "counter"))
     with pytest.raises(ValueError):
         flow_fields_from_header("type,type")
+
+
+def test_plain_objects_and_all_their_near_misses_are_judged_as_by_the_parser(spark):
+    plain, inserts = '{"a":"é x", "b": -10,"":0}', ["", *'"\\{}[],:-+.0e \t\n\r\x00\x1f\x7f\u2028\U0001f600']
+    texts = {plain[:n] + new + plain[n + cut :] for n in range(len(plain) + 1) for new in inserts for cut in (0, 1)}
+    texts |= {None, plain * 2, "{" + '"a":1,' * 50_000 + '"z":1}'}
+    texts |= {f'{{"{"k" * size}":{"9" * digits}}}' for size in (4096, 4097, 60_000) for digits in (19, 20, 2000)}
+    table, text = local_table(spark, enumerate(texts), "n int, text string"), F.col("text")
+    assert set(rows(table.select(is_json_object(text), parses_as_object(text)))) == {(False, False), (True, True)}

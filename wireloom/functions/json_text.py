@@ -11,6 +11,10 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "tim
 _ISO_MINUTE = r"(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
 _ISO_SECONDS = r":\d\d(?:\.\d+)?"
 _ISO_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+# A flat object of integers and short strings without escapes, which is what nearly every message is.
+_PLAIN_STRING = r'"[^"\\\x00-\x1F]{0,4096}+"'
+_PLAIN_MEMBER = rf"{_PLAIN_STRING}: ?+(?:{_PLAIN_STRING}|0|-?+[1-9][0-9]{{0,18}}+)"
+_PLAIN_OBJECT = rf"\A\{{{_PLAIN_MEMBER}(?:, ?+{_PLAIN_MEMBER})*+\}}\z"
 
 
 def json_object(*columns: Column | str, keep_nulls: bool = False) -> Column:
@@ -24,7 +28,12 @@ def json_members(text: Column, schema: str) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """Whether the text is exactly one complete JSON object.
+    """Whether the text is exactly one complete JSON object. Plain ones are recognised without being parsed."""
+    return F.when(text.rlike(_PLAIN_OBJECT), True).otherwise(parses_as_object(text))
+
+
+def parses_as_object(text: Column) -> Column:
+    """Whether the JSON parser finds one complete object in the text, and nothing else.
 
     Spark stops reading after the first value and would accept junk behind it. The text is therefore read as the
     first element of an array, which must end with something that the text cannot contain: its own hash.
