@@ -67,6 +67,14 @@ def test_neighbours_are_nearly_always_the_true_ones(spark):
     assert np.mean([cosine >= fifth_best[entity] - 1e-9 for entity, _, _, cosine in found if entity >= 300]) >= 0.93
 
 
+def test_a_thorough_search_is_exact_although_many_cells_are_dissolved(spark):
+    profiles = np.random.default_rng(9).random((300, 24))
+    units = profiles / np.linalg.norm(profiles, axis=1, keepdims=True)
+    nearest = np.argsort(-units @ units.T, axis=1)
+    found = sorted(neighbours_of(spark, profiles, thoroughness=1.0, members_per_cell=6))
+    assert [row[:3] for row in found] == [(n, rank, nearest[n, rank]) for n in range(300) for rank in range(1, 6)]
+
+
 def test_many_hosts_find_their_neighbours_among_a_fraction_of_the_others(spark, caplog):
     rng = np.random.default_rng(8)
     habits = rng.dirichlet(np.full(24, 0.7), 6)

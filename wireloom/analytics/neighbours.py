@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from wireloom.operators.joins import every_shard, one_shard
 from wireloom.operators.ordering import numbered
 from wireloom.small_tables import local_table
-from wireloom.workspace import checkpointed, checkpointed_with, task_count
+from wireloom.workspace import checkpointed, checkpointed_with, materialized, task_count
 
 logger = logging.getLogger(__name__)
 
@@ -107,6 +107,24 @@ def _routed(hosts: DataFrame, regions: Broadcast, centres: DataFrame, per_task:
     return checkpointed(_tiles(visitors, centres, layout).applyInPandas(_to_cells, _PLACED_SCHEMA))
 
 
+def _settled(
+    hosts: DataFrame, regions: Broadcast, centres: DataFrame, fewest: int, per_task: int
+) -> tuple[DataFrame, DataFrame]:
+    """Each host in its own ``cell``, and the centres that stay.
+
+    A cell with under ``fewest`` hosts could not bound their search, so it is dissolved, unless its centre heads a
+    region. Only its hosts move, since all others keep their nearest centre.
+    """
+    drafted = _routed(hosts, regions, centres, per_task)
+    sizes = drafted.where(F.col("cell") >= len(regions.value)).groupBy("cell").count()
+    dissolved = materialized(sizes.where(F.col("count") < fewest).select("cell"), "dissolved-cells")
+    if dissolved.isEmpty():
+        return drafted, centres
+    centres = checkpointed(centres.join(dissolved.toDF("home"), "home", "left_anti"))
+    moved = _routed(drafted.join(dissolved, "cell", "left_semi").drop("cell"), regions, centres, per_task)
+    return checkpointed(drafted.join(dissolved, "cell", "left_anti").unionByName(moved)), centres
+
+
 def _few_copies(points: DataFrame, count: int) -> DataFrame:
     """Hosts with the same profile are tied in every search, so filing ``count`` of them loses nothing."""
     copy_number = F.row_number().over(Window.partitionBy("unit").orderBy("entity"))
@@ -145,11 +163,7 @@ def nearest_neighbours(
     others = drawn.where((F.col("home") >= math.sqrt(cells)) & (F.col("home") < cells))
     centres = checkpointed(_to_regions(others, regions).unionByName(heads.withColumn("cell", F.col("home"))))
 
-    # A cell with too few hosts could not bound their search, so it is dissolved, unless its centre heads a region.
-    drafted = _routed(points, regions, centres, searchers_per_task).groupBy(F.col("cell").alias("home")).count()
-    too_small = drafted.where((F.col("count") <= count) & (F.col("home") >= math.sqrt(cells)))
-    centres = checkpointed(centres.join(too_small, "home", "left_anti"))
-    at_home = _routed(points, regions, centres, searchers_per_task)
+    at_home, centres = _settled(points, regions, centres, count + 1, searchers_per_task)
     members = at_home.join(filed, "entity", "left_semi").select("entity", "unit", "cell")
 
     def search(searchers: DataFrame) -> DataFrame:
