@@ -33,7 +33,7 @@ def sketched_pairs(spark, pairs, sketcher=Sketcher()):
 def test_scale_one_keeps_every_shingle_of_every_row(spark):
     sketched = with_sketch(documents(spark, odd_rows()).withColumn("sketch", F.lit("clash")), Sketcher(scale=1))
     found = rows(sketched, "text", F.array_size("sketch"))
-    assert len(found) == len(odd_rows()) and all(size == len(shingles(text)) for text, size in found)
+    assert len(found) == len(odd_rows()) and all(size == len(shingles(text)) + bool(text) for text, size in found)
     assert_other_columns_untouched(sketched)
 
 
@@ -55,6 +55,31 @@ def test_a_short_text_is_found_in_one_a_hundred_times_as_long(spark):
     assert found[3][1:] == (None, 1.0)
 
 
+def test_short_texts_are_alike_in_full_only_if_they_are_equal(spark):
+    texts = [prose(length, 60)[:length] for length in range(1, 200)]
+    pairs = [(text, other) for text in texts for other in (text, "", text[:-1] + "#")]
+    one, other = F.col("one"), F.col("other")
+    alike = (resemblance(one, other) == 1, fingerprint(one) == fingerprint(other))
+    found = rows(sketched_pairs(spark, pairs), "place", *alike)
+    assert found == [(place, a == b, a == b) for place, (a, b) in enumerate(pairs)]
+
+
+def test_short_quotations_are_found_and_never_denied(spark):
+    book = prose("book", 1500)
+    pairs = sketched_pairs(spark, [(book[start : start + 40], book) for start in range(0, 8000, 40)])
+    shares = [share for _, share in rows(pairs, "place", containment(F.col("one"), F.col("other")))]
+    assert set(shares) <= {1.0, None} and shares.count(1.0) >= 0.9 * len(shares)
+
+
+def test_a_text_shorter_than_a_shingle_is_found_in_an_equal_one(spark):
+    pairs = sketched_pairs(spark, [("Yes.", "Yes."), ("Yes.", "No.")])
+    one, other = F.col("one"), F.col("other")
+    assert rows(pairs, "place", containment(one, other), resemblance(one, other)) == [(0, 1.0, 1.0), (1, None, 0.0)]
+    probes = with_sketch(documents(spark, enumerate(["Yes.", "No."])))
+    collection = collection_sketch(probes.where("doc_id = 0"))
+    assert rows(containment_in_collection(probes, collection)) == [(0, 1.0), (1, None)]
+
+
 def test_sketches_merge(spark):
     one, other = prose(1, 400), prose(2, 400)
     collection = collection_sketch(with_sketch(documents(spark, enumerate([one, other, one]))))

@@ -3,6 +3,9 @@
 A sketch keeps every shingle hash that falls in the lowest ``1 / scale`` of the hash range. It grows with its text, and
 a shingle is either kept in all texts or in none. So the sketch of a union is the union of the sketches, and a short
 text can be looked for in a very long one, which sketches of a fixed size cannot do.
+
+A short text may have no shingle in that sample. So a sketch also holds one hash of the whole text, which tells any two
+texts apart. It is negative, and so is never taken for a shingle.
 """
 
 from __future__ import annotations
@@ -15,13 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wireloom.llm.batches import as_lists, bytes_of
+from wireloom.llm.batches import as_lists, bytes_of, chunks
+from wireloom.llm.corpus import let
 from wireloom.llm.hashing import window_hashes
 from wireloom.operators.joins import join_lookup
 
-# Hashes have 63 bits, so that they order alike as signed and as unsigned numbers.
+# Shingle hashes have 63 bits, so that they order alike as signed and as unsigned numbers.
 _HASH_RANGE = 2**63
 _BYTES_AT_ONCE = 2**15
+_BYTES_PER_SORT = 2**17
 
 
 @dataclass(frozen=True)
@@ -29,7 +34,7 @@ class Sketcher:
     """Shingles are ``shingle_bytes`` consecutive UTF-8 bytes, and about one in ``scale`` of them is kept."""
 
     shingle_bytes: int = 16
-    scale: int = 32
+    scale: int = 8
 
     def __post_init__(self) -> None:
         if min(self.shingle_bytes, self.scale) < 1:
@@ -40,14 +45,19 @@ class Sketcher:
         return _HASH_RANGE // self.scale - 1
 
     def sketch(self, text: Column | str) -> Column:
-        """The kept hashes of a whole text, ascending. A text shorter than a shingle, or null, has none."""
-        return F.arrow_udf(lambda texts: self._sketches(texts), "array<bigint>")(text)
+        """The hash of the whole text and those of its kept shingles, ascending. An empty or null text has none."""
+        whole = F.when(F.octet_length(text) > 0, F.array(F.xxhash64(text).bitwiseOR(-_HASH_RANGE))).otherwise(F.array())
+        return F.concat(whole, F.arrow_udf(lambda texts: self._samples(texts), "array<bigint>")(text))
 
     def coarsened(self, sketch: Column) -> Column:
         """The sketch at this scale, from one with the same shingles and a smaller scale."""
         return F.filter(sketch, lambda kept: kept <= self.greatest_hash)
 
-    def _sketches(self, texts: pa.Array) -> pa.Array:
+    def _samples(self, texts: pa.Array) -> pa.Array:
+        portions = [chunk["text"] for chunk in chunks([pa.record_batch({"text": texts})], _BYTES_PER_SORT)]
+        return pa.concat_arrays([self._kept_hashes(some) for some in portions or [texts]])
+
+    def _kept_hashes(self, texts: pa.Array) -> pa.Array:
         data, bounds = bytes_of(texts)
         places, kept = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
         for start in range(0, len(data), _BYTES_AT_ONCE):
@@ -81,7 +91,7 @@ def fingerprint(sketch: Column) -> Column:
 
 def parse_fingerprint(text: Column) -> Column:
     """The sketch that :func:`fingerprint` wrote."""
-    return F.transform(F.array_remove(F.split(text, r"\."), ""), lambda digits: F.conv(digits, 16, 10).cast("bigint"))
+    return F.transform(F.array_remove(F.split(text, r"\."), ""), lambda digits: F.conv(digits, 16, -10).cast("long"))
 
 
 def merged(one: Column, other: Column) -> Column:
@@ -89,15 +99,34 @@ def merged(one: Column, other: Column) -> Column:
     return F.sort_array(F.array_union(one, other))
 
 
+def _shingle_count(sketch: Column) -> Column:
+    return F.array_size(sketch) - F.array_size(F.filter(sketch, lambda kept: kept < 0))
+
+
 def containment(part: Column, whole: Column) -> Column:
-    """The estimated share of the shingles of ``part`` that ``whole`` has too; null if its sketch is empty."""
-    return F.try_divide(F.array_size(F.array_intersect(part, whole)), F.array_size(part))
+    """The estimated share of the shingles of ``part`` that ``whole`` has too.
+
+    A text without a kept shingle is found only in an equal one. Otherwise its share is unknown, and so null.
+    """
+
+    def share(common: Column) -> Column:
+        estimate = F.try_divide(_shingle_count(common), _shingle_count(part))
+        return F.coalesce(estimate, F.when(F.array_size(common) > 0, 1.0))
+
+    return let(F.array_intersect(part, whole), share)
 
 
 def resemblance(one: Column, other: Column) -> Column:
-    """The estimated Jaccard index of two texts' shingles. Equal sketches give 1, even empty ones."""
-    either = F.array_size(F.array_union(one, other))
-    return F.coalesce(F.try_divide(F.array_size(one) + F.array_size(other), either) - 1, F.lit(1.0))
+    """The estimated Jaccard index of two texts' shingles. Only equal texts give 1, even empty ones.
+
+    Texts that differ in none of their kept shingles count as differing in one more.
+    """
+
+    def index(either: Column) -> Column:
+        both = _shingle_count(one) + _shingle_count(other) - either
+        return let(both, lambda shared: shared / F.greatest(either, shared + 1))
+
+    return F.when(one == other, 1.0).otherwise(let(let(F.array_union(one, other), _shingle_count), index))
 
 
 def collection_sketch(sketched: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -106,8 +135,13 @@ def collection_sketch(sketched: DataFrame, keys: Sequence[str] = ()) -> DataFram
 
 
 def containment_in_collection(sketched: DataFrame, collection: DataFrame) -> DataFrame:
-    """Per ``doc_id``, the estimated share of its shingles that a :func:`collection_sketch` has: its ``containment``."""
+    """Per ``doc_id``, the estimated share of its shingles that a :func:`collection_sketch` has: its ``containment``.
+
+    For a text without a kept shingle that is 1 if the collection has an equal text, and null otherwise.
+    """
     hashes = sketched.select("doc_id", F.explode_outer("sketch").alias("hash"))
     known = collection.select("hash").distinct().withColumn("known", F.lit(True))
-    share = F.try_divide(F.count("known"), F.count("hash"))
+    is_shingle = F.col("hash") >= 0
+    estimate = F.try_divide(F.count_if(is_shingle & F.col("known")), F.count_if(is_shingle))
+    share = F.coalesce(estimate, F.when(F.count("known") > 0, 1.0))
     return join_lookup(hashes, known, ["hash"], "left").groupBy("doc_id").agg(share.alias("containment"))
