@@ -73,7 +73,7 @@ def test_very_long_runs_neither_overflow_nor_stall(spark):
 def test_disclosure_is_mutual_information_over_information_content(spark):
     texts = documents(spark, [*staff_notes(), (99, "Marwick alone")])
     rules = DisclosureRules(max_disclosure=0.5, min_texts=3)
-    found = revealing_terms(entity_mentions(texts), term_counts(texts), 100, rules)
+    found = revealing_terms(texts, entity_mentions(texts), term_counts(texts), 100, rules)
     shared = math.log((4 / 100) / (4 / 100 * 5 / 100)) / math.log(100 / 4)
     assert rows(found) == [("marwick", pytest.approx(shared), "mar…"), ("zorblatt", 1.0, "[REMOVED]")]
 
@@ -95,6 +95,22 @@ def test_by_default_a_name_goes_even_if_it_occurs_once(spark):
     assert rows(sanitise(docs), "doc_id", "text")[:2] == [(0, "Ask qui… at [IP]"), (1, "Ask at the quilt shop")]
 
 
+def test_a_term_counts_with_an_entity_anywhere_in_the_document(spark):
+    body = "and so on " * 20
+    letters = [f"Zorblatt {'Marwick ' * (n >= 7)}{body}{'Marwick ' * (n < 7)}quillon@mail.test {n}" for n in range(10)]
+    letters[0] = f"Quillon {letters[0]}"
+    texts = documents(spark, enumerate([*letters, *[body] * 90]))
+    found = revealing_terms(texts, entity_mentions(texts), term_counts(texts), 100)
+    assert rows(found, "term", "disclosure") == [("marwick", 1.0), ("quillon", 1.0), ("zorblatt", 1.0)]
+
+
+def test_in_a_single_text_a_name_goes_if_it_is_near_even_across_other_numbers(spark):
+    body = "and so on " * 20
+    docs = documents(spark, enumerate([f"Faraway {body}Zorblatt 42 and 4111 1111 1111 1111 on 12/30 Quillon", body]))
+    expected = f"Faraway {body}[REMOVED] 42 and [CARD] on 12/30 [REMOVED]"
+    assert rows(sanitise(docs), "doc_id", "text") == [(0, expected), (1, body)]
+
+
 def test_an_empty_table(spark):
     assert sanitise(documents(spark, [])).collect() == []
 

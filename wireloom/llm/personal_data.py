@@ -55,13 +55,9 @@ class _Kind:
 
 
 # The look-behinds and possessive quantifiers change no match. They keep the search linear and off the call stack.
+_EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 _KINDS = (
-    _Kind(
-        "email",
-        "@",
-        r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
-        lambda value: F.lit(True),
-    ),
+    _Kind("email", "@", _EMAIL, lambda value: F.lit(True)),
     _Kind("ip", ".", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _is_address),
     _Kind("card", "", r"[0-9](?:[ -]?[0-9])++", _is_card, _digits),
     _Kind("phone", "+", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15), _digits),
@@ -73,8 +69,9 @@ ENTITY_KINDS = tuple(kind.name for kind in _KINDS)
 class DisclosureRules:
     """A term goes if it carries at least ``max_disclosure`` of the information in an entity; 1 is all of it.
 
-    A term occurs with an entity if it is within ``context_chars`` of it, with no other match of the same pattern
-    between. A word that occurs only beside an entity discloses it in full, even if it occurs once. To take that for
+    A term occurs with an entity if a document holds both, however far apart. One text alone cannot tell a name from
+    its other rare words, so a pair that no second text has must also stand within ``context_chars`` of each other.
+    A word that occurs only beside an entity thus discloses it in full, even if it occurs once. To take that for
     chance, ask for the pair in ``min_texts`` different texts. A term's generalisation is its first ``stem_chars``.
     """
 
@@ -92,10 +89,17 @@ def _matches(kind: str, pattern: Column, genuine: Callable[[Column], Column], co
     """A text's matches in order, each with the ``step`` from the end of the one before; none if none is genuine."""
 
     def describe(values: Column, gaps: Column) -> Column:
+        def stretch(first: Column, count: Column) -> Column:
+            """The text of ``count`` gaps, each with the match after it."""
+            pieces = (F.slice(parts, first + 1, count) for parts in (gaps, values))
+            return F.array_join(F.zip_with(*pieces, lambda gap, value: F.concat_ws("", gap, value)), "")
+
         def match(value: Column, rank: Column) -> Column:
             # One more character on each side shows whether the outermost word is whole.
-            before = F.right(F.concat(F.lit(" "), gaps[rank]), F.lit(context_chars + 1))
-            after = F.left(F.concat(gaps[rank + 1], F.lit(" ")), F.lit(context_chars + 1))
+            reach = F.lit(context_chars + 1)
+            earlier = F.least(rank, reach)
+            before = F.right(F.concat(F.lit(" "), stretch(rank - earlier, earlier), gaps[rank]), reach)
+            after = F.left(F.concat(stretch(rank + 1, reach), F.lit(" ")), reach)
             context = F.regexp_replace(F.concat_ws(" ", before, after), rf"^{_LETTER}+|{_LETTER}+\z", "")
             return F.struct(
                 F.lit(kind).alias("kind"),
@@ -142,30 +146,59 @@ def term_counts(texts: DataFrame) -> DataFrame:
     return held.groupBy("term").agg(F.count("*").alias("n_term"))
 
 
+def _disclosure(probability_given_term: Column, documents: int) -> Column:
+    information = F.log(documents / F.col("n_entity"))
+    return F.try_divide(information + F.log(F.least(probability_given_term, F.lit(1.0))), information)
+
+
+def _pairs_in_documents(
+    texts: DataFrame, held: DataFrame, counts: DataFrame, documents: int, rules: DisclosureRules
+) -> DataFrame:
+    """Each ``entity`` that a document has ``held``, with each ``term`` of the document that occurs in another too.
+
+    A term is ``free`` if it stands outside an address. Terms too common to disclose the entity even if they were in
+    all of its documents are left out.
+    """
+    holders = texts.join(broadcast_if_small(held.select("doc_id").distinct()), "doc_id", "semi")
+    addresses = F.array_join(F.regexp_extract_all("text", F.lit(_EMAIL), 0), " ")
+    parts = F.create_map(F.lit(True), F.regexp_replace("text", _EMAIL, " "), F.lit(False), addresses)
+    terms = holders.select("doc_id", F.explode(parts).alias("free", "part"))
+    terms = terms.select("doc_id", "free", F.explode(_terms(F.col("part"))).alias("term"))
+    pairs = join_lookup(terms, counts.where(F.col("n_term") > 1), ["term"]).join(held, "doc_id")
+    return pairs.where(_disclosure(F.col("n_entity") / F.col("n_term"), documents) >= rules.max_disclosure)
+
+
 def revealing_terms(
-    mentions: DataFrame, counts: DataFrame, documents: int, rules: DisclosureRules = DisclosureRules()
+    texts: DataFrame, mentions: DataFrame, counts: DataFrame, documents: int, rules: DisclosureRules = DisclosureRules()
 ) -> DataFrame:
     """Each ``term`` that discloses too much of some entity, its greatest ``disclosure``, and its ``replacement``."""
     stem = F.left("term", F.lit(rules.stem_chars))
     # The commonest term with a stem understates how common the stem is, and so errs towards removal.
     stems = counts.groupBy(stem.alias("stem")).agg(F.max("n_term").alias("n_stem"))
-    entities = mentions.groupBy("entity").agg(F.count_distinct("doc_id").alias("n_entity"))
+    held = mentions.select("doc_id", "text_key", "entity").distinct()
+    entities = held.groupBy("entity").agg(
+        F.count("*").alias("n_entity"), (F.min("text_key") != F.max("text_key")).alias("recurs")
+    )
+    # Copies of one text have the same contexts, so these count a pair in full unless its term and entity both recur.
+    beside = mentions.select(*held.columns, F.explode(_terms(F.col("context"))).alias("term"))
+    recurring = join_lookup(held, entities.where("recurs"), ["entity"])
+    anywhere = _pairs_in_documents(texts, recurring, counts, documents, rules).select(*beside.columns, "free")
+    evidence = [F.max(name).alias(name) for name in ("near", "free")]
     together = (
-        mentions.select("doc_id", "text_key", "entity", F.explode(_terms(F.col("context"))).alias("term"))
-        .distinct()
+        beside.withColumns({"near": F.lit(True), "free": F.lit(True)})
+        .unionByName(anywhere.withColumn("near", F.lit(False)))
+        .groupBy(*beside.columns)
+        .agg(*evidence)
         .groupBy("entity", "term")
-        .agg(F.count("*").alias("n_both"), F.count_distinct("text_key").alias("n_texts"))
-        .where(F.col("n_texts") >= rules.min_texts)
+        .agg(F.count("*").alias("n_both"), F.count_distinct("text_key").alias("n_texts"), *evidence)
+        .where((F.col("n_texts") >= rules.min_texts) & ((F.col("n_texts") > 1) | F.col("near")))
     )
-    information = F.log(documents / F.col("n_entity"))
-
-    def disclosure(probability_given_term: Column) -> Column:
-        return F.try_divide(information + F.log(F.least(probability_given_term, F.lit(1.0))), information)
-
     measured = join_lookup(together, entities, ["entity"]).join(counts, "term")
-    risky = measured.withColumn("disclosure", disclosure(F.col("n_both") / F.col("n_term")))
+    # A term that stands nowhere but inside addresses is masked with them.
+    measured = measured.where(F.col("free") | (F.col("n_term") > F.col("n_both")))
+    risky = measured.withColumn("disclosure", _disclosure(F.col("n_both") / F.col("n_term"), documents))
     risky = risky.where(F.col("disclosure") >= rules.max_disclosure).withColumn("stem", stem)
-    stem_is_safe = F.max(disclosure(F.col("n_entity") / F.col("n_stem"))) < rules.max_disclosure
+    stem_is_safe = F.max(_disclosure(F.col("n_entity") / F.col("n_stem"), documents)) < rules.max_disclosure
     generalised = F.when(stem_is_safe & (F.col("stem") != F.col("term")), F.concat("stem", F.lit("…")))
     return join_lookup(risky, stems, ["stem"]).groupBy("term", "stem").agg(
         F.max("disclosure").alias("disclosure"), generalised.otherwise(REMOVED).alias("replacement")
@@ -197,7 +230,8 @@ def find_personal_data(docs: DataFrame, rules: DisclosureRules = DisclosureRules
     columns = ["doc_id", "kind", "start", "end", "replacement"]
     with Scratch(docs.sparkSession, "personal-data") as scratch:
         mentions = scratch.keep(entity_mentions(texts, rules))
-        revealing = scratch.keep(revealing_terms(mentions, scratch.keep(term_counts(texts)), texts.count(), rules))
+        counts = scratch.keep(term_counts(texts))
+        revealing = scratch.keep(revealing_terms(texts, mentions, counts, texts.count(), rules))
         entities = mentions.withColumn("replacement", F.format_string("[%s]", F.upper("kind"))).select(*columns)
         found = entities.union(_term_mentions(texts, revealing, scratch).select(*columns))
         found = found.withColumn("order", F.array_position(F.lit([*ENTITY_KINDS, TERM]), F.col("kind")))
