@@ -66,6 +66,22 @@ def test_likelihoods_equal_those_of_a_plain_model(spark):
     assert expected[0] > witten_bell(training, probes[0], 0)
 
 
+def test_a_gram_seen_twice_is_kept_however_large_the_input(spark):
+    training = local_table(spark, zip(["ab" * 500] * 400 + ["abababc"] * 2), "text string")
+    seen, unseen = fit_markov_model(training).mean_log_likelihood(pa.array(["abababc", "abababd"]))
+    assert seen > unseen
+
+
+def test_a_model_too_large_to_broadcast_gives_the_same_likelihoods(spark):
+    training = ["abracadabra", "abrasive", "cadence"] * 9 + ["abrade", "brace", ""]
+    probes = ["abracadence", "", "zzz", "zzz", None]
+    model = fit_markov_model(local_table(spark, zip(training), "text string"), order=3, max_local_grams=0)
+    assert model.shares.columns == ["gram", "share"]
+    scored = model.with_likelihood(local_table(spark, enumerate(probes), "place int, url string"), "url", "likelihood")
+    expected = [witten_bell(training, probe or "", 3) for probe in probes]
+    assert [likelihood for _, likelihood in rows(scored, "place", "likelihood")] == pytest.approx(expected)
+
+
 def test_held_out_urls_are_judged_well_and_with_calibrated_probabilities(spark):
     classifier = UrlClassifier.fit(local_table(spark, invented_urls(1, 6000), "url string, verdict string"))
     urls, truths = zip(*invented_urls(2, 2000))

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wireloom.llm.batches import Columns, bytes_of, map_chunks
+from wireloom.llm.batches import Columns, bytes_of, chunks, map_chunks
+from wireloom.operators.joins import join_lookup
 from wireloom.workspace import checkpointed
 
 MAX_ORDER = 5
 CHUNK_BYTES = 2**19
+MAX_LOCAL_GRAMS = 600_000
 
 # Beside the 256 bytes, a symbol ends each string and another stands before its start.
 _END, _START, _SYMBOL_BITS = 256, 257, 9
@@ -44,6 +47,15 @@ def _count(order: int, rows: pa.RecordBatch) -> Columns:
     return {"gram": grams, "count": counts}
 
 
+def _longest_grams(order: int, rows: pa.RecordBatch) -> Columns:
+    owner, (*_, longest) = _grams(rows["text"], order)
+    return {"text_key": rows["text_key"].take(owner), "longest": longest}
+
+
+def _context() -> Column:
+    return F.shiftright("gram", _SYMBOL_BITS)
+
+
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     if not len(keys):
         return np.zeros(len(wanted))
@@ -70,6 +82,49 @@ class MarkovModel:
             probability = _look_up(self.grams, self.shares, grams) + left_over * probability
         return np.bincount(owner, np.log(probability)) / np.bincount(owner)
 
+    def with_likelihood(self, rows: DataFrame, text: str, name: str) -> DataFrame:
+        """Add the :meth:`mean_log_likelihood` of the column ``text`` as ``name``, without a shuffle."""
+        fields = rows.sparkSession.sparkContext.broadcast(vars(self))
+
+        def likelihoods(texts: pa.Array) -> pa.Array:
+            model = MarkovModel(**fields.value)
+            portions = (chunk["text"] for chunk in chunks([pa.record_batch({"text": texts})], CHUNK_BYTES))
+            return pa.array(np.concatenate([np.empty(0), *map(model.mean_log_likelihood, portions)]))
+
+        return rows.withColumn(name, F.arrow_udf(likelihoods, "double")(text))
+
+
+@dataclass(frozen=True)
+class MarkovTable:
+    """A :class:`MarkovModel` that is too large to broadcast, as a table of each ``gram`` and its ``share``."""
+
+    order: int
+    shares: DataFrame
+
+    def with_likelihood(self, rows: DataFrame, text: str, name: str) -> DataFrame:
+        """Like :meth:`MarkovModel.with_likelihood`, by joins. Each distinct text and gram is looked up once."""
+        whole = F.coalesce(text, F.lit(""))
+        keyed = rows.withColumn("text_key", F.unhex(F.md5(whole)))
+        texts = keyed.select("text_key", whole.alias("text")).distinct()
+        places = map_chunks(texts, partial(_longest_grams, self.order), "text_key binary, longest bigint", CHUNK_BYTES)
+        scored = join_lookup(places, self._probabilities(places.select("longest").distinct()), ["longest"])
+        means = scored.groupBy("text_key").agg(F.avg(F.log("probability")).alias(name))
+        return join_lookup(keyed, means, ["text_key"], "left").drop("text_key")
+
+    def _probabilities(self, wanted: DataFrame) -> DataFrame:
+        """The ``probability`` of the symbol of each ``longest`` gram, blended over its contexts from short to long."""
+        contexts = F.array(*(F.shiftright("longest", _SYMBOL_BITS * cut) for cut in range(1, self.order + 2)))
+        gram = F.shiftleft("context", _SYMBOL_BITS) + F.col("longest") % 2**_SYMBOL_BITS
+        steps = wanted.withColumn("context", F.explode(contexts)).withColumn("gram", gram)
+        spent = self.shares.groupBy(_context().alias("context")).agg(F.sum("share").alias("spent"))
+        steps = join_lookup(join_lookup(steps, spent, ["context"], "left"), self.shares, ["gram"], "left")
+        blended = F.aggregate(
+            F.sort_array(F.collect_list(F.struct("context", "share", "spent"))),
+            F.lit(_UNIFORM),
+            lambda fallback, step: step["share"] + (1 - step["spent"]) * fallback,
+        )
+        return steps.fillna(0.0, ["share", "spent"]).groupBy("longest").agg(blended.alias("probability"))
+
 
 def _useful_shares(
     grams: np.ndarray, counts: np.ndarray, seen: np.ndarray, kinds: np.ndarray, order: int
@@ -95,21 +150,53 @@ def _useful_shares(
     return shares
 
 
-def fit_markov_model(texts: DataFrame, order: int = MAX_ORDER, min_share: float = 1e-5) -> MarkovModel:
-    """Count every row's ``text``, and keep the grams that occur twice and at ``min_share`` of all places.
-
-    So the model has at most (order + 1) / min_share grams, and its contexts are long only where that pays.
+def _useful_share_table(described: DataFrame, order: int) -> DataFrame:
+    """Each ``gram`` of a used context with its ``share``, as in :func:`_useful_shares` but for any number of them."""
+    count, seen, kinds, fallback, left_over = map(F.col, ("count", "seen", "kinds", "fallback", "left_over"))
+    naming_cost = math.log(described.agg(F.max(seen)).first()[0] or 1)
+    alike = Window.partitionBy(_context())
+    shorter = F.shiftleft(F.shiftright("gram", 2 * _SYMBOL_BITS), _SYMBOL_BITS) + F.col("gram") % 2**_SYMBOL_BITS
+    share = count / (seen + kinds)
+    left_out = (count - 1) / (seen + kinds - 1) + left_over * fallback
+    gain = F.sum(count * F.log(left_out / fallback)).over(alike) + (seen - F.sum(count).over(alike)) * F.log(left_over)
+    probability = F.when(F.col("useful"), F.col("share") + left_over * fallback).otherwise(fallback)
+    levels: list[DataFrame] = []
+    for length in range(order + 1):
+        level = described.where(F.shiftright("gram", _SYMBOL_BITS * (length + 1)) == _EMPTY_CONTEXT)
+        if levels:
+            below = levels[-1].select(F.col("gram").alias("shorter"), probability.alias("fallback"))
+            level = level.withColumn("shorter", shorter).join(below, "shorter")
+        else:
+            level = level.withColumn("fallback", F.lit(_UNIFORM))
+        level = level.withColumns({"share": share, "left_over": 1 - F.sum(share).over(alike)})
+        useful = (gain > naming_cost).alias("useful")
+        levels.append(checkpointed(level.select("gram", "share", left_over, fallback, useful)))
+    return reduce(DataFrame.union, levels).where("useful").select("gram", "share")
+
+
+def fit_markov_model(
+    texts: DataFrame, order: int = MAX_ORDER, max_local_grams: int = MAX_LOCAL_GRAMS
+) -> MarkovModel | MarkovTable:
+    """Count every row's ``text``, and keep all grams that occur twice. Contexts are long only where that pays.
+
+    More than ``max_local_grams`` are never brought to one machine. That changes the work done, never the model.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 0 and {MAX_ORDER}")
     counted = map_chunks(texts.select("text"), partial(_count, order), "gram bigint, count bigint", CHUNK_BYTES)
-    counts = checkpointed(counted.groupBy("gram").agg(F.sum("count").alias("count")))
-    context = F.shiftright("gram", _SYMBOL_BITS)
-    places = counts.where(context == _EMPTY_CONTEXT).agg(F.sum("count")).first()[0] or 0
-    alike = Window.partitionBy(context)
+    counts = counted.groupBy("gram").agg(F.sum("count").alias("count"))
+    alike = Window.partitionBy(_context())
     described = counts.withColumns({"seen": F.sum("count").over(alike), "kinds": F.count("*").over(alike)})
-    table = described.where(F.col("count") >= max(2, min_share * places)).toArrow().sort_by("gram")
-    shares = _useful_shares(*(column.to_numpy() for column in table.columns), order)
+    described = checkpointed(described.where(F.col("count") >= 2))
+    if described.count() <= max_local_grams:
+        table = described.toArrow().sort_by("gram")
+        shares = _useful_shares(*(column.to_numpy() for column in table.columns), order)
+    else:
+        useful = _useful_share_table(described, order)
+        if useful.count() > max_local_grams:
+            return MarkovTable(order, useful)
+        table = useful.toArrow().sort_by("gram")
+        shares = table["share"].to_numpy()
     grams, shares = table["gram"].to_numpy()[shares > 0], shares[shares > 0]
     contexts, member = np.unique(grams >> _SYMBOL_BITS, return_inverse=True)
     return MarkovModel(order, grams, shares, contexts, np.bincount(member, shares))

@@ -7,13 +7,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wireloom.llm.batches import chunks
-from wireloom.llm.markov import CHUNK_BYTES, MarkovModel, fit_markov_model
+from wireloom.llm.markov import MAX_LOCAL_GRAMS, MarkovModel, MarkovTable, fit_markov_model
 
 ALLOW, BLOCK = "allow", "block"
 CALIBRATION_FOLDS = 5
@@ -73,41 +70,38 @@ def _platt_scaling(scores: np.ndarray, rejected: np.ndarray, accepted: np.ndarra
     return float(weights[0]), float(weights[1])
 
 
-def _likelihood_difference(models: Broadcast, url: Column | str) -> Column:
-    def difference(urls: pa.Array) -> pa.Array:
-        rejected, accepted = (MarkovModel(**fields) for fields in models.value)
-        portions = (chunk["text"] for chunk in chunks([pa.record_batch({"text": urls})], CHUNK_BYTES))
-        scores = [rejected.mean_log_likelihood(some) - accepted.mean_log_likelihood(some) for some in portions]
-        return pa.array(np.concatenate([np.empty(0), *scores]))
-
-    return F.arrow_udf(difference, "double")(url)
+def _with_score(rows: DataFrame, url: str, models: Sequence[MarkovModel | MarkovTable]) -> DataFrame:
+    names = ("if_rejected", "if_accepted")
+    for model, name in zip(models, names):
+        rows = model.with_likelihood(rows, url, name)
+    return rows.withColumn("score", F.col("if_rejected") - F.col("if_accepted")).drop(*names)
 
 
 @dataclass(frozen=True)
 class UrlClassifier:
     """The models of rejected and of accepted URLs, and the line that turns their difference into log odds."""
 
-    models: Broadcast
+    models: Sequence[MarkovModel | MarkovTable]
     slope: float
     intercept: float
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> UrlClassifier:
+    def fit(cls, examples: DataFrame, max_local_grams: int = MAX_LOCAL_GRAMS) -> UrlClassifier:
         """Learn from all distinct rows of ``url`` and ``verdict``; one in CALIBRATION_FOLDS serves to calibrate."""
         examples = examples.select(F.col("url").alias("text"), "verdict").dropna().distinct()
         held_out = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION_FOLDS)) == 0
         classes = [F.col("verdict") == verdict for verdict in (BLOCK, ALLOW)]
-        fitted = [fit_markov_model(examples.where(~held_out & chosen)) for chosen in classes]
-        models = examples.sparkSession.sparkContext.broadcast([vars(model) for model in fitted])
+        training = (examples.where(~held_out & chosen) for chosen in classes)
+        models = [fit_markov_model(texts, max_local_grams=max_local_grams) for texts in training]
         # A mean log probability is bounded, and so is the number of rounded scores.
-        rounded = F.round(_likelihood_difference(models, "text"), _SCORE_DECIMALS)
-        scored = examples.where(held_out).withColumn("score", rounded)
+        rounded = F.round("score", _SCORE_DECIMALS)
+        scored = _with_score(examples.where(held_out), "text", models).withColumn("score", rounded)
         histogram = scored.groupBy("score").agg(*map(F.count_if, classes)).toArrow().sort_by("score")
         return cls(models, *_platt_scaling(*(column.to_numpy() for column in histogram.columns)))
 
-    def score(self, url: Column | str) -> Column:
-        """Per byte, how much likelier the model of rejected URLs finds this one than that of accepted URLs, in nats."""
-        return _likelihood_difference(self.models, url)
+    def with_score(self, rows: DataFrame) -> DataFrame:
+        """Add ``score``: how much likelier ``url`` is among rejected URLs than among accepted ones, in nats a byte."""
+        return _with_score(rows, "url", self.models)
 
     def block_probability(self, score: Column) -> Column:
         return 1 / (1 + F.exp(-(self.slope * score + self.intercept)))
@@ -127,7 +121,7 @@ def judge_urls(
     ruled = apply_rules(pages, rules)
     classifier = classifier or UrlClassifier.fit(ruled)
     probability = classifier.block_probability(F.col("score"))
-    return ruled.withColumn("score", classifier.score("url")).select(
+    return classifier.with_score(ruled).select(
         "page_id",
         "host",
         "path",
