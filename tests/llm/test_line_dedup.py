@@ -27,18 +27,21 @@ def within(one, other, edits):
     return same is None or any(within(one[same + a :], other[same + b :], edits - 1) for a, b in steps)
 
 
+def allowed_edits(one, other, rules):
+    return min(len(one), len(other), rules.min_chars) * rules.max_edits // rules.min_chars
+
+
 def compared_with_all(texts, rules):
     earlier = set()
     for doc_id, text in texts.items():
         kept, n_lines, exact, near = [], 0, 0, 0
         for line in (text or "").split("\n"):
-            comparable = (other for other in earlier if min(len(line), len(other)) >= rules.min_chars)
             if not line.encode().strip():
                 kept.append(line)
                 continue
             if line in earlier:
                 exact += 1
-            elif any(within(line, other, rules.max_edits) for other in comparable):
+            elif any(within(line, other, allowed_edits(line, other, rules)) for other in earlier):
                 near += 1
             else:
                 kept.append(line)
@@ -61,7 +64,7 @@ def test_the_bit_parallel_distance_is_the_levenshtein_distance(spark, limit):
 def test_removed_lines_equal_those_from_comparing_all(spark, rules):
     chance = random.Random(7)
     # Lengths on both sides of the least length and of the edges of length bands.
-    bases = [prose(length, 40)[:length] for length in (3, 20, 31, 32, 33, 40, 63, 64, 65, 96, 150)]
+    bases = [prose(length, 40)[:length] for length in (3, 8, 15, 16, 20, 31, 32, 33, 40, 63, 64, 65, 96, 150)]
     lines = [edited(chance, chance.choice(bases), chance.randint(0, 4)) for _ in range(700)] + ["", " \r"] * 10
     chance.shuffle(lines)
     long = prose("long", 30_000)
@@ -74,6 +77,15 @@ def test_removed_lines_equal_those_from_comparing_all(spark, rules):
     assert_other_columns_untouched(result)
 
 
+def test_short_lines_match_with_edits_in_proportion_to_their_length(spark):
+    firsts = ["Copyright 2019 Example Inc.", "Subscribe to our newsletter now!", "Read more", "Next page", "Yes"]
+    repeats = ["Copyright 2020 Example Inc.", "Subscribe to our newsletter now", "Read more."]
+    others = ["Next game", "Yet"]
+    docs = documents(spark, enumerate(["\n".join(firsts), "\n".join(repeats + others)]))
+    found = rows(remove_repeated_lines(docs), "doc_id", "text", "n_near_repeats")
+    assert found == [(0, "\n".join(firsts), 0), (1, "\n".join(others), 3)]
+
+
 def test_only_documents_that_lose_every_line_are_dropped(spark):
     notice = "This notice stands under every single page."
     docs = documents(spark, enumerate([notice, f"News.\n\n{notice}!", f"{notice}\n", "", None]))

@@ -10,6 +10,7 @@ pairs: its lines meet its first line, and those that stay undecided go through a
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -30,24 +31,36 @@ _NOT_BLANK = r"\S"
 
 @dataclass(frozen=True)
 class LineRules:
-    """Lines match if they are equal, or if both have ``min_chars`` code points and are within ``max_edits`` edits.
+    """Lines match if they are within ``max_edits`` edits, given that both have ``min_chars`` code points.
 
+    Shorter lines get fewer edits in proportion, rounded down, so that "Yes" does not pass for a repeat of "Yet".
     A segment with more than ``crowd`` lines counts as crowded. That changes the work done, never the result.
     """
 
     max_edits: int = 2
-    min_chars: int = 32
+    min_chars: int = 16
     crowd: int = 8
 
     def __post_init__(self) -> None:
         if not 0 <= self.max_edits <= MAX_LIMIT or self.min_chars <= self.max_edits:
             raise ValueError(f"max_edits must lie between 0 and {MAX_LIMIT}, and min_chars be greater")
 
+    @property
+    def shortest_edited(self) -> int:
+        """The least length at which a line is allowed an edit."""
+        return math.ceil(self.min_chars / max(self.max_edits, 1))
+
 
 def _lines() -> Column:
     return F.split("text", "\n")
 
 
+def _band(length: Column) -> Column:
+    """The least length in a line's band. The first band is halved, to keep the segments of short lines selective."""
+    width = F.when(length < _LENGTH_BAND, _LENGTH_BAND // 2).otherwise(_LENGTH_BAND)
+    return length - length % width
+
+
 def _segment_keys(line: Column, length: Column, band: Column, rules: LineRules, shifted: bool) -> Column:
     """The keys of a line's segments as cut for a length band; if ``shifted``, of every place they could have moved to.
 
@@ -55,7 +68,7 @@ def _segment_keys(line: Column, length: Column, band: Column, rules: LineRules,
     some segment i is intact with i edits before it and at most max_edits - i after it, which bounds its shift.
     """
     count = rules.max_edits + 1
-    size = (F.greatest(band * _LENGTH_BAND, F.lit(rules.min_chars)) / count).cast("int")
+    size = (F.greatest(band, F.lit(rules.shortest_edited)) / count).cast("int")
     keys = []
     for segment in range(count):
         reach = min(segment, rules.max_edits - segment)
@@ -67,11 +80,11 @@ def _segment_keys(line: Column, length: Column, band: Column, rules: LineRules,
 
 def _index_and_probe_keys(line: Column, length: Column, rules: LineRules) -> Column:
     """The ``max_edits + 1`` keys that a line is indexed under, and then the others that it looks up."""
-    low, own, high = (((length + step * rules.max_edits) / _LENGTH_BAND).cast("int") for step in (-1, 0, 1))
+    low, own, high = (_band(length + step * rules.max_edits) for step in (-1, 0, 1))
     indexed = _segment_keys(line, length, own, rules, shifted=False)
     second_band = F.when(high != low, _segment_keys(line, length, high, rules, shifted=True)).otherwise(F.array())
     probed = F.concat(_segment_keys(line, length, low, rules, shifted=True), second_band)
-    return F.when(length >= rules.min_chars, F.array_union(indexed, probed))
+    return F.when(length >= rules.shortest_edited, F.array_union(indexed, probed))
 
 
 def _projection_keys(line: Column, max_edits: int) -> Column:
@@ -128,7 +141,9 @@ def _could_repeat(rules: LineRules) -> Column:
 
 
 def _does_repeat(rules: LineRules) -> Column:
-    return bounded_edit_distance(F.col("line"), F.col("earlier_line"), rules.max_edits) <= rules.max_edits
+    counted = F.least(F.length("line"), F.length("earlier_line"), F.lit(rules.min_chars))
+    allowed = counted * rules.max_edits / rules.min_chars
+    return bounded_edit_distance(F.col("line"), F.col("earlier_line"), rules.max_edits) <= allowed
 
 
 def _candidates(entries: DataFrame, rules: LineRules) -> DataFrame:
