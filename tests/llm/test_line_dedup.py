@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import rows
 from tests.llm.texts import assert_other_columns_untouched, documents, odd_rows, prose, settled
+from wireloom.llm import line_dedup
 from wireloom.llm.edit_distance import bounded_edit_distance
 from wireloom.llm.line_dedup import LineRules, drop_repeated_lines, remove_repeated_lines
 from wireloom.small_tables import local_table
@@ -86,6 +87,20 @@ def test_short_lines_match_with_edits_in_proportion_to_their_length(spark):
     assert found == [(0, "\n".join(firsts), 0), (1, "\n".join(others), 3)]
 
 
+def test_lines_that_share_only_an_ending_are_not_verified_against_each_other(spark, monkeypatch):
+    lines = [prose(number, 20)[:26] + " and so on, as before." for number in range(1500)]
+
+    def refusing_unlike_pairs(line, earlier, limit):
+        needless = (earlier != lines[0]) & (F.levenshtein(line, earlier) > 12)
+        return F.when(needless, F.raise_error("unlike lines")).otherwise(bounded_edit_distance(line, earlier, limit))
+
+    monkeypatch.setattr(line_dedup, "bounded_edit_distance", refusing_unlike_pairs)
+    # Only the ending is intact in these, so they can be found nowhere but in the crowd.
+    repeats = [f"#{line[1:20]}#{line[21:]}" for line in lines[100:150]]
+    kept = drop_repeated_lines(documents(spark, enumerate(lines + repeats)))
+    assert rows(kept, "doc_id", "text") == list(enumerate(lines))
+
+
 def test_only_documents_that_lose_every_line_are_dropped(spark):
     notice = "This notice stands under every single page."
     docs = documents(spark, enumerate([notice, f"News.\n\n{notice}!", f"{notice}\n", "", None]))

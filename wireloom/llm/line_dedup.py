@@ -5,7 +5,8 @@ disjoint segments, of which that many edits must leave one intact. It looks up t
 such a segment of a line of about its length. Candidates are verified by banded bit-parallel edit distance.
 
 Only hashes are shuffled to find candidates, and text is fetched just for these. A crowded segment is not expanded into
-pairs: its lines meet its first line, and those that stay undecided go through a second, finer index.
+pairs: its lines meet its first line, and those that stay undecided go through a second index, which splits each crowd
+further. Lines that meet there are verified only if their character pairs are nearly the same.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from wireloom.operators.joins import every_shard, join_lookup, one_shard
 from wireloom.operators.projection import with_pinned_column
 from wireloom.workspace import Scratch, materialized, task_count
 
-# Lines whose lengths lie in one band are cut alike, so a line need probe only the one or two bands within its reach.
-_LENGTH_BAND = 32
+# Lines whose lengths lie in one band are cut alike. A band is wider than MAX_LIMIT, so edits reach only the next one.
+_NARROWEST_BAND = 8
 _PROBES_PER_SHARD = 512
 _NOT_BLANK = r"\S"
 
@@ -56,38 +57,37 @@ def _lines() -> Column:
 
 
 def _band(length: Column) -> Column:
-    """The least length in a line's band. The first band is halved, to keep the segments of short lines selective."""
-    width = F.when(length < _LENGTH_BAND, _LENGTH_BAND // 2).otherwise(_LENGTH_BAND)
+    """The least length in a line's band. Shorter lines get narrower bands, so that segments cover most of a line."""
+    width = _NARROWEST_BAND * F.when(length < 64, 1).when(length < 128, 2).otherwise(4)
     return length - length % width
 
 
-def _segment_keys(line: Column, length: Column, band: Column, rules: LineRules, shifted: bool) -> Column:
-    """The keys of a line's segments as cut for a length band; if ``shifted``, of every place they could have moved to.
+def _segment_keys(line: Column, length: Column, band: Column, rules: LineRules) -> Column:
+    """The keys of a line's segments as cut for a length band, and then of every place they could have moved to.
 
     The first half of the segments is measured from the line's start and the rest from its end. In a matching pair,
     some segment i is intact with i edits before it and at most max_edits - i after it, which bounds its shift.
     """
     count = rules.max_edits + 1
     size = (F.greatest(band, F.lit(rules.shortest_edited)) / count).cast("int")
-    keys = []
+    in_place, moved = [], []
     for segment in range(count):
         reach = min(segment, rules.max_edits - segment)
         start = segment * size if reach == segment else length - (count - segment) * size
-        for shift in range(-reach, reach + 1) if shifted else [0]:
-            keys.append(F.xxhash64(band, F.lit(segment), F.substring(line, start + shift + 1, size)))
-    return F.array(*keys)
+        for shift in range(-reach, reach + 1):
+            key = F.xxhash64(band, F.lit(segment), F.substring(line, start + shift + 1, size))
+            (moved if shift else in_place).append(key)
+    return F.array(*in_place, *moved)
 
 
 def _index_and_probe_keys(line: Column, length: Column, rules: LineRules) -> Column:
     """The ``max_edits + 1`` keys that a line is indexed under, and then the others that it looks up."""
-    low, own, high = (_band(length + step * rules.max_edits) for step in (-1, 0, 1))
-    indexed = _segment_keys(line, length, own, rules, shifted=False)
-    second_band = F.when(high != low, _segment_keys(line, length, high, rules, shifted=True)).otherwise(F.array())
-    probed = F.concat(_segment_keys(line, length, low, rules, shifted=True), second_band)
-    return F.when(length >= rules.shortest_edited, F.array_union(indexed, probed))
+    bands = F.array_distinct(F.array(*(_band(length + step * rules.max_edits) for step in (0, -1, 1))))
+    keys = F.flatten(F.transform(bands, lambda band: _segment_keys(line, length, band, rules)))
+    return F.when(length >= rules.shortest_edited, keys)
 
 
-def _projection_keys(line: Column, max_edits: int) -> Column:
+def _projection_keys(points: Column, max_edits: int) -> Column:
     """Keys of which two lines within ``max_edits`` edits share one, wherever in the lines the edits are.
 
     Characters fall into 2 * max_edits + 2 classes. An edit touches two classes at most, so for some two classes both
@@ -95,14 +95,32 @@ def _projection_keys(line: Column, max_edits: int) -> Column:
     """
     classes = 2 * max_edits + 2
 
-    def class_hashes(points: Column) -> Column:
-        numbers = F.lit(list(range(classes)))
-        return F.transform(numbers, lambda n: F.xxhash64(n, F.filter(points, lambda point: point % classes == n)))
+    def class_hash(number: Column) -> Column:
+        return F.xxhash64(number, F.filter(points, lambda point: point % classes == number))
 
     def pair_keys(hashes: Column) -> Column:
         return F.array(*(F.xxhash64(hashes[one], hashes[other]) for one, other in combinations(range(classes), 2)))
 
-    return let(let(F.transform(F.split(line, ""), lambda character: F.ascii(character)), class_hashes), pair_keys)
+    return let(F.transform(F.lit(list(range(classes))), class_hash), pair_keys)
+
+
+def _finer_keys(points: Column, crowds: Column, rules: LineRules) -> Column:
+    """Keys that split each of a line's ``crowds`` without parting two lines that match."""
+
+    def in_each_crowd(key: Column) -> Column:
+        return F.transform(crowds, lambda crowd: F.xxhash64(crowd, key))
+
+    return F.flatten(F.transform(_projection_keys(points, rules.max_edits), in_each_crowd))
+
+
+def _signature(points: Column) -> Column:
+    """64 bits, of which each pair of adjacent characters flips one. An edit replaces two pairs at most: four flips."""
+
+    def bit(point: Column, place: Column) -> Column:
+        pair = F.hash(point, F.get(points, place + 1))
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(pair, 64))
+
+    return F.aggregate(F.transform(points, bit), F.lit(0).cast("bigint"), lambda bits, one: bits.bitwiseXOR(one))
 
 
 def _first_occurrences(texts: DataFrame, rules: LineRules) -> DataFrame:
@@ -166,28 +184,37 @@ def _spelt_out(places: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _repeats_in_crowds(lines: DataFrame, decided: DataFrame, rules: LineRules, scratch: Scratch) -> DataFrame:
-    """The undecided lines that repeat an earlier one of ``lines``. Each stops looking at its first match."""
-    keys = _projection_keys(F.col("line"), rules.max_edits)
-    keyed = scratch.keep(lines.select("place", F.length("line").alias("length"), keys.alias("keys")))
-    entries = scratch.keep(_shared_entries(keyed).join(lines, "place"))
-    tasks = task_count(lines.sparkSession)
+    """The undecided lines that repeat an earlier one in one of their ``crowds``. Each stops at its first match."""
+    tasks, points = task_count(lines.sparkSession), F.col("points")
+    code_points = F.transform(F.split("line", ""), lambda character: F.ascii(character))
+    described = with_pinned_column(lines.repartition(tasks, "place"), "points", code_points).select(
+        "place",
+        "line",
+        F.length("line").alias("length"),
+        _signature(points).alias("signature"),
+        _finer_keys(points, F.col("crowds"), rules).alias("keys"),
+    )
+    keyed = scratch.keep(described)
+    entries = scratch.keep(_shared_entries(keyed).join(keyed.select("place", "line", "signature"), "place"))
     shards = F.least(F.ceil(F.col("size") / _PROBES_PER_SHARD), F.lit(tasks))
     probes = entries.join(decided, "place", "anti").withColumn("shard", one_shard(shards, "place"))
-    index = _as_earlier(entries.withColumn("shard", every_shard(shards)), "key", "shard", "place", "length", "line")
-    matches = (F.col("shard") == F.col("earlier_shard")) & _could_repeat(rules) & _does_repeat(rules)
-    return probes.repartition(tasks, "shard", "key").join(index, matches, "semi").select("place")
+    index = _as_earlier(entries.withColumn("shard", every_shard(shards)), *probes.columns)
+    flips = F.bit_count(F.col("signature").bitwiseXOR(F.col("earlier_signature")))
+    close = (F.col("shard") == F.col("earlier_shard")) & (flips <= 4 * rules.max_edits) & _could_repeat(rules)
+    return probes.repartition(tasks, "shard", "key").join(index, close & _does_repeat(rules), "semi").select("place")
 
 
 def _near_repeats(firsts: DataFrame, texts: DataFrame, rules: LineRules, scratch: Scratch) -> DataFrame:
     """The places of the distinct lines that are within the allowed edits of an earlier line."""
     entries = scratch.keep(_shared_entries(firsts, rules.max_edits + 1))
     candidates = scratch.keep(_candidates(entries, rules))
-    in_crowd = entries.where(F.col("size") > rules.crowd).select("place")
-    places = in_crowd.union(candidates.select(F.explode(F.array("place", "earlier_place"))))
+    in_crowd = entries.where(F.col("size") > rules.crowd)
+    places = in_crowd.select("place").union(candidates.select(F.explode(F.array("place", "earlier_place"))))
     lines = scratch.keep(_spelt_out(places, texts))
     pairs = candidates.join(_as_earlier(lines, "place", "line"), "earlier_place").join(lines, "place")
     decided = scratch.keep(pairs.where(_does_repeat(rules)).select("place"))
-    return decided.union(_repeats_in_crowds(lines.join(in_crowd, "place", "semi"), decided, rules, scratch))
+    crowds = in_crowd.groupBy("place").agg(F.collect_set("key").alias("crowds"))
+    return decided.union(_repeats_in_crowds(lines.join(crowds, "place"), decided, rules, scratch))
 
 
 def _kept_lines(docs: DataFrame, rules: LineRules) -> DataFrame:
