@@ -101,6 +101,24 @@ def test_lines_that_share_only_an_ending_are_not_verified_against_each_other(spa
     assert rows(kept, "doc_id", "text") == list(enumerate(lines))
 
 
+def test_many_short_lines_meet_only_a_few_others(spark, monkeypatch):
+    chance = random.Random(3)
+    # Each digit is doubled, so that any two of these lines are at least two edits apart.
+    lines = ["No." + "".join(2 * digit for digit in f"{number:06}") for number in chance.sample(range(10**6), 2000)]
+    repeats = [lines[7] + "!", lines[8][1:], lines[9][:-1] + "\U0001f600"]
+    shared_entries, largest = line_dedup._shared_entries, []
+
+    def noting_the_largest_bucket(*arguments):
+        entries = shared_entries(*arguments)
+        largest.append(entries.agg(F.max("size")).first()[0])
+        return entries
+
+    monkeypatch.setattr(line_dedup, "_shared_entries", noting_the_largest_bucket)
+    kept = drop_repeated_lines(documents(spark, enumerate(lines + repeats)))
+    assert rows(kept, "doc_id", "text") == list(enumerate(lines))
+    assert largest[-1] <= 3
+
+
 def test_only_documents_that_lose_every_line_are_dropped(spark):
     notice = "This notice stands under every single page."
     docs = documents(spark, enumerate([notice, f"News.\n\n{notice}!", f"{notice}\n", "", None]))

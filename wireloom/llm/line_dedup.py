@@ -12,6 +12,7 @@ further. Lines that meet there are verified only if their character pairs are ne
 from __future__ import annotations
 
 import math
+import string
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -27,7 +28,7 @@ from wireloom.workspace import Scratch, materialized, task_count
 # Lines whose lengths lie in one band are cut alike. A band is wider than MAX_LIMIT, so edits reach only the next one.
 _NARROWEST_BAND = 8
 _PROBES_PER_SHARD = 512
-_NOT_BLANK = r"\S"
+_MAX_DELETIONS = 32
 
 
 @dataclass(frozen=True)
@@ -51,11 +52,20 @@ class LineRules:
         """The least length at which a line is allowed an edit."""
         return math.ceil(self.min_chars / max(self.max_edits, 1))
 
+    @property
+    def short(self) -> int:
+        """A length below which a line is allowed one edit at most, and its deletions are few enough to list."""
+        return min(math.ceil(2 * self.min_chars / max(self.max_edits, 1)), _MAX_DELETIONS)
+
 
 def _lines() -> Column:
     return F.split("text", "\n")
 
 
+def _not_blank(text: Column) -> Column:
+    return F.ltrim(text, F.lit(string.whitespace)) != ""
+
+
 def _band(length: Column) -> Column:
     """The least length in a line's band. Shorter lines get narrower bands, so that segments cover most of a line."""
     width = _NARROWEST_BAND * F.when(length < 64, 1).when(length < 128, 2).otherwise(4)
@@ -104,13 +114,30 @@ def _projection_keys(points: Column, max_edits: int) -> Column:
     return let(F.transform(F.lit(list(range(classes))), class_hash), pair_keys)
 
 
+def _deletion_keys(points: Column) -> Column:
+    """The keys of a line whole and without each of its characters. Two lines within one edit share one."""
+
+    def without(gap: Column) -> Column:
+        return F.xxhash64(F.filter(points, lambda _, place: place != gap))
+
+    return F.array_distinct(F.transform(F.sequence(F.lit(0), F.array_size(points)), without))
+
+
 def _finer_keys(points: Column, crowds: Column, rules: LineRules) -> Column:
-    """Keys that split each of a line's ``crowds`` without parting two lines that match."""
+    """Keys that split each of a line's ``crowds`` without parting two lines that match.
+
+    Projections of short lines are too short to tell them apart. A line at the border has keys of both kinds.
+    """
 
     def in_each_crowd(key: Column) -> Column:
         return F.transform(crowds, lambda crowd: F.xxhash64(crowd, key))
 
-    return F.flatten(F.transform(_projection_keys(points, rules.max_edits), in_each_crowd))
+    length = F.array_size(points)
+    projections = F.flatten(F.transform(_projection_keys(points, rules.max_edits), in_each_crowd))
+    return F.concat(
+        F.when(length <= rules.short, _deletion_keys(points)).otherwise(F.array()),
+        F.when(length >= rules.short, projections).otherwise(F.array()),
+    )
 
 
 def _signature(points: Column) -> Column:
@@ -126,7 +153,7 @@ def _signature(points: Column) -> Column:
 def _first_occurrences(texts: DataFrame, rules: LineRules) -> DataFrame:
     """The ``place``, ``length`` and ``keys`` of each distinct line where it first occurs."""
     line = F.col("line")
-    lines = texts.select("doc_id", F.posexplode(_lines()).alias("line_no", "line")).where(line.rlike(_NOT_BLANK))
+    lines = texts.select("doc_id", F.posexplode(_lines()).alias("line_no", "line")).where(_not_blank(line))
     described = with_pinned_column(lines, "length", F.length(line)).select(
         F.xxhash64(line).alias("digest_high"),
         F.xxhash64("length", line).alias("digest_low"),
@@ -239,13 +266,13 @@ def _remaining_text(kept: Column) -> Column:
         return F.array_append(F.array_repeat(F.lit(False), skipped), True)
 
     def staying(is_kept: Column) -> Column:
-        return F.filter(_lines(), lambda line, line_no: F.get(is_kept, line_no) | ~line.rlike(_NOT_BLANK))
+        return F.filter(_lines(), lambda line, line_no: F.get(is_kept, line_no) | ~_not_blank(line))
 
     return F.array_join(let(F.flatten(F.transform(kept, flags_up_to)), staying), "\n")
 
 
 def _text_and_counts(facts: Column) -> dict[str, Column]:
-    n_lines = F.coalesce(F.array_size(F.filter(_lines(), lambda line: line.rlike(_NOT_BLANK))), F.lit(0))
+    n_lines = F.coalesce(F.array_size(F.filter(_lines(), _not_blank)), F.lit(0))
     n_distinct, n_kept = F.coalesce(facts["n_distinct"], F.lit(0)), F.coalesce(F.array_size(facts["kept"]), F.lit(0))
     return {
         "text": _remaining_text(facts["kept"]),
@@ -274,5 +301,5 @@ def drop_repeated_lines(docs: DataFrame, rules: LineRules = LineRules()) -> Data
         docs,
         _kept_lines(docs, rules),
         lambda facts: {"text": _remaining_text(facts["kept"])},
-        keep=lambda facts: (F.array_size(facts["kept"]) > 0) | ~whole_text().rlike(_NOT_BLANK),
+        keep=lambda facts: (F.array_size(facts["kept"]) > 0) | ~_not_blank(whole_text()),
     )
