@@ -7,8 +7,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, rows
+from wireloom.analytics import shared_peers
 from wireloom.analytics.neighbours import nearest_neighbours
 from wireloom.analytics.shared_peers import candidate_buckets, similar_sets
 from wireloom.small_tables import local_table
@@ -45,6 +47,38 @@ def test_hosts_that_share_only_common_services_hardly_ever_meet(spark):
     assert len(found) >= 48 and set(found) <= {(f"h{n}", f"twin{n}", 8, 0.5) for n in range(50)}
 
 
+def test_peer_lists_are_not_fetched_for_pairs_that_share_only_popular_peers(spark, monkeypatch):
+    popular = [f"service{n}" for n in range(8)]
+    sets = {f"h{n}": popular + [f"own{n}-{own}" for own in range(20 + n % 10)] for n in range(400)}
+    sets["twin"] = sets["h0"] + [f"more{n}" for n in range(28)]
+    verified, counted = shared_peers._verified, []
+
+    def counting(candidates, *arguments):
+        counted.append(candidates.count())
+        return verified(candidates, *arguments)
+
+    monkeypatch.setattr(shared_peers, "_verified", counting)
+    contacts = local_table(spark, [(name, peer) for name in sets for peer in sets[name]], "entity string, peer string")
+    assert rows(similar_sets(contacts)) == [("h0", "twin", 28, 0.5)]
+    assert counted[0] < 10
+
+
+def test_only_very_large_sets_are_hashed_in_several_tasks(spark, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    band_buckets, tasks = shared_peers._band_buckets, {}
+
+    def noting_tasks(peers, threshold):
+        placed = peers.withColumn("task", F.spark_partition_id())
+        tasks.update(rows(placed.groupBy("leader").agg(F.count_distinct("task").alias("tasks"))))
+        return band_buckets(peers, threshold)
+
+    monkeypatch.setattr(shared_peers, "_band_buckets", noting_tasks)
+    listed = [(name, peer) for peer in range(600) for name in (f"h{peer % 30}", "scanner")]
+    assert rows(similar_sets(local_table(session, listed, "entity string, peer int"), peers_per_chunk=50)) == []
+    assert tasks.pop("scanner") > 1 and set(tasks.values()) == {1}
+
+
 def neighbours_of(spark, profiles, **limits):
     named = [(str(number), profile) for number, profile in enumerate(profiles.tolist())]
     found = nearest_neighbours(local_table(spark, named, "entity string, profile array<double>"), **limits)

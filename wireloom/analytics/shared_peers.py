@@ -3,6 +3,9 @@
 Peers that everybody calls, such as the resolver, crowd some buckets. Those are split again without loss: with each
 host's peers ordered from the rarest on, two hosts can be alike only if they share one of their first few
 (Xiao, Wang, Lin and Yu, 2008).
+
+Such peers also bring a steady share of all pairs into some bucket. So each set carries a small bitmap of its peers, and
+a pair that the bitmaps prove to be unlike is dropped where it meets, before anything is shuffled for it.
 """
 
 from __future__ import annotations
@@ -16,12 +19,16 @@ from pyspark.sql import functions as F
 from wireloom.functions.addresses import ENTITY_MARKER
 from wireloom.operators.flows import by_entity_and_peer
 from wireloom.operators.joins import every_shard, join_lookup, one_shard
-from wireloom.workspace import checkpointed
+from wireloom.small_tables import broadcast_copy
+from wireloom.workspace import checkpointed, materialized, task_count
 
 HOSTS_PER_SHARD = 1000
 PEERS_PER_CHUNK = 10_000
 MISS_PROBABILITY = 0.001
-_CROWDED = 32
+# Up to this many sets, comparing their bitmaps costs less than filing each again under its rarest peers.
+_CROWDED = 256
+_PEERS_PER_WORD = 8
+_MAX_WORDS = 1024
 # A band has as many hashes as leave a pair at the threshold at least this chance to agree on all of them.
 _BAND_CHANCE = 1 / 16
 
@@ -30,12 +37,16 @@ def _shards_for(hosts: str, per_shard: int) -> Column:
     return F.ceil(F.col(hosts) / per_shard).cast("int")
 
 
+def _power_of_two_for(peers: str, per_part: int) -> Column:
+    return F.pow(2, F.ceil(F.log2(F.ceil(F.col(peers) / per_part)))).cast("int")
+
+
 def _suffixed(rows: DataFrame, suffix: str, *kept: str) -> DataFrame:
     return rows.toDF(*(name if name in kept else f"{name}_{suffix}" for name in rows.columns))
 
 
-def _alike(shared: Column, threshold: Fraction) -> Column:
-    return shared * threshold.denominator >= (F.col("size_a") + F.col("size_b") - shared) * threshold.numerator
+def _alike(shared: Column, size_a: Column, size_b: Column, threshold: Fraction) -> Column:
+    return shared * threshold.denominator >= (size_a + size_b - shared) * threshold.numerator
 
 
 def _group_equal_sets(contacts: DataFrame, min_peers: int) -> DataFrame:
@@ -47,6 +58,16 @@ def _group_equal_sets(contacts: DataFrame, min_peers: int) -> DataFrame:
     return join_lookup(sets, leaders, same_set).select("entity", "leader", "size", "copies")
 
 
+def _side_by_side(peers: DataFrame, peers_per_chunk: int) -> DataFrame:
+    """The peers of each set, or of each chunk of a very large one, stored next to each other.
+
+    A task then finds a set's least hashes before the shuffle. Scattered peers would each be shuffled once per band.
+    """
+    chunk = one_shard(_shards_for("size", peers_per_chunk), "peer")
+    together = peers.repartition(task_count(peers.sparkSession), "leader", chunk)
+    return checkpointed(together.sortWithinPartitions("leader"))
+
+
 def _prefixes(peers: DataFrame, threshold: Fraction) -> DataFrame:
     """The rarest peers of each set, of which any set that is alike has one among its own rarest.
 
@@ -78,28 +99,72 @@ def _band_buckets(peers: DataFrame, threshold: Fraction) -> DataFrame:
     return banded.groupBy("leader", "size", "band").agg(F.xxhash64(*least).alias("bucket")).drop("band")
 
 
-def _shared_buckets(entries: DataFrame) -> DataFrame:
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("holders")).where(F.col("holders") > 1)
-    return checkpointed(join_lookup(entries, sizes, ["bucket"]))
+def _bitmaps(peers: DataFrame) -> DataFrame:
+    """Per set a ``bitmap`` in which each peer sets one bit. Its 64-bit words are a power of two that suits the set."""
+    words = F.least(_power_of_two_for("size", _PEERS_PER_WORD), F.lit(_MAX_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash("peer"), 64))
+    bitmap = F.transform(F.sequence(F.lit(0), words - 1), lambda n: F.nvl(F.try_element_at("filled", n), F.lit(0)))
+    return (
+        peers.groupBy("leader", "size", one_shard(words, "peer").alias("word"))
+        .agg(F.bit_or(bit).alias("bits"))
+        .groupBy("leader", "size")
+        .agg(F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("filled"))
+        .select("leader", "size", bitmap.alias("bitmap"))
+    )
+
 
+def _surely_missing(narrow: Column, wide: Column) -> Column:
+    """At least this many peers of the bitmap ``wide`` are not among those of ``narrow``, which is no longer."""
+    unmatched = F.transform(wide, lambda bits, n: bits.bitwiseAND(F.bitwise_not(narrow[n % F.array_size(narrow)])))
+    return F.aggregate(unmatched, F.lit(0), lambda so_far, bits: so_far + F.bit_count(bits))
 
-def candidate_buckets(peers: DataFrame, threshold: Fraction) -> DataFrame:
-    """The buckets in which the sets, named by ``leader``, meet, each with its number of ``holders``."""
-    banded, crowded = _shared_buckets(checkpointed(_band_buckets(peers, threshold))), F.col("holders") > _CROWDED
-    split = banded.where(crowded).join(_prefixes(peers, threshold), "leader")
-    finer = _shared_buckets(split.select("leader", "size", F.xxhash64("bucket", "peer").alias("bucket")))
-    return banded.where(~crowded).unionByName(finer)
+
+def _larger_buckets(entries: DataFrame, most: int) -> DataFrame:
+    """The buckets with more than ``most`` ``holders``, as the side of a join."""
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("holders"))
+    larger = checkpointed(sizes.where(F.col("holders") > most))
+    return broadcast_copy(larger) or larger
+
+
+def candidate_buckets(peers: DataFrame, threshold: Fraction, hosts_per_shard: int = HOSTS_PER_SHARD) -> DataFrame:
+    """Each set, named by ``leader``, once per bucket where it meets others: the ``members``, ``holders`` in number.
+
+    A bucket that stays large when split is cut into shards, and every two of them make a bucket of their own.
+    """
+    member = ["leader", "size", "bitmap"]
+    buckets = _band_buckets(peers, threshold).groupBy("leader", "size").agg(F.collect_list("bucket").alias("buckets"))
+    sets = materialized(buckets.join(_bitmaps(peers), ["leader", "size"]), "banded-sets")
+    banded = sets.select(*member, F.explode("buckets").alias("bucket"))
+    crowded = _larger_buckets(banded, min(_CROWDED, hosts_per_shard))
+    split = banded.join(crowded, "bucket", "semi").join(_prefixes(peers, threshold), "leader")
+    finer = materialized(split.select(*member, F.xxhash64("bucket", "peer").alias("bucket")), "split-buckets")
+    finer = finer.join(_larger_buckets(finer, hosts_per_shard), "bucket", "left")
+    entries = banded.join(crowded, "bucket", "anti").unionByName(finer, allowMissingColumns=True)
+    shards = F.nvl(_shards_for("holders", hosts_per_shard), F.lit(1))
+    tile = F.xxhash64("bucket", F.sort_array(F.array(one_shard(shards, "leader"), "shard")))
+    return (
+        entries.withColumn("shard", every_shard(shards))
+        .select(*member, tile.alias("bucket"))
+        .repartition(task_count(peers.sparkSession), "bucket")
+        .groupBy("bucket")
+        .agg(F.count("*").alias("holders"), F.collect_list(F.struct(*member)).alias("members"))
+        .where(F.col("holders") > 1)
+        .select("*", F.inline("members"))
+    )
 
 
 def _candidates(peers: DataFrame, threshold: Fraction, hosts_per_shard: int) -> DataFrame:
-    """Pairs of sets, ``a`` the smaller, that share a bucket and whose sizes allow them to be alike."""
-    buckets, shards = candidate_buckets(peers, threshold), _shards_for("holders", hosts_per_shard)
-    smaller = _suffixed(buckets.withColumn("shard", every_shard(shards)), "a", "bucket", "shard")
-    larger = _suffixed(buckets.withColumn("shard", one_shard(shards, "leader")), "b", "bucket", "shard")
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    in_order = (size_a < size_b) | ((size_a == size_b) & (F.col("leader_a") < F.col("leader_b")))
-    met = smaller.join(larger, ["bucket", "shard"]).where(in_order & _alike(size_a, threshold))
-    return met.select("leader_a", "leader_b", size_a, size_b).distinct()
+    """Pairs of sets, ``a`` the smaller, that share a bucket and whose sizes and bitmaps allow them to be alike."""
+    size_a = F.col("size_a")
+
+    def could_be_alike(b: Column) -> Column:
+        in_order = (size_a < b["size"]) | ((size_a == b["size"]) & (F.col("leader_a") < b["leader"]))
+        at_most = b["size"] - _surely_missing(F.col("bitmap_a"), b["bitmap"])
+        return in_order & _alike(size_a, size_a, b["size"], threshold) & _alike(at_most, size_a, b["size"], threshold)
+
+    buckets = _suffixed(candidate_buckets(peers, threshold, hosts_per_shard), "a", "members")
+    met = buckets.select("leader_a", size_a, F.inline(F.filter("members", could_be_alike)))
+    return _suffixed(met, "b", "leader_a", "size_a").select("leader_a", "leader_b", size_a, "size_b").distinct()
 
 
 def _verified(candidates: DataFrame, peers: DataFrame, threshold: Fraction, peers_per_chunk: int) -> DataFrame:
@@ -108,8 +173,7 @@ def _verified(candidates: DataFrame, peers: DataFrame, threshold: Fraction, peer
     Very large sets are compared chunk by chunk. The number of chunks is a power of two that suits the pair, so a set is
     cut in only a few ways, and a pair of small sets not at all.
     """
-    chunks = F.pow(2, F.ceil(F.log2(F.ceil(F.col("size_b") / peers_per_chunk)))).cast("int")
-    chunked = checkpointed(candidates.withColumn("chunks", chunks))
+    chunked = checkpointed(candidates.withColumn("chunks", _power_of_two_for("size_b", peers_per_chunk)))
     involved = chunked.select(F.explode(F.array("leader_a", "leader_b")).alias("leader"), "chunks").distinct()
     sets = (
         join_lookup(peers, involved, ["leader"])
@@ -123,7 +187,7 @@ def _verified(candidates: DataFrame, peers: DataFrame, threshold: Fraction, peer
         .join(_suffixed(sets, "b", "chunks", "chunk"), ["leader_b", "chunks", "chunk"])
         .groupBy(*candidates.columns)
         .agg(F.sum(F.array_size(F.array_intersect("peers_a", "peers_b"))).alias("shared_peers"))
-        .where(_alike(F.col("shared_peers"), threshold))
+        .where(_alike(F.col("shared_peers"), F.col("size_a"), F.col("size_b"), threshold))
     )
 
 
@@ -142,7 +206,7 @@ def similar_sets(
     contacts = checkpointed(contacts.select("entity", "peer").distinct())
     members = checkpointed(_group_equal_sets(contacts, min_peers))
     leaders = members.where(F.col("entity") == F.col("leader"))
-    peers = checkpointed(contacts.join(leaders, "entity").select("leader", "size", "peer"))
+    peers = _side_by_side(contacts.join(leaders, "entity").select("leader", "size", "peer"), peers_per_chunk)
 
     between_sets = _verified(_candidates(peers, threshold, hosts_per_shard), peers, threshold, peers_per_chunk)
     within_sets = leaders.where(F.col("copies") > 1).select("leader", "leader", "size", "size", "size")
