@@ -7,6 +7,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows, rows
@@ -123,6 +124,29 @@ def test_many_hosts_find_their_neighbours_among_a_fraction_of_the_others(spark,
     assert sum(record.args[0] for record in caplog.records if "comparing" in record.msg) < 20_000**2 / 6
 
 
+def test_python_holds_no_copy_of_a_host_per_cell(spark, monkeypatch):
+    most_rows_per_host = 2
+
+    def bounded(apply):
+        def apply_bounded(tiles, work, schema):
+            def checked(hosts, others):
+                result = work(hosts, others)
+                if len(result) > most_rows_per_host * len(hosts):
+                    raise MemoryError(f"{len(result)} rows for {len(hosts)} hosts")
+                return result
+
+            return apply(tiles, checked, schema)
+
+        return apply_bounded
+
+    for name in ("applyInPandas", "applyInArrow"):
+        monkeypatch.setattr(PandasCogroupedOps, name, bounded(getattr(PandasCogroupedOps, name)))
+    profiles = np.random.default_rng(10).random((300, 24))
+    units = profiles / np.linalg.norm(profiles, axis=1, keepdims=True)
+    found = sorted(neighbours_of(spark, profiles, count=1, thoroughness=1.0, members_per_cell=4))
+    assert [row[2] for row in found] == np.argsort(-units @ units.T, axis=1)[:, 1].tolist()
+
+
 @pytest.mark.parametrize("hosts", [0, 1, 4])
 def test_few_hosts_get_all_others_as_neighbours(spark, hosts):
     pairs = {(entity, neighbour) for entity, _, neighbour, _ in neighbours_of(spark, np.eye(24)[:hosts])}

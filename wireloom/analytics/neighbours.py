@@ -5,6 +5,8 @@ are also the centres of regions. A host is filed in the nearest cell of its near
 
 Each host first searches its own cell. The distance to the last neighbour found there bounds where better ones can be,
 and the host goes on to every region and cell whose border lies within a share of that distance.
+
+Python sees a bounded number of hosts at a time and only names their cells. Spark makes the copy for each cell.
 """
 
 from __future__ import annotations
@@ -14,7 +16,8 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
@@ -31,47 +34,56 @@ MEMBERS_PER_TASK = 4096
 SEARCHERS_PER_TASK = 50_000
 _ROWS_PER_PRODUCT = 512
 _FOUND_SCHEMA = "entity string, neighbour string, similarity double"
-_PLACED_SCHEMA = "entity string, unit array<double>, reach double, to_beat double, home bigint, cell bigint"
+_HOST_COLUMNS = ["entity", "unit", "reach", "to_beat", "home"]
+_PLACED_SCHEMA = "entity string, unit array<double>, reach double, to_beat double, home bigint, cells array<bigint>"
+
+
+def _blocks(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+    return (block for block in rows.combine_chunks().to_batches(_ROWS_PER_PRODUCT) if len(block))
 
 
-def _blocks(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
-    return (rows.iloc[start : start + _ROWS_PER_PRODUCT] for start in range(0, len(rows), _ROWS_PER_PRODUCT))
+def _units(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return pc.list_flatten(rows["unit"]).to_numpy(zero_copy_only=False).reshape(len(rows), -1)
 
 
-def _within_reach(hosts: pd.DataFrame, centres: np.ndarray, names: np.ndarray) -> Iterator[pd.DataFrame]:
-    """Each host once for its nearest centre, and for each other whose border with that one is within its reach."""
+def _within_reach(hosts: pa.Table, centres: np.ndarray, names: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Each host with its ``cells``: the nearest centre, and each other whose border with that one is within reach."""
     for block in _blocks(hosts):
-        products = np.stack(block["unit"]) @ centres.T
+        products = _units(block) @ centres.T
         nearest = products.argmax(axis=1)
         apart = np.sqrt(np.maximum(2 - 2 * centres[nearest] @ centres.T, 0))
         chosen = products.max(axis=1, keepdims=True) - products < block["reach"].to_numpy()[:, None] * apart
         chosen[np.arange(len(block)), nearest] = True
-        host, centre = np.nonzero(chosen)
-        yield block.iloc[host].assign(cell=names[centre])
+        bounds = pa.array(np.append(0, chosen.sum(axis=1).cumsum()), pa.int32())
+        cells = pa.ListArray.from_arrays(bounds, pa.array(names[np.nonzero(chosen)[1]], pa.int64()))
+        yield block.select(_HOST_COLUMNS).append_column("cells", cells)
+
+
+def _once_per_cell(placed: DataFrame) -> DataFrame:
+    return placed.select(*_HOST_COLUMNS, F.explode("cells").alias("cell"))
 
 
-def _to_cells(hosts: pd.DataFrame, centres: pd.DataFrame) -> pd.DataFrame:
-    if hosts.empty:
-        return pd.DataFrame()
-    placed = _within_reach(hosts, np.stack(centres["unit"]), centres["home"].to_numpy())
-    return pd.concat(placed).drop(columns=["row", "column"])
+def _to_cells(hosts: pa.Table, centres: pa.Table) -> pa.Table:
+    if not len(hosts):
+        return pa.table({})
+    return pa.Table.from_batches(_within_reach(hosts, _units(centres), centres["home"].to_numpy()))
 
 
-def _search(count: int, searchers: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+def _search(count: int, searchers: pa.Table, members: pa.Table) -> pa.Table:
     """The best members for each searcher, other than itself and those that do not beat what it has."""
-    if searchers.empty or members.empty:
-        return pd.DataFrame()
-    targets, found = np.stack(members["unit"]), []
+    if not len(searchers) or not len(members):
+        return pa.table({})
+    targets, found = _units(members), []
     wanted = min(count + 1, len(members))
     for block in _blocks(searchers):
-        products = np.stack(block["unit"]) @ targets.T
+        products = _units(block) @ targets.T
         places = np.argpartition(products, -wanted, axis=1)[:, -wanted:]
         best = np.take_along_axis(products, places, axis=1).clip(max=1.0)
         host, rank = np.nonzero(best > block["to_beat"].to_numpy()[:, None])
-        names = block["entity"].to_numpy()[host], members["entity"].to_numpy()[places[host, rank]]
-        found.append(pd.DataFrame({"entity": names[0], "neighbour": names[1], "similarity": best[host, rank]}))
-    together = pd.concat(found)
-    return together[together["entity"] != together["neighbour"]]
+        names = block["entity"].take(host), members["entity"].take(places[host, rank])
+        pairs = pa.table({"entity": names[0], "neighbour": names[1], "similarity": best[host, rank]})
+        found.append(pairs.filter(pc.not_equal(*names)))
+    return pa.concat_tables(found)
 
 
 def _top(found: DataFrame, count: int) -> DataFrame:
@@ -93,18 +105,18 @@ def _tiles(visitors: DataFrame, residents: DataFrame, layout: DataFrame) -> Pand
 
 
 def _to_regions(hosts: DataFrame, regions: Broadcast) -> DataFrame:
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _within_reach(batch, regions.value, np.arange(len(regions.value)))
+            yield from _within_reach(pa.Table.from_batches([batch]), regions.value, np.arange(len(regions.value)))
 
-    return hosts.mapInPandas(place, _PLACED_SCHEMA)
+    return _once_per_cell(hosts.mapInArrow(place, _PLACED_SCHEMA))
 
 
 def _routed(hosts: DataFrame, regions: Broadcast, centres: DataFrame, per_task: int) -> DataFrame:
     """Each host once for each ``cell`` within its reach. Only the centres of its own regions are looked at."""
     visitors = checkpointed(_to_regions(hosts, regions))
     layout = visitors.groupBy("cell").agg(F.ceil(F.count("*") / per_task).alias("rows"), F.lit(1).alias("columns"))
-    return checkpointed(_tiles(visitors, centres, layout).applyInPandas(_to_cells, _PLACED_SCHEMA))
+    return checkpointed(_once_per_cell(_tiles(visitors, centres, layout).applyInArrow(_to_cells, _PLACED_SCHEMA)))
 
 
 def _settled(
@@ -148,7 +160,7 @@ def nearest_neighbours(
     spark = profiles.sparkSession
     length = F.sqrt(F.aggregate("profile", F.lit(0.0), lambda so_far, x: so_far + x * x))
     units = checkpointed(profiles.select("entity", "profile", length.alias("length")))
-    unsearched = {"reach": F.lit(0.0), "to_beat": F.lit(-2.0), "home": F.lit(-1)}
+    unsearched = {"reach": F.lit(0.0), "to_beat": F.lit(-2.0), "home": F.lit(-1).cast("bigint")}
     points = units.select("entity", F.transform("profile", lambda x: x / F.col("length")).alias("unit"))
     points = points.withColumns(unsearched)
     filed, distinct = checkpointed_with(_few_copies(points, count + 1), F.count_if(F.col("copy") == 1))
@@ -172,7 +184,7 @@ def nearest_neighbours(
         logger.info("comparing %d pairs of hosts", comparisons or 0)
         grid = F.ceil(F.col("count") / searchers_per_task), F.ceil(F.col("size") / members_per_task)
         tiles = _tiles(searchers, members, sizes.select("cell", *grid).toDF("cell", "rows", "columns"))
-        return tiles.applyInPandas(lambda left, right: _search(count, left, right), _FOUND_SCHEMA)
+        return tiles.applyInArrow(lambda left, right: _search(count, left, right), _FOUND_SCHEMA)
 
     near = checkpointed(_top(search(at_home), count))
     last = near.where(F.col("neighbour_rank") == count).select("entity", "similarity")
