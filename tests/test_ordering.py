@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import at, rows, site_table
 from wireloom.operators.flows import DatedFiles, FileCalendar, with_listed_host
-from wireloom.operators.joins import join_latest
+from wireloom.operators.joins import join_latest, split_hot_keys
 from wireloom.operators.ordering import gap_histogram, lower_median, numbered, ranked_within
 from wireloom.small_tables import broadcast_copy, local_table
 
@@ -66,6 +66,16 @@ def test_as_of_join(spark):
     assert rows(joined) == [(*probe, latest(*probe)) for probe in sorted(probes)]
 
 
+def test_hot_keys_are_split_off_whole(spark):
+    key = F.when(F.col("id") >= 2000, F.col("id")).when(F.col("id") >= 1000, 0)
+    table = spark.range(5000).withColumn("key", key)
+    ordinary, hot = split_hot_keys(table, ["key"], harmless_rows=10)
+    assert rows(ordinary.unionByName(hot)) == rows(table)
+    sizes = dict(rows(hot.groupBy("key").count()))
+    assert sizes[None] == sizes[0] == 1000 and len(sizes) < 300
+    assert [part.count() for part in split_hot_keys(table, ["key"], harmless_rows=2500)] == [5000, 0]
+
+
 def test_only_tables_within_the_bounds_are_broadcast(spark):
     assert broadcast_copy(spark.range(5), max_rows=5).count() == 5
     assert broadcast_copy(spark.range(6), max_rows=5) is None

@@ -10,6 +10,8 @@ from wireloom.layouts import TRAFFIC
 from wireloom.operators.changelog import DAY_PARTITION, within
 from wireloom.operators.firewall import parse_records
 from wireloom.operators.joins import join_lookup
+from wireloom.operators.ldap_events import parse_events, parse_logins
+from wireloom.operators.ldap_sessions import login_attempts
 from wireloom.operators.vectors import rolling_vectors
 from wireloom.plans import directory, hosts, records, reports, site, training
 from wireloom.sources.storage import write_new_table
@@ -28,6 +30,15 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def plan_as_run(plan_of):
+    def run(frame):
+        frame.collect()
+        return plan_of(frame, "simple").split("Initial Plan")[0]
+
+    return run
+
+
 def session_with(spark, settings):
     session = spark.newSession()
     for name, value in settings.items():
@@ -82,6 +93,13 @@ def test_top_talkers_are_cut_down_before_the_shuffle_and_read_once(spark, data_d
     assert re.search(r"WindowGroupLimit .* Partial", plan) and plan.count("FileScan") == 1
 
 
+def test_the_events_of_ordinary_connections_are_shuffled_once(spark, data_dir, plan_as_run):
+    lines = read_table(session_with(spark, {"autoBroadcastJoinThreshold": "-1"}), data_dir, "ldap_log")
+    attempts = login_attempts(parse_events(lines, site.DIRECTORY_LOG), parse_logins(lines, site.DIRECTORY_LOG))
+    plan = plan_as_run(attempts)
+    assert plan.count("Exchange hashpartitioning") == 1 and "source_port" not in plan
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -91,6 +91,41 @@ def test_an_attempt_is_the_first_bind_of_an_operation_and_the_first_result_after
     ]
 
 
+def attempts_in(spark, lines, block_lines):
+    columns = ("log_dir", "file_name", "line_no", "line")
+    table = site_table(spark, "ldap_log", [dict(zip(columns, line, strict=True)) for line in lines])
+    attempts = login_attempts(parse_events(table, LOG), parse_logins(table, LOG), block_lines)
+    return rows(attempts, "source_ip", "account", "code")
+
+
+@pytest.mark.parametrize("block_lines", [1, 1000])
+def test_attempts_among_null_repeated_and_merged_lines(spark, block_lines):
+    # The damaged lines are made up for the test.
+    login = [opened(1), bound(1, "twice"), answered(1, 49), closing(1)]
+    merged = [opened(1), f"{bound(1, 'merged')} conn=1 op=0 RESULT tag=97 err=1 text=", None, "", answered(1, 2)]
+    lines = [("s", "log.3", n, line) for n, line in enumerate([*login, *merged, closing(1)], 1)] * 2
+    lines += [(None, "log.3", n, line) for n, line in enumerate(login, 1)]
+    lines += [("s", "log.2", None, opened(1)), ("s", "log.2", 1, bound(1, "unopened")), ("s", "log.2", 2, answered(1))]
+    lines += [("s", "log.2", 3, opened(1)), ("s", "log.2", 4, bound(1, "cut off"))]
+    lines += [("s", "log.1", None, closing(1)), ("s", "log.1", 1, answered(1))]
+    assert attempts_in(spark, lines, block_lines) == [
+        ("192.0.2.1", "cn=merged,ou=staff,o=x", "2"),
+        ("192.0.2.1", "cn=twice,ou=staff,o=x", "49"),
+    ]
+    assert attempts_in(spark, [], block_lines) == []
+
+
+def test_hot_and_ordinary_connection_numbers_give_the_same_attempts(spark):
+    rng, lines = random.Random(5), []
+    for n in range(1200):
+        number = rng.choice([1, rng.randrange(12)])
+        login = [bound(number, f"u{n}"), answered(number, n), answered(number, n, operation=1)]
+        line = rng.choice([opened(number, f"client{n}"), closing(number), *login, *login])
+        lines.append(("s", f"log.{11 - n // 400}", n % 400 + 1, line))
+    none_hot, one_hot, most_hot = (attempts_in(spark, lines, block_lines) for block_lines in (5000, 300, 7))
+    assert len(none_hot) > 20 and none_hot == one_hot == most_hot
+
+
 def test_lines_keep_their_numbers_when_a_file_is_split(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "1500")

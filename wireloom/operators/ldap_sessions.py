@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wireloom.functions.times import utc_day
-from wireloom.operators.joins import join_lookup
+from wireloom.operators.joins import join_lookup, split_hot_keys
 from wireloom.operators.ldap_events import BIND, CLOSE, IDENTITY, OPEN, RESULT, ROTATION_SUFFIX
 from wireloom.workspace import checkpointed
 
@@ -178,9 +178,46 @@ def login_attempts(events: DataFrame, logins: DataFrame, block_lines: int = BLOC
     """Per session and operation, its first bind with the first result after that. Unclosed sessions count too.
 
     Returns the session's ``source_ip``, the bind's ``event_time`` and ``account``, and the result's ``code``.
+    Cutting a connection number into blocks takes several shuffles, so it is done only to the hot ones.
     """
+    switches = events.where(~_is(IDENTITY)).drop("event_time", "source_port", "cn", "ou")
+    placed = checkpointed(_placed(switches.unionByName(logins, True), block_lines))
+    ordinary, hot = split_hot_keys(placed, _CONNECTION, block_lines)
+    return _attempts_by_connection(ordinary).unionByName(_attempts_by_block(hot))
+
+
+def _attempts_by_connection(placed: DataFrame) -> DataFrame:
+    """Follow all events of a connection number in one task, which takes a single shuffle."""
+    line = ("file_order", "file_name", "line_no")
+    in_connection = _before(Window.partitionBy(*_CONNECTION).orderBy(*line, "step", "source_ip"))
+    leaves_running = F.when(_is(OPEN) | _is(CLOSE), _is(OPEN))
+    is_running = F.coalesce(F.last(leaves_running, ignorenulls=True).over(in_connection), F.lit(False))
+    client = F.when(_is(OPEN) & ~F.col("running"), F.struct("source_ip"))
+    # Of the events without a file or line number, only a close has an effect.
+    has_place = F.col("file_name").isNotNull() & F.col("line_no").isNotNull()
+    logins = (
+        placed.where(has_place | _is(CLOSE))
+        .withColumns({"running": is_running, "stretch": F.count_if(_is(CLOSE)).over(in_connection)})
+        .withColumn("source_ip", F.last(client, ignorenulls=True).over(in_connection)["source_ip"])
+        .where("running")
+        .dropna(subset=[*_CONNECTION, "operation"])
+    )
+    # A result on the same line as a bind does not come after it.
+    order = (*line, F.desc("event_kind"), "event_time", "account", "code")
+    in_operation = _before(Window.partitionBy(*_CONNECTION, "stretch", "operation").orderBy(*order))
+    bind = F.when(_is(BIND), F.struct("event_time", "account"))
+    is_answer = _is(RESULT) & F.col("bind").isNotNull()
+    return (
+        logins.withColumn("bind", F.first(bind, ignorenulls=True).over(in_operation))
+        .withColumn("earlier_answers", F.count_if(is_answer).over(in_operation))
+        .where(is_answer & (F.col("earlier_answers") == 0))
+        .select("source_ip", "bind.event_time", "bind.account", "code")
+    )
+
+
+def _attempts_by_block(placed: DataFrame) -> DataFrame:
+    """Order events only within blocks and pair them by joins, which spreads a connection number over many tasks."""
     block, stretch = [*_CONNECTION, "file_name", "block"], [*_CONNECTION, "stretch"]
-    placed = checkpointed(_placed(events.where(~_is(IDENTITY)).unionByName(logins, True), block_lines))
     earlier_blocks = F.sum("closes").over(Window.partitionBy(*_CONNECTION).orderBy(*_BLOCK)) - F.col("closes")
     per_block = placed.groupBy(*_CONNECTION, *_BLOCK).agg(F.count_if(_is(CLOSE)).alias("closes"))
     in_block = F.count_if(_is(CLOSE)).over(_before(Window.partitionBy(*block).orderBy(*_IN_BLOCK)))
