@@ -1,10 +1,12 @@
 """Properties of the physical plans on which the jobs' speed at scale depends."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.helpers import at
 from wireloom.functions.times import utc_day
 from wireloom.layouts import TRAFFIC
 from wireloom.operators.changelog import DAY_PARTITION, within
@@ -14,8 +16,10 @@ from wireloom.operators.ldap_events import parse_events, parse_logins
 from wireloom.operators.ldap_sessions import login_attempts
 from wireloom.operators.vectors import rolling_vectors
 from wireloom.plans import directory, hosts, records, reports, site, training
+from wireloom.small_tables import local_table
 from wireloom.sources.storage import write_new_table
 from wireloom.sources.tables import read_table
+from wireloom.streaming.counts import trailing_counts
 
 # The JVM interprets longer methods instead of compiling them.
 LONGEST_COMPILED_METHOD = 8000
@@ -100,6 +104,16 @@ def test_the_events_of_ordinary_connections_are_shuffled_once(spark, data_dir, p
     assert plan.count("Exchange hashpartitioning") == 1 and "source_port" not in plan
 
 
+def test_second_totals_are_shuffled_before_they_are_repeated_and_a_busy_host_is_spread(spark, plan_as_run):
+    totals = [("busy", at("09:00:00") + timedelta(seconds=100 * n), 1, n) for n in range(1000)]
+    schema = "host string, second timestamp, flow_count bigint, byte_receive bigint"
+    windows = trailing_counts(local_table(spark, totals, schema))
+    steps = re.findall(r"Exchange|Expand|Generate .*window_number", plan_as_run(windows))
+    assert [step.split()[0] for step in reversed(steps)] == ["Exchange", "Generate"]
+    shares = [row["count"] for row in windows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 10_000 and max(shares) < 2500
+
+
 @pytest.mark.parametrize(
     "query",
     [

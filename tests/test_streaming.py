@@ -149,6 +149,22 @@ def test_trailing_counts_from_stored_seconds_equal_those_of_all_flows(spark, rig
     assert windows == rows(counts.trailing_counts(counts.listed_arrivals(everything, hosts)))
 
 
+@pytest.mark.parametrize(("span", "step"), [(10, 1), (10, 3), (5, 5)])
+def test_trailing_counts_of_a_batch_equal_plain_sliding_windows(spark, span, step):
+    seconds = [edge + offset for edge in (-600, 0, 600) for offset in (-11, -10, -1, -0.5, 0, 0, 1, 8, 9, 10)]
+    flows = [(host, second, n if n % 3 else None) for host in ("a", "", None) for n, second in enumerate(seconds)]
+    flows += [("no bytes", 0, None), ("too many bytes", -1, 2**62), ("too many bytes", 1, 2**62)]
+    records = [(host, at("1970-01-01") + timedelta(seconds=second), 1, size) for host, second, size in flows]
+    schema = "host string, second timestamp, flow_count int, byte_receive bigint"
+    arrivals = local_table(spark, [*records, ("a", None, 1, 1)], schema)
+    sums = arrivals.groupBy("host", F.window("second", f"{span} seconds", f"{step} seconds")).agg(
+        F.count("*").alias("flows"), F.try_sum("byte_receive").alias("bytes")
+    )
+    lengths = timedelta(seconds=span), timedelta(seconds=step)
+    assert rows(counts.trailing_counts(arrivals, *lengths)) == rows(sums, "host", "window.end", "flows", "bytes")
+    assert rows(counts.trailing_counts(arrivals.limit(0), *lengths)) == []
+
+
 @pytest.mark.parametrize(("lateness", "expected"), [(None, 2), (timedelta(minutes=10), 1)])
 def test_sliding_windows_close_only_if_asked_to(rig, lateness, expected):
     deliveries = [[traffic_line(start="09:00:00"), traffic_line(start="12:00:00")], [traffic_line(start="09:04:59")]]

trailing_host_counts: shuffle seconds instead of windows

Symptom: The query shuffled more than eight times the size of the flow lines that it read.
Evidence: Each stored second was repeated for its ten windows before the shuffle, and partial sums hardly shrank them: 454,000 rows became 4.07 million and wrote 103 of 111 MB.
Fix: Shuffle the stored seconds by host and ten-minute block, then repeat and sum them inside the task. Seconds at a block's edge go to both blocks, and a busy host is still spread over all tasks. Streams keep their state as it was.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 394 -> 366 s, shuffle 0.90 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 403 -> 102 MB; at 6 GB of input CPU 998 -> 777 s, shuffle 2.89 -> 0.64 GB, spill 1.59 -> 0.00 GB, read 0.89 -> 0.89 GB, longest task 31 -> 24 s, peak JVM execution memory of a task 910 -> 168 MB; with hot keys, at 1 GB of input CPU 358 -> 362 s, shuffle 0.90 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 403 -> 102 MB.

@@ -6,9 +6,10 @@ every window, unless ``lateness`` is given, which bounds their state.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wireloom.functions.addresses import ENTITY_MARKER
@@ -16,17 +17,19 @@ from wireloom.functions.measures import both_ways, total
 from wireloom.functions.times import interval, period_number, period_start
 from wireloom.layouts import TRAFFIC
 from wireloom.operators.flows import by_entity, with_listed_host
+from wireloom.workspace import task_count
 
 MAX_PAUSE = timedelta(minutes=5)
 _TRAILING_MEASURES = ("flow_count", "byte_receive")
+_SPANS_PER_BLOCK = 60
 
 
 def _per_window(
-    rows: DataFrame, time: str, host: str, span: timedelta, step: timedelta, lateness: timedelta | None
+    rows: DataFrame, time: str, keys: Sequence[str], span: timedelta, step: timedelta, lateness: timedelta | None
 ) -> GroupedData:
     if lateness is not None:
         rows = rows.withWatermark(time, interval(lateness))
-    return rows.groupBy(host, F.window(time, interval(span), interval(step)))
+    return rows.groupBy(*keys, F.window(time, interval(span), interval(step)))
 
 
 def sliding_counts(
@@ -36,7 +39,7 @@ def sliding_counts(
     lateness: timedelta | None = None,
 ) -> DataFrame:
     """Each host's traffic records in windows of ``span`` that start every ``step``."""
-    counts = _per_window(records, TRAFFIC.timestamp_column, "local_address", span, step, lateness).count()
+    counts = _per_window(records, TRAFFIC.timestamp_column, ["local_address"], span, step, lateness).count()
     return counts.select(
         "local_address",
         F.col("window.start").alias("window_start"),
@@ -57,6 +60,31 @@ def second_totals(arrivals: DataFrame) -> DataFrame:
     return arrivals.groupBy("host", "second").agg(*(total(name).alias(name) for name in _TRAILING_MEASURES))
 
 
+def _at_window_starts(totals: DataFrame, span_seconds: int, step_seconds: int) -> DataFrame:
+    """Repeat each row for every window that holds it, with the window's start as its ``second``.
+
+    Rows are shuffled before they are repeated, by ``host`` and ``block`` of consecutive windows, and those at the
+    edge of two blocks go to both. Summing a window up then takes no further shuffle, while the blocks still spread
+    a busy host over all tasks.
+    """
+    first = F.floor((F.unix_seconds("second") - span_seconds) / step_seconds) + 1
+    last = period_number("second", step_seconds)
+
+    def block_of(window_number: Column) -> Column:
+        return F.floor(window_number * step_seconds / (_SPANS_PER_BLOCK * span_seconds))
+
+    # A task will hold both the partial and the final sums, under a longer key, so it gets a third of the usual share.
+    tasks = 3 * task_count(totals.sparkSession)
+    number = F.col("window_number")
+    return (
+        totals.withColumn("block", F.explode(F.sequence(block_of(first), block_of(last))))
+        .repartition(tasks, "host", "block")
+        .withColumn("window_number", F.explode(F.sequence(first, last, F.lit(1))))
+        .where(block_of(number) == F.col("block"))
+        .withColumn("second", F.timestamp_seconds(number * step_seconds))
+    )
+
+
 def trailing_counts(
     arrivals: DataFrame,
     span: timedelta = timedelta(seconds=10),
@@ -66,10 +94,17 @@ def trailing_counts(
     """Flows and received bytes per host in the ``span`` before every ``step``.
 
     Apply this to a stream of arrivals to push each window to a consumer, or to stored :func:`second_totals`.
+    A batch is shuffled as it comes, so sum its arrivals per second first.
     """
-    windows = _per_window(arrivals, "second", "host", span, step, lateness)
+    span_seconds = int(span.total_seconds())
+    if arrivals.isStreaming:
+        windows = _per_window(arrivals, "second", ["host"], span, step, lateness)
+    else:
+        repeated = _at_window_starts(arrivals, span_seconds, int(step.total_seconds()))
+        windows = _per_window(repeated, "second", ["host", "block"], step, step, lateness=None)
     counts = windows.agg(*(total(name).alias(name) for name in _TRAILING_MEASURES))
-    return counts.select("host", F.col("window.end").alias("window_end"), *_TRAILING_MEASURES)
+    window_end = F.timestamp_seconds(F.unix_seconds("window.start") + span_seconds)
+    return counts.select("host", window_end.alias("window_end"), *_TRAILING_MEASURES)
 
 
 def running_counts(flows: DataFrame, hosts: DataFrame) -> DataFrame:
