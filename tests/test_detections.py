@@ -3,6 +3,8 @@
 from datetime import timedelta
 from itertools import accumulate
 
+from pyspark.sql import functions as F
+
 from tests.helpers import at, firewall_rows, rows, site_table, threat_line, traffic_line
 from wireloom.analytics.behaviour import beacons, volume_spikes
 from wireloom.analytics.threats import scans, traffic_context
@@ -37,6 +39,26 @@ def test_beacons(spark):
     ]
 
 
+def test_beacons_among_null_empty_and_repeated_rows(spark):
+    channel = {"source_ip": "site_ip 1", "dest_ip": "out", "to_port": "1"}
+    steady = [channel | {"start_time": at("23:55:00") + timedelta(minutes=n)} for n in range(12)]
+    changes = [{}, {}, {"dest_ip": "", "to_port": ""}, *({name: None} for name in steady[0])]
+    flows = site_table(spark, "site_flows", [call | change for call in steady for change in changes])
+    assert rows(beacons(flows)) == [("site_ip 1", "", "", 12, 60, 11), ("site_ip 1", "out", "1", 12, 60, 11)]
+    assert rows(beacons(site_table(spark, "site_flows", []))) == []
+
+
+def test_a_hot_channel_is_judged_like_any_other(spark):
+    hourly = range(0, 100 * 3600, 3600)
+    floods = calls(spark, {"hot": hourly, "hot and unsteady": [30 * n**2 for n in range(100)]})
+    floods = floods.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(1000)))).drop("copy")
+    found = beacons(floods.unionByName(calls(spark, {"ordinary": hourly})))
+    assert rows(found, "source_ip", "contacts", "period_seconds", "steady_gaps") == [
+        ("site_ip hot", 100, 3600, 99),
+        ("site_ip ordinary", 100, 3600, 99),
+    ]
+
+
 def test_spikes(spark):
     # Four flows in every other hour have a mean of 2 and a deviation of 2, which puts the limit at exactly 10.
     week = {hour: 4 for hour in range(0, 168, 2)}

@@ -46,6 +46,16 @@ def test_gaps_within_and_across_days(spark):
             expected.append((key, gap, count, min(start for length, start in gaps if length == gap)))
     times = local_table(spark, [*table, (0, None)], "key int, time timestamp")
     assert rows(gap_histogram(times, ["key"], "time")) == sorted(expected)
+    assert rows(gap_histogram(times, ["key"], "time", by_day=False)) == sorted(expected)
+
+
+def test_keys_with_too_few_gaps_are_left_out(spark):
+    seconds = {1: [0, 5, 5, 5], 2: [-5, 0, 5], None: [0, 1, 3]}
+    table = [(key, at("1970-01-01") + timedelta(seconds=s)) for key in seconds for s in seconds[key]]
+    times = local_table(spark, table, "key int, time timestamp")
+    for by_day in (True, False):
+        histogram = gap_histogram(times, ["key"], "time", min_gaps=2, by_day=by_day)
+        assert rows(histogram) == [(2, 5, 2, -5), (None, 1, 1, 0), (None, 2, 1, 1)]
 
 
 def test_as_of_join(spark):

@@ -114,6 +114,11 @@ def test_second_totals_are_shuffled_before_they_are_repeated_and_a_busy_host_is_
     assert sum(shares) == 10_000 and max(shares) < 2500
 
 
+def test_the_calls_of_ordinary_channels_are_shuffled_once(spark, data_dir, plan_as_run):
+    found = hosts.beacon_detection(session_with(spark, {"autoBroadcastJoinThreshold": "-1"}), data_dir)
+    assert plan_as_run(found).count("Exchange hashpartitioning") == 1
+
+
 @pytest.mark.parametrize(
     "query",
     [

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from wireloom.functions.addresses import ENTITY_MARKER
 from wireloom.functions.measures import or_zero
-from wireloom.functions.times import HOUR, period_number, utc_day
+from wireloom.functions.times import DAY, HOUR, period_number, utc_day
 from wireloom.operators.flows import by_endpoint, by_entity, by_entity_and_peer
-from wireloom.operators.joins import join_lookup
+from wireloom.operators.joins import join_lookup, split_hot_keys
 from wireloom.operators.ordering import gap_histogram
 from wireloom.small_tables import broadcast_copy
 
@@ -23,22 +23,30 @@ def beacons(
     """
     channel = ["source_ip", "dest_ip", "to_port"]
     calls = flows.where(F.col("source_ip").contains(marker)).dropna(subset=channel)
-    # Most channels are used only a few times, and counting by a hash rules them out cheaply.
-    calls = calls.withColumn("hash", F.xxhash64(*channel))
-    frequent = calls.groupBy("hash").count().where(F.col("count") >= min_contacts)
-    whole_channel = Window.partitionBy(*channel)
+    # Cutting a channel into days takes two more shuffles, so it is done only to the hot ones.
+    ordinary, hot = split_hot_keys(calls, channel, harmless_rows=DAY)
+
+    def beacons_among(part: DataFrame, by_day: bool) -> DataFrame:
+        histogram = gap_histogram(part, channel, "start_time", min_gaps=min_contacts - 1, by_day=by_day)
+        return _steady_channels(histogram, channel, min_period)
+
+    return beacons_among(ordinary, by_day=False).unionByName(beacons_among(hot, by_day=True))
+
+
+def _steady_channels(histogram: DataFrame, channel: list[str], min_period: int) -> DataFrame:
+    """Judge each channel by its histogram of gaps. All windows have one order, so that they share a sort."""
     gap, period = F.col("gap"), F.col("period_seconds")
-    in_upper_half = 2 * F.sum("occurrences").over(whole_channel.orderBy(gap)) >= F.col("gaps")
+    up_to_gap = Window.partitionBy(*channel).orderBy(gap).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_channel = up_to_gap.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    occurrences = F.sum("occurrences")
+    in_upper_half = 2 * occurrences.over(up_to_gap) >= F.col("gaps")
     return (
-        gap_histogram(join_lookup(calls, frequent, ["hash"], "left_semi"), channel, "start_time")
-        .withColumn("gaps", F.sum("occurrences").over(whole_channel))
-        .where(F.col("gaps") + 1 >= min_contacts)
+        histogram.withColumn("gaps", occurrences.over(whole_channel))
         .withColumn("upper_gap", F.when(in_upper_half, gap))
         .withColumn("period_seconds", F.min("upper_gap").over(whole_channel))
         .where((period >= min_period) & (10 * F.abs(gap - period) <= period))
-        .groupBy(*channel, "gaps", period)
-        .agg(F.sum("occurrences").alias("steady_gaps"))
-        .where(5 * F.col("steady_gaps") >= 4 * F.col("gaps"))
+        .withColumn("steady_gaps", occurrences.over(whole_channel))
+        .where((gap == period) & (5 * F.col("steady_gaps") >= 4 * F.col("gaps")))
         .select(*channel, (F.col("gaps") + 1).alias("contacts"), period, "steady_gaps")
     )
 

beacon_detection: measure gaps in one shuffle

Symptom: The query shuffled about twice the size of the flow table that it read.
Evidence: The join that ruled out rare channels shuffled every call and its channel's count (52 of 94 MB), and the calls that passed were shuffled three more times to be cut into days (42 MB).
Fix: Count calls per hash shard and cut only hot channels into days; all others are shuffled once and sorted, and rare ones drop out in the same task. Counting gaps and finding their median now share a sort. Only the hot shard numbers are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 280 -> 263 s, shuffle 0.95 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.52 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 370 -> 285 MB; at 6 GB of input CPU 1538 -> 798 s, shuffle 5.44 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 3.13 GB, longest task 23 -> 19 s, peak JVM execution memory of a task 1578 -> 738 MB; with hot keys, at 1 GB of input CPU 474 -> 225 s, shuffle 1.05 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 487 -> 285 MB.

@@ -69,17 +69,47 @@ def lower_median(histogram: DataFrame, keys: Sequence[str], value: str, weight:
     )
 
 
-def gap_histogram(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+def gap_histogram(rows: DataFrame, keys: Sequence[str], time: str, min_gaps: int = 1, by_day: bool = True) -> DataFrame:
     """Per key, how often each distance in seconds occurs between neighbouring distinct times.
 
     Returns the keys, ``gap``, ``occurrences`` and ``first_from``, the epoch second at which such a gap first
-    begins. Gaps are measured per key and day. A day has room for only some 400 different gaps, and these
-    summaries are all that a key's task needs to add the gaps that span days.
+    begins. Keys with fewer than ``min_gaps`` gaps are left out.
+
+    Measuring ``by_day`` spreads a hot key over many tasks, but takes three shuffles instead of one. Turn it off only
+    for rows without hot keys. Either way the result is partitioned by the keys.
+    """
+    seconds = rows.select(*keys, F.unix_seconds(time).alias("second")).dropna(subset="second")
+    gaps = _gaps_by_day(seconds, keys) if by_day else _gaps_by_key(seconds, keys)
+    if min_gaps > 1:
+        all_gaps = F.sum("occurrences").over(Window.partitionBy(*keys))
+        gaps = gaps.withColumn("_gaps", all_gaps).where(F.col("_gaps") >= min_gaps)
+    # A key's gaps are in one task already, where sorting them takes less memory than a partial and a final aggregate.
+    same_gap = Window.partitionBy(*keys, "gap")
+    totals = {"occurrences": F.sum("occurrences").over(same_gap), "_earliest": F.min("first_end").over(same_gap)}
+    return (
+        gaps.withColumns(totals)
+        .where(F.col("first_end") == F.col("_earliest"))
+        .select(*keys, "gap", "occurrences", (F.col("first_end") - F.col("gap")).alias("first_from"))
+    )
+
+
+def _gaps_by_key(seconds: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per gap, from sorting all of a key's seconds in one task."""
+    gap = F.col("second") - F.lag("second").over(Window.partitionBy(*keys).orderBy("second"))
+    gaps = seconds.withColumn("gap", gap).where(F.col("gap") > 0)
+    return gaps.select(*keys, "gap", F.lit(1).alias("occurrences"), F.col("second").alias("first_end"))
+
+
+def _gaps_by_day(seconds: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The gaps measured and counted per key and day.
+
+    A day has room for only some 400 different gaps, and these summaries are all that a key's task needs to add the
+    gaps that span days.
     """
-    seconds = rows.select(*keys, F.unix_seconds(time).alias("second")).dropna(subset="second").distinct()
     within_day = Window.partitionBy(*keys, "day").orderBy("second")
     daily = (
-        seconds.withColumn("day", F.floor(F.col("second") / DAY))
+        seconds.distinct()
+        .withColumn("day", F.floor(F.col("second") / DAY))
         .withColumn("gap", F.col("second") - F.lag("second").over(within_day))
         .groupBy(*keys, "day", "gap")
         .agg(
@@ -90,12 +120,4 @@ def gap_histogram(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     )
     earlier_days = Window.partitionBy(*keys).orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
     overnight = F.col("first_end") - F.max("last_end").over(earlier_days)
-    return (
-        daily.withColumn("gap", F.coalesce("gap", overnight))
-        .dropna(subset="gap")
-        .groupBy(*keys, "gap")
-        .agg(
-            F.sum("occurrences").alias("occurrences"),
-            (F.min("first_end") - F.col("gap")).alias("first_from"),
-        )
-    )
+    return daily.withColumn("gap", F.coalesce("gap", overnight)).dropna(subset="gap")
